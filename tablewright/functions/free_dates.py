@@ -32,7 +32,11 @@ _SEPARATOR = rf"[{SPACE}.,/'_-]+|(?<=\d)(?=[a-z])|(?<=[a-z])(?=\d)"
 
 _NAME = rf"(?:{'|'.join(MONTH_NAMES + MONTH_ABBREVIATIONS)}|sept)"
 _ANY_YEAR = r"(?<year>(?!0000)\d{4}|\d\d)"
-_NAMED_LAYOUTS = (f"{_NAME} {DAY} {_ANY_YEAR}", f"{DAY} {_NAME} {_ANY_YEAR}", f"{YEAR} {_NAME} {DAY}")
+_NAMED_LAYOUTS = (
+    f"{_NAME} {DAY} {_ANY_YEAR}",
+    f"{DAY} {_NAME} {_ANY_YEAR}",
+    f"{YEAR} {_NAME} {DAY}",
+)
 _YEAR_FIRST = f"{YEAR} {MONTH} {DAY}"
 _MONTH_FIRST = f"{MONTH} {DAY} {_ANY_YEAR}"
 _DAY_FIRST = f"{DAY} {MONTH} {_ANY_YEAR}"

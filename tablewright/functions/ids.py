@@ -6,28 +6,25 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import accepts_name
 from tablewright.functions.text import strip, whole
 
-_SCIENTIFIC = whole(r"([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?")
-_LONG_DIGITS = 19
+_PLAIN = whole(r"\d{1,18}+(?:\.0*+)?")
+_ZERO = whole(r"[+-]?(?=\.?0)0*+\.?0*+(?:[eE][+-]?\d++)?")
 
-
-def _exact_integer(text: Column) -> Column:
-    """Move the decimal point on the digits themselves, since a double would lose some."""
-    sign, integer, fraction, exponent = (
-        F.regexp_extract(text, _SCIENTIFIC, group) for group in (1, 2, 3, 4)
-    )
-    digits = F.regexp_replace(F.concat(integer, fraction), r"(?<!0)0++\z", "")
-    shift = F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
-    zeros = F.length(integer) - F.length(digits) + shift
-    written_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int")))
-    is_whole = zeros.between(0, _LONG_DIGITS)
-    return F.when(digits == "", 0).when(is_whole, written_out.try_cast("long"))
+# A 64-bit integer has at most 19 significant digits. A number with no more than that fits this
+# decimal type exactly unless it is below 1, whereas a double would lose digits.
+_FEW_DIGITS = whole(
+    r"[+-]?(?!\d*+\.\d*+\.)[0.]*+[1-9](?:\.?\d){0,18}+[0.]*+(?:[eE][+-]?0*\d{1,5})?"
+)
+_EXACT = "decimal(38,19)"
 
 
 @accepts_name
 def parse_id(text: Column) -> Column:
     """Read text as a 64-bit integer if it is exactly one; junk and fractions give null."""
     value = strip(text)
-    plain = F.substring_index(text, ".", 1).try_cast("long")
-    return F.when(text.rlike(whole(r"\d{1,18}+(?:\.0*+)?")), plain).when(
-        value.rlike(_SCIENTIFIC), _exact_integer(value)
+    exact = value.try_cast(_EXACT)
+    integer = F.when((exact % 1 == 0) & (exact != 0), exact.try_cast("long"))
+    return (
+        F.when(text.rlike(_PLAIN), F.substring_index(text, ".", 1).try_cast("long"))
+        .when(value.rlike(_FEW_DIGITS), integer)
+        .when(value.rlike(_ZERO), 0)
     )

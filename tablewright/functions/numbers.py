@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import accepts_name
-from tablewright.functions.text import SPACE, fold, whole
+from tablewright.functions.text import SPACE, whole
 
 # Rupee marks, which are deleted before a value is read.
 CURRENCY = r"₹|rs\.?"
@@ -31,6 +31,7 @@ NUMBER_WORDS = {
 POINT = "point"
 
 _DECIMAL = r"(?:\d++\.?+\d*+|\.\d++)"
+_MARKED_INTEGER = whole(rf"{SPACE}*+(?:{CURRENCY})*+\d(?:\d++|{CURRENCY})*+{SPACE}*+")
 _ANY_WORD = rf"(?=[a-z])(?<![^{SPACE}-])({'|'.join([*NUMBER_WORDS, POINT])})(?![^{SPACE}-])"
 
 
@@ -90,10 +91,10 @@ def parse_digits(text: Column) -> Column:
 
 
 @accepts_name
-def suffix_scale(folded: Column) -> Column:
+def suffix_scale(lowered: Column) -> Column:
     """The factor for a ``k`` or ``m`` that follows a digit and ends a word; otherwise 1."""
     factors = [
-        F.when(folded.rlike(rf"\d{SPACE}*+{suffix}(?![\p{{L}}\d_])"), factor)
+        F.when(lowered.rlike(rf"\d{SPACE}*+{suffix}(?![\p{{L}}\d_])"), factor)
         for suffix, factor in SUFFIXES.items()
     ]
     return F.coalesce(*factors, F.lit(1.0))
@@ -106,13 +107,13 @@ def parse_number(text: Column) -> Column:
     Whatever is neither a digit nor a dot counts as noise, so ``-5`` gives 5 and ``10-20`` gives
     1020. Use :func:`parse_number_strictly` where that is too forgiving.
     """
-    value = fold(text)
-    bare = _without_currency(value)
+    lowered = F.lower(text)
+    bare = _without_currency(lowered)
     return (
         F.when(text.rlike(whole(_DECIMAL)), text.try_cast("double"))
-        .when(bare.rlike(whole(r"\d++")), bare.try_cast("double"))
+        .when(lowered.rlike(_MARKED_INTEGER), F.regexp_replace(text, r"\D+", "").try_cast("double"))
         .when(bare.rlike(_ANY_WORD), _phrase_value(bare))
-        .otherwise(parse_digits(value) * suffix_scale(value))
+        .otherwise(parse_digits(text) * suffix_scale(lowered))
     )
 
 

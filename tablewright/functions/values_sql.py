@@ -35,7 +35,8 @@ def date(text: str) -> str:
 
 def words(text: str) -> str:
     meanings = " ".join(f"WHEN '{word}' THEN {value}" for word, value in NUMBER_WORDS.items())
-    tokens = rf"string_split_regex(regexp_replace(lower({text}), '₹|rs\.?', '', 'g'), '[{SPACES}-]')"
+    bare = rf"regexp_replace(lower({text}), '₹|rs\.?', '', 'g')"
+    tokens = f"string_split_regex({bare}, '[{SPACES}-]')"
     values = f"""list_filter(
         list_transform({tokens}, lambda w: (CASE w WHEN 'point' THEN -1 {meanings} END)::DOUBLE),
         lambda v: v IS NOT NULL)"""

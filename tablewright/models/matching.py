@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.operators.joins import Lookup, attach_all
-from tablewright.operators.linking import exact_keys, link_by_keys, one_edit_keys
+from tablewright.operators.linking import link_equal, link_one_edit_apart
+from tablewright.operators.reshape import union_all
 from tablewright.operators.sizing import measured
 from tablewright.sources.scratch import stage
 
@@ -74,10 +75,11 @@ def graded_pairs(records: DataFrame, record_count: int) -> DataFrame:
     signup day, read either way; or a name one edit away and its city or signup day.
     """
     records = records.withColumn("either_way", F.expr(_EITHER_WAY))
-    blocks = (["name"], ["name", "city"], ["name", "either_way"])
-    keys = [exact_keys(records, "customer_id", columns) for columns in blocks]
-    keys += [one_edit_keys(records, "customer_id", "name", [c]) for c in ("city", "either_way")]
-    links = stage(link_by_keys(keys, "customer_id"))
+    candidates = [link_equal(records, "customer_id", ["name"])]
+    for column in ("city", "either_way"):
+        candidates.append(link_equal(records, "customer_id", ["name", column]))
+        candidates.append(link_one_edit_apart(records, "customer_id", "name", [column]))
+    links = stage(union_all(candidates).distinct())
 
     earlier = records.withColumnRenamed("customer_id", "id")
     earlier = earlier.toDF(*(f"first_{name}" for name in earlier.columns))
@@ -114,7 +116,8 @@ def _log_chance(field: str, record_count: int) -> str:
 def train(pairs: DataFrame, record_count: int) -> MatchModel:
     """Fit the model. Spark counts the pairs per pattern; there are a few thousand at most."""
     grades = [f"{field}_grade" for field in FIELDS]
-    patterns = pairs.groupBy(*grades, F.expr("round(log_chance, 1) AS log_chance")).count().collect()
+    coarse = F.expr("round(log_chance, 1) AS log_chance")
+    patterns = pairs.groupBy(*grades, coarse).count().collect()
     counts = np.array([row["count"] for row in patterns], dtype=float)
     log_chance = np.array([row["log_chance"] for row in patterns], dtype=float)
     has_grade = np.array(

@@ -12,7 +12,7 @@ from tablewright.functions.columns import all_of, any_of, named
 from tablewright.operators.imputation import Fill, apply_fills, plan_fills
 from tablewright.operators.joins import Lookup, attach, attach_all
 from tablewright.operators.profiling import empty_columns, null_counts, with_missing_share
-from tablewright.operators.reshape import stack, union_all
+from tablewright.operators.reshape import computed_once, stack, union_all
 from tablewright.operators.roles import (
     CleaningOptions,
     Role,
@@ -45,6 +45,12 @@ def _has_value(columns: Sequence[str]) -> Column:
     return any_of(named(name).isNotNull() for name in columns)
 
 
+def _used_rows(lookup: DataFrame, key: str, users: DataFrame) -> DataFrame:
+    """Each key that is used, with its number of uses and its lookup row if it has one."""
+    uses = users.groupBy(key).agg(F.count("*").alias(WEIGHT))
+    return stage(attach(uses, lookup, key, balanced=True))
+
+
 class CleaningRun:
     """Cleans a table as if its lookups had been left-joined to it first.
 
@@ -72,7 +78,8 @@ class CleaningRun:
         options: CleaningOptions | None = None,
         dropped: Sequence[str] | None = None,
     ) -> None:
-        self._options = (options or CleaningOptions()).with_roles(dict.fromkeys(carried, Role.OTHER))
+        untouched = dict.fromkeys(carried, Role.OTHER)
+        self._options = (options or CleaningOptions()).with_roles(untouched)
         self._table = nan_to_null(tidy_headers(table))
         self._lookups = {key: nan_to_null(tidy_headers(t)) for key, t in (lookups or {}).items()}
         self._carried = list(carried)
@@ -133,7 +140,12 @@ class CleaningRun:
     @cached_property
     def _with_ids(self) -> DataFrame:
         """The rows that hold anything, with their ids read and all else still raw."""
-        return read_columns(drop_empty_rows(self._table, self._own), [Role.ID], self._options)
+        rows = drop_empty_rows(self._table, self._own)
+        if not any(kind == "string" for _, kind in rows.dtypes):
+            return read_columns(rows, [Role.ID], self._options)
+        ids = [column for column in rows.schema if self._roles.get(column.name) is Role.ID]
+        readings = {column.name: self._options.reading(column) for column in ids}
+        return computed_once(spread(rows, *self._carried), readings)
 
     @cached_property
     def _complete(self) -> DataFrame:
@@ -145,12 +157,10 @@ class CleaningRun:
 
     @cached_property
     def _clean_lookups(self) -> dict[str, DataFrame]:
-        return {key: self._read(lookup) for key, lookup in self._lookups.items()}
+        return {key: self._read(spread(lookup, key)) for key, lookup in self._lookups.items()}
 
     def _read(self, rows: DataFrame) -> DataFrame:
-        has_text = any(kind == "string" for _, kind in rows.dtypes)
-        roles = [Role.DATE, Role.NUMBER, Role.TEXT]
-        return read_columns(spread(rows) if has_text else rows, roles, self._options)
+        return read_columns(rows, [Role.DATE, Role.NUMBER, Role.TEXT], self._options)
 
     def _keys_for(self, columns: Sequence[str]) -> list[str]:
         """The keys of the lookups that hold any of the columns, or of all if none is named."""
@@ -172,7 +182,7 @@ class CleaningRun:
         return joined.select(*map(named, columns)) if columns else joined
 
     def gaps(self) -> DataFrame:
-        """Like :meth:`clean`, with true for every lookup value: enough to count nulls, and narrow."""
+        """Like :meth:`clean`, with true for each lookup value: enough to count nulls by."""
         lookups = []
         for key, lookup in self._clean_lookups.items():
             marks = {name: F.when(named(name).isNotNull(), True) for name in self._details(key)}
@@ -205,19 +215,16 @@ class CleaningRun:
         The parts are the table and the used rows of each lookup. In them, the column
         :data:`WEIGHT` tells for how many clean rows a row stands.
         """
-        keys, complete = self._keys_for(columns), self._complete
-        unweighed = [key for key in keys if key not in self._weighed]
-        concurrently(complete.sparkSession, [partial(self._weigh, key) for key in unweighed])
+        keys, complete, lookups = self._keys_for(columns), self._complete, self._clean_lookups
+        new = [key for key in keys if key not in self._weighed]
+        weighings = [partial(_used_rows, lookups[key], key, complete) for key in new]
+        for key, used in zip(new, concurrently(complete.sparkSession, weighings)):
+            # Later joins take the staged rows too, so that nothing is parsed twice.
+            self._weighed[key], lookups[key] = used, used.drop(WEIGHT)
         parts = [(complete.withColumn(WEIGHT, F.lit(1)), self._own)]
         parts += [(self._weighed[key], self._details(key)) for key in keys]
         return [(part, [c for c in held if not columns or c in columns]) for part, held in parts]
 
-    def _weigh(self, key: str) -> None:
-        """Stage a lookup's used rows. Later joins take those too, so that nothing is parsed twice."""
-        uses = self._complete.groupBy(key).agg(F.count("*").alias(WEIGHT))
-        self._weighed[key] = stage(attach(uses, self._clean_lookups[key], key, balanced=True))
-        self._clean_lookups[key] = self._weighed[key].drop(WEIGHT)
-
     def fills(self, *columns: str) -> dict[str, Fill]:
         """What the nulls of the columns, by default all, are filled with."""
         plans = [

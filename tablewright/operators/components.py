@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two integer columns, in either order.
     """
-    edges = stage(links.toDF("a", "b").selectExpr("bigint(a) AS a", "bigint(b) AS b"))
+    edges = stage(links.toDF("a", "b").selectExpr("bigint(a) AS a", "bigint(b) AS b").distinct())
     passes = []
     while not (is_small(edges) or edges.isEmpty()):
         passes.append(stage(_choose_leaders(edges, seed=len(passes))))

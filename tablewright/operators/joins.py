@@ -1,10 +1,12 @@
 """Many-to-one joins that stay balanced when a single key holds much of a table.
 
-A small lookup is left to Spark, which broadcasts it after checking its size. For a large one,
-a sketch of the key column finds the hot keys; their rows are salted over all shuffle partitions,
-and only their lookup rows are repeated to match. Other keys are shuffled as usual.
+A small lookup is left to Spark, which broadcasts it after checking its size. For a large one, a
+narrow pass first counts the rows per hash bucket of the key. The rows of overfull buckets are then
+salted into as many pieces as their count asks for, and only the few lookup rows in those buckets
+are repeated to match. All other keys are shuffled as usual.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,12 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tablewright.functions.columns import all_of, named
+from tablewright.operators.reshape import stack
 from tablewright.operators.sizing import is_small
-from tablewright.operators.sketches import frequent_values
 
-# A key is hot from this share of the rows, so fewer than a thousand are ever reported.
-# Adaptive execution splits what unevenness remains below it.
-HOT_SHARE = 0.0025
+# Sizes are relative to an even share of the rows per shuffle partition: a bucket normally holds a
+# 128th of that, is hot from a half, and is then cut into pieces of an eighth. So salting makes the
+# lookup larger by about a sixteenth at most.
+_BUCKETS_PER_PARTITION = 128
+_HOT_FROM = 0.5
+_PIECES_PER_PARTITION = 8
+
+# Buckets beyond these hold under 0.2% of the rows each, and are left to adaptive execution.
+_MOST_HOT_BUCKETS = 500
 
 _SALT = "_salt"
 
@@ -59,12 +67,10 @@ def attach_all(
         row_id: a column that tells rows with one key apart; by default all columns do. The salt
             is a hash of it, so a task that is run again sends each row to the same place.
     """
-    hot = _hot_keys(rows, lookups)
     joined = rows
-    for lookup, fingerprints in zip(lookups, hot):
-        if fingerprints:
-            identity = [row_id] if row_id else rows.columns
-            joined = _salted_join(joined, lookup, how, fingerprints, identity)
+    for lookup, pieces in zip(lookups, _hot_buckets(rows, lookups)):
+        if pieces:
+            joined = _salted_join(joined, lookup, how, pieces, [row_id] if row_id else rows.columns)
         else:
             joined = _join(joined, lookup, how)
     return joined
@@ -79,41 +85,57 @@ def _join(rows: DataFrame, lookup: Lookup, how: str) -> DataFrame:
     return rows.join(lookup.rows.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
-    """For each lookup, the fingerprints of the keys to salt, all found in one pass."""
-    large = {
-        str(position): _fingerprint(rows, lookup.keys)
+def _salted_join(
+    rows: DataFrame, lookup: Lookup, how: str, pieces: dict[int, int], identity: Sequence[str]
+) -> DataFrame:
+    """Both sides first hold their bucket in the salt column, and then the salt drawn from it."""
+    bucket = _bucket(rows, lookup.keys)
+    hot = ", ".join(map(str, pieces))
+    cases = " ".join(f"WHEN {number} THEN {count}" for number, count in pieces.items())
+    ways = F.expr(f"IF({_SALT} IN ({hot}), CASE {_SALT} {cases} ELSE 1 END, 1)")
+    one_salt = F.pmod(F.hash(*map(named, identity)), ways)
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    salted = rows.withColumn(_SALT, bucket).withColumn(_SALT, one_salt)
+    repeated = lookup.rows.withColumn(_SALT, bucket).withColumn(_SALT, every_salt)
+    return _join(salted, Lookup(repeated, [*lookup.keys, _SALT], lookup.null_safe), how).drop(_SALT)
+
+
+def _hot_buckets(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
+    """For each lookup, the buckets to salt with their number of pieces, all found in one pass."""
+    hot = [{} for _ in lookups]
+    if rows.isStreaming or is_small(rows):
+        return hot
+    buckets = {
+        str(position): [_bucket(rows, lookup.keys)]
         for position, lookup in enumerate(lookups)
         if not is_small(lookup.rows) and _hashes_as_it_compares(rows, lookup.keys)
     }
-    found = []
-    if large and not rows.isStreaming and not is_small(rows):
-        found = frequent_values(rows, large, HOT_SHARE).collect()
-    return [
-        [key.value for key in found if key.column_name == str(position)]
-        for position in range(len(lookups))
-    ]
+    if not buckets:
+        return hot
+    fullest = f"slice(sort_array(collect_list((count, bucket)), false), 1, {_MOST_HOT_BUCKETS})"
+    counts = stack(rows, buckets, ["lookup", "bucket"]).groupBy("lookup", "bucket").count()
+    summaries = counts.groupBy("lookup").agg(F.sum("count"), F.expr(fullest))
+    for position, total, sizes in summaries.collect():
+        even_share = total / _partitions(rows)
+        hot[int(position)] = {
+            bucket: math.ceil(_PIECES_PER_PARTITION * size / even_share)
+            for size, bucket in sizes
+            if size > _HOT_FROM * even_share
+        }
+    return hot
 
 
-def _hashes_as_it_compares(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Collated text can be equal without having equal bytes, and so can't be fingerprinted."""
-    types = [rows.schema[key].dataType for key in keys]
-    return all(kind == StringType() for kind in types if isinstance(kind, StringType))
+def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The keys are hashed in the rows' own types, so that both sides of a join agree."""
+    digest = F.xxhash64(*(named(key).try_cast(rows.schema[key].dataType) for key in keys))
+    return F.pmod(digest, F.lit(_BUCKETS_PER_PARTITION * _partitions(rows)))
 
 
-def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A hash of the keys in the rows' own types, so that both sides of a join agree on it."""
-    return F.xxhash64(*(named(key).try_cast(rows.schema[key].dataType) for key in keys))
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salted_join(
-    rows: DataFrame, lookup: Lookup, how: str, hot: Sequence[int], identity: Sequence[str]
-) -> DataFrame:
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fingerprint = _fingerprint(rows, lookup.keys)
-    copies = F.expr(f"IF({_SALT} IN ({', '.join(map(str, hot))}), {ways}, 1)")
-    one_salt = F.pmod(F.hash(*map(named, identity)), copies)
-    every_salt = F.explode(F.sequence(F.lit(0), copies - 1))
-    salted = rows.withColumn(_SALT, fingerprint).withColumn(_SALT, one_salt)
-    repeated = lookup.rows.withColumn(_SALT, fingerprint).withColumn(_SALT, every_salt)
-    return _join(salted, Lookup(repeated, [*lookup.keys, _SALT], lookup.null_safe), how).drop(_SALT)
+def _hashes_as_it_compares(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Collated text can be equal without having equal bytes, and so can't be bucketed."""
+    types = [rows.schema[key].dataType for key in keys]
+    return all(kind == StringType() for kind in types if isinstance(kind, StringType))

@@ -1,70 +1,84 @@
 """Links between records that agree, exactly or but for a typing error, without forming all pairs.
 
 Records that share a key are each linked to the first of them. That connects the same records as
-comparing every pair would, with one link per record and key.
+comparing every pair would, with one link per record and key. A link has the record's id column
+and ``first_id``. Null equals nothing.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.operators.joins import attach
-from tablewright.operators.reshape import union_all
 from tablewright.operators.sizing import measured
-from tablewright.sources.scratch import stage
 
+# The halves by which a text can meet one of its own length or one character shorter, each with
+# the gaps in the rest of the text. Gap 2i lies before character i, gap 2i + 1 on it.
+_HALVES = """inline(array_distinct(array(
+    ('<' || left(_text, _long) AS _half, 2 * _long AS _from, _last AS _to),
+    ('<' || left(_text, _short) AS _half, 2 * _short AS _from, _last AS _to),
+    ('>' || right(_text, _long) AS _half, 0 AS _from, _last - 2 * _long AS _to),
+    ('>' || right(_text, _short) AS _half, 0 AS _from, _last - 2 * _short AS _to))))"""
 
-def exact_keys(records: DataFrame, record_id: str, columns: Sequence[str]) -> DataFrame:
-    """A key that two records share if they are equal, and not null, in all of the columns."""
-    return records.select(named(record_id), *map(named, columns)).dropna()
 
+def link_equal(records: DataFrame, record_id: str, columns: Sequence[str]) -> DataFrame:
+    """Link the records that are equal in all of the columns."""
+    keyed = records.select(named(record_id), *map(named, columns)).dropna()
+    shared = (
+        keyed.groupBy(*map(named, columns))
+        .agg(F.min(named(record_id)).alias("first_id"), F.expr("count(*) AS _holders"))
+        .where("_holders > 1")
+    )
+    return _links(attach(keyed, measured(shared), columns, "inner", row_id=record_id), record_id)
 
-def one_edit_keys(
+
+def link_one_edit_apart(
     records: DataFrame, record_id: str, text: str, equal: Sequence[str]
 ) -> DataFrame:
-    """Keys that two records share if ``equal`` agrees and their texts are one edit apart.
+    """Link records that agree in ``equal`` and whose texts differ by one character.
 
-    A key is the text with a gap: one character taken out, or room made for one. Any two texts
-    that fit the same gap differ by one insertion, deletion or replacement, so shared keys need
-    no further check. Of records that are equal in the text too, only the first gets keys.
+    The key is the text with a gap: one character taken out, or room made for one. Any two texts
+    that fit the same gap differ by one insertion, deletion or replacement, so a shared key needs
+    no further check. Of records with the very same text only the first takes part, which leaves a
+    key no more holders than the alphabet has characters; :func:`link_equal` links the others.
     """
-    variants = (
-        exact_keys(records, record_id, [text, *equal])
-        .groupBy(named(text).alias("_text"), *map(named, equal))
+    variants = measured(
+        records.select(named(record_id), named(text).alias("_text"), *map(named, equal))
+        .dropna()
+        .groupBy("_text", *map(named, equal))
         .agg(F.min(named(record_id)).alias(record_id))
     )
-    # An even gap lies between two characters, an odd one on a character.
-    rest = F.expr("concat(left(_text, _gap DIV 2), substr(_text, (_gap + 1) DIV 2 + 1))")
-    return (
-        _sharing_a_half(variants, equal)
-        .withColumn("_gap", F.expr("explode(sequence(0, 2 * length(_text)))"))
-        .select(named(record_id), rest.alias(text), *map(named, equal), "_gap")
-    )
-
+    rest = F.expr("left(_text, _gap DIV 2) || substr(_text, (_gap + 1) DIV 2 + 1)")
+    key = [*map(named, equal), F.expr("_gap DIV 2"), rest]
+    # 128 bits stand in for the key, whose own size would grow with the square of a text's length.
+    digests = [F.xxhash64(F.lit(seed), *key) for seed in (0, 1)]
+    keyed = _possible_gaps(variants, record_id, equal).select(named(record_id), *digests)
+    first = F.min(named(record_id)).over(Window.partitionBy("_high", "_low"))
+    return _links(keyed.toDF(record_id, "_high", "_low").withColumn("first_id", first), record_id)
 
-def _sharing_a_half(variants: DataFrame, equal: Sequence[str]) -> DataFrame:
-    """Drop the texts that can have no partner: one edit leaves the first or last half intact."""
-    halves = [
-        F.xxhash64(*map(named, equal), F.lit(end), F.expr(f"{end}(_text, {length} DIV 2)"))
-        for end in ("left", "right")
-        for length in ("length(_text)", "(length(_text) - 1)")
-    ]
-    keyed = variants.withColumn("_half", F.explode(F.array_distinct(F.array(*halves))))
-    shared = keyed.groupBy("_half").count().where("count > 1").select("_half")
-    return attach(keyed, measured(shared), "_half", "left_semi").drop("_half").distinct()
 
+def _possible_gaps(variants: DataFrame, record_id: str, equal: Sequence[str]) -> DataFrame:
+    """One row per text and ``_gap`` at which it could differ from another.
 
-def link_by_keys(keys: Sequence[DataFrame], record_id: str) -> DataFrame:
-    """``record_id`` and ``first_id`` for each record that shares a key with an earlier one."""
-    keyed = stage(union_all(keys))
-    columns = [name for name in keyed.columns if name != record_id]
-    shared = (
-        keyed.groupBy(*map(named, columns))
-        .agg(F.min(named(record_id)).alias("first_id"), F.count("*").alias("_holders"))
-        .where("_holders > 1")
+    One edit leaves the first or the last half of a text intact. Most texts share neither half with
+    any other and so get no gaps; the rest get only those outside a shared half.
+    """
+    halves = (
+        variants.selectExpr(
+            "*",
+            "2 * length(_text) AS _last",
+            "int(length(_text) DIV 2) AS _long",
+            "int((length(_text) - 1) DIV 2) AS _short",
+        )
+        .selectExpr("*", _HALVES)
+        .withColumn("_half", F.xxhash64(*map(named, equal), "_half"))
     )
-    holders = attach(keyed, measured(shared), columns, "inner", null_safe=True, row_id=record_id)
-    links = holders.select(named(record_id), "first_id")
-    return links.where(named(record_id) != named("first_id")).distinct()
+    shared = halves.groupBy("_half").count().where("count > 1").select("_half")
+    promising = attach(halves, measured(shared), "_half", "left_semi", row_id=record_id)
+    return promising.selectExpr("*", "explode(sequence(_from, _to)) AS _gap")
+
+
+def _links(holders: DataFrame, record_id: str) -> DataFrame:
+    return holders.select(named(record_id), "first_id").where(named(record_id) != named("first_id"))

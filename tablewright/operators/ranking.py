@@ -30,7 +30,10 @@ def top_levels(
 
     Null is the lowest level; filter it out first if it should get no rank.
     """
-    if n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if n == 1:
+        highest = F.max(named(value)).alias(value)
+        ranks = rows.groupBy(*map(named, groups)).agg(highest, F.lit(1).alias(name))
+    elif n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Up to this n, Spark keeps only n levels per group in each task ahead of the shuffle.
         ranks = _rank_in_window(_levels(rows, value, groups), value, groups, name)
     else:

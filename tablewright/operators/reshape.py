@@ -34,13 +34,20 @@ def per_column(rows: DataFrame, aggregates: Mapping[str, Mapping[str, Column]])
     return stack(totals, entries, ["column_name", *names])
 
 
-def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add costly columns so that a later filter reads them instead of repeating their work.
+def computed_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add or replace costly columns so that a later filter reads them instead of their inputs.
 
     Spark copies a plain column's expression into the filters that it moves ahead of it.
     """
-    packed = F.struct(*(value.alias(name) for name, value in values.items()))
-    return rows.select("*", F.inline(F.array(packed)))
+    if not values:
+        return rows
+    labels = {name: f"_computed_{position}" for position, name in enumerate(values)}
+    packed = F.struct(*(value.alias(labels[name]) for name, value in values.items()))
+    return (
+        rows.select("*", F.inline(F.array(packed)))
+        .withColumns({name: named(label) for name, label in labels.items()})
+        .drop(*labels.values())
+    )
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -7,11 +7,12 @@ Unknown sizes count as large, and a threshold of -1 makes everything large.
 
 from pyspark.sql import DataFrame
 
+from tablewright.functions.columns import named
 from tablewright.sources.scratch import stage
 
 # Spark gives a scan task at least this much of a file, which is a lot of text to parse.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_PARSING_TASK_BYTES = 256 << 10
+_PARSING_TASK_BYTES = 128 << 10
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -35,8 +36,11 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if is_small(summary) else stage(summary)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out an input that is too small to occupy the cores, ahead of costly parsing."""
+def spread(rows: DataFrame, *identity: str) -> DataFrame:
+    """Share out an input that is too small to occupy the cores, ahead of costly parsing.
+
+    ``identity`` names columns that tell the rows apart; without it they are dealt out in turn.
+    """
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _PARSING_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows
+    tasks, scan_tasks = min(cores, size // _PARSING_TASK_BYTES), 1 + size // _SMALLEST_SPLIT_BYTES
+    return rows.repartition(tasks, *map(named, identity)) if tasks >= 2 * scan_tasks else rows

@@ -61,7 +61,7 @@ def approx_distinct_counts(
 
 
 def approx_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ``column_name``: exact ``value_count`` and ``missing_count``, and a sketched ``median``."""
+    """Per ``column_name``: exact ``value_count`` and ``missing_count``, sketched ``median``."""
 
     def summary(value: Column) -> dict[str, Column]:
         return {

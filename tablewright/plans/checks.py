@@ -37,7 +37,8 @@ def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, row_id = read_table(spark, data_dir, source), named(source.key).alias("row_id")
         return violations(rows, _TARGETS[source], [Rule.RANGE, Rule.ALLOWED], [row_id])
 
-    return labelled({source.name: offending(source) for source in _TARGETS}, "table_name").distinct()
+    found = {source.name: offending(source) for source in _TARGETS}
+    return labelled(found, "table_name").distinct()
 
 
 def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

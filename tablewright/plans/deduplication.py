@@ -9,7 +9,7 @@ from tablewright.functions.text import SPACE, tidy
 from tablewright.operators.components import connected_components
 from tablewright.operators.duplicates import first_copies, later_copies
 from tablewright.operators.joins import attach
-from tablewright.operators.linking import exact_keys, link_by_keys, one_edit_keys
+from tablewright.operators.linking import link_equal, link_one_edit_apart
 from tablewright.operators.reshape import union_all
 from tablewright.operators.sizing import spread
 from tablewright.sources.catalog import CUSTOMERS, ORDERS, PRODUCTS
@@ -21,7 +21,7 @@ _IDENTITY = ("name", "city", "signup_day")
 
 def customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's id, tidy name and city, and signup day, staged for repeated use."""
-    records = spread(read_table(spark, data_dir, CUSTOMERS)).select(
+    records = spread(read_table(spark, data_dir, CUSTOMERS), "customer_id").select(
         "customer_id", tidy("name"), tidy("city"), parse_date("signup_date").cast("date")
     )
     return stage(records.toDF("customer_id", *_IDENTITY))
@@ -32,7 +32,7 @@ def dedupe_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Writes them to ``kept``, and the others to ``removed`` with the id that was kept instead.
     """
-    folder = output_folder(spark, out_dir, "deduplicated_orders")
+    folder = output_folder(spark, out_dir, data_dir)
     orders, content = read_table(spark, data_dir, ORDERS), ORDERS.columns[1:]
     kept = save(first_copies(orders, "order_id", content), f"{folder}/kept")
     save(later_copies(orders, kept, "order_id", content, "kept_order_id"), f"{folder}/removed")
@@ -57,7 +57,7 @@ def merge_repeated_customers(
         .drop("survivor_id")
     )
     outputs = {"customer_map": union_all([unmoved, moved]), ORDERS.name: orders}
-    saved = save_all(outputs, output_folder(spark, out_dir, "merged_customers"))
+    saved = save_all(outputs, output_folder(spark, out_dir, data_dir))
     counts = saved[ORDERS.name].groupBy("customer_id").agg(F.expr("count(*) AS orders"))
     return attach(survivors, counts, "customer_id", balanced=True).selectExpr(
         "customer_id", *_IDENTITY, "copies AS merged_rows", "zeroifnull(orders) AS order_count"
@@ -71,12 +71,12 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     city and signup day and their names are one edit apart. A cluster is all that links connect.
     """
     records = customer_records(spark, data_dir)
-    keys = [
-        exact_keys(records, "customer_id", ["name", "city"]),
-        exact_keys(records, "customer_id", ["name", "signup_day"]),
-        one_edit_keys(records, "customer_id", "name", ["city", "signup_day"]),
+    links = [
+        link_equal(records, "customer_id", ["name", "city"]),
+        link_equal(records, "customer_id", ["name", "signup_day"]),
+        link_one_edit_apart(records, "customer_id", "name", ["city", "signup_day"]),
     ]
-    return clustered(records, link_by_keys(keys, "customer_id"))
+    return clustered(records, union_all(links))
 
 
 def clustered(records: DataFrame, links: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def clustered(records: DataFrame, links: DataFrame) -> DataFrame:
 
 def product_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather listings whose names differ only in case, spaces or hyphens, with prices and sales."""
-    listings = spread(read_table(spark, data_dir, PRODUCTS)).select(
+    listings = spread(read_table(spark, data_dir, PRODUCTS), "product_id").select(
         "product_id",
         "product_name",
         F.regexp_replace(tidy("product_name"), f"[{SPACE}-]+", "").alias("name_key"),

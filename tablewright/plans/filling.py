@@ -25,7 +25,7 @@ from tablewright.sources.scratch import stage
 def read_cleaned(spark: SparkSession, data_dir: str, table: Table, *columns: str) -> DataFrame:
     """A table's key and some of its columns, cleaned and staged so that each is parsed once."""
     rows = read_table(spark, data_dir, table).select(table.key, *columns)
-    return stage(read_columns(spread(rows)))
+    return stage(read_columns(spread(rows, table.key)))
 
 
 def _fill_and_flag(
@@ -64,7 +64,9 @@ def fill_dates_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, ORDERS).select("order_id", "product_id", "order_date")
     undated = F.expr("order_date IS NULL")
     overall = fill_forward(orders.drop("product_id"), "order_date", "order_id", name="carried_date")
-    by_product = fill_forward(orders, "order_date", "order_id", ["product_id"], "carried_in_product")
+    by_product = fill_forward(
+        orders, "order_date", "order_id", ["product_id"], name="carried_in_product"
+    )
     # The two scans are independent, and only their few undated rows have to be joined.
     carried = overall.where(undated).drop("order_date")
     dated = orders.where(~undated).selectExpr(
@@ -81,5 +83,5 @@ def price_outlier_clipping(
     ``removed_in_round`` is the iteration that removed the product, or 0 if it stays.
     """
     products = read_cleaned(spark, data_dir, PRODUCTS, "category", "price")
-    priced = products.where("category IS NOT NULL AND price > 0").withColumn("level", F.log("price"))
-    return clip_repeatedly(priced, "level", "category", "removed_in_round", deviations).drop("level")
+    priced = products.where("category IS NOT NULL AND price > 0").withColumn("log", F.log("price"))
+    return clip_repeatedly(priced, "log", "category", "removed_in_round", deviations).drop("log")

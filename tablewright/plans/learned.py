@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import tidy
 from tablewright.models import category, matching, salary
 from tablewright.models.holdout import held_out, is_training
 from tablewright.operators.joins import attach
@@ -15,7 +14,7 @@ from tablewright.plans.deduplication import customer_records
 from tablewright.plans.filling import read_cleaned
 from tablewright.plans.staff import CLOSING_DATE
 from tablewright.sources.catalog import EMPLOYEES, MONEY, PRODUCTS
-from tablewright.sources.files import read_table, save_all
+from tablewright.sources.files import dataset_name, read_table, save_all
 from tablewright.sources.scratch import output_folder, stage
 
 
@@ -24,19 +23,19 @@ def learned_category_fill(
 ) -> DataFrame:
     """Predict every product's category from its name and price, and return the predictions.
 
-    Writes ``products`` with only the missing categories replaced, and ``evaluation``: the accuracy
+    Writes the products with only the missing categories replaced, and ``evaluation``: the accuracy
     on held-out products next to that of always guessing the most frequent category.
     """
     products = read_cleaned(spark, data_dir, PRODUCTS, "product_name", "category", "price")
     products = products.withColumn("held_out", held_out("product_id", "category"))
     examples = products.where(is_training("category"))
     predicted = category.predict(products, category.train(examples), "product_id")
-    predictions = stage(predicted.select("product_id", "category", "held_out", "predicted_category"))
+    predictions = stage(predicted.drop("product_name", "price"))
 
     replacements = predictions.where("category IS NULL").select("product_id", "predicted_category")
     catalogue = (
         attach(read_table(spark, data_dir, PRODUCTS), replacements, "product_id", balanced=True)
-        .withColumn("category", F.coalesce(tidy("category"), "predicted_category"))
+        .withColumn("category", F.coalesce("predicted_category", "category"))
         .drop("predicted_category")
     )
     usual = text_profile(examples, ["category"]).select("mode_value").scalar()
@@ -49,8 +48,8 @@ def learned_category_fill(
             "avg(int(usual = category)) AS most_frequent_accuracy",
         )
     )
-    outputs = {PRODUCTS.name: catalogue, "evaluation": evaluation}
-    save_all(outputs, output_folder(spark, out_dir, "learned_categories"))
+    outputs = {dataset_name(PRODUCTS): catalogue, "evaluation": evaluation}
+    save_all(outputs, output_folder(spark, out_dir, data_dir))
     return predictions
 
 
@@ -59,7 +58,7 @@ def learned_salary_fill(
 ) -> DataFrame:
     """Predict every salary from department, age and tenure, and return the predictions.
 
-    Writes ``employees`` with only the missing salaries replaced, and ``evaluation``: the mean
+    Writes the employees with only the missing salaries replaced, and ``evaluation``: the mean
     absolute error on held-out employees next to that of always guessing the median.
     """
     staff = read_table(spark, data_dir, EMPLOYEES)
@@ -84,8 +83,8 @@ def learned_salary_fill(
             "avg(abs(median - salary)) AS median_error",
         )
     )
-    outputs = {EMPLOYEES.name: filled.select(EMPLOYEES.columns), "evaluation": evaluation}
-    save_all(outputs, output_folder(spark, out_dir, "learned_salaries"))
+    outputs = {dataset_name(EMPLOYEES): filled.select(EMPLOYEES.columns), "evaluation": evaluation}
+    save_all(outputs, output_folder(spark, out_dir, data_dir))
     return predicted.select("emp_id", "salary", "held_out", "predicted_salary")
 
 
@@ -107,4 +106,4 @@ def learned_customer_matching(
         .drop("log_chance")
     )
     outputs = {"matches": matches, "model": model.as_table(spark)}
-    return save_all(outputs, output_folder(spark, out_dir, "customer_matches"))["matches"]
+    return save_all(outputs, output_folder(spark, out_dir, data_dir))["matches"]

@@ -42,7 +42,7 @@ def _delete_requested(
 ) -> dict[Table, DataFrame]:
     stored = {table: read_table(spark, data_dir, table) for table in tables}
     survivors = cascade_delete(stored, read_table(spark, data_dir, DELETE_REQUESTS))
-    return save_tables(survivors, output_folder(spark, out_dir, "after_deletes"))
+    return save_tables(survivors, output_folder(spark, out_dir, data_dir))
 
 
 def is_refused_correction() -> Column:
@@ -65,7 +65,7 @@ def refresh_clean_orders(
     stored orders; without it, one is saved to ``before`` first. The merged datasets go to
     ``after`` and refused messages to ``quarantine``. Returns the merged clean orders.
     """
-    folder = output_folder(spark, out_dir, "order_refresh")
+    folder = output_folder(spark, out_dir, data_dir)
     feed, stored = (read_table(spark, data_dir, table) for table in (ORDER_FEED, ORDERS))
     winners = stage(winning_corrections(feed).select(ORDERS.columns))
     before = order_run(spark, data_dir, stored)

@@ -35,7 +35,10 @@ def order_run(
 
 def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its customer's name and its product's name and price, as they are stored."""
-    lookups = [Lookup(rows, [key]) for key, rows in order_lookups(spark, data_dir).items()]
+    lookups = [
+        Lookup(read_table(spark, data_dir, table).select(table.key, *shown), [table.key])
+        for table, shown in ((CUSTOMERS, ["name"]), (PRODUCTS, ["product_name", "price"]))
+    ]
     joined = attach_all(read_table(spark, data_dir, ORDERS), lookups, row_id="order_id")
     return joined.select("order_id", "name", "product_name", "quantity", "order_date", "price")
 
@@ -59,7 +62,7 @@ def clean_orders_report(
     run = order_run(spark, data_dir, options=options)
     if not save:
         return run.filled() if fill else run.clean()
-    saved = save_all(run.report(fill), output_folder(spark, out_dir, "order_report"), file_format)
+    saved = save_all(run.report(fill), output_folder(spark, out_dir, data_dir), file_format)
     return conform(saved["clean_data"], run.clean_schema)
 
 

@@ -23,8 +23,8 @@ _JOINED = """shop_orders LEFT JOIN customers USING (customer_id)
                          LEFT JOIN products USING (product_id)"""
 
 
-def _is_kept(column: str) -> str:
-    return f"(SELECT count({column}) > 0 OR count(*) = 0 FROM {_JOINED})"
+def _is_kept(column: str, raw: str = _JOINED) -> str:
+    return f"(SELECT count({column}) > 0 OR count(*) = 0 FROM {raw})"
 
 
 def _is_incomplete(orders: str) -> str:
@@ -45,18 +45,23 @@ def cleaned(orders: str) -> str:
     return with_details(f"(SELECT * FROM {orders} WHERE NOT ({_is_incomplete(orders)}))")
 
 
-def _fill_value(column: str) -> str:
+def _fill_value(column: str, raw: str) -> str:
     if column in DATES:
         return f"(SELECT max({column}) FROM clean)"
     if column in NUMBERS:
         return f"(SELECT median({column}) FROM clean)"
     mode = f"""(SELECT {column} FROM clean WHERE {column} IS NOT NULL
                 GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1)"""
-    return f"""CASE WHEN NOT {_is_kept(column)} THEN NULL
+    return f"""CASE WHEN NOT {_is_kept(column, raw)} THEN NULL
                     WHEN (SELECT count(DISTINCT {column}) FROM clean) < 20 THEN 'missing'
                     ELSE {mode} END"""
 
 
+def filled(clean: str, raw: str) -> str:
+    fills = (f"coalesce({c}, {_fill_value(c, raw)}) AS {c}" for c in (*DATES, *NUMBERS, *TEXTS))
+    return f"WITH clean AS MATERIALIZED ({clean}) SELECT * REPLACE ({', '.join(fills)}) FROM clean"
+
+
 def _fill_method(column: str) -> str:
     if column in TEXTS:
         return f"CASE WHEN count(DISTINCT {column}) < 20 THEN 'missing' ELSE 'mode' END"
@@ -71,9 +76,7 @@ CLEAN_ORDERS_SQL = cleaned("shop_orders")
 
 WITH_CLEAN = f"WITH clean AS MATERIALIZED ({CLEAN_ORDERS_SQL})"
 
-_FILLED = ", ".join(f"coalesce({c}, {_fill_value(c)}) AS {c}" for c in (*DATES, *NUMBERS, *TEXTS))
-
-CLEAN_ORDERS_REPORT_SQL = f"{WITH_CLEAN} SELECT * REPLACE ({_FILLED}) FROM clean"
+CLEAN_ORDERS_REPORT_SQL = filled(CLEAN_ORDERS_SQL, _JOINED)
 
 INCOMPLETE_ORDERS_SQL = f"""
 SELECT order_id, customer_id, product_id, quantity, order_date::TIMESTAMP AS order_date,

@@ -64,8 +64,9 @@ def approx_fill_median(spark: SparkSession, data_dir: str, out_dir: str | None =
     run = order_run(spark, data_dir)
     medians = stage(approx_medians(run.clean(*NUMBER_COLUMNS), NUMBER_COLUMNS))
     known = medians.where("median IS NOT NULL").collect()
-    filled = apply_fills(run.clean(), {row.column_name: Fill("median", row.median) for row in known})
-    save(filled.drop(*run.dropped), f"{output_folder(spark, out_dir, 'approx_fill')}/clean_data")
+    fills = {row.column_name: Fill("median", row.median) for row in known}
+    filled = apply_fills(run.clean(), fills)
+    save(filled.drop(*run.dropped), f"{output_folder(spark, out_dir, data_dir)}/clean_data")
     return medians.selectExpr(
         "column_name",
         "value_count",

@@ -14,6 +14,7 @@ from tablewright.operators.sizing import spread
 from tablewright.sources.catalog import CUSTOMERS, ORDER_SHEETS, PRODUCTS
 from tablewright.sources.definitions import Table
 from tablewright.sources.files import read_table
+from tablewright.sources.scratch import stage
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def _date_cells(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame
     """``table_name``, ``row_id``, ``column_name`` and ``raw_value`` of all date text."""
 
     def cells(table: Table) -> DataFrame:
-        dates = {c.name: [c.name] for c in table.schema if CleaningOptions().role_of(c) is Role.DATE}
+        role_of = CleaningOptions().role_of
+        dates = {c.name: [c.name] for c in table.schema if role_of(c) is Role.DATE}
         row_id = named(table.key).alias("row_id")
         rows = read_table(spark, data_dir, table)
         return stack(rows, dates, ["column_name", "raw_value"], [row_id])
@@ -54,7 +56,8 @@ def ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         cells.where(is_ambiguous_date("raw_value"))
         .withColumn("month_first", parse_date("raw_value").cast("date"))
         .withColumn(
-            "day_first", F.expr("make_date(year(month_first), day(month_first), month(month_first))")
+            "day_first",
+            F.expr("make_date(year(month_first), day(month_first), month(month_first))"),
         )
     )
 
@@ -66,8 +69,8 @@ def guess_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     "known layout", "missing", or how :func:`guess_dates` decided.
     """
     cells = _date_cells(spark, data_dir, CUSTOMERS, PRODUCTS, ORDER_SHEETS)
-    read = computed_once(cells, parsed=parse_date("raw_value"), text=tidy("raw_value"))
-    is_open = F.expr("parsed IS NULL AND text IS NOT NULL")
+    read = stage(cells.withColumn("parsed", parse_date("raw_value")))
+    is_open = named("parsed").isNull() & tidy("raw_value").isNotNull()
     settled = read.where(~is_open).selectExpr(
         *cells.columns, "parsed", "IF(parsed IS NULL, 'missing', 'known layout') AS basis"
     )
@@ -90,23 +93,27 @@ def parse_number_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_numbers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each product's price and stock as numbers."""
     products = read_table(spark, data_dir, PRODUCTS).select("product_id", "price", "stock")
-    return read_columns(spread(products), [Role.NUMBER], CleaningOptions(strict_numbers=strict))
+    options = CleaningOptions(strict_numbers=strict)
+    return read_columns(spread(products, "product_id"), [Role.NUMBER], options)
 
 
 def lossy_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices and stock counts in figures that lenient and strict reading disagree about."""
-    cells = _number_cells(spread(read_table(spark, data_dir, PRODUCTS)))
+    cells = _number_cells(spread(read_table(spark, data_dir, PRODUCTS), "product_id"))
     noisy = cells.where(named("raw_value").rlike(r"\D") & ~has_number_words("raw_value"))
-    readings = computed_once(
-        noisy, lenient_value=parse_number("raw_value"), strict_value=parse_numeral("raw_value")
-    )
-    return readings.where("lenient_value IS DISTINCT FROM strict_value")
+    readings = {
+        "lenient_value": parse_number("raw_value"),
+        "strict_value": parse_numeral("raw_value"),
+    }
+    return computed_once(noisy, readings).where("lenient_value IS DISTINCT FROM strict_value")
 
 
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why cleaned customer and product values are null: absent, a null word, or unreadable."""
-    tables = (CUSTOMERS, PRODUCTS)
-    losses = {t.name: _losses(spread(read_table(spark, data_dir, t).drop(t.key))) for t in tables}
+    losses = {
+        table.name: _losses(spread(read_table(spark, data_dir, table), table.key).drop(table.key))
+        for table in (CUSTOMERS, PRODUCTS)
+    }
     return labelled(losses, "table_name")
 
 

@@ -112,7 +112,7 @@ def salary_analytics_run(
     # The frame stays lazy: each analysis scans only its own columns, which beats caching them all.
     frame = employee_frame(spark, data_dir, as_of)
     results = concurrently(spark, [partial(builders[name], frame) for name in chosen])
-    saved = save_all(dict(zip(chosen, results)), output_folder(spark, out_dir, "salary_analytics"))
+    saved = save_all(dict(zip(chosen, results)), output_folder(spark, out_dir, data_dir))
     number = F.array_position(F.lit(list(ANALYSES)), F.col("analysis")).cast("int")
     return row_counts(saved, "analysis").select(number.alias("analysis_no"), "*")
 

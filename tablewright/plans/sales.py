@@ -70,7 +70,8 @@ def customer_loyalty_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("zeroifnull(sum(quantity * price)) AS spend"),
         )
     )
-    cities = read_table(spark, data_dir, CUSTOMERS).select("customer_id", tidy("city").alias("city"))
+    customers = read_table(spark, data_dir, CUSTOMERS)
+    cities = customers.select("customer_id", tidy("city").alias("city"))
     buyers = stage(attach(totals, cities, "customer_id", balanced=True))
     comparisons = [
         Lookup(group_means(buyers, "spend", ["city"], "city_mean_spend", None), ["city"]),

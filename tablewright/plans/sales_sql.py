@@ -26,7 +26,8 @@ LEFT JOIN products p ON p.product_id = s.product_id
 QUALIFY rnk <= 10"""
 
 CUSTOMER_LOYALTY_RANKING_SQL = f"""{WITH_CLEAN}
-SELECT *, CASE WHEN city IS NOT NULL THEN avg(spend) OVER (PARTITION BY city) END AS city_mean_spend,
+SELECT *,
+       CASE WHEN city IS NOT NULL THEN avg(spend) OVER (PARTITION BY city) END AS city_mean_spend,
        dense_rank() OVER (ORDER BY order_count DESC) AS rnk
 FROM (SELECT customer_id, city, count(*) AS order_count,
              count(DISTINCT date_trunc('month', order_date)) AS active_months,

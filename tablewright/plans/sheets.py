@@ -1,5 +1,7 @@
 """Profiling, cleaning and export of hand-kept sheets, where every cell is text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,16 @@ from tablewright.functions.columns import named
 from tablewright.operators.cleaning import CleaningRun, drop_empty_rows, droppable_columns
 from tablewright.operators.profiling import null_counts, text_profile
 from tablewright.operators.reshape import conform, stack
-from tablewright.operators.roles import CleaningOptions, tidy_headers, tidy_text_columns
+from tablewright.operators.roles import (
+    CleaningOptions,
+    Role,
+    tidy_headers,
+    tidy_name,
+    tidy_text_columns,
+)
 from tablewright.operators.sizing import spread
 from tablewright.sources.catalog import ORDER_SHEETS
-from tablewright.sources.files import read_table, save, save_all
+from tablewright.sources.files import load, read_table, save, save_all
 from tablewright.sources.scratch import output_folder
 
 DATA_COLUMNS = ORDER_SHEETS.columns[1:]
@@ -27,16 +35,47 @@ def clean_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Clean the sheets, save clean_data, incomplete and summary, and return the clean orders."""
     run = _sheet_run(spark, data_dir)
     datasets = {**run.datasets(), "summary": run.summary()}
-    saved = save_all(datasets, output_folder(spark, out_dir, "clean_sheets"))
+    saved = save_all(datasets, output_folder(spark, out_dir, data_dir))
+    return conform(saved["clean_data"], run.clean_schema).drop(*_SHEET_ONLY)
+
+
+def clean_sheets_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Clean the sheets, fill their gaps, save the five-part report and return the filled orders."""
+    run = _sheet_run(spark, data_dir)
+    saved = save_all(run.report(fill=True), output_folder(spark, out_dir, data_dir))
     return conform(saved["clean_data"], run.clean_schema).drop(*_SHEET_ONLY)
 
 
+def clean_file(
+    spark: SparkSession,
+    path: str,
+    out_dir: str | None = None,
+    file_format: str = "csv",
+    fill: bool = False,
+    day_first: bool = False,
+    strict_numbers: bool = False,
+    role: Sequence[str] = (),
+) -> DataFrame:
+    """Clean any CSV or Parquet table, save the five-part report likewise and return its summary.
+
+    Columns are treated by their names; a ``role`` such as ``provider=text`` overrules that.
+    """
+    given = (assignment.rpartition("=") for assignment in role)
+    roles = {tidy_name(column): Role(name) for column, _, name in given}
+    options = CleaningOptions(roles, day_first, strict_numbers=strict_numbers)
+    run = CleaningRun(load(spark, path, None, file_format), options=options)
+    folder = output_folder(spark, out_dir, path)
+    return save_all(run.report(fill), folder, file_format)["summary"]
+
+
 def export_clean_sheets_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the cleaned sheets as CSV for spreadsheet users, and return what the files hold."""
     lines = _sheet_run(spark, data_dir).clean().drop(*_SHEET_ONLY)
-    return save(lines, f"{output_folder(spark, out_dir, 'sheet_export')}/clean_data", "csv")
+    return save(lines, f"{output_folder(spark, out_dir, data_dir)}/clean_data", "csv")
 
 
 def drop_empty_rows_and_columns(
@@ -46,7 +85,7 @@ def drop_empty_rows_and_columns(
     sheets = read_table(spark, data_dir, ORDER_SHEETS)
     empty = droppable_columns(sheets, DATA_COLUMNS)
     pruned = drop_empty_rows(sheets, DATA_COLUMNS).drop(*empty)
-    saved = save(pruned, f"{output_folder(spark, out_dir, 'pruned_sheets')}/{ORDER_SHEETS.name}")
+    saved = save(pruned, f"{output_folder(spark, out_dir, data_dir)}/{ORDER_SHEETS.name}")
     return null_counts(conform(saved, sheets.schema), DATA_COLUMNS).select(
         "column_name",
         F.expr("row_count - missing_count AS non_null_rows"),
@@ -58,7 +97,7 @@ def drop_empty_rows_and_columns(
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and the most frequent value of each tidied column of the sheets."""
     sheets = read_table(spark, data_dir, ORDER_SHEETS)
-    return text_profile(tidy_text_columns(spread(sheets)), DATA_COLUMNS)
+    return text_profile(tidy_text_columns(spread(sheets, ORDER_SHEETS.key)), DATA_COLUMNS)
 
 
 def header_report(sheet: DataFrame, options: CleaningOptions | None = None) -> DataFrame:

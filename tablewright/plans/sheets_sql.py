@@ -1,7 +1,7 @@
 """The jobs on the hand-kept sheets in DuckDB SQL."""
 
 from tablewright.functions.values_sql import date, number, tidy, whole_id
-from tablewright.plans.order_cleaning_sql import DATES, IDS, NUMBERS, TEXTS
+from tablewright.plans.order_cleaning_sql import DATES, IDS, NUMBERS, TEXTS, filled
 from tablewright.plans.sheets import DATA_COLUMNS
 
 _HAS_VALUE = f"coalesce({', '.join(DATA_COLUMNS)}) IS NOT NULL"
@@ -21,6 +21,8 @@ SELECT * FROM (SELECT * EXCLUDE (coupon, remarks) REPLACE ({_READINGS})
                FROM order_sheets WHERE {_HAS_VALUE})
 WHERE {_HAS_IDS}"""
 
+CLEAN_SHEETS_REPORT_SQL = filled(CLEAN_SHEETS_SQL, "order_sheets")
+
 EXPORT_CLEAN_SHEETS_CSV_SQL = CLEAN_SHEETS_SQL
 
 DROP_EMPTY_ROWS_AND_COLUMNS_SQL = "\nUNION ALL\n".join(

@@ -159,7 +159,7 @@ def sql_report_run(
     )
     reports = {report.__name__: report(spark, data_dir) for report in undated}
     reports |= {report.__name__: report(spark, data_dir, as_of) for report in dated}
-    return row_counts(save_all(reports, output_folder(spark, out_dir, "staff_reports")), "report")
+    return row_counts(save_all(reports, output_folder(spark, out_dir, data_dir)), "report")
 
 
 def run_sql(

@@ -15,7 +15,12 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording a call site for every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Java's own case mappings spare each JVM the seconds that it takes to build ICU's tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # One job compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _MAX_CONCURRENT_ACTIONS = 8
@@ -24,7 +29,12 @@ _MAX_CONCURRENT_ACTIONS = 8
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings; ``master`` defaults to that of spark-submit."""
+    """The running session, or a new one with the recommended settings and the overrides.
+
+    ``master`` defaults to that of spark-submit.
+    """
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("tablewright")
     if master:
         builder = builder.master(master)

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from tablewright.session import concurrently
 from tablewright.sources.definitions import Table
 
+# The partition column of datasets that grow by appends.
+LOAD_COLUMN = "load"
+
 # RFC 4180 quoting, as spreadsheets expect it, and no trimming or rewriting of line breaks.
 _FORMAT_OPTIONS = {
     "csv": {
@@ -25,21 +28,22 @@ _FORMAT_OPTIONS = {
 
 
 def table_path(data_dir: str, table: Table) -> str:
-    """Where a table lies in a data folder: one Parquet file or dataset named after it."""
-    return f"{data_dir}/{_dataset_name(table)}"
+    """Where a table lies in a data folder."""
+    return f"{data_dir}/{dataset_name(table)}"
 
 
-def _dataset_name(table: Table) -> str:
+def dataset_name(table: Table) -> str:
+    """The name of a table's Parquet file or folder."""
     return f"{table.name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table of a data folder with its declared schema."""
-    return load(spark, table_path(data_dir, table), table.schema)
+    return load(spark, table_path(data_dir, table), table.schema).drop(LOAD_COLUMN)
 
 
 def load(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType | None, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a dataset that :func:`save` wrote. Parquet columns that it lacks come back as nulls."""
     return spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS.get(file_format, {}))
@@ -66,7 +70,7 @@ def save_all(
 
 def save_tables(tables: Mapping[Table, DataFrame], data_dir: str) -> dict[Table, DataFrame]:
     """Save tables as a data folder that :func:`read_table` can read."""
-    saved = save_all({_dataset_name(table): rows for table, rows in tables.items()}, data_dir)
+    saved = save_all({dataset_name(table): rows for table, rows in tables.items()}, data_dir)
     return dict(zip(tables, saved.values()))
 
 
@@ -75,7 +79,7 @@ def append_once(rows: DataFrame, path: str, load_id: str | int) -> DataFrame:
 
     Repeating a load replaces its own partition, so a rerun after a failure appends nothing twice.
     """
-    return save(rows, f"{path}/load={load_id}")
+    return save(rows, f"{path}/{LOAD_COLUMN}={load_id}")
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:

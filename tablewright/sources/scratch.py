@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
 import re
 import tempfile
 from uuid import uuid4
@@ -21,9 +22,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    """The caller's output folder or, without one, a new folder in the shared space."""
-    return out_dir or f"{shared_folder(spark)}/tablewright-output/{job}-{uuid4().hex}"
+def output_folder(spark: SparkSession, out_dir: str | None, data_dir: str | None = None) -> str:
+    """The caller's output folder or, without one, a new folder in the shared space.
+
+    Raises ValueError if it is the job's own ``data_dir``, whose tables must stay as they are.
+    """
+    if out_dir is None:
+        out_dir = f"{shared_folder(spark)}/tablewright-output/{uuid4().hex}"
+        logging.getLogger(__name__).info("No output folder was given; writing to %s", out_dir)
+    elif data_dir is not None and _qualified(spark, out_dir) == _qualified(spark, data_dir):
+        raise ValueError(f"The output folder {out_dir} is the job's input")
+    return out_dir
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def stage(rows: DataFrame) -> DataFrame:

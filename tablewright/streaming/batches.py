@@ -11,7 +11,7 @@ from tablewright.functions.columns import named
 from tablewright.operators.joins import attach
 from tablewright.session import settings
 from tablewright.sources.definitions import Table
-from tablewright.sources.files import exists, load, save, table_path
+from tablewright.sources.files import LOAD_COLUMN, exists, load, save, table_path
 
 # Running summaries hold a few thousand rows, and each state partition costs files per micro-batch.
 _SUMMARY_STATE_PARTITIONS = 4
@@ -67,8 +67,8 @@ def first_deliveries(batch: DataFrame, key: str, path: str, batch_id: int) -> Da
     if batch_id == 0:
         return rows
     low, high = batch.agg(F.min(named(key)), F.max(named(key))).first()
-    written = load(spark, path, StructType([batch.schema[key]]).add("load", "long"))
-    seen = written.where((named("load") < batch_id) & named(key).between(low, high))
+    written = load(spark, path, StructType([batch.schema[key]]).add(LOAD_COLUMN, "long"))
+    seen = written.where((named(LOAD_COLUMN) < batch_id) & named(key).between(low, high))
     return attach(rows, seen.select(named(key)), key, "left_anti", balanced=True)
 
 

@@ -1,6 +1,7 @@
 """Streams over the order feed, whose messages can come late, out of order and more than once."""
 
-from functools import partial
+from collections.abc import Iterable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 from tablewright.operators.changes import upsert
 from tablewright.operators.joins import Lookup, attach_all
 from tablewright.operators.roles import read_columns
-from tablewright.operators.sizing import spread
+from tablewright.operators.sizing import measured, spread
 from tablewright.plans.maintenance import is_refused_correction, winning_corrections
 from tablewright.plans.order_cleaning import order_lookups
 from tablewright.session import concurrently
 from tablewright.sources.catalog import ORDER_FEED, ORDERS
 from tablewright.sources.files import append_once, is_saved, load, read_table, save
-from tablewright.sources.scratch import output_folder
+from tablewright.sources.scratch import output_folder, stage
 from tablewright.streaming.batches import first_deliveries, read_stream, work_off, written_so_far
 
 
@@ -29,27 +30,33 @@ def stream_clean_orders(
     Appends to ``clean``, which is returned. Messages that lack an id or have a negative quantity
     go to ``quarantine``.
     """
-    folder = output_folder(spark, out_dir, "clean_order_stream")
+    folder = output_folder(spark, out_dir, data_dir)
     clean = f"{folder}/clean"
     is_bad = is_refused_correction() | F.expr("customer_id IS NULL OR product_id IS NULL")
+    details = {
+        key: read_columns(spread(rows, key)) for key, rows in order_lookups(spark, data_dir).items()
+    }
 
-    def cleaned(messages: DataFrame) -> DataFrame:
-        # A batch is small beside the customers and products, so it is joined before it is parsed.
-        tables = order_lookups(messages.sparkSession, data_dir)
-        lookups = [Lookup(rows, [key]) for key, rows in tables.items()]
-        return read_columns(attach_all(spread(messages.drop("sent_at")), lookups, row_id="feed_id"))
+    @cache
+    def staged_details() -> list[DataFrame]:
+        """The customers and products, parsed once for all batches and only if there is one."""
+        return concurrently(spark, [partial(stage, rows) for rows in details.values()])
+
+    def cleaned(messages: DataFrame, tables: Iterable[DataFrame]) -> DataFrame:
+        lookups = [Lookup(rows, [key]) for key, rows in zip(details, tables)]
+        return attach_all(read_columns(messages.drop("sent_at")), lookups, row_id="feed_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         good = first_deliveries(batch.where(~is_bad), "feed_id", clean, batch_id)
         writes = [
-            partial(append_once, cleaned(good), clean, batch_id),
+            lambda: append_once(cleaned(measured(good), staged_details()), clean, batch_id),
             partial(_quarantine, batch.where(is_bad), folder, batch_id),
         ]
         concurrently(batch.sparkSession, writes)
 
     feed = read_stream(spark, data_dir, ORDER_FEED, files_per_batch)
     work_off(feed, write_batch, folder)
-    return written_so_far(spark, clean, cleaned(feed).schema)
+    return written_so_far(spark, clean, cleaned(feed, details.values()).schema)
 
 
 def stream_upsert_orders(
@@ -65,7 +72,7 @@ def stream_upsert_orders(
     ``orders/changes``, and :func:`current_orders` merges the two. Refused messages go to
     ``quarantine``.
     """
-    folder = output_folder(spark, out_dir, "order_upserts")
+    folder = output_folder(spark, out_dir, data_dir)
     if not is_saved(spark, f"{folder}/orders/stored"):
         save(read_table(spark, data_dir, ORDERS), f"{folder}/orders/stored")
 
@@ -99,7 +106,7 @@ def stream_daily_order_totals(
     Each message is filed once in ``messages``. A batch then totals only the days that it touches
     anew, and replaces their partitions.
     """
-    folder = output_folder(spark, out_dir, "daily_order_totals")
+    folder = output_folder(spark, out_dir, data_dir)
     ledger, totals = f"{folder}/messages", f"{folder}/totals"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

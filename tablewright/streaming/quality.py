@@ -26,7 +26,7 @@ def stream_missing_report(
     report = with_missing_share(null_counts(lines, DATA_COLUMNS)).select(
         "column_name", "row_count", "missing_count", "missing_pct"
     )
-    return keep_summary(report, output_folder(spark, out_dir, "missing_stream"), "missing_report")
+    return keep_summary(report, output_folder(spark, out_dir, data_dir), "missing_report")
 
 
 def stream_intake_violations(
@@ -46,13 +46,14 @@ def stream_intake_violations(
     }
     rules["department"] = F.expr("dep_id IS NOT NULL AND is_known IS NULL")
     known = read_table(spark, data_dir, DEPARTMENTS).selectExpr("dep_id", "true AS is_known")
-    offered = attach(read_stream(spark, data_dir, EMPLOYEE_INTAKE, files_per_batch), known, "dep_id")
+    arrivals = read_stream(spark, data_dir, EMPLOYEE_INTAKE, files_per_batch)
+    offered = attach(arrivals, known, "dep_id")
     counts = (
         flagged(offered, rules, "rule_name", [F.expr("date(submitted_at) AS submitted_day")])
         .groupBy("submitted_day", "rule_name")
         .agg(F.expr("count(*) AS bad_rows"))
     )
-    return keep_summary(counts, output_folder(spark, out_dir, "violation_stream"), "violations")
+    return keep_summary(counts, output_folder(spark, out_dir, data_dir), "violations")
 
 
 def _rule_name(check: RowCheck) -> str:

@@ -22,7 +22,7 @@ def stream_department_payroll(
     arrivals = read_stream(spark, data_dir, EMPLOYEES, files_per_batch)
     staff = with_departments(arrivals, read_table(spark, data_dir, DEPARTMENTS))
     figures = amount_statistics(staff, "salary", ["dep_name"])
-    folder = output_folder(spark, out_dir, "payroll_stream")
+    folder = output_folder(spark, out_dir, data_dir)
     return keep_summary(figures.withColumnRenamed("row_count", "emp_count"), folder, "payroll")
 
 
@@ -38,7 +38,7 @@ def stream_top_earners(
     Whoever is overtaken can never lead again, so a batch is ranked against the current leaders
     only. They alternate between two state folders, which lets a failed batch be repeated.
     """
-    folder = output_folder(spark, out_dir, "top_earner_stream")
+    folder = output_folder(spark, out_dir, data_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         previous, following = (f"{folder}/state/{i % 2}" for i in (batch_id - 1, batch_id))

@@ -1,6 +1,8 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
 import math
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def stated_sql(job) -> str | None:
+    """The SQL that lies beside a job under the job's name, if there is any."""
+    module = f"{job.__module__}_sql"
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), f"{job.__name__.upper()}_SQL", None)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -32,14 +42,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    order = [(field.name, "ascending") for field in exact_first if not pa.types.is_nested(field.type)]
+    order = [(field.name, "ascending") for field in exact_first]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if actual[name].equals(expected[name]):
             continue
-        for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+        for row, (got, wanted) in enumerate(pairs):
             assert _close(got, wanted), (
-                f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+                f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
             )
 
 
