@@ -1,17 +1,23 @@
 """Helpers for addressing columns and combining conditions."""
 
+import json
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import lru_cache, reduce, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL takes it, whatever dots, spaces or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 @lru_cache(maxsize=1024)
 def named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def accepts_name(build: Callable[..., Column]) -> Callable[..., Column]:
@@ -39,3 +45,18 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where some condition holds, and nowhere if there is none."""
     return reduce(operator.or_, list(conditions) or [F.lit(False)])
+
+
+def all_present(columns: Iterable[str]) -> Column:
+    """True where none of the columns is null."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
+
+
+def any_present(columns: Iterable[str]) -> Column:
+    """True where at least one of the columns is not null."""
+    return F.expr(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "false")
+
+
+def constant_map(values: Mapping[str, object], value_type: str) -> Column:
+    """A map from text to values of the given SQL type, built in one step."""
+    return F.from_json(F.lit(json.dumps(values)), f"map<string,{value_type}>")

@@ -1,11 +1,9 @@
 """Reading of noisy number text: currency marks, units, separators, words and suffixes."""
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import accepts_name
+from tablewright.functions.columns import accepts_name, constant_map
 from tablewright.functions.text import SPACE, whole
 
 # Rupee marks, which are deleted before a value is read.
@@ -40,6 +38,7 @@ def _phrase_value(text: Column) -> Column:
 
     ``closed`` adds up the groups that a thousand, million or billion has ended, ``group`` is the
     open one (null while it has no word), and ``decimals`` collects the digits after the point.
+    The point is the one word without a value, and a word after it that is no digit spoils them.
     """
 
     def progress(closed: Column, group: Column, decimals: Column) -> Column:
@@ -62,7 +61,7 @@ def _phrase_value(text: Column) -> Column:
         return state["closed"] + F.coalesce(state["group"], zero) + fraction
 
     zero, no_group = F.lit(0.0), F.lit(None).cast("double")
-    meanings = F.from_json(F.lit(json.dumps(NUMBER_WORDS)), "map<string,bigint>")
+    meanings = constant_map(NUMBER_WORDS, "bigint")
     values = F.transform(F.regexp_extract_all(text, F.lit(_ANY_WORD)), lambda word: meanings[word])
     return F.aggregate(values, progress(zero, no_group, F.lit(None).cast("string")), take, total)
 

@@ -1,14 +1,13 @@
 """The cleaning run: tidy a table, set aside rows that lack an id, fill gaps and report."""
 
 from collections.abc import Mapping, Sequence
-from copy import copy
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from tablewright.functions.columns import all_of, any_of, named
+from tablewright.functions.columns import all_present, any_present, constant_map, named
 from tablewright.operators.imputation import Fill, apply_fills, plan_fills
 from tablewright.operators.joins import Lookup, attach, attach_all
 from tablewright.operators.profiling import empty_columns, null_counts, with_missing_share
@@ -21,18 +20,22 @@ from tablewright.operators.roles import (
     tidy_headers,
     tidy_text_columns,
 )
-from tablewright.operators.sizing import spread
+from tablewright.operators.sizing import measured, spread
 from tablewright.session import concurrently
 from tablewright.sources.scratch import stage
 
+# The names under which the complete and the incomplete rows are saved.
+CLEAN, INCOMPLETE = "clean_data", "incomplete"
+
+# In a weighted part, the column that tells for how many clean rows a row stands.
 WEIGHT = "_uses"
 
-_FIRST_ROWS = 1000
+_ROWS_OF_A_FIRST_LOOK = 1000
 
 
 def drop_empty_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Remove the rows that are null in all of the columns."""
-    return rows.where(_has_value(columns))
+    return rows.where(any_present(columns))
 
 
 def droppable_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -41,35 +44,24 @@ def droppable_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [] if len(empty) == len(columns) and rows.isEmpty() else empty
 
 
-def _has_value(columns: Sequence[str]) -> Column:
-    return any_of(named(name).isNotNull() for name in columns)
-
-
-def _used_rows(lookup: DataFrame, key: str, users: DataFrame) -> DataFrame:
-    """Each key that is used, with its number of uses and its lookup row if it has one."""
-    uses = users.groupBy(key).agg(F.count("*").alias(WEIGHT))
-    return stage(attach(uses, lookup, key, balanced=True))
-
-
 class CleaningRun:
     """Cleans a table as if its lookups had been left-joined to it first.
 
     In effect it drops all-null rows and columns, tidies headers and text, reads dates and ids,
     sets aside rows with a null id and reads the numbers of the others. The work is arranged
     differently: a lookup is cleaned before the join, once per row of its own, and statistics
-    weigh each lookup row by its uses, so that no report needs the joined table.
+    weigh each lookup row by its uses, so that no report needs the joined table. Every step runs
+    when it is first needed.
 
     Args:
         table: the rows to clean.
         lookups: for each integer id column of the table, the table that has it as its key.
-        carried: columns that pass through untouched and count as no data, such as a line number.
+        carried: columns that identify a row but count as no data, such as a line number.
         options: how roles are chosen and values read.
         dropped: the columns to treat as empty, where the table is only a part of the data.
             By default they are found in the table.
     """
 
-    DATASETS = ("clean_data", "incomplete")
-
     def __init__(
         self,
         table: DataFrame,
@@ -79,6 +71,7 @@ class CleaningRun:
         dropped: Sequence[str] | None = None,
     ) -> None:
         untouched = dict.fromkeys(carried, Role.OTHER)
+        self._spark = table.sparkSession
         self._options = (options or CleaningOptions()).with_roles(untouched)
         self._table = nan_to_null(tidy_headers(table))
         self._lookups = {key: nan_to_null(tidy_headers(t)) for key, t in (lookups or {}).items()}
@@ -88,24 +81,33 @@ class CleaningRun:
         self._own = [name for name in self._table.columns if name not in carried]
         self._roles = {name: self._options.role_of(self._table.schema[name]) for name in self._own}
         for key, lookup in self._lookups.items():
-            self._add_lookup_roles(key, lookup)
+            self._roles |= self._lookup_roles(key, lookup)
+
+    # Columns
 
-    def _add_lookup_roles(self, key: str, lookup: DataFrame) -> None:
-        details = {c.name: self._options.role_of(c) for c in lookup.schema if c.name != key}
+    def _lookup_roles(self, key: str, lookup: DataFrame) -> dict[str, Role]:
+        roles = {c.name: self._options.role_of(c) for c in lookup.schema if c.name != key}
         is_integer = isinstance(self._table.schema[key].dataType, IntegralType)
-        if not is_integer or self._roles.get(key) is not Role.ID or Role.ID in details.values():
+        if not is_integer or self._roles.get(key) is not Role.ID or Role.ID in roles.values():
             raise ValueError(f"Join the lookup on {key!r} first: it must have one id, an integer")
-        if repeated := sorted(details.keys() & self._roles.keys()):
+        if repeated := sorted(roles.keys() & self._roles.keys()):
             raise ValueError(f"The lookup on {key!r} repeats columns: {', '.join(repeated)}")
-        self._roles.update(details)
+        return roles
+
+    def _details(self, key: str) -> list[str]:
+        return [name for name in self._lookups[key].columns if name != key]
+
+    def _keys_for(self, columns: Sequence[str]) -> list[str]:
+        """The keys of the lookups that hold any of the columns, or of all if none is named."""
+        return [key for key in self._lookups if not columns or {*columns} & {*self._details(key)}]
 
     @cached_property
     def dropped(self) -> list[str]:
         """The columns that are null in every joined row before cleaning."""
         if self._given_dropped is not None:
             return list(self._given_dropped)
-        searches = [partial(self._empty_details, key) for key in self._lookups]
-        found = concurrently(self._table.sparkSession, [lambda: self._dropped_own, *searches])
+        searches = [partial(self._dropped_details, key) for key in self._lookups]
+        found = concurrently(self._spark, [lambda: self._dropped_own, *searches])
         return [name for names in found for name in names]
 
     @cached_property
@@ -114,28 +116,71 @@ class CleaningRun:
             return [name for name in self._given_dropped if name in self._own]
         return droppable_columns(self._table, self._own)
 
-    def _empty_details(self, key: str) -> list[str]:
-        """The first rows nearly always clear every column, which spares the full join."""
+    def _dropped_details(self, key: str) -> list[str]:
+        """The first rows nearly always show a value in every column; if not, all rows are asked."""
         undecided = self._details(key)
-        for users in (self._table.limit(_FIRST_ROWS), self._table):
-            used = self._lookups[key].join(users.select(key).distinct(), key, "left_semi")
-            undecided = empty_columns(used, undecided)
+        keys = self._table.select(named(key))
+        for used in (keys.limit(_ROWS_OF_A_FIRST_LOOK), keys.distinct()):
+            undecided = empty_columns(self._lookups[key].join(used, key, "left_semi"), undecided)
             if not undecided:
                 return []
         return [] if self._table.isEmpty() else undecided
 
-    def _details(self, key: str) -> list[str]:
-        return [name for name in self._lookups[key].columns if name != key]
-
     @property
     def required_ids(self) -> list[str]:
         """The id columns that a row must have to count as complete."""
         kept = [name for name in self._own if name not in self._dropped_own]
         return [name for name in kept if self._roles[name] is Role.ID]
 
-    @cached_property
-    def _is_complete(self) -> Column:
-        return all_of(named(name).isNotNull() for name in self.required_ids)
+    @property
+    def clean_schema(self) -> StructType:
+        """The schema of :meth:`clean`, which does not depend on the data."""
+        details = [c for key in self._lookups for c in self._cleaned(key).schema if c.name != key]
+        return StructType([*self._complete.schema, *details])
+
+    # Rows
+
+    def clean(self, *columns: str) -> DataFrame:
+        """The complete rows, unfilled. Naming columns spares the joins that they don't need.
+
+        Dropped columns are still present, as nulls.
+        """
+        joined = self._with_clean_details(self._complete, self._keys_for(columns))
+        return joined.select(*map(named, columns)) if columns else joined
+
+    def filled(self) -> DataFrame:
+        """Like :meth:`clean`, with the gaps filled from the statistics of all complete rows."""
+        fills = self._all_fills
+        return apply_fills(self.clean(), fills)
+
+    def gaps(self) -> DataFrame:
+        """Like :meth:`clean`, with true for each lookup value: enough to count nulls by."""
+        lookups = []
+        for key in self._lookups:
+            marks = {name: F.when(all_present([name]), True) for name in self._details(key)}
+            lookups.append(Lookup(self._cleaned(key).withColumns(marks), [key]))
+        return attach_all(self._complete, lookups)
+
+    def incomplete(self) -> DataFrame:
+        """The rows that lack an id, with text tidied and dates read, but numbers as they were."""
+        return self._as_set_aside(self._lacking)
+
+    def datasets(self, fill: bool = False) -> dict[str, DataFrame]:
+        """The clean and the incomplete rows as they are saved: without the dropped columns."""
+        parts = {CLEAN: self.filled() if fill else self.clean(), INCOMPLETE: self.incomplete()}
+        return {name: rows.drop(*self.dropped) for name, rows in parts.items()}
+
+    def preview(self, n: int, order_by: str) -> dict[str, DataFrame]:
+        """The first ``n`` filled and incomplete rows. Only they get joined."""
+        fills = self._all_fills
+        complete, lacking = (
+            measured(rows.orderBy(named(order_by)).limit(n))
+            for rows in (self._complete, self._lacking)
+        )
+        return {
+            CLEAN: apply_fills(self._with_clean_details(complete, list(self._lookups)), fills),
+            INCOMPLETE: self._as_set_aside(lacking),
+        }
 
     @cached_property
     def _with_ids(self) -> DataFrame:
@@ -147,6 +192,10 @@ class CleaningRun:
         readings = {column.name: self._options.reading(column) for column in ids}
         return computed_once(spread(rows, *self._carried), readings)
 
+    @cached_property
+    def _is_complete(self) -> Column:
+        return all_present(self.required_ids)
+
     @cached_property
     def _complete(self) -> DataFrame:
         return self._read(self._with_ids.where(self._is_complete))
@@ -155,72 +204,38 @@ class CleaningRun:
     def _lacking(self) -> DataFrame:
         return self._with_ids.where(~self._is_complete)
 
-    @cached_property
-    def _clean_lookups(self) -> dict[str, DataFrame]:
-        return {key: self._read(spread(lookup, key)) for key, lookup in self._lookups.items()}
-
     def _read(self, rows: DataFrame) -> DataFrame:
         return read_columns(rows, [Role.DATE, Role.NUMBER, Role.TEXT], self._options)
 
-    def _keys_for(self, columns: Sequence[str]) -> list[str]:
-        """The keys of the lookups that hold any of the columns, or of all if none is named."""
-        return [key for key in self._lookups if not columns or {*columns} & {*self._details(key)}]
-
-    @property
-    def clean_schema(self) -> StructType:
-        """The schema of :meth:`clean`, which does not depend on the data."""
-        details = [c for key, t in self._clean_lookups.items() for c in t.schema if c.name != key]
-        return StructType([*self._complete.schema, *details])
-
-    def clean(self, *columns: str) -> DataFrame:
-        """The complete rows, unfilled. Naming columns spares the joins that they don't need.
+    def _cleaned(self, key: str) -> DataFrame:
+        """A cleaned lookup: its staged rows once there are any, so that none is parsed twice."""
+        if key in self._weighed:
+            return self._weighed[key].drop(WEIGHT)
+        return self._read(spread(self._lookups[key], key))
 
-        Dropped columns are still present, as nulls.
-        """
-        lookups = [Lookup(self._clean_lookups[key], [key]) for key in self._keys_for(columns)]
-        joined = attach_all(self._complete, lookups)
-        return joined.select(*map(named, columns)) if columns else joined
-
-    def gaps(self) -> DataFrame:
-        """Like :meth:`clean`, with true for each lookup value: enough to count nulls by."""
-        lookups = []
-        for key, lookup in self._clean_lookups.items():
-            marks = {name: F.when(named(name).isNotNull(), True) for name in self._details(key)}
-            lookups.append(Lookup(lookup.withColumns(marks), [key]))
-        return attach_all(self._complete, lookups)
-
-    def filled(self) -> DataFrame:
-        """Like :meth:`clean`, with the gaps filled from the statistics of all complete rows."""
-        fills = self._all_fills
-        return apply_fills(self.clean(), fills)
+    def _with_clean_details(self, complete: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return attach_all(complete, [Lookup(self._cleaned(key), [key]) for key in keys])
 
-    def incomplete(self) -> DataFrame:
-        """The rows that lack an id, with text tidied and dates read, but numbers as they were."""
-        lookups = [Lookup(lookup, [key]) for key, lookup in self._lookups.items()]
-        joined = attach_all(self._lacking, lookups)
+    def _as_set_aside(self, lacking: DataFrame) -> DataFrame:
+        """These rows are few, so here it is cheaper to join first and clean afterwards."""
+        joined = attach_all(lacking, [Lookup(rows, [key]) for key, rows in self._lookups.items()])
         return tidy_text_columns(read_columns(joined, [Role.DATE], self._options), self._carried)
 
-    def first_rows(self, n: int, order_by: str) -> "CleaningRun":
-        """This run cut to its first ``n`` complete and incomplete rows, with the fills of all."""
-        fills = self._all_fills
-        preview = copy(self)
-        preview._all_fills = fills
-        preview._complete = self._complete.orderBy(named(order_by)).limit(n)
-        preview._lacking = self._lacking.orderBy(named(order_by)).limit(n)
-        return preview
+    # Statistics
 
     def weighted_parts(self, *columns: str) -> list[tuple[DataFrame, list[str]]]:
         """The clean rows in parts, each with those of the columns (by default all) that it holds.
 
-        The parts are the table and the used rows of each lookup. In them, the column
-        :data:`WEIGHT` tells for how many clean rows a row stands.
+        The parts are the table and the used rows of each lookup, with a :data:`WEIGHT` column.
         """
-        keys, complete, lookups = self._keys_for(columns), self._complete, self._clean_lookups
+        keys, complete = self._keys_for(columns), self._complete
+
+        def used_rows(key: str) -> DataFrame:
+            uses = complete.groupBy(named(key)).agg(F.expr(f"count(*) AS {WEIGHT}"))
+            return stage(attach(uses, self._cleaned(key), key, balanced=True))
+
         new = [key for key in keys if key not in self._weighed]
-        weighings = [partial(_used_rows, lookups[key], key, complete) for key in new]
-        for key, used in zip(new, concurrently(complete.sparkSession, weighings)):
-            # Later joins take the staged rows too, so that nothing is parsed twice.
-            self._weighed[key], lookups[key] = used, used.drop(WEIGHT)
+        self._weighed |= zip(new, concurrently(self._spark, [partial(used_rows, k) for k in new]))
         parts = [(complete.withColumn(WEIGHT, F.lit(1)), self._own)]
         parts += [(self._weighed[key], self._details(key)) for key in keys]
         return [(part, [c for c in held if not columns or c in columns]) for part, held in parts]
@@ -228,41 +243,40 @@ class CleaningRun:
     def fills(self, *columns: str) -> dict[str, Fill]:
         """What the nulls of the columns, by default all, are filled with."""
         plans = [
-            partial(plan_fills, part, self._kept_roles(held), WEIGHT)
+            partial(plan_fills, part, {name: self._roles[name] for name in held}, WEIGHT)
             for part, held in self.weighted_parts(*columns)
         ]
-        planned = concurrently(self._table.sparkSession, plans)
-        return {name: fill for fills in planned for name, fill in fills.items()}
+        dropped, *planned = concurrently(self._spark, [lambda: self.dropped, *plans])
+        return {name: fills[name] for fills in planned for name in fills if name not in dropped}
 
     @cached_property
     def _all_fills(self) -> dict[str, Fill]:
         return self.fills()
 
-    def _kept_roles(self, columns: Sequence[str]) -> dict[str, Role]:
-        return {name: self._roles[name] for name in columns if name not in self.dropped}
-
-    def summary(self) -> DataFrame:
-        """``metric`` and ``value`` for the rows and columns that enter and leave the run."""
-        marked = self._table.withColumn("_has_value", _has_value(self._own))
-        counted = read_columns(marked, [Role.ID], self._options).agg(
-            F.count("*").alias("total"),
-            F.count_if(named("_has_value") & self._is_complete).alias("clean"),
-            F.count_if(named("_has_value") & ~self._is_complete).alias("incomplete"),
-        )
-        metrics = {
-            "total_rows": ["total"],
-            "total_columns": [F.lit(len(self._roles)).cast("long")],
-            "clean_rows": ["clean"],
-            "clean_columns": [F.lit(len(self._roles) - len(self.dropped)).cast("long")],
-            "incomplete_rows": ["incomplete"],
-        }
-        return stack(counted, metrics, ["metric", "value"])
-
     @cached_property
     def _null_counts(self) -> DataFrame:
         counts = union_all(null_counts(*part, WEIGHT) for part in self.weighted_parts())
         return counts.where(~named("column_name").isin(self.dropped))
 
+    # Reports
+
+    def summary(self) -> DataFrame:
+        """``metric`` and ``value`` for the rows and columns that enter and leave the run."""
+        columns, dropped = len(self._roles), len(self.dropped)
+        marked = self._table.withColumn("_has_value", any_present(self._own))
+        counted = (
+            read_columns(marked, [Role.ID], self._options)
+            .select("_has_value", self._is_complete.alias("_has_ids"))
+            .selectExpr(
+                "count(*) AS total_rows",
+                f"{columns}L AS total_columns",
+                "count_if(_has_value AND _has_ids) AS clean_rows",
+                f"{columns - dropped}L AS clean_columns",
+                "count_if(_has_value AND NOT _has_ids) AS incomplete_rows",
+            )
+        )
+        return stack(counted, {name: [name] for name in counted.columns}, ["metric", "value"])
+
     def missing_report(self) -> DataFrame:
         """The nulls of each kept column before filling, highest share first."""
         report = with_missing_share(self._null_counts).drop("row_count")
@@ -270,27 +284,22 @@ class CleaningRun:
 
     def fill_log(self) -> DataFrame:
         """``column_name``, ``method`` and ``filled_values`` wherever a null is filled."""
-        column = named("column_name")
-        methods = [F.when(column == name, fill.method) for name, fill in self._all_fills.items()]
-        return self._null_counts.select(
-            column,
-            F.coalesce(*methods, F.lit(None).cast("string")).alias("method"),
-            named("missing_count").alias("filled_values"),
-        ).where("method IS NOT NULL AND filled_values > 0")
-
-    def datasets(self, fill: bool = False) -> dict[str, DataFrame]:
-        """The clean and the incomplete rows as they are saved: without the dropped columns."""
-        parts = (self.filled() if fill else self.clean(), self.incomplete())
-        return {name: rows.drop(*self.dropped) for name, rows in zip(self.DATASETS, parts)}
+        methods = constant_map({name: f.method for name, f in self._all_fills.items()}, "string")
+        return (
+            self._null_counts.withColumn("method", methods[named("column_name")])
+            .selectExpr("column_name", "method", "missing_count AS filled_values")
+            .where("method IS NOT NULL AND filled_values > 0")
+        )
 
     def report(self, fill: bool) -> dict[str, DataFrame]:
         """The :meth:`datasets` and the three reports on them, by name."""
-        nothing_filled = self._table.sparkSession.range(0).selectExpr(
+        nothing_filled = self._spark.range(0).selectExpr(
             "'' AS column_name", "'' AS method", "id AS filled_values"
         )
+        # The reports come first: they stage the cleaned lookups, which the datasets then join.
         reports = {
-            "summary": self.summary(),
-            "missing_report": self.missing_report(),
             "fill_log": self.fill_log() if fill else nothing_filled,
+            "missing_report": self.missing_report(),
+            "summary": self.summary(),
         }
-        return {**self.datasets(fill), **reports}
+        return self.datasets(fill) | reports

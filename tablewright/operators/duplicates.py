@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import all_of, named
+from tablewright.functions.columns import all_present, named
 from tablewright.operators.joins import attach
 from tablewright.operators.reshape import union_all
 from tablewright.operators.sizing import measured
@@ -17,7 +17,7 @@ def first_copies(rows: DataFrame, key: str, content: Sequence[str]) -> DataFrame
     A row with a null in its content is a copy of nothing.
     """
     rows = rows.select(named(key), *map(named, content))
-    comparable = all_of(named(name).isNotNull() for name in content)
+    comparable = all_present(content)
     sets = (
         rows.where(comparable)
         .groupBy(*map(named, content))

@@ -8,7 +8,7 @@ are repeated to match. All other keys are shuffled as usual.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,16 +49,17 @@ def attach(
     row_id: str | None = None,
     balanced: bool = False,
 ) -> DataFrame:
-    """Join rows to one lookup, as :func:`attach_all` does.
-
-    ``balanced`` states that no key can be hot, for instance because it identifies the rows too.
-    """
+    """Join rows to one lookup, as :func:`attach_all` does."""
     target = Lookup(lookup, [on] if isinstance(on, str) else on, null_safe)
-    return _join(rows, target, how) if balanced else attach_all(rows, [target], how, row_id)
+    return attach_all(rows, [target], how, row_id, balanced)
 
 
 def attach_all(
-    rows: DataFrame, lookups: Sequence[Lookup], how: str = "left", row_id: str | None = None
+    rows: DataFrame,
+    lookups: Sequence[Lookup],
+    how: str = "left",
+    row_id: str | None = None,
+    balanced: bool = False,
 ) -> DataFrame:
     """Join rows to each lookup in turn; their own columns stay first and in order.
 
@@ -66,16 +67,30 @@ def attach_all(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         row_id: a column that tells rows with one key apart; by default all columns do. The salt
             is a hash of it, so a task that is run again sends each row to the same place.
+        balanced: no key can be hot, for instance because it identifies the rows too.
     """
-    joined = rows
-    for lookup, pieces in zip(lookups, _hot_buckets(rows, lookups)):
-        if pieces:
-            joined = _salted_join(joined, lookup, how, pieces, [row_id] if row_id else rows.columns)
+    large = {place: lookup for place, lookup in enumerate(lookups) if not is_small(lookup.rows)}
+    narrowed, hot = {}, {}
+    if large and not rows.isStreaming:
+        if is_small(rows):
+            narrowed = {place: _only_used(lookup, rows) for place, lookup in large.items()}
+        elif not balanced:
+            hot = _hot_buckets(rows, large)
+    joined, identity = rows, [row_id] if row_id else rows.columns
+    for place, lookup in enumerate(lookups):
+        if hot.get(place):
+            joined = _salted_join(joined, lookup, how, hot[place], identity)
         else:
-            joined = _join(joined, lookup, how)
+            joined = _join(joined, narrowed.get(place, lookup), how)
     return joined
 
 
+def _only_used(lookup: Lookup, rows: DataFrame) -> Lookup:
+    """Filter a large lookup by the keys of a few rows, so that it is scanned but not shuffled."""
+    used = replace(lookup, rows=rows.select(*map(named, lookup.keys)).distinct())
+    return replace(lookup, rows=_join(lookup.rows, used, "left_semi"))
+
+
 def _join(rows: DataFrame, lookup: Lookup, how: str) -> DataFrame:
     aliases = {key: f"_key_{position}" for position, key in enumerate(lookup.keys)}
     matches = all_of(
@@ -100,24 +115,22 @@ def _salted_join(
     return _join(salted, Lookup(repeated, [*lookup.keys, _SALT], lookup.null_safe), how).drop(_SALT)
 
 
-def _hot_buckets(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
+def _hot_buckets(rows: DataFrame, lookups: dict[int, Lookup]) -> dict[int, dict[int, int]]:
     """For each lookup, the buckets to salt with their number of pieces, all found in one pass."""
-    hot = [{} for _ in lookups]
-    if rows.isStreaming or is_small(rows):
-        return hot
     buckets = {
-        str(position): [_bucket(rows, lookup.keys)]
-        for position, lookup in enumerate(lookups)
-        if not is_small(lookup.rows) and _hashes_as_it_compares(rows, lookup.keys)
+        str(place): [_bucket(rows, lookup.keys)]
+        for place, lookup in lookups.items()
+        if _hashes_as_it_compares(rows, lookup.keys)
     }
+    hot = {}
     if not buckets:
         return hot
     fullest = f"slice(sort_array(collect_list((count, bucket)), false), 1, {_MOST_HOT_BUCKETS})"
     counts = stack(rows, buckets, ["lookup", "bucket"]).groupBy("lookup", "bucket").count()
     summaries = counts.groupBy("lookup").agg(F.sum("count"), F.expr(fullest))
-    for position, total, sizes in summaries.collect():
+    for place, total, sizes in summaries.collect():
         even_share = total / _partitions(rows)
-        hot[int(position)] = {
+        hot[int(place)] = {
             bucket: math.ceil(_PIECES_PER_PARTITION * size / even_share)
             for size, bucket in sizes
             if size > _HOT_FROM * even_share

@@ -11,13 +11,13 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import named
 from tablewright.operators.joins import attach
-from tablewright.operators.quantiles import QUARTILES, quantiles
+from tablewright.operators.quantiles import QUARTILES, quantiles, value_counts
 from tablewright.operators.reshape import union_all
 from tablewright.operators.sizing import measured
 from tablewright.sources.scratch import stage
 
-# A group of up to this many values is clipped in one task, since that saves a job per iteration.
-TASK_ROWS = 1 << 20
+# A group with up to this many distinct values is clipped in one task, saving a job per iteration.
+TASK_VALUES = 1 << 18
 
 
 def above_upper_fence(rows: DataFrame, value: str, group: str, factor: float = 1.5) -> DataFrame:
@@ -41,11 +41,12 @@ def clip_repeatedly(
     mean of those still in their group, until none is removed. Values and groups must not be null.
     """
     values = rows.select(named(group).alias("_group"), named(value).cast("double").alias("_value"))
-    large = measured(values.groupBy("_group").count().where(f"count > {TASK_ROWS}").drop("count"))
+    counts = measured(value_counts(values, "_value", ["_group"]))
+    large = measured(counts.groupBy("_group").count().where(f"count > {TASK_VALUES}").drop("count"))
     if large.isEmpty():
-        cuts = [_cuts_per_task(values, deviations)]
+        cuts = [_cuts_per_task(counts, deviations)]
     else:
-        cuts = [_cuts_per_task(attach(values, large, "_group", "left_anti"), deviations)]
+        cuts = [_cuts_per_task(attach(counts, large, "_group", "left_anti"), deviations)]
         cuts += _cuts_per_job(attach(values, large, "_group", "left_semi"), deviations)
     history = (
         union_all(cuts)
@@ -60,17 +61,19 @@ def clip_repeatedly(
     )
 
 
-def _cuts_per_task(values: DataFrame, deviations: float) -> DataFrame:
+def _cuts_per_task(counts: DataFrame, deviations: float) -> DataFrame:
     """The centre and reach of every iteration that removes something, for small groups."""
 
     def clip(group: pa.Table) -> pa.Table:
-        left, centres, reaches = np.sort(group["_value"].to_numpy()), [], []
-        while len(left) and left[0] < left[-1]:
-            centre, reach = left.mean(), deviations * left.std(ddof=1)
-            outside = np.abs(left - centre) > reach
-            if not outside.any():
+        left, weights = (group.sort_by("value")[name].to_numpy() for name in ("value", "weight"))
+        centres, reaches = [], []
+        while len(left) > 1:
+            centre = np.average(left, weights=weights)
+            reach = deviations * np.sqrt(np.cov(left, fweights=weights))
+            inside = np.abs(left - centre) <= reach
+            if inside.all() or not np.isfinite(reach):
                 break
-            left = left[~outside]
+            left, weights = left[inside], weights[inside]
             centres.append(centre)
             reaches.append(reach)
         return pa.table(
@@ -82,9 +85,9 @@ def _cuts_per_task(values: DataFrame, deviations: float) -> DataFrame:
             }
         )
 
-    schema = StructType().add("_group", values.schema["_group"].dataType)
+    schema = StructType().add("_group", counts.schema["_group"].dataType)
     schema.add("iteration", "integer").add("centre", "double").add("reach", "double")
-    return values.groupBy("_group").applyInArrow(clip, schema)
+    return counts.groupBy("_group").applyInArrow(clip, schema)
 
 
 def _cuts_per_job(values: DataFrame, deviations: float) -> Iterator[DataFrame]:

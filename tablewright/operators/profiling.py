@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.columns import named
+from tablewright.functions.columns import all_present, any_present, named, quoted
 from tablewright.functions.dates import epoch_seconds
+from tablewright.operators.joins import attach
 from tablewright.operators.quantiles import QUARTILES, quantiles_of_counts, value_counts
 from tablewright.operators.reshape import labelled, listing, stack, union_all
 from tablewright.operators.sizing import measured
@@ -35,16 +36,14 @@ def null_counts(
     rows: DataFrame, columns: Sequence[str], weight: str | None = None, groups: Sequence[str] = ()
 ) -> DataFrame:
     """The ``row_count`` and ``missing_count`` of each column, per group, in a single pass."""
-
-    def count(condition: Column) -> Column:
-        if weight is None:
-            return F.count_if(condition)
-        return F.zeroifnull(F.sum(F.when(condition, named(weight))))
-
+    each = quoted(weight) if weight else "1"
     labels = {name: f"_missing_{position}" for position, name in enumerate(columns)}
     totals = rows.groupBy(*groups).agg(
-        count(F.lit(True)).alias("row_count"),
-        *(count(named(name).isNull()).alias(label) for name, label in labels.items()),
+        F.expr(f"zeroifnull(sum({each})) AS row_count"),
+        *(
+            F.expr(f"zeroifnull(sum(IF({quoted(name)} IS NULL, {each}, 0))) AS {label}")
+            for name, label in labels.items()
+        ),
     )
     entries = {name: [label] for name, label in labels.items()}
     return stack(totals, entries, ["column_name", "missing_count"], [*groups, "row_count"])
@@ -63,9 +62,8 @@ def empty_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     """
     undecided = list(columns)
     while undecided:
-        flags = F.array(*(named(name).isNotNull() for name in undecided)).alias("present")
-        witnesses = rows.select(flags).where("array_contains(present, true)")
-        found = [row.present for row in witnesses.take(_WITNESSES_PER_LOOK)]
+        flags = [all_present([name]) for name in undecided]
+        found = rows.where(any_present(undecided)).select(flags).take(_WITNESSES_PER_LOOK)
         if not found:
             break
         undecided = [name for name, seen in zip(undecided, zip(*found)) if not any(seen)]
@@ -118,7 +116,7 @@ def describe_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """
     quartiles = measured(quantiles_of_counts(counts, QUARTILES, groups))
     return (
-        counts.join(quartiles, list(groups))
+        attach(counts, quartiles, groups, "inner")
         .groupBy(*groups, *QUARTILES)
         .agg(
             F.expr("sum(weight) AS value_count"),
@@ -171,7 +169,7 @@ def describe_median_fill(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = stage(cells.groupBy("column_name", "value").agg(F.expr("sum(weight) AS weight")))
     before = counts.where("value IS NOT NULL")
     medians = quantiles_of_counts(before, {"value": 0.5}, ["column_name"])
-    added = stage(counts.where("value IS NULL").drop("value").join(medians, "column_name"))
+    added = measured(counts.where("value IS NULL").drop("value").join(medians, "column_name"))
     groups = ["stage", "column_name"]
     stages = labelled({"before": before, "after": union_all([before, added])}, "stage")
     every_column = listing(cells.sparkSession, columns, "column_name")

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import any_of, named
+from tablewright.functions.columns import named, quoted
 from tablewright.operators import running
 from tablewright.operators.joins import attach
 from tablewright.operators.sizing import is_small, measured
@@ -18,6 +18,8 @@ from tablewright.operators.sizing import is_small, measured
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+_BITS_PER_PASS = 16
+
 
 def value_counts(
     rows: DataFrame, value: str, groups: Sequence[str] = (), weight: str | None = None
@@ -49,13 +51,13 @@ def quantiles_of_counts(
     With n sorted values numbered from 0, a fraction p lies at p * (n - 1).
     """
     candidates = counts.withColumns({"_before": F.lit(0), "_total": F.lit(None).cast("long")})
-    for shift in range(64 - running.BLOCK_BITS, 0, -running.BLOCK_BITS):
-        if is_small(candidates) or _longest_range(candidates, groups) <= running.BLOCK_ROWS:
+    for shift in range(running.POSITION_BITS - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
+        if is_small(candidates) or _longest_range(candidates, groups) <= running.SORT_ROWS:
             break
         candidates = measured(_narrow(candidates, fractions, groups, shift))
     located = _locate(candidates, "value", groups).where(_holds_any(fractions))
     return located.groupBy(*map(named, groups)).agg(
-        *(_interpolate(fraction).alias(name) for name, fraction in fractions.items())
+        *(_interpolate(fraction, name) for name, fraction in fractions.items())
     )
 
 
@@ -96,17 +98,18 @@ def _narrow(
     return kept.drop("_part")
 
 
-def _holds(fraction: float, rounding: str) -> Column:
-    """Whether a part holds the row just below (``floor``) or above (``ceil``) the fraction."""
-    return F.expr(f"{rounding}({float(fraction)}D * (_total - 1)) - _rank BETWEEN 0 AND weight - 1")
+def _holds(fraction: float) -> list[str]:
+    """Whether a part holds the row just below the fraction, and the row just above it."""
+    place = f"{float(fraction)}D * (_total - 1)"
+    return [f"{side}({place}) - _rank BETWEEN 0 AND weight - 1" for side in ("floor", "ceil")]
 
 
-def _holds_any(fractions: Mapping[str, float]) -> Column:
-    return any_of(_holds(p, side) for p in fractions.values() for side in ("floor", "ceil"))
+def _holds_any(fractions: Mapping[str, float]) -> str:
+    return " OR ".join(holds for fraction in fractions.values() for holds in _holds(fraction))
 
 
-def _interpolate(fraction: float) -> Column:
-    value = named("value").cast("double")
-    below, above = (F.max(F.when(_holds(fraction, side), value)) for side in ("floor", "ceil"))
-    beyond = F.expr(f"{float(fraction)}D * (max(_total) - 1) % 1")
-    return F.when(below == above, below).otherwise(below + (above - below) * beyond)
+def _interpolate(fraction: float, name: str) -> Column:
+    below, above = (f"max(IF({holds}, double(value), NULL))" for holds in _holds(fraction))
+    beyond = f"({float(fraction)}D * (max(_total) - 1) % 1)"
+    between = f"{below} + ({above} - {below}) * {beyond}"
+    return F.expr(f"IF({below} = {above}, {below}, {between}) AS {quoted(name)}")

@@ -1,6 +1,6 @@
 """Running totals and carried values over a whole table, without sorting it in one task.
 
-The order column is cut into blocks of 65,536 neighbouring values. Each block is scanned on its
+The order column is cut into blocks of 4,096 neighbouring values. Each block is scanned on its
 own and then corrected by what precedes it, which is the same running computation over one
 summary row per block. Blocks follow from the values alone: nothing is sampled, and the result
 does not depend on how the input is partitioned or on which tasks had to be run again.
@@ -19,9 +19,14 @@ from tablewright.operators.joins import attach
 from tablewright.operators.reshape import union_all
 from tablewright.operators.sizing import is_small, measured
 
-BLOCK_BITS = 16
-BLOCK_ROWS = 1 << BLOCK_BITS
-_POSITION_BITS = 64
+POSITION_BITS = 64
+
+# A group of up to this many rows is sorted in one task; a larger one is split.
+SORT_ROWS = 1 << 16
+
+# A block spans 2**12 positions, and a block of summaries 2**18 blocks of the level below.
+_ROW_BLOCK_BITS = 12
+_SUMMARY_BLOCK_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -72,17 +77,17 @@ def running(
     """
     place = position(rows, order_by)
     place = F.coalesce(F.bitwise_not(place) if descending else place, F.lit(2**63 - 1))
-    block = F.shiftright(place, BLOCK_BITS)
+    block = F.shiftright(place, _ROW_BLOCK_BITS)
     marked = rows
     if groups:
-        # A group that fits one block stays whole, so that small groups cause no summary rows.
+        # Small groups stay whole, or there would be nearly as many summaries as rows.
         sizes = rows.groupBy(*map(named, groups)).agg(F.count("*").alias("_size"))
-        large = measured(sizes.where(f"_size > {BLOCK_ROWS}"))
+        large = measured(sizes.where(f"_size > {SORT_ROWS}"))
         marked = attach(rows, large, groups, null_safe=True, row_id=order_by)
         block = F.when(named("_size").isNotNull(), block)
     marked = marked.withColumns({"_value": value, "_place": place, "_block": block})
     exact = named(order_by).desc_nulls_last() if descending else named(order_by).asc_nulls_last()
-    scanned = _scan_blocks(marked, accumulator, groups, [exact], _POSITION_BITS - BLOCK_BITS)
+    scanned = _scan_blocks(marked, accumulator, groups, [exact], POSITION_BITS - _ROW_BLOCK_BITS)
     return scanned.withColumn(name, named("_value")).drop("_size", "_value", "_place", "_block")
 
 
@@ -123,13 +128,17 @@ def _scan_blocks(
 def _before_each(
     summaries: DataFrame, accumulator: Accumulator, groups: Sequence[str], bits: int
 ) -> DataFrame:
-    """Replace each summary's ``_value`` by the accumulation of the summaries before it."""
-    if bits <= BLOCK_BITS or is_small(summaries):
+    """Replace each summary's ``_value`` by the accumulation of the summaries before it.
+
+    One window per group is enough once the ``bits`` of ``_place`` or the size check bound it.
+    """
+    if bits <= _SUMMARY_BLOCK_BITS or is_small(summaries):
         earlier = (
             Window.partitionBy(*map(named, groups))
             .orderBy("_place")
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         return summaries.withColumn("_value", accumulator.along(named("_value")).over(earlier))
-    blocked = summaries.withColumn("_block", F.shiftright("_place", BLOCK_BITS))
-    return _scan_blocks(blocked, accumulator, groups, [named("_place")], bits - BLOCK_BITS, -1)
+    blocked = summaries.withColumn("_block", F.shiftright("_place", _SUMMARY_BLOCK_BITS))
+    block_bits = bits - _SUMMARY_BLOCK_BITS
+    return _scan_blocks(blocked, accumulator, groups, [named("_place")], block_bits, last_row=-1)

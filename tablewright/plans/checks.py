@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.operators.constraints import (
@@ -75,18 +74,21 @@ def check_email_case_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and offered rows that name a department, customer or product that isn't stored."""
 
+    def links(child: Table, column: str) -> DataFrame:
+        rows = read_table(spark, data_dir, child).selectExpr(
+            f"'{child.name}' AS table_name",
+            f"{child.key} AS row_id",
+            f"'{column}' AS column_name",
+            f"{column} AS missing_key",
+        )
+        return rows.distinct() if child is ORDER_FEED else rows
+
     def unknown(children: Sequence[Table], column: str, parent: Table) -> DataFrame:
-        links = {
-            child.name: read_table(spark, data_dir, child)
-            .select(child.key, F.lit(column), column)
-            .toDF("row_id", "column_name", "missing_key")
-            for child in children
-        }
-        keys = read_table(spark, data_dir, parent)
-        return orphans(labelled(links, "table_name"), "missing_key", keys, parent.key)
+        named_keys = union_all(links(child, column) for child in children)
+        return orphans(named_keys, "missing_key", read_table(spark, data_dir, parent), parent.key)
 
     return union_all(
         unknown([target, source], column, parent)
         for source, target in _TARGETS.items()
         for column, parent in target.parents.items()
-    ).distinct()
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.changes import cascade_delete, latest_versions, upsert
-from tablewright.operators.cleaning import CleaningRun
+from tablewright.operators.cleaning import CLEAN, INCOMPLETE
 from tablewright.operators.reshape import conform
 from tablewright.plans.order_cleaning import order_run
 from tablewright.sources.catalog import (
@@ -72,7 +72,7 @@ def refresh_clean_orders(
     if saved_dir is None:
         saved = save_all(before.datasets(), f"{folder}/before")
     else:
-        saved = {name: spark.read.parquet(f"{saved_dir}/{name}") for name in CleaningRun.DATASETS}
+        saved = {name: spark.read.parquet(f"{saved_dir}/{name}") for name in (CLEAN, INCOMPLETE)}
 
     corrected = order_run(spark, data_dir, upsert(stored, winners, "order_id"))
     dropped = order_run(spark, data_dir, winners).dropped and corrected.dropped
@@ -87,4 +87,4 @@ def refresh_clean_orders(
         merged = corrected.datasets()
     outputs = {f"after/{name}": rows for name, rows in merged.items()}
     outputs["quarantine"] = feed.where(is_refused_correction()).distinct()
-    return conform(save_all(outputs, folder)["after/clean_data"], before.clean_schema)
+    return conform(save_all(outputs, folder)[f"after/{CLEAN}"], before.clean_schema)

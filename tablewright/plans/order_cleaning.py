@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.cleaning import CleaningRun
+from tablewright.operators.cleaning import CLEAN, CleaningRun
 from tablewright.operators.joins import Lookup, attach_all
 from tablewright.operators.reshape import conform, labelled
 from tablewright.operators.roles import CleaningOptions
@@ -63,7 +63,7 @@ def clean_orders_report(
     if not save:
         return run.filled() if fill else run.clean()
     saved = save_all(run.report(fill), output_folder(spark, out_dir, data_dir), file_format)
-    return conform(saved["clean_data"], run.clean_schema)
+    return conform(saved[CLEAN], run.clean_schema)
 
 
 def clean_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,8 +98,7 @@ def preview_cleaning_result(
 
     Fill values come from all orders, but only the rows that are shown get joined.
     """
-    first = order_run(spark, data_dir).first_rows(rows, "order_id")
-    parts = {"clean_data": first.filled(), "incomplete": first.incomplete()}
+    parts = order_run(spark, data_dir).preview(rows, "order_id")
     # Numbers are still text in incomplete rows, so the two parts can't share those columns.
     shown = {name: part.drop("quantity", "price", "stock") for name, part in parts.items()}
     return labelled(shown, "dataset")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.functions.dates import month_start
-from tablewright.operators.cleaning import WEIGHT
+from tablewright.operators.cleaning import CLEAN, WEIGHT
 from tablewright.operators.imputation import Fill, apply_fills
 from tablewright.operators.profiling import describe_median_fill, null_counts, with_missing_share
 from tablewright.operators.reshape import stack, union_all
@@ -66,7 +66,7 @@ def approx_fill_median(spark: SparkSession, data_dir: str, out_dir: str | None =
     known = medians.where("median IS NOT NULL").collect()
     fills = {row.column_name: Fill("median", row.median) for row in known}
     filled = apply_fills(run.clean(), fills)
-    save(filled.drop(*run.dropped), f"{output_folder(spark, out_dir, data_dir)}/clean_data")
+    save(filled.drop(*run.dropped), f"{output_folder(spark, out_dir, data_dir)}/{CLEAN}")
     return medians.selectExpr(
         "column_name",
         "value_count",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import any_of, named
+from tablewright.functions.columns import all_present, named
 from tablewright.functions.dates import is_ambiguous_date, parse_date
 from tablewright.functions.numbers import has_number_words, parse_number, parse_numeral, parse_words
 from tablewright.functions.text import tidy
@@ -26,8 +26,7 @@ def coerce_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of each sheet line as integers, and whether any is missing or junk."""
     ids = ("order_id", "customer_id", "product_id")
     lines = read_table(spark, data_dir, ORDER_SHEETS).select("line_no", *ids)
-    lacking = any_of(named(name).isNull() for name in ids)
-    return read_columns(lines, [Role.ID]).withColumn("incomplete", lacking)
+    return read_columns(lines, [Role.ID]).withColumn("incomplete", ~all_present(ids))
 
 
 def _date_cells(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:

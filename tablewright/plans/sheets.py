@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
-from tablewright.operators.cleaning import CleaningRun, drop_empty_rows, droppable_columns
+from tablewright.operators.cleaning import CLEAN, CleaningRun, drop_empty_rows, droppable_columns
 from tablewright.operators.profiling import null_counts, text_profile
 from tablewright.operators.reshape import conform, stack
 from tablewright.operators.roles import (
@@ -36,7 +36,7 @@ def clean_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     run = _sheet_run(spark, data_dir)
     datasets = {**run.datasets(), "summary": run.summary()}
     saved = save_all(datasets, output_folder(spark, out_dir, data_dir))
-    return conform(saved["clean_data"], run.clean_schema).drop(*_SHEET_ONLY)
+    return conform(saved[CLEAN], run.clean_schema).drop(*_SHEET_ONLY)
 
 
 def clean_sheets_report(
@@ -45,7 +45,7 @@ def clean_sheets_report(
     """Clean the sheets, fill their gaps, save the five-part report and return the filled orders."""
     run = _sheet_run(spark, data_dir)
     saved = save_all(run.report(fill=True), output_folder(spark, out_dir, data_dir))
-    return conform(saved["clean_data"], run.clean_schema).drop(*_SHEET_ONLY)
+    return conform(saved[CLEAN], run.clean_schema).drop(*_SHEET_ONLY)
 
 
 def clean_file(
@@ -75,7 +75,7 @@ def export_clean_sheets_csv(
 ) -> DataFrame:
     """Write the cleaned sheets as CSV for spreadsheet users, and return what the files hold."""
     lines = _sheet_run(spark, data_dir).clean().drop(*_SHEET_ONLY)
-    return save(lines, f"{output_folder(spark, out_dir, data_dir)}/clean_data", "csv")
+    return save(lines, f"{output_folder(spark, out_dir, data_dir)}/{CLEAN}", "csv")
 
 
 def drop_empty_rows_and_columns(

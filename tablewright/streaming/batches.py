@@ -1,7 +1,8 @@
 """Reading a table as a stream, and writing its micro-batches exactly once."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,13 @@ from tablewright.session import settings
 from tablewright.sources.definitions import Table
 from tablewright.sources.files import LOAD_COLUMN, exists, load, save, table_path
 
+# A backlog is worked off in batches of this size, so that a failure loses little work.
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 # Running summaries hold a few thousand rows, and each state partition costs files per micro-batch.
-_SUMMARY_STATE_PARTITIONS = 4
+_SUMMARY_SETTINGS = {"spark.sql.shuffle.partitions": 4}
+
+_STARTING = Lock()
 
 
 def read_stream(
@@ -26,6 +32,9 @@ def read_stream(
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     return reader.parquet(f"{literal[:-1]}[{literal[-1]}]")
 
 
@@ -34,15 +43,18 @@ def work_off(
     write_batch: Callable[[DataFrame, int], object],
     out_dir: str,
     output_mode: str = "append",
+    own_settings: Mapping[str, object] | None = None,
 ) -> None:
     """Process all that has arrived. After a failure, the last batch is given again with its id."""
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(write_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    # A stream copies the session's settings as it starts, so they need to change only that long.
+    with _STARTING, settings(stream.sparkSession, own_settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -51,10 +63,9 @@ def work_off(
 
 def keep_summary(summary: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Keep a streaming aggregate with few groups in the table ``name``, and return that table."""
-    spark, path = summary.sparkSession, f"{out_dir}/{name}"
-    with settings(spark, {"spark.sql.shuffle.partitions": _SUMMARY_STATE_PARTITIONS}):
-        work_off(summary, lambda rows, batch_id: save(rows, path), out_dir, "complete")
-    return written_so_far(spark, path, summary.schema)
+    path = f"{out_dir}/{name}"
+    work_off(summary, lambda rows, _: save(rows, path), out_dir, "complete", _SUMMARY_SETTINGS)
+    return written_so_far(summary.sparkSession, path, summary.schema)
 
 
 def first_deliveries(batch: DataFrame, key: str, path: str, batch_id: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.operators import running
 from tablewright.session import build_session, settings
-from tests.tables import awkward_tables, write_tables
+from tests.tables import awkward_tables, hollowed, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -53,6 +53,12 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def hollow_dir(tmp_path_factory):
+    """Awkward tables in which many columns are null throughout."""
+    return write_tables(tmp_path_factory.mktemp("hollow"), **hollowed(awkward_tables(seed=2)))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """All tables, without rows."""
@@ -86,7 +92,7 @@ def evaluate(frame):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Makes small inputs take the plans for large ones: nothing is broadcast, groups are split."""
-    monkeypatch.setattr(running, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(running, "SORT_ROWS", 5)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 

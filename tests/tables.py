@@ -70,6 +70,18 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
     return str(folder)
 
 
+def hollowed(tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The same rows without any value in one id, date, number and text column or more."""
+    emptied = {"customer_id", "added_date", "join_date", "stock", "salary", "category"}
+    return {
+        table.name: [
+            (key, *(None if name in emptied else v for name, v in zip(table.columns[1:], values)))
+            for key, *values in tables[table.name]
+        ]
+        for table in ALL_TABLES
+    }
+
+
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows full of nulls, ties, orphans, hot keys, wide ids and values at the limits."""
     rng = random.Random(seed)

@@ -84,7 +84,7 @@ def test_a_value_at_the_threshold_survives_a_full_sketch(spark):
 
 
 def test_clipping_large_categories_job_by_job_changes_nothing(spark, larger_dir, monkeypatch):
-    monkeypatch.setattr(outliers, "TASK_ROWS", 100)
+    monkeypatch.setattr(outliers, "TASK_VALUES", 100)
     result = filling.price_outlier_clipping(spark, larger_dir)
     assert_matches_sql(result, filling_sql.PRICE_OUTLIER_CLIPPING_SQL, larger_dir)
     assert result.agg(F.max("removed_in_round")).first()[0] > 1

@@ -1,5 +1,7 @@
 """Every job whose result is stated in SQL must give exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tablewright.jobs import JOBS
@@ -8,32 +10,23 @@ from tests.comparison import assert_matches_sql, stated_sql
 STATED = {name: sql for name, job in JOBS.items() if (sql := stated_sql(job))}
 
 
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, name, data_dir):
     assert_matches_sql(JOBS[name](spark, data_dir), STATED[name], data_dir)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "clean_orders_report",
-        "cleaning_summary",
-        "missing_report",
-        "describe_clean_orders",
-        "column_profile",
-        "drop_empty_rows_and_columns",
-        "describe_employees",
-        "company_salary_stats",
-        "fill_price_by_category",
-        "load_database",
-        "stream_daily_order_totals",
-        "stream_missing_report",
-    ],
-)
-def test_tables_without_rows_give_complete_reports(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), STATED[name], empty_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "hollow_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected comparisons on one data folder. Tiny jobs mostly wait, so they run together."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    names = [case["name"] for case in cases if case.get("comparisons") == request.param]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {name: pool.submit(compare, spark, name, data_dir) for name in names}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
@@ -41,4 +34,4 @@ def test_tables_without_rows_give_complete_reports(spark, empty_dir, name):
     ["clean_orders_report", "customer_loyalty_ranking", "cascade_delete_orders", "load_order_feed"],
 )
 def test_plans_for_large_tables_give_the_same_result(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), STATED[name], awkward_dir)
+    compare(spark, name, awkward_dir)

@@ -1,5 +1,7 @@
 """Lookup joins must equal plain joins, and must spread a hot key."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +52,12 @@ def test_collated_keys_still_match(frame, as_if_large):
     blind = F.collate("key", "UNICODE_CI")
     names = frame([("A", 1)], "key string, detail int").withColumn("key", blind)
     assert attach(rows.withColumn("key", blind), names, "key", "inner").count() == 40
+
+
+def test_a_few_rows_filter_a_large_lookup_before_it_is_shuffled(spark, frame):
+    rows = frame([3, 3, None, -1], "key long")
+    large = spark.range(3_000_000).selectExpr("id AS key", "-id AS detail")
+    joined = attach(rows, large, "key")
+    assert sorted(joined.collect(), key=repr) == [(-1, None), (3, -3), (3, -3), (None, None)]
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan)
