@@ -48,7 +48,7 @@ def train(examples: DataFrame) -> DataFrame:
 def predict(products: DataFrame, model: DataFrame, key: str) -> DataFrame:
     """Add ``predicted_category``, which is null only if the model has seen no example."""
     answers = (
-        attach(_clues(products, key), measured(model), "clue", "inner", row_id=key)
+        attach(_clues(products, key), measured(model), "clue", row_id=key)
         .groupBy(key)
         .agg(F.expr("max((reliability, prediction)).prediction AS predicted_category"))
     )

@@ -77,6 +77,7 @@ class CleaningRun:
         self._lookups = {key: nan_to_null(tidy_headers(t)) for key, t in (lookups or {}).items()}
         self._carried = list(carried)
         self._given_dropped = dropped
+        self._has_text = any(kind == "string" for _, kind in self._table.dtypes)
         self._weighed: dict[str, DataFrame] = {}
         self._own = [name for name in self._table.columns if name not in carried]
         self._roles = {name: self._options.role_of(self._table.schema[name]) for name in self._own}
@@ -151,7 +152,7 @@ class CleaningRun:
     def filled(self) -> DataFrame:
         """Like :meth:`clean`, with the gaps filled from the statistics of all complete rows."""
         fills = self._all_fills
-        return apply_fills(self.clean(), fills)
+        return apply_fills(self._with_clean_details(self._parsed, list(self._lookups)), fills)
 
     def gaps(self) -> DataFrame:
         """Like :meth:`clean`, with true for each lookup value: enough to count nulls by."""
@@ -175,7 +176,7 @@ class CleaningRun:
         fills = self._all_fills
         complete, lacking = (
             measured(rows.orderBy(named(order_by)).limit(n))
-            for rows in (self._complete, self._lacking)
+            for rows in (self._parsed, self._lacking)
         )
         return {
             CLEAN: apply_fills(self._with_clean_details(complete, list(self._lookups)), fills),
@@ -186,11 +187,11 @@ class CleaningRun:
     def _with_ids(self) -> DataFrame:
         """The rows that hold anything, with their ids read and all else still raw."""
         rows = drop_empty_rows(self._table, self._own)
-        if not any(kind == "string" for _, kind in rows.dtypes):
+        if not self._has_text:
             return read_columns(rows, [Role.ID], self._options)
         ids = [column for column in rows.schema if self._roles.get(column.name) is Role.ID]
         readings = {column.name: self._options.reading(column) for column in ids}
-        return computed_once(spread(rows, *self._carried), readings)
+        return computed_once(rows, readings)
 
     @cached_property
     def _is_complete(self) -> Column:
@@ -198,7 +199,13 @@ class CleaningRun:
 
     @cached_property
     def _complete(self) -> DataFrame:
-        return self._read(self._with_ids.where(self._is_complete))
+        rows = self._with_ids.where(self._is_complete)
+        return self._read(spread(rows, *self._carried) if self._has_text else rows)
+
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        """The complete rows for steps that read them repeatedly: staged if they hold text."""
+        return stage(self._complete) if self._has_text else self._complete
 
     @cached_property
     def _lacking(self) -> DataFrame:
@@ -228,7 +235,7 @@ class CleaningRun:
 
         The parts are the table and the used rows of each lookup, with a :data:`WEIGHT` column.
         """
-        keys, complete = self._keys_for(columns), self._complete
+        keys, complete = self._keys_for(columns), self._parsed
 
         def used_rows(key: str) -> DataFrame:
             uses = complete.groupBy(named(key)).agg(F.expr(f"count(*) AS {WEIGHT}"))

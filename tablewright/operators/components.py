@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import Lookup, attach, attach_all
-from tablewright.operators.sizing import is_small, measured
+from tablewright.operators.sizing import fits_one_task, measured
 from tablewright.sources.scratch import stage
 
 
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = stage(links.toDF("a", "b").selectExpr("bigint(a) AS a", "bigint(b) AS b").distinct())
     passes = []
-    while not (is_small(edges) or edges.isEmpty()):
+    while not (fits_one_task(edges) or edges.isEmpty()):
         passes.append(stage(_choose_leaders(edges, seed=len(passes))))
         edges = stage(_contract(edges, passes[-1]))
     roots = stage(_finish(edges))

@@ -1,9 +1,12 @@
 """Many-to-one joins that stay balanced when a single key holds much of a table.
 
-A small lookup is left to Spark, which broadcasts it after checking its size. For a large one, a
-narrow pass first counts the rows per hash bucket of the key. The rows of overfull buckets are then
-salted into as many pieces as their count asks for, and only the few lookup rows in those buckets
-are repeated to match. All other keys are shuffled as usual.
+The plan follows from the sizes of the two sides:
+
+* A small lookup is broadcast.
+* If the rows are few beside their lookup, their keys filter it first, so it is never shuffled.
+* If both are large, a narrow pass counts the rows per hash bucket of the key. The rows of overfull
+  buckets are salted into as many pieces as their count asks for, and only the few lookup rows in
+  those buckets are repeated to match. All other keys are shuffled as usual.
 """
 
 import math
@@ -16,7 +19,7 @@ from pyspark.sql.types import StringType
 
 from tablewright.functions.columns import all_of, named
 from tablewright.operators.reshape import stack
-from tablewright.operators.sizing import is_small
+from tablewright.operators.sizing import broadcast_bytes, input_bytes
 
 # Sizes are relative to an even share of the rows per shuffle partition: a bucket normally holds a
 # 128th of that, is hot from a half, and is then cut into pieces of an eighth. So salting makes the
@@ -28,6 +31,9 @@ _PIECES_PER_PARTITION = 8
 # Buckets beyond these hold under 0.2% of the rows each, and are left to adaptive execution.
 _MOST_HOT_BUCKETS = 500
 
+# Rows count as few beside a lookup up to this share of its size.
+_FEW_ROWS_SHARE = 0.1
+
 _SALT = "_salt"
 
 
@@ -69,24 +75,27 @@ def attach_all(
             is a hash of it, so a task that is run again sends each row to the same place.
         balanced: no key can be hot, for instance because it identifies the rows too.
     """
-    large = {place: lookup for place, lookup in enumerate(lookups) if not is_small(lookup.rows)}
-    narrowed, hot = {}, {}
-    if large and not rows.isStreaming:
-        if is_small(rows):
-            narrowed = {place: _only_used(lookup, rows) for place, lookup in large.items()}
-        elif not balanced:
-            hot = _hot_buckets(rows, large)
+    limit = broadcast_bytes(rows.sparkSession)
+    size = math.inf if rows.isStreaming else input_bytes(rows)
+    sizes = [input_bytes(lookup.rows) for lookup in lookups]
+    large = {place: lookup for place, lookup in enumerate(lookups) if sizes[place] > limit}
+    hot = {} if balanced or rows.isStreaming or size <= limit else _hot_buckets(rows, large)
+
     joined, identity = rows, [row_id] if row_id else rows.columns
     for place, lookup in enumerate(lookups):
         if hot.get(place):
             joined = _salted_join(joined, lookup, how, hot[place], identity)
+        elif size <= min(limit, sizes[place] * _FEW_ROWS_SHARE):
+            joined = _join(joined, _only_used(lookup, rows), how)
+        elif how == "inner" and place not in large:
+            # Only an inner join leaves Spark a choice of sides, and its estimates can mislead it.
+            joined = _join(joined, replace(lookup, rows=F.broadcast(lookup.rows)), how)
         else:
-            joined = _join(joined, narrowed.get(place, lookup), how)
+            joined = _join(joined, lookup, how)
     return joined
 
 
 def _only_used(lookup: Lookup, rows: DataFrame) -> Lookup:
-    """Filter a large lookup by the keys of a few rows, so that it is scanned but not shuffled."""
     used = replace(lookup, rows=rows.select(*map(named, lookup.keys)).distinct())
     return replace(lookup, rows=_join(lookup.rows, used, "left_semi"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import named, quoted
 from tablewright.operators import running
 from tablewright.operators.joins import attach
-from tablewright.operators.sizing import is_small, measured
+from tablewright.operators.sizing import fits_one_task, measured
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -52,7 +52,7 @@ def quantiles_of_counts(
     """
     candidates = counts.withColumns({"_before": F.lit(0), "_total": F.lit(None).cast("long")})
     for shift in range(running.POSITION_BITS - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
-        if is_small(candidates) or _longest_range(candidates, groups) <= running.SORT_ROWS:
+        if fits_one_task(candidates) or _longest_range(candidates, groups) <= running.SORT_ROWS:
             break
         candidates = measured(_narrow(candidates, fractions, groups, shift))
     located = _locate(candidates, "value", groups).where(_holds_any(fractions))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import named
 from tablewright.operators.joins import attach
 from tablewright.operators.running import TOTAL, running
-from tablewright.operators.sizing import is_small, measured
+from tablewright.operators.sizing import fits_one_task, measured
 
 
 def dense_rank(
@@ -20,7 +20,7 @@ def dense_rank(
 ) -> DataFrame:
     """Add each row's rank in its group: highest value first, no gaps, nulls sharing the last."""
     ranks = level_ranks(rows, value, groups, name)
-    return attach(rows, ranks, [*groups, value], "inner", null_safe=True)
+    return attach(rows, ranks, [*groups, value], null_safe=True)
 
 
 def top_levels(
@@ -47,7 +47,7 @@ def level_ranks(
 ) -> DataFrame:
     """Each group's distinct values with their rank."""
     levels = measured(_levels(rows, value, groups))
-    if groups and is_small(levels):
+    if groups and fits_one_task(levels):
         ranks = _rank_in_window(levels, value, groups, name)
         return ranks.withColumn(name, named(name).cast("long"))
     return measured(running(levels, TOTAL, F.lit(1), name, value, groups, descending=True))

@@ -17,7 +17,7 @@ from tablewright.functions.columns import named
 from tablewright.functions.dates import epoch_seconds
 from tablewright.operators.joins import attach
 from tablewright.operators.reshape import union_all
-from tablewright.operators.sizing import is_small, measured
+from tablewright.operators.sizing import fits_one_task, measured
 
 POSITION_BITS = 64
 
@@ -132,7 +132,7 @@ def _before_each(
 
     One window per group is enough once the ``bits`` of ``_place`` or the size check bound it.
     """
-    if bits <= _SUMMARY_BLOCK_BITS or is_small(summaries):
+    if bits <= _SUMMARY_BLOCK_BITS or fits_one_task(summaries):
         earlier = (
             Window.partitionBy(*map(named, groups))
             .orderBy("_place")

@@ -1,30 +1,42 @@
-"""The one size check behind every choice between a direct and a fully distributed plan.
+"""The size checks behind every choice between a direct and a fully distributed plan.
 
-A table counts as small if all that it is computed from fits within the session's
-``spark.sql.autoBroadcastJoinThreshold``: what every executor may hold whole, one task may sort.
-Unknown sizes count as large, and a threshold of -1 makes everything large.
+They compare the stored size of all that a table is computed from with the session's
+``spark.sql.autoBroadcastJoinThreshold``, and run no job. Unknown sizes count as large, and a
+threshold of -1 makes everything large.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.columns import named
 from tablewright.sources.scratch import stage
 
-# Spark gives a scan task at least this much of a file, which is a lot of text to parse.
+# One task may sort this share of what every executor may hold for a broadcast join.
+_ONE_TASK_SHARE = 0.3
+
+# Spark gives a scan task at least 4 MB of a file, which is a lot of text to parse.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _PARSING_TASK_BYTES = 128 << 10
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that the rows are computed from. Runs no job."""
+    """The stored size of everything that the rows are computed from."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The session's limit for a broadcast table."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from inputs that fit the broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    """Whether the rows may be broadcast."""
+    return input_bytes(rows) <= broadcast_bytes(rows.sparkSession)
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are so few that sharing them out would cost more than it saves."""
+    return input_bytes(rows) <= _ONE_TASK_SHARE * broadcast_bytes(rows.sparkSession)
 
 
 def measured(summary: DataFrame) -> DataFrame:
