@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import named
 from tablewright.operators.joins import Lookup, attach, attach_all
 from tablewright.operators.reshape import union_all
-from tablewright.operators.sizing import measured
+from tablewright.operators.sizing import is_small, measured
 from tablewright.sources.definitions import Table
+from tablewright.sources.scratch import stage
 
 
 def cascade_delete(
@@ -54,4 +55,7 @@ def upsert(
 ) -> DataFrame:
     """Add the changes, and remove the stored rows with their keys or those of ``replaced``."""
     keys = (changes if replaced is None else replaced).select(named(key))
+    if not is_small(keys):
+        # Most changes are new rows. Without their keys, the rest may spare the table a shuffle.
+        keys = stage(keys.where(named(key) <= stored.select(F.max(named(key))).scalar()))
     return union_all([attach(stored, keys, key, "left_anti", balanced=True), changes])

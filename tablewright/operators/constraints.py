@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType
 from tablewright.functions.columns import any_of, named
 from tablewright.operators.joins import attach
 from tablewright.operators.reshape import stack, union_all
-from tablewright.operators.sizing import measured
+from tablewright.operators.sizing import is_small, measured
 from tablewright.sources.definitions import Field, Table
 
 
@@ -127,7 +127,12 @@ def repeated_values(
     """
     value = (F.collate(named(column), collation) if collation else named(column)).alias("_value")
     offers = offered.select(named(arrival), value).where("_value IS NOT NULL")
-    holders = offers if stored is None else union_all([offers, stored.select(value)])
+    holders = offers
+    if stored is not None:
+        held = stored.select(value)
+        if is_small(offers) and not is_small(held):
+            held = held.join(offers, "_value", "left_semi")
+        holders = union_all([offers, held])
     repeats = (
         holders.groupBy("_value")
         .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Settings that make the jobs faster or quieter. No result depends on them.
+# Settings that make the jobs faster or quieter. They run without them too.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

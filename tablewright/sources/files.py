@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablewright.functions.columns import named
 from tablewright.session import concurrently
 from tablewright.sources.definitions import Table
 
@@ -43,18 +44,32 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def load(
-    spark: SparkSession, path: str, schema: StructType | None, file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a dataset that :func:`save` wrote. Parquet columns that it lacks come back as nulls."""
     return spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS.get(file_format, {}))
 
 
+def read_any(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """Read files from elsewhere, with their own columns and line ends. CSV cells stay text."""
+    options = dict(_FORMAT_OPTIONS.get(file_format, {}))
+    options.pop("lineSep", None)
+    return spark.read.load(path, file_format, **options)
+
+
 def save(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write rows as a dataset, replacing an earlier one, and return them as read from there."""
-    rows.write.save(path, file_format, "overwrite", **_FORMAT_OPTIONS.get(file_format, {}))
+    cells = _with_short_times(rows) if file_format == "csv" else rows
+    cells.write.save(path, file_format, "overwrite", **_FORMAT_OPTIONS.get(file_format, {}))
     return load(rows.sparkSession, path, rows.schema, file_format)
 
 
+def _with_short_times(rows: DataFrame) -> DataFrame:
+    """A cast leaves out the ``.000000`` that a pattern would print and spreadsheets misread."""
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    return rows.withColumns({name: named(name).cast("string") for name in times})
+
+
 def save_all(
     datasets: Mapping[str, DataFrame], out_dir: str, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:

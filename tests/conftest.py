@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewright.operators import running
-from tablewright.session import build_session, settings
+from tablewright.session import build_session
+from tests.sizes import plans_for_large_tables
 from tests.tables import awkward_tables, hollowed, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -90,10 +90,9 @@ def evaluate(frame):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Makes small inputs take the plans for large ones: nothing is broadcast, groups are split."""
-    monkeypatch.setattr(running, "SORT_ROWS", 5)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+def as_if_large(spark):
+    """Runs a test with the plans for large inputs."""
+    with plans_for_large_tables(spark):
         yield
 
 

@@ -1,37 +1,40 @@
 """Every job whose result is stated in SQL must give exactly that result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from tablewright.jobs import JOBS
 from tests.comparison import assert_matches_sql, stated_sql
+from tests.sizes import plans_for_large_tables
 
 STATED = {name: sql for name, job in JOBS.items() if (sql := stated_sql(job))}
 
+SETUPS = {
+    "sample": ("sample_dir", nullcontext),
+    "awkward": ("awkward_dir", nullcontext),
+    "hollow": ("hollow_dir", nullcontext),
+    "empty": ("empty_dir", nullcontext),
+    "as_if_large": ("awkward_dir", plans_for_large_tables),
+}
+
 
 def compare(spark, name, data_dir):
     assert_matches_sql(JOBS[name](spark, data_dir), STATED[name], data_dir)
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "hollow_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=SETUPS)
 def comparisons(request, spark):
-    """The selected comparisons on one data folder. Tiny jobs mostly wait, so they run together."""
-    data_dir = request.getfixturevalue(request.param)
+    """The selected comparisons in one setup. Tiny jobs mostly wait, so they run together."""
+    tables, plans = SETUPS[request.param]
+    data_dir = request.getfixturevalue(tables)
     cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     names = [case["name"] for case in cases if case.get("comparisons") == request.param]
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        yield {name: pool.submit(compare, spark, name, data_dir) for name in names}
+    with plans(spark), ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(compare, spark, name, data_dir) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql(comparisons, name):
     comparisons[name].result()
-
-
-@pytest.mark.parametrize(
-    "name",
-    ["clean_orders_report", "customer_loyalty_ranking", "cascade_delete_orders", "load_order_feed"],
-)
-def test_plans_for_large_tables_give_the_same_result(spark, awkward_dir, as_if_large, name):
-    compare(spark, name, awkward_dir)
