@@ -5,6 +5,7 @@ The slopes are solved from the pooled covariances within departments, a matrix o
 department levels stay a table, so any number of departments can be learned.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import combinations_with_replacement
@@ -98,5 +99,5 @@ def _clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def _weighted_sum(weights: tuple[float, ...], terms) -> Column:
+def _weighted_sum(weights: Sequence[float], terms: Sequence[str]) -> Column:
     return F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms)))

@@ -221,6 +221,9 @@ class CleaningRun:
         return self._read(spread(self._lookups[key], key))
 
     def _with_clean_details(self, complete: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if keys and not self._has_text:
+            # The join makes narrow rows many times wider, and so the work that follows it.
+            complete = spread(complete, *self.required_ids)
         return attach_all(complete, [Lookup(self._cleaned(key), [key]) for key in keys])
 
     def _as_set_aside(self, lacking: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The plan follows from the sizes of the two sides:
 
-* A small lookup is broadcast.
+* A lookup within the session's broadcast threshold is broadcast.
 * If the rows are few beside their lookup, their keys filter it first, so it is never shuffled.
 * If both are large, a narrow pass counts the rows per hash bucket of the key. The rows of overfull
   buckets are salted into as many pieces as their count asks for, and only the few lookup rows in
@@ -87,8 +87,7 @@ def attach_all(
             joined = _salted_join(joined, lookup, how, hot[place], identity)
         elif size <= min(limit, sizes[place] * _FEW_ROWS_SHARE):
             joined = _join(joined, _only_used(lookup, rows), how)
-        elif how == "inner" and place not in large:
-            # Only an inner join leaves Spark a choice of sides, and its estimates can mislead it.
+        elif sizes[place] <= limit:
             joined = _join(joined, replace(lookup, rows=F.broadcast(lookup.rows)), how)
         else:
             joined = _join(joined, lookup, how)

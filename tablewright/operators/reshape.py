@@ -6,7 +6,7 @@ from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tablewright.functions.columns import named
 
@@ -69,7 +69,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, in its order and types, with nulls for those that the rows lack."""
     present = {field.name: field.dataType for field in rows.schema}
 
-    def column(name: str, wanted) -> Column:
+    def column(name: str, wanted: DataType) -> Column:
         if present.get(name) == wanted:
             return named(name)
         return (named(name) if name in present else F.lit(None)).cast(wanted).alias(name)

@@ -15,7 +15,7 @@ _ONE_TASK_SHARE = 0.3
 
 # Spark gives a scan task at least 4 MB of a file, which is a lot of text to parse.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_PARSING_TASK_BYTES = 128 << 10
+_SPREAD_TASK_BYTES = 128 << 10
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -49,10 +49,10 @@ def measured(summary: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *identity: str) -> DataFrame:
-    """Share out an input that is too small to occupy the cores, ahead of costly parsing.
+    """Share out an input that is too small to occupy the cores, ahead of costly work per row.
 
     ``identity`` names columns that tell the rows apart; without it they are dealt out in turn.
     """
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks, scan_tasks = min(cores, size // _PARSING_TASK_BYTES), 1 + size // _SMALLEST_SPLIT_BYTES
+    tasks, scan_tasks = min(cores, size // _SPREAD_TASK_BYTES), 1 + size // _SMALLEST_SPLIT_BYTES
     return rows.repartition(tasks, *map(named, identity)) if tasks >= 2 * scan_tasks else rows

@@ -14,7 +14,12 @@ _HLL_REGISTER_BITS = 14
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 1000
 
-_SKETCHES_PER_CORE = 2
+
+def _in_few_sketches(rows: DataFrame) -> DataFrame:
+    """One task merges the sketches, so their number should grow with the cluster, not the data."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(partitions, 2 * spark.sparkContext.defaultParallelism))
 
 
 def frequent_values(rows: DataFrame, values: Mapping[str, Column], share: float) -> DataFrame:
@@ -31,10 +36,8 @@ def frequent_values(rows: DataFrame, values: Mapping[str, Column], share: float)
         }
         for name, value in values.items()
     }
-    # One task merges the sketches, so their number should grow with the cluster, not the data.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     return (
-        per_column(rows.coalesce(cores * _SKETCHES_PER_CORE), summaries)
+        per_column(_in_few_sketches(rows), summaries)
         .selectExpr("column_name", "inline(top) AS (value, approx_count)", "value_count")
         .where(f"value IS NOT NULL AND approx_count >= 0.75D * {share} * value_count")
     )
@@ -57,7 +60,7 @@ def approx_distinct_counts(
             "approx_distinct": F.hll_sketch_estimate(sketch),
         }
 
-    return per_column(rows, {name: summary(named(name)) for name in columns})
+    return per_column(_in_few_sketches(rows), {name: summary(named(name)) for name in columns})
 
 
 def approx_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -70,14 +73,14 @@ def approx_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             "median": F.percentile_approx(value, 0.5, _QUANTILE_ACCURACY),
         }
 
-    return per_column(rows, {name: summary(named(name)) for name in columns})
+    return per_column(_in_few_sketches(rows), {name: summary(named(name)) for name in columns})
 
 
 def approx_quartiles(rows: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
     """Per group with values: the exact ``value_count`` and sketched ``q1``, ``median``, ``q3``."""
     sketch = F.percentile_approx(named(value), [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
     return (
-        rows.where(named(value).isNotNull())
+        _in_few_sketches(rows.where(named(value).isNotNull()))
         .groupBy(*map(named, groups))
         .agg(
             F.expr("count(*) AS value_count"),

@@ -6,6 +6,7 @@ below all known ones.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tablewright.plans.staff import (
     salary_range_and_mean,
     with_tenure,
 )
+from tablewright.session import concurrently
 from tablewright.sources.catalog import DATABASE, EMPLOYEES
 from tablewright.sources.files import exists, read_table, save_all, table_path
 from tablewright.sources.scratch import output_folder
@@ -157,9 +159,11 @@ def sql_report_run(
         department_payroll,
         all_employees,
     )
-    reports = {report.__name__: report(spark, data_dir) for report in undated}
-    reports |= {report.__name__: report(spark, data_dir, as_of) for report in dated}
-    return row_counts(save_all(reports, output_folder(spark, out_dir, data_dir)), "report")
+    folder = output_folder(spark, out_dir, data_dir)
+    builders = {report.__name__: partial(report, spark, data_dir) for report in undated}
+    builders |= {report.__name__: partial(report, spark, data_dir, as_of) for report in dated}
+    reports = dict(zip(builders, concurrently(spark, builders.values())))
+    return row_counts(save_all(reports, folder), "report")
 
 
 def run_sql(
