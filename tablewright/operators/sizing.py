@@ -5,6 +5,8 @@ They compare the stored size of all that a table is computed from with the sessi
 threshold of -1 makes everything large.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.columns import named
@@ -26,7 +28,9 @@ def input_bytes(rows: DataFrame) -> int:
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The session's limit for a broadcast table."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -4,7 +4,7 @@
 def _keyed(offered: str, stored: str, key: str, arrival: str) -> str:
     greatest = f"""(SELECT coalesce(max({key}), 0)
                     FROM (SELECT {key} FROM {stored} UNION ALL SELECT {key} FROM {offered}))"""
-    number = f"count(*) FILTER ({key} IS NULL) OVER (ORDER BY {arrival})"
+    number = f"row_number() OVER (PARTITION BY {key} IS NULL ORDER BY {arrival})"
     return f"coalesce({key}, {greatest} + {number})"
 
 

@@ -22,6 +22,9 @@ from tablewright.sources.definitions import Table
 from tablewright.sources.files import read_table, save_all, save_tables
 from tablewright.sources.scratch import output_folder, stage
 
+# Of the messages for one order, the one with the greatest of these columns counts.
+MESSAGE_VERSION = ("sent_at", "feed_id")
+
 
 def cascade_delete_departments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -50,12 +53,6 @@ def is_refused_correction() -> Column:
     return F.expr("order_id IS NULL OR coalesce(quantity < 0, false)")
 
 
-def winning_corrections(messages: DataFrame) -> DataFrame:
-    """For each order, the acceptable message that was sent last; then the greatest ``feed_id``."""
-    acceptable = messages.where(~is_refused_correction())
-    return latest_versions(acceptable, "order_id", ["sent_at", "feed_id"])
-
-
 def refresh_clean_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, saved_dir: str | None = None
 ) -> DataFrame:
@@ -67,7 +64,8 @@ def refresh_clean_orders(
     """
     folder = output_folder(spark, out_dir, data_dir)
     feed, stored = (read_table(spark, data_dir, table) for table in (ORDER_FEED, ORDERS))
-    winners = stage(winning_corrections(feed).select(ORDERS.columns))
+    newest = latest_versions(feed.where(~is_refused_correction()), "order_id", MESSAGE_VERSION)
+    winners = stage(newest.select(ORDERS.columns))
     before = order_run(spark, data_dir, stored)
     if saved_dir is None:
         saved = save_all(before.datasets(), f"{folder}/before")

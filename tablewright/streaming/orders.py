@@ -6,17 +6,17 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.changes import upsert
 from tablewright.operators.joins import Lookup, attach_all
 from tablewright.operators.roles import read_columns
 from tablewright.operators.sizing import measured, spread
-from tablewright.plans.maintenance import is_refused_correction, winning_corrections
+from tablewright.plans.maintenance import MESSAGE_VERSION, is_refused_correction
 from tablewright.plans.order_cleaning import order_lookups
 from tablewright.session import concurrently
 from tablewright.sources.catalog import ORDER_FEED, ORDERS
-from tablewright.sources.files import append_once, is_saved, load, read_table, save
+from tablewright.sources.files import append_once, load, read_table
 from tablewright.sources.scratch import output_folder, stage
 from tablewright.streaming.batches import first_deliveries, read_stream, work_off, written_so_far
+from tablewright.streaming.upserts import UpsertTable
 
 
 def stream_clean_orders(
@@ -64,24 +64,25 @@ def stream_upsert_orders(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    batches_per_snapshot: int = 100,
 ) -> DataFrame:
     """Keep a copy of the orders current from the feed's new orders and corrections.
 
-    Corrections fall all over the table, so rewriting it would cost as much per batch as copying
-    it. Instead it is copied once, to ``orders/stored``; each batch adds its winning messages to
-    ``orders/changes``, and :func:`current_orders` merges the two. Refused messages go to
-    ``quarantine``.
+    The copy is an :class:`UpsertTable` in ``orders``, which :func:`current_orders` reads. Refused
+    messages go to ``quarantine``.
     """
     folder = output_folder(spark, out_dir, data_dir)
-    if not is_saved(spark, f"{folder}/orders/stored"):
-        save(read_table(spark, data_dir, ORDERS), f"{folder}/orders/stored")
+    orders = _order_table(spark, folder)
+    orders.create(read_table(spark, data_dir, ORDERS))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         writes = [
-            partial(append_once, winning_corrections(batch), f"{folder}/orders/changes", batch_id),
+            partial(orders.apply, batch.where(~is_refused_correction()), batch_id),
             partial(_quarantine, batch.where(is_refused_correction()), folder, batch_id),
         ]
         concurrently(batch.sparkSession, writes)
+        if (batch_id + 1) % batches_per_snapshot == 0:
+            orders.compact(batch_id)
 
     work_off(read_stream(spark, data_dir, ORDER_FEED, files_per_batch), write_batch, folder)
     return current_orders(spark, folder)
@@ -89,10 +90,12 @@ def stream_upsert_orders(
 
 def current_orders(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table that :func:`stream_upsert_orders` keeps, with each order's ``last_feed_id``."""
-    changes = written_so_far(spark, f"{out_dir}/orders/changes", ORDER_FEED.schema)
-    winners = winning_corrections(changes).selectExpr(*ORDERS.columns, "feed_id AS last_feed_id")
-    stored = load(spark, f"{out_dir}/orders/stored", ORDERS.schema)
-    return upsert(stored, winners, "order_id", replaced=changes)
+    orders = _order_table(spark, out_dir).read()
+    return orders.selectExpr(*ORDERS.columns, "feed_id AS last_feed_id")
+
+
+def _order_table(spark: SparkSession, out_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{out_dir}/orders", ORDER_FEED.schema, "order_id", MESSAGE_VERSION)
 
 
 def stream_daily_order_totals(

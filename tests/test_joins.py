@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import attach
+from tablewright.operators.sizing import broadcast_bytes
 from tablewright.session import settings
 from tests.comparison import assert_same_rows
 
@@ -61,3 +62,11 @@ def test_a_few_rows_filter_a_large_lookup_before_it_is_shuffled(spark, frame):
     assert sorted(joined.collect(), key=repr) == [(-1, None), (3, -3), (3, -3), (None, None)]
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert re.search("BroadcastHashJoin.*LeftSemi", plan)
+
+
+@pytest.mark.parametrize(
+    ("setting", "limit"), [("-1", -1), ("512", 512), ("10485760b", 10 << 20), ("64MB", 64 << 20)]
+)
+def test_the_broadcast_limit_follows_the_session(spark, setting, limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+        assert broadcast_bytes(spark) == limit

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tablewright.sources.catalog import EMPLOYEE_INTAKE, EMPLOYEES, ORDER_FEED, ORDER_SHEETS
 from tablewright.streaming import batches, orders, quality, staff
+from tablewright.streaming.upserts import UpsertTable
 from tests.comparison import assert_matches_sql, stated_sql
 from tests.tables import ALL_TABLES, awkward_tables, write_table
 
@@ -62,6 +63,35 @@ def test_a_stream_survives_a_crash_between_write_and_commit(spark, tmp_path, mon
         assert_matches_sql(quarantine, once_each, str(data_dir))
 
 
+def test_compaction_keeps_versions_and_survives_a_failed_snapshot(spark, frame, tmp_path):
+    def current():
+        return {row.key: row.note for row in table.read().collect()}
+
+    columns = "key long, version int, note string"
+    table = UpsertTable(spark, str(tmp_path), frame([], columns).schema, "key", ["version"])
+    table.create(frame([(1, "stored"), (2, "stored")], "key long, note string"))
+    table.apply(frame([(1, 5, "new"), (1, 4, "old"), (3, 1, "added")], columns), batch_id=0)
+    table.compact(last_batch_id=0)
+    table.apply(frame([(1, 3, "late"), (3, 2, "corrected")], columns), batch_id=1)
+    expected = {1: "new", 2: "stored", 3: "corrected"}
+    assert current() == expected
+
+    table.compact(last_batch_id=1)
+    (tmp_path / "snapshot-0" / "_SUCCESS").unlink()
+    table.create(frame([], columns))
+    assert current() == expected
+    for _ in range(2):
+        table.compact(last_batch_id=1)
+        assert current() == expected
+
+
+def test_upserts_are_the_same_with_a_snapshot_after_every_batch(spark, awkward_dir, tmp_path):
+    job = orders.stream_upsert_orders
+    result = job(spark, awkward_dir, str(tmp_path), batches_per_snapshot=1)
+    assert_matches_sql(result, stated_sql(job), awkward_dir)
+    assert spark.read.parquet(str(tmp_path / "orders" / "snapshot-1")).count() == result.count()
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "in" / "employees.parquet").mkdir(parents=True)
     leaders = staff.stream_top_earners(spark, str(tmp_path / "in"), str(tmp_path / "out"))
