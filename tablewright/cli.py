@@ -31,7 +31,7 @@ def extract(
 ) -> DataFrame:
     """Copy tables from a JDBC database into a data folder, and count their rows.
 
-    A ``table`` is a catalog name, or ``shop_orders=orders`` where the database names it otherwise;
+    A ``table`` is a catalog name, or ``employees=hr.staff`` where the database names it otherwise;
     by default all five are copied. The login comes from the environment variables
     TABLEWRIGHT_DB_USER and TABLEWRIGHT_DB_PASSWORD.
     """
@@ -40,7 +40,7 @@ def extract(
     for name, _, source in (choice.partition("=") for choice in table or known):
         if name not in known:
             raise ValueError(f"Unknown table {name!r}; choose from {', '.join(known)}")
-        sources[known[name]] = source or name
+        sources[known[name]] = source or known[name].sql_name
     login = {key: os.environ[name] for key, name in _LOGIN.items() if name in os.environ}
     files = extract_tables(spark, Database(url, login, connections), sources, out_dir)
     return row_counts({definition.name: rows for definition, rows in files.items()}, "table_name")

@@ -53,7 +53,7 @@ def with_defaults(
     return offered.withColumns(defaults)
 
 
-def judge_inserts(
+def vet_inserts(
     offered: DataFrame,
     stored: DataFrame,
     table: Table,

@@ -75,9 +75,12 @@ def running(
     ``order_by`` is a number or time column that does not repeat within a group; nulls come last.
     A null is a group value like any other.
     """
-    place = position(rows, order_by)
-    place = F.coalesce(F.bitwise_not(place) if descending else place, F.lit(2**63 - 1))
-    block = F.shiftright(place, _ROW_BLOCK_BITS)
+    place, exact = position(rows, order_by), named(order_by)
+    if descending:
+        place, exact = F.bitwise_not(place), -exact
+    # Close fractions can share a position, so within a block they go by their own value.
+    rising = exact if isinstance(rows.schema[order_by].dataType, T.FractionalType) else place
+    block = F.shiftright(F.coalesce(place, F.lit(2**63 - 1)), _ROW_BLOCK_BITS)
     marked = rows
     if groups:
         # Small groups stay whole, or there would be nearly as many summaries as rows.
@@ -85,9 +88,8 @@ def running(
         large = measured(sizes.where(f"_size > {SORT_ROWS}"))
         marked = attach(rows, large, groups, null_safe=True, row_id=order_by)
         block = F.when(named("_size").isNotNull(), block)
-    marked = marked.withColumns({"_value": value, "_place": place, "_block": block})
-    exact = named(order_by).desc_nulls_last() if descending else named(order_by).asc_nulls_last()
-    scanned = _scan_blocks(marked, accumulator, groups, [exact], POSITION_BITS - _ROW_BLOCK_BITS)
+    marked = marked.withColumns({"_value": value, "_place": rising, "_block": block})
+    scanned = _scan_blocks(marked, accumulator, groups, POSITION_BITS - _ROW_BLOCK_BITS)
     return scanned.withColumn(name, named("_value")).drop("_size", "_value", "_place", "_block")
 
 
@@ -95,26 +97,23 @@ def _scan_blocks(
     rows: DataFrame,
     accumulator: Accumulator,
     groups: Sequence[str],
-    order: Sequence[Column],
     block_bits: int,
     last_row: int = Window.currentRow,
 ) -> DataFrame:
-    """Accumulate ``_value`` in each ``_block``, starting from an opening row for all before it."""
+    """Accumulate ``_value`` by ``_place`` in each ``_block``, opened by all earlier blocks."""
+    place_of_value = F.when(named("_value").isNotNull(), named("_place"))
     summaries = (
         rows.where("_block IS NOT NULL")
-        .groupBy(*map(named, groups), named("_block").alias("_place"))
-        .agg(
-            accumulator.of_block(
-                named("_value"), F.when(named("_value").isNotNull(), named("_place"))
-            ).alias("_value")
-        )
+        .groupBy(*map(named, groups), "_block")
+        .agg(accumulator.of_block(named("_value"), place_of_value).alias("_value"))
+        .withColumnRenamed("_block", "_place")
     )
     openings = _before_each(measured(summaries), accumulator, groups, block_bits).select(
         *map(named, groups), named("_place").alias("_block"), "_value", F.lit(True).alias("_opens")
     )
     window = (
         Window.partitionBy(*map(named, groups), "_block")
-        .orderBy(named("_opens").desc_nulls_last(), *order)
+        .orderBy(named("_opens").desc_nulls_last(), named("_place").asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, last_row)
     )
     return (
@@ -140,5 +139,4 @@ def _before_each(
         )
         return summaries.withColumn("_value", accumulator.along(named("_value")).over(earlier))
     blocked = summaries.withColumn("_block", F.shiftright("_place", _SUMMARY_BLOCK_BITS))
-    block_bits = bits - _SUMMARY_BLOCK_BITS
-    return _scan_blocks(blocked, accumulator, groups, [named("_place")], block_bits, last_row=-1)
+    return _scan_blocks(blocked, accumulator, groups, bits - _SUMMARY_BLOCK_BITS, last_row=-1)

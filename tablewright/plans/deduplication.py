@@ -76,12 +76,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         link_equal(records, "customer_id", ["name", "signup_day"]),
         link_one_edit_apart(records, "customer_id", "name", ["city", "signup_day"]),
     ]
-    return clustered(records, union_all(links))
-
-
-def clustered(records: DataFrame, links: DataFrame) -> DataFrame:
-    """Every customer with the smallest id and the size of its cluster under the given links."""
-    clusters = connected_components(links).withColumnRenamed("node", "customer_id")
+    clusters = connected_components(union_all(links)).withColumnRenamed("node", "customer_id")
     return attach(records, clusters, "customer_id", balanced=True).selectExpr(
         "customer_id",
         "coalesce(cluster_id, customer_id) AS cluster_id",

@@ -30,7 +30,7 @@ STAFF_RULES = {
     "department": _is_unknown("dep_id", "departments"),
 }
 
-_JUDGED_INTAKE = f"""(
+_VETTED_INTAKE = f"""(
     SELECT *, {_NEW_EMP_ID} AS new_id,
            coalesce({" OR ".join(STAFF_RULES.values())}
                     OR {_is_taken("email", "employees", "intake_id")}
@@ -38,7 +38,7 @@ _JUDGED_INTAKE = f"""(
     FROM employee_intake)"""
 
 ASSIGN_KEYS_SQL = f"""
-SELECT intake_id, new_id AS emp_id, i.emp_id IS NULL AS is_generated FROM {_JUDGED_INTAKE} i"""
+SELECT intake_id, new_id AS emp_id, i.emp_id IS NULL AS is_generated FROM {_VETTED_INTAKE} i"""
 
 APPLY_DEFAULTS_SQL = f"""
 SELECT intake_id, {_JOIN_DATE} AS join_date, {_DEFAULTED} AS defaulted FROM employee_intake"""
@@ -47,12 +47,12 @@ LOAD_EMPLOYEE_INTAKE_SQL = f"""
 SELECT * FROM employees
 UNION ALL
 SELECT new_id, name, email, gender, age, dep_id, round(salary, 2)::DECIMAL(10, 2), {_JOIN_DATE}
-FROM {_JUDGED_INTAKE} WHERE NOT bad"""
+FROM {_VETTED_INTAKE} WHERE NOT bad"""
 
 LOAD_INTAKE_BATCHES_SQL = f"""
 SELECT batch_id, count(*) AS row_count, count(*) FILTER (bad) AS bad_rows,
        min(intake_id) FILTER (bad) AS first_bad_intake_id, NOT bool_or(bad) AS loaded
-FROM {_JUDGED_INTAKE} GROUP BY batch_id"""
+FROM {_VETTED_INTAKE} GROUP BY batch_id"""
 
 LOAD_ORDER_FEED_SQL = f"""
 SELECT feed_id, new_id AS order_id, status FROM (
@@ -68,24 +68,24 @@ _REJECTIONS = {
     ("departments", "dep_id"): "length(dep_name) > 100 OR length(dep_location) > 100",
     ("employees", "emp_id"): f"""{" OR ".join(STAFF_RULES.values())}
         OR emp_id > min(emp_id) OVER (PARTITION BY email)
-        OR {_is_unknown("dep_id", "(SELECT * FROM judged_departments WHERE NOT bad)")}""",
+        OR {_is_unknown("dep_id", "(SELECT * FROM vetted_departments WHERE NOT bad)")}""",
     ("customers", "customer_id"): "greatest(length(name), length(city), length(signup_date)) > 100",
     ("products", "product_id"): """greatest(length(price), length(stock)) > 50
         OR greatest(length(product_name), length(category), length(added_date)) > 100""",
     ("shop_orders", "order_id"): f"""quantity < 0
-        OR {_is_unknown("customer_id", "(SELECT * FROM judged_customers WHERE NOT bad)")}
-        OR {_is_unknown("product_id", "(SELECT * FROM judged_products WHERE NOT bad)")}""",
+        OR {_is_unknown("customer_id", "(SELECT * FROM vetted_customers WHERE NOT bad)")}
+        OR {_is_unknown("product_id", "(SELECT * FROM vetted_products WHERE NOT bad)")}""",
 }
 
-_JUDGED_TABLES = ",\n".join(
-    f"judged_{table} AS (SELECT {key}, coalesce({rule}, false) AS bad FROM {table})"
+_VETTED_TABLES = ",\n".join(
+    f"vetted_{table} AS (SELECT {key}, coalesce({rule}, false) AS bad FROM {table})"
     for (table, key), rule in _REJECTIONS.items()
 )
 
-LOAD_DATABASE_SQL = f"WITH {_JUDGED_TABLES}\n" + "\nUNION ALL\n".join(
+LOAD_DATABASE_SQL = f"WITH {_VETTED_TABLES}\n" + "\nUNION ALL\n".join(
     f"""SELECT '{table}' AS table_name, count(*) FILTER (NOT bad) AS loaded_rows,
                count(*) FILTER (bad) AS rejected_rows,
                coalesce(max({key}) FILTER (NOT bad), 0) + 1 AS next_key
-        FROM judged_{table}"""
+        FROM vetted_{table}"""
     for table, key in _REJECTIONS
 )

@@ -19,7 +19,7 @@ from tablewright.sources.catalog import (
     PRODUCTS,
 )
 from tablewright.sources.definitions import Table
-from tablewright.sources.files import read_table, save_all, save_tables
+from tablewright.sources.files import read_table, refuse_to_overwrite, save_all, save_tables
 from tablewright.sources.scratch import output_folder, stage
 
 # Of the messages for one order, the one with the greatest of these columns counts.
@@ -70,6 +70,7 @@ def refresh_clean_orders(
     if saved_dir is None:
         saved = save_all(before.datasets(), f"{folder}/before")
     else:
+        refuse_to_overwrite(spark, saved_dir, [f"{folder}/after"])
         saved = {name: spark.read.parquet(f"{saved_dir}/{name}") for name in (CLEAN, INCOMPLETE)}
 
     corrected = order_run(spark, data_dir, upsert(stored, winners, "order_id"))

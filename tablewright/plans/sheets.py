@@ -18,7 +18,7 @@ from tablewright.operators.roles import (
 )
 from tablewright.operators.sizing import spread
 from tablewright.sources.catalog import ORDER_SHEETS
-from tablewright.sources.files import read_any, read_table, save, save_all
+from tablewright.sources.files import read_any, read_table, refuse_to_overwrite, save, save_all
 from tablewright.sources.scratch import output_folder
 
 DATA_COLUMNS = ORDER_SHEETS.columns[1:]
@@ -65,9 +65,10 @@ def clean_file(
     given = (assignment.rpartition("=") for assignment in role)
     roles = {tidy_name(column): Role(name) for column, _, name in given}
     options = CleaningOptions(roles, day_first, strict_numbers=strict_numbers)
-    run = CleaningRun(read_any(spark, path, file_format), options=options)
+    report = CleaningRun(read_any(spark, path, file_format), options=options).report(fill)
     folder = output_folder(spark, out_dir, path)
-    return save_all(run.report(fill), folder, file_format)["summary"]
+    refuse_to_overwrite(spark, path, [f"{folder}/{name}" for name in report])
+    return save_all(report, folder, file_format)["summary"]
 
 
 def export_clean_sheets_csv(

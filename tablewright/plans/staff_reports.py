@@ -172,7 +172,8 @@ def run_sql(
     """Run a Spark SQL query of your own over the folder's stored tables and the staff views."""
     present = [table for table in DATABASE if exists(spark, table_path(data_dir, table))]
     for table in present:
-        define_view(read_table(spark, data_dir, table), table.name)
+        for name in {table.name, table.sql_name}:
+            define_view(read_table(spark, data_dir, table), name)
     if {EMPLOYEES, *EMPLOYEES.parents.values()} <= set(present):
         _define_tenure_views(spark, data_dir, as_of)
         # Defining the ranking of a large table computes its levels, so that is done on demand.

@@ -73,6 +73,7 @@ ORDERS = Table(
         Field("quantity", INTEGER, minimum=0),
         Field("order_date", DATE),
     ),
+    database_name="orders",
 )
 
 # The stored tables, parents before children.

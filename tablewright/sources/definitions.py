@@ -35,10 +35,18 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A named list of fields. The first one identifies a row, and is generated if left out."""
+    """A named list of fields. The first one identifies a row, and is generated if left out.
+
+    ``database_name`` is given where the database calls the table otherwise than its files.
+    """
 
     name: str
     fields: tuple[Field, ...]
+    database_name: str | None = None
+
+    @property
+    def sql_name(self) -> str:
+        return self.database_name or self.name
 
     @property
     def key(self) -> str:

@@ -1,6 +1,6 @@
 """Reading and writing tables as Parquet and CSV folders."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +108,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def refuse_to_overwrite(spark: SparkSession, source: str, targets: Iterable[str]) -> None:
+    """Raise ValueError if a target is the source; Spark would empty it before reading it."""
+
+    def qualified(path: str) -> str:
+        file_system, location = hadoop_path(spark, path)
+        return file_system.makeQualified(location).toString()
+
+    if qualified(source) in map(qualified, targets):
+        raise ValueError(f"The job would overwrite its input {source}")
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds a path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

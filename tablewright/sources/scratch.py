@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.files import hadoop_path, save
+from tablewright.sources.files import hadoop_path, refuse_to_overwrite, save
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,16 +30,11 @@ def output_folder(spark: SparkSession, out_dir: str | None, data_dir: str | None
     if out_dir is None:
         out_dir = f"{shared_folder(spark)}/tablewright-output/{uuid4().hex}"
         logging.getLogger(__name__).info("No output folder was given; writing to %s", out_dir)
-    elif data_dir is not None and _qualified(spark, out_dir) == _qualified(spark, data_dir):
-        raise ValueError(f"The output folder {out_dir} is the job's input")
+    elif data_dir is not None:
+        refuse_to_overwrite(spark, data_dir, [out_dir])
     return out_dir
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    file_system, location = hadoop_path(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into a shared table and return a reader for it.
 

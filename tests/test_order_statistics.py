@@ -71,6 +71,13 @@ def test_forward_fill_crosses_empty_blocks(scattered, any_size, groups):
     assert_same_rows(fill_forward(scattered.repartition(5), "value", "key", groups), expected)
 
 
+def test_forward_fill_tells_apart_keys_that_share_a_position(frame):
+    neighbours = [(Decimal(10**19 + n), n) for n in (2, 5, 1, 3)]
+    rows = frame([*neighbours, (Decimal(10**25), None), (None, None)], "key decimal(30), value int")
+    filled = fill_forward(rows, "value", "key")
+    assert sorted(row.value for row in filled.collect()) == [1, 2, 3, 5, 5, 5]
+
+
 @pytest.mark.parametrize("groups", [[], ["team"]])
 def test_ranks_and_top_levels(scattered, any_size, groups):
     window = Window.partitionBy(*groups).orderBy(F.desc_nulls_last("value"))

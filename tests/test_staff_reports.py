@@ -76,3 +76,12 @@ def test_own_sql_reads_tables_and_views(spark, small_company):
         LEFT JOIN employees_exp_rnk USING (emp_id, name)"""
     result = staff_reports.run_sql(spark, small_company, statement, as_of=datetime(2026, 6, 1))
     assert [tuple(row) for row in result.collect()] == [(1, 6, "Gold")]
+
+
+def test_own_sql_may_use_the_databases_names_and_date_functions(spark, small_company):
+    statement = """
+        SELECT min(TIMESTAMPDIFF(YEAR, join_date, CURDATE())), (SELECT count(*) FROM orders)
+        FROM employees"""
+    years, orders = staff_reports.run_sql(spark, small_company, statement).first()
+    assert years >= 4
+    assert orders == 0

@@ -158,3 +158,5 @@ def test_refreshing_a_saved_report(spark, tmp_path, stored, corrections, clean,
     set_aside = spark.read.parquet(f"{out_dir}/after/incomplete")
     assert {row.order_id for row in result.collect()} == clean
     assert {row.order_id for row in set_aside.collect()} == incomplete
+    with pytest.raises(ValueError, match="input"):
+        maintenance.refresh_clean_orders(spark, data_dir, out_dir, saved_dir=f"{out_dir}/after")
