@@ -5,8 +5,6 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import accepts_name
-
 
 class Rounding(Enum):
     """Where a value exactly between two cents goes."""
@@ -18,10 +16,9 @@ class Rounding(Enum):
         return (F.bround if self is Rounding.HALF_TO_EVEN else F.round)(value, places)
 
 
-@accepts_name
-def exact_mean(amount: Column) -> Column:
-    """The mean of a decimal column, with enough places to round it to the cent correctly.
+def exact_mean(total: Column, count: Column) -> Column:
+    """The mean from a decimal total, with enough places to round it to the cent correctly.
 
     ``avg`` stops at six places, so in a large group 0.0049996 would become 0.005 and then 0.01.
     """
-    return F.try_divide(F.sum(amount), F.count(amount))
+    return F.try_divide(total, count)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from tablewright.functions.columns import all_present, any_present, constant_map, named
+from tablewright.functions.columns import all_present, any_present, constant_map, named, quoted
 from tablewright.operators.imputation import Fill, apply_fills, plan_fills
 from tablewright.operators.joins import Lookup, attach, attach_all
 from tablewright.operators.profiling import empty_columns, null_counts, with_missing_share
@@ -30,7 +30,7 @@ CLEAN, INCOMPLETE = "clean_data", "incomplete"
 # In a weighted part, the column that tells for how many clean rows a row stands.
 WEIGHT = "_uses"
 
-_ROWS_OF_A_FIRST_LOOK = 1000
+_KEYS_OF_A_FIRST_LOOK = 200
 
 
 def drop_empty_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -119,13 +119,13 @@ class CleaningRun:
 
     def _dropped_details(self, key: str) -> list[str]:
         """The first rows nearly always show a value in every column; if not, all rows are asked."""
-        undecided = self._details(key)
-        keys = self._table.select(named(key))
-        for used in (keys.limit(_ROWS_OF_A_FIRST_LOOK), keys.distinct()):
-            undecided = empty_columns(self._lookups[key].join(used, key, "left_semi"), undecided)
-            if not undecided:
-                return []
-        return [] if self._table.isEmpty() else undecided
+        lookup, used = self._lookups[key], self._table.select(named(key)).dropna()
+        first_keys = ", ".join(str(row[0]) for row in used.take(_KEYS_OF_A_FIRST_LOOK))
+        if not first_keys:
+            return [] if self._table.isEmpty() else self._details(key)
+        first_used = lookup.where(f"{quoted(key)} IN ({first_keys})")
+        undecided = empty_columns(first_used, self._details(key))
+        return empty_columns(lookup.join(used.distinct(), key, "left_semi"), undecided)
 
     @property
     def required_ids(self) -> list[str]:

@@ -12,28 +12,54 @@ from tablewright.operators.joins import attach
 from tablewright.operators.sizing import measured
 
 
+def amount_totals(rows: DataFrame, amount: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``row_count``, ``value_count`` and ``total_``, ``min_`` and ``max_<amount>``.
+
+    These can be kept up on a stream, and pooled into larger groups later.
+    """
+    return rows.groupBy(*map(named, groups)).agg(
+        F.count("*").alias("row_count"),
+        F.count(named(amount)).alias("value_count"),
+        F.sum(named(amount)).alias(f"total_{amount}"),
+        F.min(named(amount)).alias(f"min_{amount}"),
+        F.max(named(amount)).alias(f"max_{amount}"),
+    )
+
+
 def amount_statistics(
     rows: DataFrame,
     amount: str,
     groups: Sequence[str] = (),
     rounding: Rounding | None = Rounding.HALF_AWAY_FROM_ZERO,
 ) -> DataFrame:
-    """Per group: ``row_count`` and ``total_``, ``min_``, ``max_`` and ``avg_<amount>``.
+    """The :func:`amount_totals` with the mean ``avg_<amount>`` instead of ``value_count``.
 
-    The mean is rounded to two places unless ``rounding`` is None. Works on streams too.
+    The mean is rounded to two places unless ``rounding`` is None.
     """
-    mean, kind = exact_mean(amount), rows.schema[amount].dataType
+    return _with_mean(amount_totals(rows, amount, groups), amount, rounding)
+
+
+def pooled_statistics(totals: DataFrame, amount: str, groups: Sequence[str]) -> DataFrame:
+    """The :func:`amount_statistics` of groups, from the :func:`amount_totals` of their parts."""
+    total, least, greatest = (f"{figure}_{amount}" for figure in ("total", "min", "max"))
+    pooled = totals.groupBy(*map(named, groups)).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("value_count").alias("value_count"),
+        F.sum(named(total)).cast(totals.schema[total].dataType).alias(total),
+        F.min(named(least)).alias(least),
+        F.max(named(greatest)).alias(greatest),
+    )
+    return _with_mean(pooled, amount, Rounding.HALF_AWAY_FROM_ZERO)
+
+
+def _with_mean(totals: DataFrame, amount: str, rounding: Rounding | None) -> DataFrame:
+    mean = exact_mean(named(f"total_{amount}"), named("value_count"))
+    kind = totals.schema[f"min_{amount}"].dataType
     if rounding:
         mean = rounding.apply(mean)
         if isinstance(kind, DecimalType) and kind.scale == 2:
             mean = mean.cast(kind)
-    return rows.groupBy(*map(named, groups)).agg(
-        F.count("*").alias("row_count"),
-        F.sum(named(amount)).alias(f"total_{amount}"),
-        F.min(named(amount)).alias(f"min_{amount}"),
-        F.max(named(amount)).alias(f"max_{amount}"),
-        mean.alias(f"avg_{amount}"),
-    )
+    return totals.withColumn(f"avg_{amount}", mean).drop("value_count")
 
 
 def group_means(
@@ -65,4 +91,5 @@ def above_group_mean(rows: DataFrame, amount: str, groups: Sequence[str], name:
 
 def above_mean(rows: DataFrame, amount: str) -> DataFrame:
     """The rows strictly above the unrounded mean of all rows."""
-    return rows.where(named(amount) > rows.select(exact_mean(amount)).scalar())
+    mean = rows.select(exact_mean(F.sum(named(amount)), F.count(named(amount))))
+    return rows.where(named(amount) > mean.scalar())

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import named
 from tablewright.operators.joins import attach
+from tablewright.operators.reshape import conform
 from tablewright.session import settings
 from tablewright.sources.definitions import Table
 from tablewright.sources.files import LOAD_COLUMN, exists, load, save, table_path
@@ -61,11 +62,21 @@ def work_off(
         query.stop()
 
 
-def keep_summary(summary: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Keep a streaming aggregate with few groups in the table ``name``, and return that table."""
-    path = f"{out_dir}/{name}"
-    work_off(summary, lambda rows, _: save(rows, path), out_dir, "complete", _SUMMARY_SETTINGS)
-    return written_so_far(summary.sparkSession, path, summary.schema)
+def keep_summary(
+    totals: DataFrame, finish: Callable[[DataFrame], DataFrame], out_dir: str, name: str
+) -> DataFrame:
+    """Keep a report on a streaming aggregate with few groups in the table ``name``; return it.
+
+    ``finish`` makes the report from the totals so far. Joins belong there: they then shuffle a few
+    totals, where a join of the stream would shuffle every row to its possibly hot key.
+    """
+    spark, path = totals.sparkSession, f"{out_dir}/{name}"
+
+    def publish(so_far: DataFrame, batch_id: int) -> None:
+        save(finish(so_far), path)
+
+    work_off(totals, publish, out_dir, "complete", _SUMMARY_SETTINGS)
+    return written_so_far(spark, path, finish(_no_rows(spark, totals.schema)).schema)
 
 
 def first_deliveries(batch: DataFrame, key: str, path: str, batch_id: int) -> DataFrame:
@@ -87,4 +98,8 @@ def written_so_far(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """A dataset that a stream writes; empty as long as nothing has arrived."""
     if exists(spark, path):
         return load(spark, path, schema).select(schema.names)
-    return spark.createDataFrame([], schema)
+    return _no_rows(spark, schema)
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return conform(spark.range(0), schema)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import any_of
 from tablewright.operators.constraints import RowCheck, Rule, flagged, row_checks
-from tablewright.operators.joins import attach
 from tablewright.operators.profiling import null_counts, with_missing_share
 from tablewright.operators.roles import tidy_text_columns
 from tablewright.plans.sheets import DATA_COLUMNS
@@ -23,10 +22,9 @@ def stream_missing_report(
 ) -> DataFrame:
     """Keep the number and share of missing cells per sheet column in ``missing_report``."""
     lines = tidy_text_columns(read_stream(spark, data_dir, ORDER_SHEETS, files_per_batch))
-    report = with_missing_share(null_counts(lines, DATA_COLUMNS)).select(
-        "column_name", "row_count", "missing_count", "missing_pct"
-    )
-    return keep_summary(report, output_folder(spark, out_dir, data_dir), "missing_report")
+    counts = null_counts(lines, DATA_COLUMNS).select("column_name", "row_count", "missing_count")
+    folder = output_folder(spark, out_dir, data_dir)
+    return keep_summary(counts, with_missing_share, folder, "missing_report")
 
 
 def stream_intake_violations(
@@ -44,16 +42,22 @@ def stream_intake_violations(
         name: any_of(check.broken for check in checks if _rule_name(check) == name)
         for name in map(_rule_name, checks)
     }
-    rules["department"] = F.expr("dep_id IS NOT NULL AND is_known IS NULL")
-    known = read_table(spark, data_dir, DEPARTMENTS).selectExpr("dep_id", "true AS is_known")
+    # Every named department is counted as a suspect; the stored ones are cleared from the counts.
+    rules["department"] = F.expr("dep_id IS NOT NULL")
     arrivals = read_stream(spark, data_dir, EMPLOYEE_INTAKE, files_per_batch)
-    offered = attach(arrivals, known, "dep_id")
-    counts = (
-        flagged(offered, rules, "rule_name", [F.expr("date(submitted_at) AS submitted_day")])
-        .groupBy("submitted_day", "rule_name")
-        .agg(F.expr("count(*) AS bad_rows"))
+    day = F.expr("date(submitted_at) AS submitted_day")
+    suspects = (
+        flagged(arrivals, rules, "rule_name", [day, "dep_id"])
+        .withColumn("dep_id", F.expr("IF(rule_name = 'department', dep_id, NULL)"))
+        .groupBy("submitted_day", "rule_name", "dep_id")
+        .count()
     )
-    return keep_summary(counts, output_folder(spark, out_dir, data_dir), "violations")
+
+    def confirmed(so_far: DataFrame) -> DataFrame:
+        broken = so_far.join(read_table(spark, data_dir, DEPARTMENTS), "dep_id", "left_anti")
+        return broken.groupBy("submitted_day", "rule_name").agg(F.expr("sum(count) AS bad_rows"))
+
+    return keep_summary(suspects, confirmed, output_folder(spark, out_dir, data_dir), "violations")
 
 
 def _rule_name(check: RowCheck) -> str:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewright.operators.means import amount_statistics
+from tablewright.operators.means import amount_totals, pooled_statistics
 from tablewright.operators.ranking import top_levels
-from tablewright.plans.staff import with_departments
 from tablewright.sources.catalog import DEPARTMENTS, EMPLOYEES
 from tablewright.sources.files import load, read_table, save
 from tablewright.sources.scratch import output_folder
@@ -20,10 +19,14 @@ def stream_department_payroll(
 ) -> DataFrame:
     """Keep headcount, payroll and salary statistics per department name in ``payroll``."""
     arrivals = read_stream(spark, data_dir, EMPLOYEES, files_per_batch)
-    staff = with_departments(arrivals, read_table(spark, data_dir, DEPARTMENTS))
-    figures = amount_statistics(staff, "salary", ["dep_name"])
-    folder = output_folder(spark, out_dir, data_dir)
-    return keep_summary(figures.withColumnRenamed("row_count", "emp_count"), folder, "payroll")
+    totals = amount_totals(arrivals, "salary", ["dep_id"])
+
+    def by_name(so_far: DataFrame) -> DataFrame:
+        named = so_far.join(read_table(spark, data_dir, DEPARTMENTS), "dep_id")
+        figures = pooled_statistics(named, "salary", ["dep_name"])
+        return figures.withColumnRenamed("row_count", "emp_count")
+
+    return keep_summary(totals, by_name, output_folder(spark, out_dir, data_dir), "payroll")
 
 
 def stream_top_earners(

@@ -10,14 +10,14 @@ from functools import partial
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tablewright.functions import numbers
 from tablewright.functions.dates import epoch_seconds, is_ambiguous_date, parse_date
 from tablewright.functions.ids import parse_id
-from tablewright.functions.money import Rounding, exact_mean
+from tablewright.functions.money import Rounding
 from tablewright.functions.tenure import completed_years, tenure_tier
 from tablewright.functions.text import WHITE_SPACE, tidy
+from tablewright.operators.means import amount_statistics
 
 in_batches = settings(max_examples=6, deadline=None, database=None, derandomize=True)
 
@@ -199,4 +199,4 @@ def test_the_two_roundings_differ_only_at_halves(evaluate):
 
 def test_a_mean_just_below_half_a_cent_is_not_rounded_twice(spark):
     cents = spark.range(20_001).selectExpr("CAST(IF(id < 10000, 0.01, 0) AS decimal(10,2)) AS pay")
-    assert cents.agg(F.round(exact_mean("pay"), 2)).first()[0] == 0
+    assert amount_statistics(cents, "pay").first().avg_pay == 0
