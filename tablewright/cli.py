@@ -19,7 +19,6 @@ from tablewright.plans.sheets import clean_file
 from tablewright.plans.staff_reports import run_sql
 from tablewright.session import build_session
 from tablewright.sources.catalog import DATABASE
-from tablewright.sources.files import save
 from tablewright.sources.jdbc import Database, DatabaseError
 
 # The environment variables that hold the database login, by JDBC property.
@@ -50,7 +49,7 @@ COMMANDS = {**JOBS, **{command.__name__: command for command in (clean_file, run
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print the first rows of its result."""
+    """Run one command, and print the first rows of its result or save them all."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     command, master, shown, result_dir = map(options.pop, ("command", "master", "show", "result"))
@@ -58,7 +57,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tablewright").setLevel(logging.INFO)
     try:
         result = COMMANDS[command](build_session(master), **options)
-        (save(result, result_dir) if result_dir else result).show(shown, truncate=40)
+        if result_dir:
+            result.write.parquet(result_dir, mode="errorifexists")
+        else:
+            result.show(shown, truncate=40)
     except (ValueError, DatabaseError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
@@ -73,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
             _add_argument(command, parameter)
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
         command.add_argument("--show", type=int, default=20, help="rows to print")
-        command.add_argument("--result", help="also save the returned rows to this Parquet folder")
+        command.add_argument("--result", help="save the result to this new Parquet folder instead")
     return parser
 
 

@@ -1,12 +1,13 @@
 """Keeping saved data current: cascading deletes and corrections from the order feed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.changes import cascade_delete, latest_versions, upsert
-from tablewright.operators.cleaning import CLEAN, INCOMPLETE
+from tablewright.operators.cleaning import CLEAN, INCOMPLETE, CleaningRun
 from tablewright.operators.reshape import conform
 from tablewright.plans.order_cleaning import order_run
 from tablewright.sources.catalog import (
@@ -63,27 +64,43 @@ def refresh_clean_orders(
     ``after`` and refused messages to ``quarantine``. Returns the merged clean orders.
     """
     folder = output_folder(spark, out_dir, data_dir)
-    feed, stored = (read_table(spark, data_dir, table) for table in (ORDER_FEED, ORDERS))
+    feed = read_table(spark, data_dir, ORDER_FEED)
     newest = latest_versions(feed.where(~is_refused_correction()), "order_id", MESSAGE_VERSION)
     winners = stage(newest.select(ORDERS.columns))
-    before = order_run(spark, data_dir, stored)
+    before = order_run(spark, data_dir)
     if saved_dir is None:
         saved = save_all(before.datasets(), f"{folder}/before")
     else:
         refuse_to_overwrite(spark, saved_dir, [f"{folder}/after"])
         saved = {name: spark.read.parquet(f"{saved_dir}/{name}") for name in (CLEAN, INCOMPLETE)}
 
-    corrected = order_run(spark, data_dir, upsert(stored, winners, "order_id"))
-    dropped = order_run(spark, data_dir, winners).dropped and corrected.dropped
-    changes = order_run(spark, data_dir, winners, dropped=dropped)
-    if changes.required_ids == before.required_ids:
-        merged = {
-            name: upsert(conform(saved[name], rows.schema), rows, "order_id", replaced=winners)
-            for name, rows in changes.datasets().items()
-        }
-    else:
-        # An id column got its first value or lost its last, which can move any stored order.
-        merged = corrected.datasets()
+    merged = _merge_corrections(spark, data_dir, saved, before.required_ids, winners)
     outputs = {f"after/{name}": rows for name, rows in merged.items()}
     outputs["quarantine"] = feed.where(is_refused_correction()).distinct()
     return conform(save_all(outputs, folder)[f"after/{CLEAN}"], before.clean_schema)
+
+
+def _merge_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    saved: Mapping[str, DataFrame],
+    required_ids: list[str],
+    winners: DataFrame,
+) -> dict[str, DataFrame]:
+    """The datasets that cleaning the corrected order table would give, from the saved ones."""
+
+    @cache
+    def whole_run() -> CleaningRun:
+        corrected = upsert(read_table(spark, data_dir, ORDERS), winners, "order_id")
+        return order_run(spark, data_dir, corrected)
+
+    # A column can be empty in the corrected table only if it is empty among the corrections.
+    dropped = whole_run().dropped if order_run(spark, data_dir, winners).dropped else []
+    changes = order_run(spark, data_dir, winners, dropped=dropped)
+    if changes.required_ids != required_ids:
+        # An id column got its first value or lost its last, which can move any stored order.
+        return whole_run().datasets()
+    return {
+        name: upsert(conform(saved[name], rows.schema), rows, "order_id", replaced=winners)
+        for name, rows in changes.datasets().items()
+    }

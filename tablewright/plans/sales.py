@@ -89,7 +89,7 @@ def high_quantity_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """The customers and products that dominate the orders, found in one pass without a shuffle.
+    """The customers and products that dominate the orders, found by a sketch in one pass.
 
     Every id with at least ``share`` of the orders is reported, and none with under half of that.
     """

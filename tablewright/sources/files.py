@@ -13,6 +13,8 @@ from tablewright.sources.definitions import Table
 # The partition column of datasets that grow by appends.
 LOAD_COLUMN = "load"
 
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # RFC 4180 quoting, as spreadsheets expect it, and no trimming or rewriting of line breaks.
 _FORMAT_OPTIONS = {
     "csv": {
@@ -60,7 +62,8 @@ def read_any(spark: SparkSession, path: str, file_format: str) -> DataFrame:
 def save(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write rows as a dataset, replacing an earlier one, and return them as read from there."""
     cells = _with_short_times(rows) if file_format == "csv" else rows
-    cells.write.save(path, file_format, "overwrite", **_FORMAT_OPTIONS.get(file_format, {}))
+    writer = cells.write.option(_WRITE_SUCCESS_MARKER, "true")
+    writer.save(path, file_format, "overwrite", **_FORMAT_OPTIONS.get(file_format, {}))
     return load(rows.sparkSession, path, rows.schema, file_format)
 
 
@@ -74,8 +77,6 @@ def save_all(
     datasets: Mapping[str, DataFrame], out_dir: str, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
     """Save each dataset to the folder of its name, several at a time."""
-    if not datasets:
-        return {}
     spark = next(iter(datasets.values())).sparkSession
     writes = [
         partial(save, rows, f"{out_dir}/{name}", file_format) for name, rows in datasets.items()

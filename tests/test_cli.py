@@ -13,8 +13,16 @@ def test_help_lists_every_command(capsys):
 
 
 def test_parameters_become_typed_options(spark, sample_dir, tmp_path):
-    cli.main(["tenure_tiers", sample_dir, "--as-of", "2099-01-01", "--result", str(tmp_path)])
-    assert {row.rnk_tier for row in spark.read.parquet(str(tmp_path)).collect()} == {"Gold"}
+    result = str(tmp_path / "tiers")
+    cli.main(["tenure_tiers", sample_dir, "--as-of", "2099-01-01", "--result", result])
+    assert {row.rnk_tier for row in spark.read.parquet(result).collect()} == {"Gold"}
+
+
+def test_a_result_never_replaces_an_existing_folder(spark, sample_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(SystemExit):
+        cli.main(["all_employees", sample_dir, "--result", str(tmp_path)])
+    assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
 def test_a_refused_choice_ends_with_a_message(spark, sample_dir, capsys):
