@@ -23,20 +23,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two integer columns, in either order.
     """
     edges = stage(links.toDF("a", "b").selectExpr("bigint(a) AS a", "bigint(b) AS b").distinct())
-    passes = []
-    while not (fits_one_task(edges) or edges.isEmpty()):
-        passes.append(stage(_choose_leaders(edges, seed=len(passes))))
-        edges = stage(_contract(edges, passes[-1]))
-    roots = stage(_finish(edges))
-    for leaders in reversed(passes):
-        resolved = attach(leaders, roots.toDF("leader", "root"), "leader", row_id="node")
-        roots = stage(resolved.selectExpr("node", "coalesce(root, leader) AS root"))
+    roots = _roots(edges, seed=0)
     clusters = roots.groupBy("root").agg(
         F.expr("min(node) AS cluster_id"), F.expr("count(*) AS cluster_size")
     )
     return attach(roots, measured(clusters), "root", row_id="node").drop("root")
 
 
+def _roots(edges: DataFrame, seed: int) -> DataFrame:
+    """``node`` and a ``root`` that all nodes of its component share."""
+    leaders = stage(_choose_leaders(edges, seed))
+    remaining = stage(_contract(edges, leaders))
+    if fits_one_task(remaining) or remaining.isEmpty():
+        roots = _finish(remaining)
+    else:
+        roots = _roots(remaining, seed + 1)
+    resolved = attach(leaders, roots.toDF("leader", "root"), "leader", row_id="node")
+    return stage(resolved.selectExpr("node", "coalesce(root, leader) AS root"))
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     smaller_end = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{smaller_end} AS offer")
