@@ -122,8 +122,9 @@ def repeated_values(
 ) -> DataFrame:
     """The offered rows whose non-null value some other offered or stored row holds too.
 
-    Returns the ``arrival`` column, the holders' ``stored_rows`` and ``offered_rows``, and their
-    ``first_arrival``. Text compares exactly unless a collation such as UNICODE_CI_AI is named.
+    Returns the ``arrival`` column, which must not be null, the holders' ``stored_rows`` and
+    ``offered_rows``, and their ``first_arrival``. Text compares exactly unless a collation such as
+    UNICODE_CI_AI is named.
     """
     value = (F.collate(named(column), collation) if collation else named(column)).alias("_value")
     offers = offered.select(named(arrival), value).where("_value IS NOT NULL")
