@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, time
 from types import UnionType
 from typing import get_args, get_origin
@@ -48,15 +48,17 @@ def extract(
 COMMANDS = {**JOBS, **{command.__name__: command for command in (clean_file, run_sql, extract)}}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS
+) -> None:
     """Run one command, and print the first rows of its result or save them all."""
-    parser = _parser()
+    parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
     command, master, shown, result_dir = map(options.pop, ("command", "master", "show", "result"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
     try:
-        result = COMMANDS[command](build_session(master), **options)
+        result = jobs[command](build_session(master), **options)
         if result_dir:
             result.write.parquet(result_dir, mode="errorifexists")
         else:
@@ -65,10 +67,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablewright", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

@@ -2,7 +2,7 @@
 
 In each pass every node merges into the neighbour with the smallest hash, or stays if its own is
 smaller. The graph shrinks by a constant factor whatever its shape, so long chains take only
-logarithmically many passes. Once what is left passes the size check, a task finishes it.
+logarithmically many passes. Once at most ``FINISH_EDGES`` are left, a task finishes them.
 """
 
 from collections.abc import Iterator
@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import Lookup, attach, attach_all
-from tablewright.operators.sizing import fits_one_task, measured
-from tablewright.sources.scratch import stage
+from tablewright.operators.sizing import measured
+from tablewright.sources.scratch import stage, temporary_staging
+
+FINISH_EDGES = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,24 +24,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two integer columns, in either order.
     """
-    edges = stage(links.toDF("a", "b").selectExpr("bigint(a) AS a", "bigint(b) AS b").distinct())
-    roots = _roots(edges, seed=0)
-    clusters = roots.groupBy("root").agg(
-        F.expr("min(node) AS cluster_id"), F.expr("count(*) AS cluster_size")
-    )
-    return attach(roots, measured(clusters), "root", row_id="node").drop("root")
+    ends = links.toDF("a", "b").selectExpr("bigint(a) AS a", "bigint(b) AS b")
+    with temporary_staging() as keep:
+        roots = _roots(stage(ends), seed=0)
+        clusters = roots.groupBy("root").agg(
+            F.expr("min(node) AS cluster_id"), F.expr("count(*) AS cluster_size")
+        )
+        return keep(attach(roots, measured(clusters), "root", row_id="node").drop("root"))
 
 
 def _roots(edges: DataFrame, seed: int) -> DataFrame:
     """``node`` and a ``root`` that all nodes of its component share."""
-    leaders = stage(_choose_leaders(edges, seed))
-    remaining = stage(_contract(edges, leaders))
-    if fits_one_task(remaining) or remaining.isEmpty():
-        roots = _finish(remaining)
-    else:
-        roots = _roots(remaining, seed + 1)
-    resolved = attach(leaders, roots.toDF("leader", "root"), "leader", row_id="node")
-    return stage(resolved.selectExpr("node", "coalesce(root, leader) AS root"))
+    with temporary_staging() as keep:
+        leaders = stage(_choose_leaders(edges, seed))
+        remaining = stage(_contract(edges, leaders))
+        few = remaining.count() <= FINISH_EDGES
+        roots = _finish(remaining) if few else _roots(remaining, seed + 1)
+        resolved = attach(leaders, roots.toDF("leader", "root"), "leader", row_id="node")
+        return keep(resolved.selectExpr("node", "coalesce(root, leader) AS root"))
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -59,7 +61,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _finish(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root`` of a graph that has passed the size check."""
+    """``node`` and ``root`` of a graph of at most ``FINISH_EDGES`` edges."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]

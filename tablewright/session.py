@@ -1,8 +1,11 @@
 """Starting a Spark session and running independent actions side by side."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,6 +44,17 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers look for this package where the application found it.
+
+    That is enough on one machine or a shared disk; elsewhere, ship it with ``--py-files``.
+    """
+    environment, home = spark.sparkContext.environment, str(Path(__file__).parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change some settings of the session for the length of a ``with`` block."""
@@ -60,8 +74,9 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
 
-    The actions keep the caller's job group and tags. The first failure is raised.
+    The actions keep the caller's job group, tags and staging block. The first failure is raised.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]

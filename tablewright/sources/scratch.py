@@ -3,12 +3,19 @@
 import logging
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources.files import hadoop_path, refuse_to_overwrite, save
 
+# The folders made so far in the innermost ``temporary_staging`` block.
+_staged_here: ContextVar[list | None] = ContextVar("staged_here", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-process session may do without one."""
@@ -39,10 +46,33 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into a shared table and return a reader for it.
 
     This cuts the lineage, survives the loss of executors and gives the rows a known size.
-    Staged tables last until the application ends.
+    The table lasts until the enclosing :func:`temporary_staging` block or the application ends.
     """
+    return _stage(_staged_here.get(), rows)
+
+
+@contextmanager
+def temporary_staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that a block stages when it ends.
+
+    Yields a function that stages a result which is to outlast the block.
+    """
+    outer, made = _staged_here.get(), []
+    token = _staged_here.set(made)
+    try:
+        yield partial(_stage, outer)
+    finally:
+        _staged_here.reset(token)
+        for file_system, folder in made:
+            file_system.delete(folder, True)
+            file_system.cancelDeleteOnExit(folder)
+
+
+def _stage(owner: list | None, rows: DataFrame) -> DataFrame:
     folder = f"{shared_folder(rows.sparkSession)}/tablewright-staging/{uuid4().hex}"
     staged = save(rows, folder)
     file_system, made_here = hadoop_path(rows.sparkSession, folder)
     file_system.deleteOnExit(made_here)
+    if owner is not None:
+        owner.append((file_system, made_here))
     return staged

@@ -3,7 +3,7 @@
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from tablewright.operators import running
+from tablewright.operators import components, running
 from tablewright.session import settings
 
 
@@ -11,5 +11,6 @@ from tablewright.session import settings
 def plans_for_large_tables(spark):
     """Nothing is broadcast, hot keys are salted, and groups of more than five rows are split."""
     nothing_is_small = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
-    with nothing_is_small, patch.object(running, "SORT_ROWS", 5):
+    few_edges = patch.object(components, "FINISH_EDGES", 3)
+    with nothing_is_small, few_edges, patch.object(running, "SORT_ROWS", 5):
         yield
