@@ -23,6 +23,9 @@ _LAYOUTS = {
 
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# Several times the size of an RSA key of 16,384 bits.
+MAX_KEY_BYTES = 1 << 16
+
 
 class Key(NamedTuple):
     """A confirmed key, and how many bytes it takes."""
@@ -31,6 +34,11 @@ class Key(NamedTuple):
     size: int
 
 
+def may_begin_key(data: bytes) -> bool:
+    """Whether it is worth decoding what follows these first bytes."""
+    return data.startswith((bytes([_SEQUENCE]), OPENSSH_MAGIC))
+
+
 def leading_key(data: bytes) -> Key | None:
     """The complete private key that the bytes begin with, if there is one."""
     try:

@@ -8,8 +8,11 @@ signed token must have a valid header and a signature of the size that its algor
 
 import base64
 import json
+import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import per_text, texts_of, unpacked
-from tablewright.llm.key_formats import leading_key
+from tablewright.llm.key_formats import MAX_KEY_BYTES, leading_key, may_begin_key
 
 PATTERN_KINDS = ("assign", "access", "hex")
 
@@ -37,7 +40,7 @@ _PADDING = re.compile("={0,2}")
 _SIGNED_TOKEN = re.compile(r"(?a)(?<![\w-])(e[wy][\w-]{10,})\.[\w-]*\.([\w-]+)")
 
 # One linear pass of this over a portion finds the few texts that need a closer look.
-_ANY_CANDIDATE = rf"(?i:{_NAMES})|AKIA|[0-9A-Fa-f]{{16}}|[\w+/]{{40}}|\.[\w-]{{40}}"
+_ANY_CANDIDATE = rf"(?i){_NAMES}|akia|[0-9a-f]{{16}}|[\w+/]{{40}}|\.[\w-]{{40}}"
 
 # The signature bytes of the JSON Web Signature algorithms (RFC 7518 and 8037).
 _SIGNATURE_BYTES = {
@@ -47,6 +50,7 @@ _SIGNATURE_BYTES = {
 }
 
 _MAX_ENCODINGS = 3
+_OPENING_DIGITS = 32
 
 
 class Secret(NamedTuple):
@@ -95,8 +99,9 @@ def find_secrets(text: str) -> list[Secret]:
 
 def _suspects(texts: pa.Array) -> Iterator[str | None]:
     """Each text that may hold a secret, and None for the others."""
-    suspects = pc.if_else(pc.match_substring_regex(texts, _ANY_CANDIDATE), texts, None)
-    return (text and text.decode(errors="replace") for text in suspects.to_pylist())
+    matches = pc.match_substring_regex(texts, _ANY_CANDIDATE).to_pylist()
+    for place, is_suspect in enumerate(matches):
+        yield texts[place].as_py().decode(errors="replace") if is_suspect else None
 
 
 def _masked(text: str, mask: str) -> str | None:
@@ -115,29 +120,27 @@ def _confirmed(text: str, encodings_left: int) -> Iterator[Secret]:
     for pattern, decode, bits in ((_BASE64_RUN, _from_base64, 6), (_HEX_RUN, _from_hex, 4)):
         for run in pattern.finditer(text):
             lines = [line.span(1) for line in _LINE.finditer(text, *run.span())]
-            data = decode("".join(text[start:end] for start, end in lines))
-            if key := leading_key(data):
-                kind, end = key.kind, _position_after(lines, -(-8 * key.size // bits))
-            elif inner := _encoded_again(data, encodings_left - 1):
-                kind, end = inner.kind, run.end()
-            else:
-                continue
-            yield Secret(kind, run.start(), _PADDING.match(text, end).end())
-
-
-def _encoded_again(data: bytes, encodings_left: int) -> Secret | None:
-    if not encodings_left:
-        return None
-    return next(_confirmed(data.decode("latin-1"), encodings_left), None)
-
-
-def _position_after(lines: list[tuple[int, int]], digits: int) -> int:
-    """Where the first so many digits of a wrapped run end; what follows them is other text."""
-    for start, end in lines:
-        if digits <= end - start:
-            break
-        digits -= end - start
-    return start + digits
+            digits = "".join(text[start:end] for start, end in lines)
+            found = list(_keys_in_run(digits, lines, decode, bits))
+            if not found and encodings_left > 1:
+                inner = next(_confirmed(decode(digits).decode("latin-1"), encodings_left - 1), None)
+                found = [Secret(inner.kind, *run.span())] if inner else []
+            for secret in found:
+                yield secret._replace(end=_PADDING.match(text, secret.end).end())
+
+
+def _keys_in_run(
+    digits: str, lines: list[tuple[int, int]], decode: Callable[[str], bytes], bits: int
+) -> Iterator[Secret]:
+    """A key may begin on any line of a run, and its own lengths say where it ends."""
+    before, done = [0, *accumulate(end - start for start, end in lines)], 0
+    for (start, _), first in zip(lines, before):
+        if first < done or not may_begin_key(decode(digits[first : first + _OPENING_DIGITS])):
+            continue
+        if key := leading_key(decode(digits[first : first + 8 * MAX_KEY_BYTES // bits])):
+            done = first + math.ceil(8 * key.size / bits)
+            last = bisect_left(before, done) - 1
+            yield Secret(key.kind, start, lines[last][0] + done - before[last])
 
 
 def _is_signed(header: str, signature: str) -> bool:
