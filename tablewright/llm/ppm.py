@@ -81,7 +81,8 @@ def log10_probabilities(
         mass, symbols = _per_context(level.keys, level.values, own & mask(length + 1))
         # A symbol that the longer context knows can't be the one that escaped from it.
         excluded = level.of(longer.keys & mask(length + 1))
-        lost_mass, lost_symbols = _per_context(longer.keys, excluded, own & mask(length + 2))
+        escaped = own & mask(min(length + 1, order) + 1)
+        lost_mass, lost_symbols = _per_context(longer.keys, excluded, escaped)
         mass, symbols = mass - lost_mass, symbols - lost_symbols
 
         count = level.of(own & mask(length + 1))
