@@ -5,14 +5,13 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from tablewright.llm.arrays import GOLDEN, binary_array, flat_bytes, mix, offsets_of, ranges
+from tablewright.llm import arrays
+from tablewright.llm.arrays import GOLDEN, LOW_BYTES, mix
 
 # Byte tables that say what belongs to a word. Every character beyond ASCII does in both.
 NON_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
-
 
 class Words:
     """The words of some UTF-8 texts, with A-Z in lower case.
@@ -24,7 +23,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, word_bytes: bytes = NON_SPACE):
-        data, self.text_offsets = flat_bytes(texts)
+        data, self.text_offsets = arrays.flat_bytes(texts)
         self._bytes = data.tobytes().lower() + bytes(8)
         inside = np.frombuffer(self._bytes.translate(word_bytes), bool, len(data))
         joined = np.zeros(len(data) + 1, bool)
@@ -37,22 +36,22 @@ class Words:
     def strings(self) -> pa.Array:
         """All words, as binary values."""
         borders = np.append(np.stack([self.starts, self.ends], axis=1), len(self._bytes))
-        words_and_gaps = binary_array(np.frombuffer(self._bytes, np.uint8), borders)
+        words_and_gaps = arrays.binary_array(np.frombuffer(self._bytes, np.uint8), borders)
         return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, taken over all its bytes, eight at a time."""
         eight = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
         sizes = self.ends - self.starts
-        hashes = mix(eight[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)])
+        hashes = mix(eight[self.starts] & LOW_BYTES[np.minimum(sizes, 8)])
         hashes += sizes.view(np.uint64) * GOLDEN
 
         long = np.flatnonzero(sizes > 8)
         further = (sizes[long] - 1) // 8
-        word, place = np.repeat(long, further), 8 * ranges(1, further)
-        part = eight[self.starts[word] + place] & _LOW_BYTES[np.minimum(sizes[word] - place, 8)]
+        word, place = np.repeat(long, further), 8 * arrays.ranges(1, further)
+        part = eight[self.starts[word] + place] & LOW_BYTES[np.minimum(sizes[word] - place, 8)]
         part = mix(mix(part) + place.view(np.uint64))
-        hashes[long] += np.add.reduceat(part, offsets_of(further)[:-1])
+        hashes[long] += np.add.reduceat(part, arrays.offsets_of(further)[:-1])
         return hashes
 
 
