@@ -89,6 +89,7 @@ def pack_documents(sizes: DataFrame, rules: PackingRules = PackingRules()) -> Da
     whatever its id. Ties go to the smaller id, and to the bin that has waited longest.
     """
     expose_package(sizes.sparkSession)
+    starts = F.expr(f"sequence(0L, greatest(size - 1, 0), {rules.capacity}L)")
     pieces = stage(
         sizes.selectExpr(
             "bigint(doc_id) AS doc_id",
@@ -96,8 +97,7 @@ def pack_documents(sizes: DataFrame, rules: PackingRules = PackingRules()) -> Da
             "string(cluster) AS cluster",
             "greatest(bigint(n_tokens), 0) AS size",
         )
-        .withColumn("start", F.expr(f"sequence(0L, greatest(size - 1, 0), {rules.capacity}L)"))
-        .select("*", F.posexplode("start").alias("piece", "token_start"))
+        .select("*", F.posexplode(starts).alias("piece", "token_start"))
         .selectExpr(
             "doc_id",
             "source",
