@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import accepts_name, constant_map
-from tablewright.functions.text import SPACE, whole
+from tablewright.functions.text import SPACE, lower_case, whole
 
 # Rupee marks, which are deleted before a value is read.
 CURRENCY = r"₹|rs\.?"
@@ -73,13 +73,13 @@ def _without_currency(text: Column) -> Column:
 @accepts_name
 def has_number_words(text: Column) -> Column:
     """Whether the text holds an English number word."""
-    return _without_currency(F.lower(text)).rlike(_ANY_WORD)
+    return _without_currency(lower_case(text)).rlike(_ANY_WORD)
 
 
 @accepts_name
 def parse_words(text: Column) -> Column:
     """Read the English number words in the text and skip all else; null if there is none."""
-    return F.when(has_number_words(text), _phrase_value(_without_currency(F.lower(text))))
+    return F.when(has_number_words(text), _phrase_value(_without_currency(lower_case(text))))
 
 
 @accepts_name
@@ -106,7 +106,7 @@ def parse_number(text: Column) -> Column:
     Whatever is neither a digit nor a dot counts as noise, so ``-5`` gives 5 and ``10-20`` gives
     1020. Use :func:`parse_number_strictly` where that is too forgiving.
     """
-    lowered = F.lower(text)
+    lowered = lower_case(text)
     bare = _without_currency(lowered)
     return (
         F.when(text.rlike(whole(_DECIMAL)), text.try_cast("double"))
@@ -119,7 +119,7 @@ def parse_number(text: Column) -> Column:
 @accepts_name
 def parse_numeral(text: Column) -> Column:
     """Read the only numeral in the text with its sign and suffix; null if there are several."""
-    bare = F.regexp_replace(F.lower(text), f"{CURRENCY}|,", "")
+    bare = F.regexp_replace(lower_case(text), f"{CURRENCY}|,", "")
     numeral = F.regexp_extract(bare, whole(rf"\D*?(-?(?<!\.){_DECIMAL})(?!\.)\D*+"), 1)
     return F.when(numeral != "", numeral.try_cast("double") * suffix_scale(bare))
 

@@ -28,10 +28,16 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+@accepts_name
+def lower_case(text: Column) -> Column:
+    """Lower-case by Unicode's own rules; plain ``lower`` follows the locale of the JVM."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 @accepts_name
 def fold(text: Column) -> Column:
     """Strip and lower-case."""
-    return F.lower(strip(text))
+    return lower_case(strip(text))
 
 
 @accepts_name
