@@ -10,6 +10,7 @@ The plan follows from the sizes of the two sides:
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -18,19 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tablewright.functions.columns import all_of, named
-from tablewright.operators.reshape import stack
+from tablewright.operators.reshape import stack, union_all
 from tablewright.operators.sizing import broadcast_bytes, input_bytes
 
 # Sizes are relative to an even share of the rows per shuffle partition: a bucket normally holds a
-# 128th of that, is hot from a half, and is then cut into pieces of an eighth. So salting makes the
-# lookup larger by about a sixteenth at most.
+# 128th of that, is hot from a half, and is then cut into pieces of an eighth or less. So salting
+# makes the lookup larger by about an eighth at most.
 _BUCKETS_PER_PARTITION = 128
 _HOT_FROM = 0.5
 _PIECES_PER_PARTITION = 8
 
-# Buckets beyond these hold under 0.2% of the rows each, and are left to adaptive execution.
-_MOST_HOT_BUCKETS = 500
-
 # Rows count as few beside a lookup up to this share of its size.
 _FEW_ROWS_SHARE = 0.1
 
@@ -39,11 +37,16 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per value of ``keys``; null keys match if ``null_safe``."""
+    """A table with at most one row per value of ``keys``; null keys match if ``null_safe``.
+
+    ``uses`` may list the ``keys`` of the rows to be joined, each with its ``count``. Hot keys are
+    then found from it, without a pass over the rows.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     null_safe: bool = False
+    uses: DataFrame | None = None
 
 
 def attach(
@@ -109,13 +112,12 @@ def _join(rows: DataFrame, lookup: Lookup, how: str) -> DataFrame:
 
 
 def _salted_join(
-    rows: DataFrame, lookup: Lookup, how: str, pieces: dict[int, int], identity: Sequence[str]
+    rows: DataFrame, lookup: Lookup, how: str, hot: dict[int, list[int]], identity: Sequence[str]
 ) -> DataFrame:
     """Both sides first hold their bucket in the salt column, and then the salt drawn from it."""
     bucket = _bucket(rows, lookup.keys)
-    hot = ", ".join(map(str, pieces))
-    cases = " ".join(f"WHEN {number} THEN {count}" for number, count in pieces.items())
-    ways = F.expr(f"IF({_SALT} IN ({hot}), CASE {_SALT} {cases} ELSE 1 END, 1)")
+    cases = (f"WHEN {_SALT} IN ({', '.join(map(str, own))}) THEN {n}" for n, own in hot.items())
+    ways = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
     one_salt = F.pmod(F.hash(*map(named, identity)), ways)
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     salted = rows.withColumn(_SALT, bucket).withColumn(_SALT, one_salt)
@@ -123,26 +125,37 @@ def _salted_join(
     return _join(salted, Lookup(repeated, [*lookup.keys, _SALT], lookup.null_safe), how).drop(_SALT)
 
 
-def _hot_buckets(rows: DataFrame, lookups: dict[int, Lookup]) -> dict[int, dict[int, int]]:
-    """For each lookup, the buckets to salt with their number of pieces, all found in one pass."""
-    buckets = {
-        str(place): [_bucket(rows, lookup.keys)]
-        for place, lookup in lookups.items()
-        if _hashes_as_it_compares(rows, lookup.keys)
-    }
-    hot = {}
-    if not buckets:
+def _hot_buckets(rows: DataFrame, lookups: dict[int, Lookup]) -> dict[int, dict[int, list[int]]]:
+    """For each lookup, the buckets to salt by their number of pieces, which is a power of two.
+
+    Fewer than two buckets per shuffle partition can be hot.
+    """
+    counted, uncounted = [], {}
+    for place, lookup in lookups.items():
+        if not _hashes_as_it_compares(rows, lookup.keys):
+            continue
+        bucket = _bucket(rows, lookup.keys).alias("bucket")
+        if lookup.uses is None:
+            uncounted[str(place)] = [bucket, F.lit(1)]
+        else:
+            counted.append(lookup.uses.select(F.lit(str(place)).alias("lookup"), bucket, "count"))
+    if uncounted:
+        counted.append(stack(rows, uncounted, ["lookup", "bucket", "count"]))
+    hot = defaultdict(lambda: defaultdict(list))
+    if not counted:
         return hot
-    fullest = f"slice(sort_array(collect_list((count, bucket)), false), 1, {_MOST_HOT_BUCKETS})"
-    counts = stack(rows, buckets, ["lookup", "bucket"]).groupBy("lookup", "bucket").count()
-    summaries = counts.groupBy("lookup").agg(F.sum("count"), F.expr(fullest))
-    for place, total, sizes in summaries.collect():
-        even_share = total / _partitions(rows)
-        hot[int(place)] = {
-            bucket: math.ceil(_PIECES_PER_PARTITION * size / even_share)
-            for size, bucket in sizes
-            if size > _HOT_FROM * even_share
-        }
+    overfull = (
+        union_all(counted)
+        .groupBy("lookup", "bucket")
+        .agg(F.expr("sum(count) AS size"))
+        .groupBy("lookup")
+        .agg(F.expr("sum(size) AS total"), F.expr("collect_list((bucket, size)) AS sizes"))
+        .selectExpr("lookup", "total", "inline(sizes)")
+        .selectExpr("lookup", "bucket", f"size / total * {_partitions(rows)} AS shares")
+        .where(f"shares > {_HOT_FROM}")
+    )
+    for place, bucket, shares in sorted(overfull.collect()):
+        hot[int(place)][2 ** math.ceil(math.log2(_PIECES_PER_PARTITION * shares))].append(bucket)
     return hot
 
 

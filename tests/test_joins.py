@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators import joins
 from tablewright.operators.joins import attach
 from tablewright.operators.sizing import broadcast_bytes
 from tablewright.session import settings
@@ -70,3 +71,10 @@ def test_a_few_rows_filter_a_large_lookup_before_it_is_shuffled(spark, frame):
 def test_the_broadcast_limit_follows_the_session(spark, setting, limit):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
         assert broadcast_bytes(spark) == limit
+
+
+def test_every_overfull_bucket_is_salted_however_many_there_are(spark):
+    rows = spark.range(7000).selectExpr("id % 700 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": 1000}):
+        hot = joins._hot_buckets(rows, {0: joins.Lookup(rows.distinct(), ["key"])})
+    assert sum(map(len, hot[0].values())) > 690
