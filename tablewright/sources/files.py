@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import named
@@ -21,6 +22,8 @@ _FORMAT_OPTIONS = {
         "header": "true",
         "encoding": "UTF-8",
         "escape": '"',
+        # Left unset, this is NUL, which the reader then drops from quoted cells.
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
@@ -53,21 +56,32 @@ def load(
 
 
 def read_any(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """Read files from elsewhere, with their own columns and line ends. CSV cells stay text."""
+    """Read files from elsewhere, with their own columns and line ends. CSV cells stay text.
+
+    A CSV file is split over many tasks, unless some quoted cell holds a line break.
+    """
     options = dict(_FORMAT_OPTIONS.get(file_format, {}))
-    options.pop("lineSep", None)
+    if file_format == "csv":
+        del options["lineSep"]
+        leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+        options["multiLine"] = not spark.read.text(path).where(leaves_quote_open).isEmpty()
     return spark.read.load(path, file_format, **options)
 
 
-def save(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write rows as a dataset, replacing an earlier one, and return them as read from there."""
-    cells = _with_short_times(rows) if file_format == "csv" else rows
+def save(
+    rows: DataFrame, path: str, file_format: str = "parquet", by: str | None = None
+) -> DataFrame:
+    """Write rows as a dataset, replacing an earlier one, and return them as read from there.
+
+    ``by`` names a column to partition the dataset by.
+    """
+    cells = _as_csv_cells(rows) if file_format == "csv" else rows
     writer = cells.write.option(_WRITE_SUCCESS_MARKER, "true")
-    writer.save(path, file_format, "overwrite", **_FORMAT_OPTIONS.get(file_format, {}))
+    writer.save(path, file_format, "overwrite", by, **_FORMAT_OPTIONS.get(file_format, {}))
     return load(rows.sparkSession, path, rows.schema, file_format)
 
 
-def _with_short_times(rows: DataFrame) -> DataFrame:
+def _as_csv_cells(rows: DataFrame) -> DataFrame:
     """A cast leaves out the ``.000000`` that a pattern would print and spreadsheets misread."""
     times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
     return rows.withColumns({name: named(name).cast("string") for name in times})
@@ -98,6 +112,24 @@ def append_once(rows: DataFrame, path: str, load_id: str | int) -> DataFrame:
     return save(rows, f"{path}/{LOAD_COLUMN}={load_id}")
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions that the rows fall into. The old ones stay until all are written."""
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+
+
+def publish(rows: DataFrame, path: str) -> None:
+    """Replace a dataset that others may be reading, as its only partition ``load=current``."""
+    replace_partitions(rows.withColumn(LOAD_COLUMN, F.lit("current")), path, LOAD_COLUMN)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values for which a dataset has a partition; none if there is no such dataset."""
+    file_system, location = hadoop_path(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName().partition("=") for entry in entries)
+    return [value for name, _, value in names if name == column]
+
+
 def is_saved(spark: SparkSession, path: str) -> bool:
     """Whether a write to this folder has run to its end."""
     return exists(spark, f"{path}/_SUCCESS")

@@ -1,10 +1,12 @@
 """Exercising the plans for large tables on small ones."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 from tablewright.operators import components, running
 from tablewright.session import settings
+from tablewright.sources.scratch import shared_folder
 
 
 @contextmanager
@@ -14,3 +16,24 @@ def plans_for_large_tables(spark):
     few_edges = patch.object(components, "FINISH_EDGES", 3)
     with nothing_is_small, few_edges, patch.object(running, "SORT_ROWS", 5):
         yield
+
+
+def staged_folders(spark) -> set[Path]:
+    """The staged tables that exist just now."""
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("tablewright-staging/*"))
+
+
+@contextmanager
+def executed_plans(spark):
+    """Collects the physical plan of every query that runs in the block, staging included."""
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    spark.range(1).count()
+    last, plans = executions().last().executionId(), []
+    yield plans
+    later = executions().reverseIterator()
+    while (execution := later.next()).executionId() > last:
+        plans.append(execution.physicalPlanDescription() or "")

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright import cli
+from tablewright.session import concurrently, settings
 from tablewright.sources import jdbc
 from tablewright.sources.catalog import EMPLOYEES
-from tablewright.sources.files import read_table, save
-from tablewright.sources.scratch import shared_folder, stage
+from tablewright.sources.files import read_any, read_table, save
+from tablewright.sources.scratch import shared_folder, stage, temporary_staging
 from tests.comparison import assert_same_rows
+from tests.sizes import staged_folders
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +54,7 @@ def test_a_failed_connection_is_an_error_that_shows_no_password(spark, database)
 def test_csv_keeps_awkward_cells_for_spark_and_for_other_readers(frame, tmp_path):
     # The cells are made up to be hard on a CSV writer.
     notes = ['a,"b"', "c:\\", '\\"', "x\r\ny\rz\n.", "#no comment", " pad ", "Жé😀", "n" * 9000]
+    notes += ["a\0b", 'a\0"b', '"\0\0,\0']
     moment = datetime(2021, 3, 14, 2, 30, 0, 7)
     cells = [(note, 2**63 - 1, 0.1 + 0.2, moment) for note in notes] + [(None, 1, None, None)]
     rows = frame(cells, "note string, id long, amount double, seen timestamp_ntz")
@@ -73,3 +76,22 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_block_removes_what_it_staged_but_for_its_result(spark):
+    before = staged_folders(spark)
+    with temporary_staging() as keep:
+        (step,) = concurrently(spark, [lambda: stage(spark.range(3))])
+        result = keep(stage(step))
+    assert len(staged_folders(spark) - before) == 1
+    assert result.count() == 3
+
+
+@pytest.mark.parametrize(("cell", "is_split"), [('a,""b""', True), ("a\nb", False)])
+def test_a_csv_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, cell, is_split):
+    (tmp_path / "sheet.csv").write_text("id,note\n" + f'1,"{cell}"\n' * 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        rows = read_any(spark, str(tmp_path), "csv").select("note", F.spark_partition_id())
+        notes, tasks = zip(*rows.collect())
+    assert notes == (cell.replace('""', '"'),) * 1000
+    assert (len(set(tasks)) > 1) == is_split
