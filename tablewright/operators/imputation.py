@@ -21,6 +21,8 @@ from tablewright.operators.sizing import measured
 FEW_VALUES = 20
 PLACEHOLDER = "missing"
 
+LATEST_DATE = "forward fill"
+
 
 @dataclass(frozen=True)
 class Fill:
@@ -61,7 +63,7 @@ def plan_fills(
 
 def _latest_dates(rows: DataFrame, columns: Sequence[str], weight: str | None) -> DataFrame:
     latest = rows.agg(*(F.max(named(name)).alias(name) for name in columns))
-    entries = {name: [F.lit("forward fill"), named(name)] for name in columns}
+    entries = {name: [F.lit(LATEST_DATE), named(name)] for name in columns}
     return stack(latest, entries, ["column_name", "method", "date"])
 
 
@@ -111,6 +113,14 @@ def fill_forward(
     return running(rows, LAST_KNOWN, named(column), name or column, order_by, groups)
 
 
+def gaps_filled_forward(
+    rows: DataFrame, column: str, order_by: str, name: str, groups: Sequence[str] = ()
+) -> DataFrame:
+    """Only the rows in which the column is null, with its :func:`fill_forward` as ``name``."""
+    is_gap = named(column).isNull()
+    return running(rows, LAST_KNOWN, named(column), name, order_by, groups, wanted=is_gap)
+
+
 def fill_with_group_median(rows: DataFrame, column: str, group: str, source: str) -> DataFrame:
     """Fill a number with its group's exact median or, failing that, the median of all rows.
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions.columns import all_present, any_present, named, quoted
 from tablewright.functions.dates import epoch_seconds
+from tablewright.functions.money import exact_mean
 from tablewright.operators.joins import attach
 from tablewright.operators.quantiles import QUARTILES, quantiles_of_counts, value_counts
 from tablewright.operators.reshape import labelled, listing, stack, union_all
@@ -109,10 +110,11 @@ def text_profile(rows: DataFrame, columns: Sequence[str], weight: str | None = N
     )
 
 
-def describe_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+def describe_counts(counts: DataFrame, groups: Sequence[str], **more: Column) -> DataFrame:
     """``value_count`` and the :data:`STATISTICS` of each group of counted values, unrounded.
 
     Squares are taken around the median, which keeps the variance accurate for large values.
+    ``more`` are further aggregates to compute, by name.
     """
     quartiles = measured(quantiles_of_counts(counts, QUARTILES, groups))
     return (
@@ -124,6 +126,7 @@ def describe_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
             F.expr("sum(weight * (value - median) * (value - median)) AS squares"),
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),
+            *(aggregate.alias(name) for name, aggregate in more.items()),
         )
         .selectExpr(
             *groups,
@@ -131,6 +134,7 @@ def describe_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
             "median + excess / value_count AS mean",
             "sqrt(try_divide(squares - excess * excess / value_count, value_count - 1)) AS std",
             *STATISTICS[2:],
+            *more,
         )
     )
 
@@ -138,25 +142,48 @@ def describe_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
 def describe(rows: DataFrame, places: int = 2) -> DataFrame:
     """``value_count`` and the :data:`STATISTICS` of every number and time column.
 
-    Times count as seconds since 1970 and get no standard deviation. Halves round to even.
+    Times count as seconds since 1970 and get no standard deviation. Halves round to even. All but
+    floating-point columns are counted in their smallest unit, such as cents, in which sums and
+    quartiles are exact; so a half is seen as one, and nothing is rounded twice.
     """
-    values, times = {}, []
+    values, scales, times = {}, {}, []
     for field in rows.schema:
-        if isinstance(field.dataType, T.NumericType):
-            values[field.name] = F.nanvl(named(field.name).cast("double"), F.lit(None))
-        elif isinstance(field.dataType, _TIME_TYPES):
-            values[field.name] = epoch_seconds(field.name).cast("double")
-            times.append(field.name)
+        name, kind = field.name, field.dataType
+        if isinstance(kind, (T.FloatType, T.DoubleType)):
+            values[name] = F.nanvl(named(name).cast("double"), F.lit(None))
+        elif isinstance(kind, T.NumericType):
+            scales[name] = getattr(kind, "scale", 0)
+            values[name] = F.rint(named(name).cast("double") * 10.0 ** scales[name])
+        elif isinstance(kind, _TIME_TYPES):
+            scales[name], values[name] = 6, (epoch_seconds(name) * 10**6).cast("double")
+            times.append(name)
     if not values:
         raise ValueError("The table has no number or time column to describe")
-    described = describe_counts(measured(column_value_counts(rows, values)), ["column_name"])
-    # The inner rounding removes binary noise, so that an exact half is seen as one.
-    rounded = [f"bround(round({name}, {places + 6}), {places}) AS {name}" for name in STATISTICS]
+    units = F.try_multiply(F.col("weight"), F.col("value").try_cast("decimal(19,0)"))
+    mean_units = exact_mean(F.try_sum(units).try_cast("decimal(27,0)"), F.sum("weight"))
+    counts = measured(column_value_counts(rows, values))
+    fits = F.max(F.abs("value")) < 1e19
+    described = describe_counts(counts, ["column_name"], exact_mean=F.when(fits, mean_units))
+
+    def rounded(statistic: str) -> Column:
+        """``statistic`` in the column's own unit. Floats are first rid of their binary noise."""
+        exact = "exact_mean" if statistic == "mean" else f"try_cast({statistic} AS decimal(38,11))"
+        result = F.expr(f"bround(round({statistic}, {places + 6}), {places})")
+        for scale in set(scales.values()):
+            in_units = F.expr(
+                f"coalesce(double(bround({exact}, {places - scale}) / 1e{scale}BD),"
+                f" bround({statistic} / 1e{scale}, {places}))"
+            )
+            columns = [name for name in scales if scales[name] == scale]
+            result = F.when(named("column_name").isin(columns), in_units).otherwise(result)
+        return result.alias(statistic)
+
     return (
         listing(rows.sparkSession, values, "column_name")
         .join(described, "column_name", "left")
         .withColumn("std", F.when(~named("column_name").isin(times), named("std")))
-        .selectExpr("column_name", "zeroifnull(value_count) AS value_count", *rounded)
+        .fillna(0, "value_count")
+        .select("column_name", "value_count", *map(rounded, STATISTICS))
     )
 
 

@@ -17,7 +17,7 @@ from tablewright.functions.columns import named
 from tablewright.functions.dates import epoch_seconds
 from tablewright.operators.joins import attach
 from tablewright.operators.reshape import union_all
-from tablewright.operators.sizing import fits_one_task, measured
+from tablewright.operators.sizing import fits_one_task, is_small, measured
 
 POSITION_BITS = 64
 
@@ -69,11 +69,17 @@ def running(
     order_by: str,
     groups: Sequence[str] = (),
     descending: bool = False,
+    live: bool = False,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Add the column ``name``: the value accumulated up to and including each row.
 
     ``order_by`` is a number or time column that does not repeat within a group; nulls come last.
     A null is a group value like any other.
+
+    Args:
+        live: stage nothing, so that the result follows later changes of the rows, as a view must.
+        wanted: return only these rows, and spare the blocks without any their sort.
     """
     place, exact = position(rows, order_by), named(order_by)
     if descending:
@@ -82,61 +88,84 @@ def running(
     rising = exact if isinstance(rows.schema[order_by].dataType, T.FractionalType) else place
     block = F.shiftright(F.coalesce(place, F.lit(2**63 - 1)), _ROW_BLOCK_BITS)
     marked = rows
-    if groups:
+    if groups and not live:
         # Small groups stay whole, or there would be nearly as many summaries as rows.
         sizes = rows.groupBy(*map(named, groups)).agg(F.count("*").alias("_size"))
         large = measured(sizes.where(f"_size > {SORT_ROWS}"))
         marked = attach(rows, large, groups, null_safe=True, row_id=order_by)
         block = F.when(named("_size").isNotNull(), block)
     marked = marked.withColumns({"_value": value, "_place": rising, "_block": block})
-    scanned = _scan_blocks(marked, accumulator, groups, POSITION_BITS - _ROW_BLOCK_BITS)
+    scan = _Scan(accumulator, groups, live)
+    openings = scan.openings(marked, POSITION_BITS - _ROW_BLOCK_BITS)
+    if wanted is None:
+        scanned = scan.accumulate(marked, openings)
+    else:
+        scanned = scan.accumulate(_leading_up_to(marked, wanted, groups), openings).where(wanted)
     return scanned.withColumn(name, named("_value")).drop("_size", "_value", "_place", "_block")
 
 
-def _scan_blocks(
-    rows: DataFrame,
-    accumulator: Accumulator,
-    groups: Sequence[str],
-    block_bits: int,
-    last_row: int = Window.currentRow,
-) -> DataFrame:
-    """Accumulate ``_value`` by ``_place`` in each ``_block``, opened by all earlier blocks."""
-    place_of_value = F.when(named("_value").isNotNull(), named("_place"))
-    summaries = (
-        rows.where("_block IS NOT NULL")
-        .groupBy(*map(named, groups), "_block")
-        .agg(accumulator.of_block(named("_value"), place_of_value).alias("_value"))
-        .withColumnRenamed("_block", "_place")
-    )
-    openings = _before_each(measured(summaries), accumulator, groups, block_bits).select(
-        *map(named, groups), named("_place").alias("_block"), "_value", F.lit(True).alias("_opens")
-    )
-    window = (
-        Window.partitionBy(*map(named, groups), "_block")
-        .orderBy(named("_opens").desc_nulls_last(), named("_place").asc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, last_row)
-    )
-    return (
-        union_all([rows, openings])
-        .withColumn("_value", accumulator.along(named("_value")).over(window))
-        .where("_opens IS NULL")
-        .drop("_opens")
-    )
-
-
-def _before_each(
-    summaries: DataFrame, accumulator: Accumulator, groups: Sequence[str], bits: int
-) -> DataFrame:
-    """Replace each summary's ``_value`` by the accumulation of the summaries before it.
+def _leading_up_to(rows: DataFrame, wanted: Column, groups: Sequence[str]) -> DataFrame:
+    """Drop the rows that no wanted row follows in their block, if that takes no shuffle."""
+    if is_small(rows):
+        return rows
+    block = [*groups, "_block"]
+    ends = rows.where(wanted).groupBy(*map(named, block))
+    ends = measured(ends.agg(F.expr("IF(every(_place IS NOT NULL), max(_place), NULL) AS _end")))
+    if not is_small(ends):
+        return rows
+    reaching = attach(rows, ends, block, "inner", null_safe=True)
+    return reaching.where("_end IS NULL OR _place <= _end").drop("_end")
 
-    One window per group is enough once the ``bits`` of ``_place`` or the size check bound it.
-    """
-    if bits <= _SUMMARY_BLOCK_BITS or fits_one_task(summaries):
-        earlier = (
-            Window.partitionBy(*map(named, groups))
-            .orderBy("_place")
-            .rowsBetween(Window.unboundedPreceding, -1)
+
+@dataclass(frozen=True)
+class _Scan:
+    """Accumulates ``_value`` by ``_place`` over rows that are cut into ``_block``s."""
+
+    accumulator: Accumulator
+    groups: Sequence[str]
+    live: bool
+
+    def openings(self, rows: DataFrame, block_bits: int) -> DataFrame:
+        """One row per block, with the accumulation of all earlier blocks."""
+        place_of_value = F.when(named("_value").isNotNull(), named("_place"))
+        summaries = (
+            rows.where("_block IS NOT NULL")
+            .groupBy(*map(named, self.groups), "_block")
+            .agg(self.accumulator.of_block(named("_value"), place_of_value).alias("_value"))
+            .withColumnRenamed("_block", "_place")
+        )
+        before = self._before_each(summaries if self.live else measured(summaries), block_bits)
+        return before.withColumnRenamed("_place", "_block").withColumn("_opens", F.lit(True))
+
+    def accumulate(
+        self, rows: DataFrame, openings: DataFrame, last_row: int = Window.currentRow
+    ) -> DataFrame:
+        """Scan each block, starting from its opening."""
+        window = (
+            Window.partitionBy(*map(named, self.groups), "_block")
+            .orderBy(named("_opens").desc_nulls_last(), named("_place").asc_nulls_last())
+            .rowsBetween(Window.unboundedPreceding, last_row)
         )
-        return summaries.withColumn("_value", accumulator.along(named("_value")).over(earlier))
-    blocked = summaries.withColumn("_block", F.shiftright("_place", _SUMMARY_BLOCK_BITS))
-    return _scan_blocks(blocked, accumulator, groups, bits - _SUMMARY_BLOCK_BITS, last_row=-1)
+        return (
+            union_all([rows, openings])
+            .withColumn("_value", self.accumulator.along(named("_value")).over(window))
+            .where("_opens IS NULL")
+            .drop("_opens")
+        )
+
+    def _before_each(self, summaries: DataFrame, bits: int) -> DataFrame:
+        """Replace each summary's ``_value`` by the accumulation of the summaries before it.
+
+        One window per group is enough once the ``bits`` of ``_place`` or the size check bound it.
+        """
+        if bits <= _SUMMARY_BLOCK_BITS or fits_one_task(summaries):
+            earlier = (
+                Window.partitionBy(*map(named, self.groups))
+                .orderBy("_place")
+                .rowsBetween(Window.unboundedPreceding, -1)
+            )
+            so_far = self.accumulator.along(named("_value")).over(earlier)
+            return summaries.withColumn("_value", so_far)
+        blocked = summaries.withColumn("_block", F.shiftright("_place", _SUMMARY_BLOCK_BITS))
+        openings = self.openings(blocked, bits - _SUMMARY_BLOCK_BITS)
+        return self.accumulate(blocked, openings, last_row=-1).drop("_block")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.imputation import (
     apply_fills,
-    fill_forward,
     fill_with_group_median,
+    gaps_filled_forward,
     plan_fills,
 )
 from tablewright.operators.joins import attach
@@ -62,17 +62,17 @@ def fill_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_dates_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's date or that of the nearest order before it, overall and for its product."""
     orders = read_table(spark, data_dir, ORDERS).select("order_id", "product_id", "order_date")
-    undated = F.expr("order_date IS NULL")
-    overall = fill_forward(orders.drop("product_id"), "order_date", "order_id", name="carried_date")
-    by_product = fill_forward(
-        orders, "order_date", "order_id", ["product_id"], name="carried_in_product"
-    )
     # The two scans are independent, and only their few undated rows have to be joined.
-    carried = overall.where(undated).drop("order_date")
-    dated = orders.where(~undated).selectExpr(
+    overall = gaps_filled_forward(orders, "order_date", "order_id", "carried_date")
+    by_product = gaps_filled_forward(
+        orders, "order_date", "order_id", "carried_in_product", ["product_id"]
+    )
+    carried = overall.select("order_id", "carried_date")
+    undated = attach(by_product, carried, "order_id", balanced=True)
+    dated = orders.where("order_date IS NOT NULL").selectExpr(
         "*", "order_date AS carried_date", "order_date AS carried_in_product"
     )
-    return union_all([dated, attach(by_product.where(undated), carried, "order_id", balanced=True)])
+    return union_all([dated, undated])
 
 
 def price_outlier_clipping(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.imputation import fill_forward
+from tablewright.operators.imputation import fill_forward, gaps_filled_forward
 from tablewright.operators.profiling import describe
 from tablewright.operators.quantiles import quantiles
 from tablewright.operators.ranking import dense_rank, top_levels
@@ -125,3 +125,16 @@ def test_describe(frame):
     assert (found["pay"].mean, found["pay"].median) == (10.02, 10.02)
     assert tuple(found["nothing"])[1:] == (0, *[None] * 7)
     assert (found["seen"].q1, found["seen"].std) == (75, None)
+
+
+def test_describe_sees_exact_halves_in_large_amounts(frame):
+    rows = frame([Decimal("53355.82"), Decimal("74671279.23")], "pay decimal(10,2)")
+    (found,) = describe(rows).collect()
+    assert (found.mean, found.median, found.q1) == (37362317.52, 37362317.52, 18707836.67)
+
+
+@pytest.mark.parametrize("groups", [[], ["team"]])
+def test_filling_only_the_gaps_skips_rows_but_changes_nothing(scattered, groups, monkeypatch):
+    expected = fill_forward(scattered, "value", "key", groups, "filled").where("value IS NULL")
+    monkeypatch.setattr("tablewright.operators.running.is_small", lambda t: "_end" in t.columns)
+    assert_same_rows(gaps_filled_forward(scattered, "value", "key", "filled", groups), expected)
