@@ -3,21 +3,18 @@
 from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import named
+from tablewright.functions.columns import named, quoted
 from tablewright.operators.joins import attach
-from tablewright.operators.quantiles import QUARTILES, quantiles, value_counts
+from tablewright.operators.quantiles import QUARTILES, quantiles
 from tablewright.operators.reshape import union_all
 from tablewright.operators.sizing import measured
-from tablewright.sources.scratch import stage
+from tablewright.sources.scratch import stage, temporary_staging
 
-# A group with up to this many distinct values is clipped in one task, saving a job per iteration.
-TASK_VALUES = 1 << 18
+# Rounding errors up to this share of the limit don't push a value that lies on it beyond it.
+_TOLERANCE = 1e-12
 
 
 def above_upper_fence(rows: DataFrame, value: str, group: str, factor: float = 1.5) -> DataFrame:
@@ -41,61 +38,27 @@ def clip_repeatedly(
     mean of those still in their group, until none is removed. Values and groups must not be null.
     """
     values = rows.select(named(group).alias("_group"), named(value).cast("double").alias("_value"))
-    counts = measured(value_counts(values, "_value", ["_group"]))
-    large = measured(counts.groupBy("_group").count().where(f"count > {TASK_VALUES}").drop("count"))
-    if large.isEmpty():
-        cuts = [_cuts_per_task(counts, deviations)]
-    else:
-        cuts = [_cuts_per_task(attach(counts, large, "_group", "left_anti"), deviations)]
-        cuts += _cuts_per_job(attach(values, large, "_group", "left_semi"), deviations)
-    history = (
-        union_all(cuts)
-        .groupBy(named("_group").alias(group))
-        .agg(F.expr("collect_list((iteration, centre, reach)) AS _cuts"))
-    )
-    removing = F.filter("_cuts", lambda cut: F.abs(named(value) - cut["centre"]) > cut["reach"])
-    return (
-        attach(rows, measured(history), group)
-        .withColumn(name, F.zeroifnull(F.array_min(removing["iteration"])))
-        .drop("_cuts")
-    )
-
-
-def _cuts_per_task(counts: DataFrame, deviations: float) -> DataFrame:
-    """The centre and reach of every iteration that removes something, for small groups."""
-
-    def clip(group: pa.Table) -> pa.Table:
-        left, weights = (group.sort_by("value")[name].to_numpy() for name in ("value", "weight"))
-        centres, reaches = [], []
-        while len(left) > 1:
-            centre = np.average(left, weights=weights)
-            reach = deviations * np.sqrt(np.cov(left, fweights=weights))
-            inside = np.abs(left - centre) <= reach
-            if inside.all() or not np.isfinite(reach):
-                break
-            left, weights = left[inside], weights[inside]
-            centres.append(centre)
-            reaches.append(reach)
-        return pa.table(
-            {
-                "_group": group["_group"].slice(0, len(centres)),
-                "iteration": pa.array(range(1, len(centres) + 1), pa.int32()),
-                "centre": pa.array(centres, pa.float64()),
-                "reach": pa.array(reaches, pa.float64()),
-            }
+    with temporary_staging() as keep:
+        history = keep(
+            union_all(_cuts(stage(values), deviations))
+            .groupBy(named("_group").alias(group))
+            .agg(F.expr("collect_list((iteration, centre, reach)) AS _cuts"))
         )
+    removing = f"filter(_cuts, cut -> {_is_beyond(f'double({quoted(value)})', 'cut.')})"
+    first = F.expr(f"zeroifnull(array_min({removing}.iteration))")
+    return attach(rows, history, group).withColumn(name, first).drop("_cuts")
 
-    schema = StructType().add("_group", counts.schema["_group"].dataType)
-    schema.add("iteration", "integer").add("centre", "double").add("reach", "double")
-    return counts.groupBy("_group").applyInArrow(clip, schema)
 
+def _is_beyond(value: str, cut: str = "") -> str:
+    return f"abs({value} - {cut}centre) > {cut}reach * (1 + {_TOLERANCE}D)"
 
-def _cuts_per_job(values: DataFrame, deviations: float) -> Iterator[DataFrame]:
-    """The same for groups of any size: one scan per iteration, and no shuffle of the values.
+
+def _cuts(values: DataFrame, deviations: float) -> Iterator[DataFrame]:
+    """Per iteration, the groups that lose values: one scan each, and no shuffle of the values.
 
     The survivors of a group always form an interval, so its two ends are all the state there is.
     """
-    values = left = stage(values)
+    left = values
     for iteration in count(1):
         cuts = stage(
             left.groupBy("_group")
@@ -105,10 +68,10 @@ def _cuts_per_job(values: DataFrame, deviations: float) -> Iterator[DataFrame]:
                 F.expr("min(_value) AS low"),
                 F.expr("max(_value) AS high"),
             )
-            .where("low < high AND greatest(centre - low, high - centre) > reach")
+            .where(f"low < high AND ({_is_beyond('low')} OR {_is_beyond('high')})")
         )
+        yield cuts.select("_group", F.lit(iteration).alias("iteration"), "centre", "reach")
         if cuts.isEmpty():
             return
-        yield cuts.select("_group", F.lit(iteration).alias("iteration"), "centre", "reach")
-        survives = "_value BETWEEN low AND high AND abs(_value - centre) <= reach"
+        survives = f"_value BETWEEN low AND high AND NOT {_is_beyond('_value')}"
         left = attach(values, cuts, "_group", "inner").where(survives).select(values.columns)

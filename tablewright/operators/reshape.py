@@ -25,13 +25,16 @@ def stack(
     return rows.select(*keep, F.stack(F.lit(len(entries)), *cells).alias(*names))
 
 
-def per_column(rows: DataFrame, aggregates: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """Compute the same named aggregates for several columns at once: a row per ``column_name``."""
+def per_column(
+    rows: DataFrame, aggregates: Mapping[str, Mapping[str, Column]], groups: Sequence[str] = ()
+) -> DataFrame:
+    """The same named aggregates for several columns: a row per group and ``column_name``."""
     names = list(next(iter(aggregates.values())))
     flat = [summary[name] for summary in aggregates.values() for name in names]
-    totals = rows.agg(*flat).toDF(*(f"_{position}" for position in range(len(flat))))
-    entries = dict(zip(aggregates, batched(totals.columns, len(names))))
-    return stack(totals, entries, ["column_name", *names])
+    labels = [f"_{position}" for position in range(len(flat))]
+    totals = rows.groupBy(*groups).agg(*flat).toDF(*groups, *labels)
+    entries = dict(zip(aggregates, batched(labels, len(names))))
+    return stack(totals, entries, ["column_name", *names], groups)
 
 
 def computed_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:

@@ -1,25 +1,36 @@
-"""One-pass estimates that need a fixed amount of memory, however many values there are."""
+"""One-pass estimates that need a fixed amount of memory, however many values there are.
+
+Every scan task makes its own sketches. They are merged in two levels, first into as many as there
+are shuffle partitions, so that no task has to merge one for each split of the input.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
-from tablewright.operators.reshape import per_column
+from tablewright.operators.quantiles import QUARTILES
+from tablewright.operators.reshape import listing, per_column, union_all
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
 
-# A quantile's rank is off by at most the number of values divided by this.
-_QUANTILE_ACCURACY = 1000
+# With this size of a KLL sketch, a quantile's rank is off by about 0.1% of the values at most.
+_KLL_SIZE = 2000
+
+_MERGED_KLL = f"kll_merge_agg_double(sketch, {_KLL_SIZE})"
+
+
+def _in_shares(rows: DataFrame) -> DataFrame:
+    """Add the ``_share`` in which a task's sketches are merged first."""
+    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("_share", F.spark_partition_id() % shares)
 
 
-def _in_few_sketches(rows: DataFrame) -> DataFrame:
-    """One task merges the sketches, so their number should grow with the cluster, not the data."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(partitions, 2 * spark.sparkContext.defaultParallelism))
+def _quantile(fraction: float) -> Column:
+    estimate = f"kll_sketch_get_quantile_double({_MERGED_KLL}, {fraction}D)"
+    return F.expr(f"IF(sum(value_count) > 0, {estimate}, NULL)")
 
 
 def frequent_values(rows: DataFrame, values: Mapping[str, Column], share: float) -> DataFrame:
@@ -28,16 +39,19 @@ def frequent_values(rows: DataFrame, values: Mapping[str, Column], share: float)
     Returns ``column_name``, ``value``, ``approx_count`` and the exact ``value_count``. Counts are
     off by at most a quarter of ``share`` times ``value_count``. All expressions need one type.
     """
-    reported, tracked = F.lit(int(2 / share)), F.lit(int(12 / share))
+    reported, tracked = int(2 / share), int(12 / share)
     summaries = {
         name: {
-            "top": F.call_function("approx_top_k", value, reported, tracked),
+            "sketch": F.call_function("approx_top_k_accumulate", value, F.lit(tracked)),
             "value_count": F.count(value),
         }
         for name, value in values.items()
     }
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top"
     return (
-        per_column(_in_few_sketches(rows), summaries)
+        per_column(_in_shares(rows), summaries, ["_share"])
+        .groupBy("column_name")
+        .agg(F.expr(top), F.expr("sum(value_count) AS value_count"))
         .selectExpr("column_name", "inline(top) AS (value, approx_count)", "value_count")
         .where(f"value IS NOT NULL AND approx_count >= 0.75D * {share} * value_count")
     )
@@ -54,13 +68,15 @@ def approx_distinct_counts(
 
     def summary(value: Column) -> dict[str, Column]:
         present = value.isNotNull()
-        sketch = F.hll_sketch_agg(F.when(present, F.xxhash64(value)), _HLL_REGISTER_BITS)
         return {
-            "value_count": F.zeroifnull(F.sum(F.when(present, each))),
-            "approx_distinct": F.hll_sketch_estimate(sketch),
+            "value_count": F.sum(F.when(present, each)),
+            "sketch": F.hll_sketch_agg(F.when(present, F.xxhash64(value)), _HLL_REGISTER_BITS),
         }
 
-    return per_column(_in_few_sketches(rows), {name: summary(named(name)) for name in columns})
+    return _by_column(rows, {name: summary(named(name)) for name in columns}).agg(
+        F.expr("zeroifnull(sum(value_count)) AS value_count"),
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_distinct"),
+    )
 
 
 def approx_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -70,20 +86,34 @@ def approx_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return {
             "value_count": F.count(value),
             "missing_count": F.count_if(value.isNull()),
-            "median": F.percentile_approx(value, 0.5, _QUANTILE_ACCURACY),
+            "sketch": F.kll_sketch_agg_double(value.cast("double"), _KLL_SIZE),
         }
 
-    return per_column(_in_few_sketches(rows), {name: summary(named(name)) for name in columns})
+    return _by_column(rows, {name: summary(named(name)) for name in columns}).agg(
+        F.expr("zeroifnull(sum(value_count)) AS value_count"),
+        F.expr("zeroifnull(sum(missing_count)) AS missing_count"),
+        _quantile(0.5).alias("median"),
+    )
 
 
 def approx_quartiles(rows: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
     """Per group with values: the exact ``value_count`` and sketched ``q1``, ``median``, ``q3``."""
-    sketch = F.percentile_approx(named(value), [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_double(named(value).cast("double"), _KLL_SIZE)
+    kind = rows.schema[value].dataType
     return (
-        _in_few_sketches(rows.where(named(value).isNotNull()))
+        _in_shares(rows.where(named(value).isNotNull()))
+        .groupBy(*map(named, groups), "_share")
+        .agg(F.expr("count(*) AS value_count"), sketch.alias("sketch"))
         .groupBy(*map(named, groups))
         .agg(
-            F.expr("count(*) AS value_count"),
-            *(sketch[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))),
+            F.expr("sum(value_count) AS value_count"),
+            *(_quantile(fraction).cast(kind).alias(name) for name, fraction in QUARTILES.items()),
         )
     )
+
+
+def _by_column(rows: DataFrame, summaries: Mapping[str, Mapping[str, Column]]) -> GroupedData:
+    """The summaries of each share, grouped by column. Without rows, every column is still there."""
+    shares = per_column(_in_shares(rows), summaries, ["_share"])
+    every_column = listing(rows.sparkSession, summaries, "column_name")
+    return union_all([shares, every_column]).groupBy("column_name")

@@ -51,7 +51,7 @@ steps AS (
         SELECT product_id, category, price, step + 1,
                min(price) OVER peers < max(price) OVER peers
                AND abs(ln(price) - avg(ln(price)) OVER peers)
-                   > 3 * stddev_samp(ln(price)) OVER peers AS goes
+                   > 3 * (1 + 1e-12) * stddev_samp(ln(price)) OVER peers AS goes
         FROM steps WHERE NOT removed WINDOW peers AS (PARTITION BY category))
     QUALIFY bool_or(goes) OVER (PARTITION BY category))
 SELECT product_id, category, price, coalesce(max(step) FILTER (removed), 0) AS removed_in_round

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import outliers
 from tablewright.operators.sketches import frequent_values
 from tablewright.plans import filling, filling_sql, order_quality, salary_analytics, sales
 from tablewright.plans.order_cleaning import order_run
@@ -83,8 +82,7 @@ def test_a_value_at_the_threshold_survives_a_full_sketch(spark):
     assert [(row.value, row.approx_count) for row in found] == [(-1, pytest.approx(2000, abs=500))]
 
 
-def test_clipping_large_categories_job_by_job_changes_nothing(spark, larger_dir, monkeypatch):
-    monkeypatch.setattr(outliers, "TASK_VALUES", 100)
+def test_clipping_goes_on_until_nothing_is_removed(spark, larger_dir):
     result = filling.price_outlier_clipping(spark, larger_dir)
     assert_matches_sql(result, filling_sql.PRICE_OUTLIER_CLIPPING_SQL, larger_dir)
     assert result.agg(F.max("removed_in_round")).first()[0] > 1
