@@ -36,23 +36,25 @@ def amount_statistics(
 
     The mean is rounded to two places unless ``rounding`` is None.
     """
-    return _with_mean(amount_totals(rows, amount, groups), amount, rounding)
+    return with_mean(amount_totals(rows, amount, groups), amount, rounding)
 
 
-def pooled_statistics(totals: DataFrame, amount: str, groups: Sequence[str]) -> DataFrame:
-    """The :func:`amount_statistics` of groups, from the :func:`amount_totals` of their parts."""
+def pooled_totals(totals: DataFrame, amount: str, groups: Sequence[str]) -> DataFrame:
+    """The :func:`amount_totals` of groups, from those of their parts."""
     total, least, greatest = (f"{figure}_{amount}" for figure in ("total", "min", "max"))
-    pooled = totals.groupBy(*map(named, groups)).agg(
+    return totals.groupBy(*map(named, groups)).agg(
         F.sum("row_count").alias("row_count"),
         F.sum("value_count").alias("value_count"),
         F.sum(named(total)).cast(totals.schema[total].dataType).alias(total),
         F.min(named(least)).alias(least),
         F.max(named(greatest)).alias(greatest),
     )
-    return _with_mean(pooled, amount, Rounding.HALF_AWAY_FROM_ZERO)
 
 
-def _with_mean(totals: DataFrame, amount: str, rounding: Rounding | None) -> DataFrame:
+def with_mean(
+    totals: DataFrame, amount: str, rounding: Rounding | None = Rounding.HALF_AWAY_FROM_ZERO
+) -> DataFrame:
+    """Turn :func:`amount_totals` into :func:`amount_statistics`."""
     mean = exact_mean(named(f"total_{amount}"), named("value_count"))
     kind = totals.schema[f"min_{amount}"].dataType
     if rounding:
@@ -89,7 +91,11 @@ def above_group_mean(rows: DataFrame, amount: str, groups: Sequence[str], name:
     return with_group_mean(rows, amount, groups, name).where(named(amount) > named(name))
 
 
-def above_mean(rows: DataFrame, amount: str) -> DataFrame:
-    """The rows strictly above the unrounded mean of all rows."""
-    mean = rows.select(exact_mean(F.sum(named(amount)), F.count(named(amount))))
+def above_mean(rows: DataFrame, amount: str, totals: DataFrame | None = None) -> DataFrame:
+    """The rows strictly above the unrounded mean of all rows.
+
+    ``totals`` are the rows' :func:`amount_totals` by any groups, where they are at hand.
+    """
+    totals = amount_totals(rows, amount) if totals is None else totals
+    mean = totals.select(exact_mean(F.sum(named(f"total_{amount}")), F.sum("value_count")))
     return rows.where(named(amount) > mean.scalar())

@@ -16,10 +16,13 @@ from tablewright.operators.sizing import fits_one_task, measured
 
 
 def dense_rank(
-    rows: DataFrame, value: str, groups: Sequence[str] = (), name: str = "rnk"
+    rows: DataFrame, value: str, groups: Sequence[str] = (), name: str = "rnk", live: bool = False
 ) -> DataFrame:
-    """Add each row's rank in its group: highest value first, no gaps, nulls sharing the last."""
-    ranks = level_ranks(rows, value, groups, name)
+    """Add each row's rank in its group: highest value first, no gaps, nulls sharing the last.
+
+    ``live`` ranks are worked out anew on every read, which is what a view needs.
+    """
+    ranks = level_ranks(rows, value, groups, name, live)
     return attach(rows, ranks, [*groups, value], null_safe=True)
 
 
@@ -43,14 +46,16 @@ def top_levels(
 
 
 def level_ranks(
-    rows: DataFrame, value: str, groups: Sequence[str] = (), name: str = "rnk"
+    rows: DataFrame, value: str, groups: Sequence[str] = (), name: str = "rnk", live: bool = False
 ) -> DataFrame:
     """Each group's distinct values with their rank."""
-    levels = measured(_levels(rows, value, groups))
+    levels = _levels(rows, value, groups)
+    levels = levels if live else measured(levels)
     if groups and fits_one_task(levels):
         ranks = _rank_in_window(levels, value, groups, name)
         return ranks.withColumn(name, named(name).cast("long"))
-    return measured(running(levels, TOTAL, F.lit(1), name, value, groups, descending=True))
+    ranks = running(levels, TOTAL, F.lit(1), name, value, groups, descending=True, live=live)
+    return ranks if live else measured(ranks)
 
 
 def _levels(rows: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:

@@ -6,15 +6,16 @@ halves round to even, an unknown salary gets no rank, and a sum of no salaries i
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.money import Rounding
-from tablewright.operators.means import with_group_mean
+from tablewright.operators.joins import attach
+from tablewright.operators.means import with_mean
 from tablewright.operators.profiling import describe, row_counts
 from tablewright.operators.ranking import top_levels
+from tablewright.operators.sizing import measured
 from tablewright.operators.sketches import approx_quartiles
 from tablewright.plans.staff import (
     CLOSING_DATE,
@@ -22,16 +23,19 @@ from tablewright.plans.staff import (
     payroll,
     read_staff,
     salary_range_and_mean,
+    salary_totals,
     with_tenure,
 )
 from tablewright.session import concurrently
 from tablewright.sources.catalog import MONEY
 from tablewright.sources.files import save_all
-from tablewright.sources.scratch import output_folder
+from tablewright.sources.scratch import output_folder, stage, temporary_staging
 
 COMPANY_LEVELS = 10
 DEPARTMENT_LEVELS = 3
 
+_NEVER_ANALYSED = ("email", "gender", "dep_location", "rnk_tier")
+
 # The analyses in the order of their numbers, each with the titles by which it can be asked for.
 ANALYSES = {
     "describe_employees": ("salary", "summary", "salary summary"),
@@ -59,7 +63,7 @@ def describe_employees(
 
 def headcount_by_department_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of employees per department name, across locations."""
-    return _headcount(read_staff(spark, data_dir))
+    return _headcount(salary_totals(read_staff(spark, data_dir)))
 
 
 def company_top_earners(spark: SparkSession, data_dir: str, n: int = COMPANY_LEVELS) -> DataFrame:
@@ -76,7 +80,8 @@ def top_earners_by_department_name(
 
 def deviation_from_department_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each employee earns more than the mean of their department name."""
-    return _deviations(read_staff(spark, data_dir))
+    staff = read_staff(spark, data_dir)
+    return _deviations(staff, measured(salary_totals(staff)))
 
 
 def approx_salary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,20 +104,22 @@ def salary_analytics_run(
     An analysis is chosen by its number, name or title; without a choice all eight run.
     """
     chosen = list(dict.fromkeys(map(find_analysis, analyses))) or list(ANALYSES)
-    builders: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "describe_employees": describe,
-        "department_salary_stats": partial(salary_range_and_mean, rounding=Rounding.HALF_TO_EVEN),
-        "headcount_by_department_name": _headcount,
-        "company_top_earners": partial(_top_of_company, n=company_n),
-        "top_earners_by_department_name": partial(_top_of_departments, n=department_n),
-        "above_company_mean": earning_above_mean,
-        "deviation_from_department_mean": _deviations,
-        "department_payroll": lambda staff: payroll(staff.fillna(0, "salary")),
-    }
-    # The frame stays lazy: each analysis scans only its own columns, which beats caching them all.
-    frame = employee_frame(spark, data_dir, as_of)
-    results = concurrently(spark, [partial(builders[name], frame) for name in chosen])
-    saved = save_all(dict(zip(chosen, results)), output_folder(spark, out_dir, data_dir))
+    folder = output_folder(spark, out_dir, data_dir)
+    with temporary_staging():
+        staff = measured(employee_frame(spark, data_dir, as_of).drop(*_NEVER_ANALYSED))
+        totals = stage(salary_totals(staff))
+        builders: dict[str, Callable[[], DataFrame]] = {
+            "describe_employees": lambda: describe(staff),
+            "department_salary_stats": lambda: salary_range_and_mean(totals, Rounding.HALF_TO_EVEN),
+            "headcount_by_department_name": lambda: _headcount(totals),
+            "company_top_earners": lambda: _top_of_company(staff, company_n),
+            "top_earners_by_department_name": lambda: _top_of_departments(staff, department_n),
+            "above_company_mean": lambda: earning_above_mean(staff, totals),
+            "deviation_from_department_mean": lambda: _deviations(staff, totals),
+            "department_payroll": lambda: payroll(totals.fillna(0, "total_salary")),
+        }
+        results = concurrently(spark, [builders[name] for name in chosen])
+        saved = save_all(dict(zip(chosen, results)), folder)
     number = F.array_position(F.lit(list(ANALYSES)), F.col("analysis")).cast("int")
     return row_counts(saved, "analysis").select(number.alias("analysis_no"), "*")
 
@@ -126,8 +133,8 @@ def find_analysis(choice: str | int) -> str:
     raise ValueError(f"Unknown analysis {choice!r}; choose 1 to 8 or from {', '.join(ANALYSES)}")
 
 
-def _headcount(staff: DataFrame) -> DataFrame:
-    return staff.groupBy("dep_name").agg(F.expr("count(*) AS emp_count"))
+def _headcount(totals: DataFrame) -> DataFrame:
+    return totals.selectExpr("dep_name", "row_count AS emp_count")
 
 
 def _top_of_company(staff: DataFrame, n: int) -> DataFrame:
@@ -141,10 +148,11 @@ def _top_of_departments(staff: DataFrame, n: int) -> DataFrame:
     return top.orderBy("dep_name", "group_rnk", "emp_id")
 
 
-def _deviations(staff: DataFrame) -> DataFrame:
+def _deviations(staff: DataFrame, totals: DataFrame) -> DataFrame:
     people = staff.select("emp_id", "name", "dep_name", "salary")
     to_cents = Rounding.HALF_TO_EVEN.apply
-    return with_group_mean(people, "salary", ["dep_name"], "dep_avg", rounding=None).withColumns(
+    means = with_mean(totals, "salary", None).selectExpr("dep_name", "avg_salary AS dep_avg")
+    return attach(people, means, "dep_name", null_safe=True).withColumns(
         {
             "dep_avg": to_cents(F.col("dep_avg")).cast(MONEY),
             "diff": to_cents(F.expr("salary - dep_avg")).cast("decimal(11,2)"),

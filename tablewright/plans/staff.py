@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from tablewright.functions.money import Rounding
 from tablewright.functions.tenure import completed_years, tenure_tier
 from tablewright.operators.joins import attach
-from tablewright.operators.means import above_mean, amount_statistics
+from tablewright.operators.means import above_mean, amount_totals, with_mean
 from tablewright.sources.catalog import DEPARTMENTS, EMPLOYEES
 from tablewright.sources.files import read_table
 
-# The closing date of the books: the default for "today", so that a report can be reproduced.
+# The closing date of the books. Called from Python, a report counts from it unless told otherwise,
+# so that it can be reproduced. The command line counts from the present.
 CLOSING_DATE = datetime(2025, 1, 1)
 
+# The names under which SQL statements find the tenure views.
+STAFF_TENURE_VIEW = "employees_with_tenure"
+TENURE_VIEW = "employees_exp_rnk"
+
 
 def with_departments(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Add each employee's department; employees without one are left out."""
@@ -39,20 +44,34 @@ def define_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def define_tenure_views(employees: DataFrame, as_of: datetime | None) -> None:
+    """Define both tenure views; without a date they count up to the day on which they are read.
+
+    The narrow view is cut from a wide one, so that salaries per tier need no self-join.
+    """
+    wide = define_view(with_tenure(employees, as_of), STAFF_TENURE_VIEW)
+    define_view(wide.select("emp_id", "name", "experience", "rnk_tier"), TENURE_VIEW)
+
+
+def salary_totals(staff: DataFrame) -> DataFrame:
+    """The :func:`amount_totals` of salaries per department name."""
+    return amount_totals(staff, "salary", ["dep_name"])
+
+
 def salary_range_and_mean(
-    staff: DataFrame, rounding: Rounding = Rounding.HALF_AWAY_FROM_ZERO
+    totals: DataFrame, rounding: Rounding = Rounding.HALF_AWAY_FROM_ZERO
 ) -> DataFrame:
-    """The highest, lowest and mean salary per department name."""
-    statistics = amount_statistics(staff, "salary", ["dep_name"], rounding)
+    """The highest, lowest and mean salary, from :func:`salary_totals`."""
+    statistics = with_mean(totals, "salary", rounding)
     return statistics.select("dep_name", "max_salary", "min_salary", "avg_salary")
 
 
-def payroll(staff: DataFrame) -> DataFrame:
-    """The total salary per department name, largest first."""
-    totals = amount_statistics(staff, "salary", ["dep_name"]).select("dep_name", "total_salary")
-    return totals.orderBy(F.desc_nulls_last("total_salary"), "dep_name")
+def payroll(totals: DataFrame) -> DataFrame:
+    """The sums of :func:`salary_totals`, largest first."""
+    sums = totals.select("dep_name", "total_salary")
+    return sums.orderBy(F.desc_nulls_last("total_salary"), "dep_name")
 
 
-def earning_above_mean(staff: DataFrame) -> DataFrame:
+def earning_above_mean(staff: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Those of the staff who earn more than the mean of them all."""
-    return above_mean(staff, "salary").select("emp_id", "name", "salary")
+    return above_mean(staff, "salary", totals).select("emp_id", "name", "salary")

@@ -16,21 +16,22 @@ from tablewright.operators.profiling import row_counts
 from tablewright.operators.ranking import dense_rank, top_levels
 from tablewright.plans.staff import (
     CLOSING_DATE,
+    STAFF_TENURE_VIEW,
+    TENURE_VIEW,
+    define_tenure_views,
     define_view,
     earning_above_mean,
     payroll,
     read_staff,
     salary_range_and_mean,
-    with_tenure,
+    salary_totals,
 )
 from tablewright.session import concurrently
 from tablewright.sources.catalog import DATABASE, EMPLOYEES
 from tablewright.sources.files import exists, read_table, save_all, table_path
 from tablewright.sources.scratch import output_folder
 
-# The names under which SQL statements find the views.
-STAFF_TENURE_VIEW = "employees_with_tenure"
-TENURE_VIEW = "employees_exp_rnk"
+# The name under which SQL statements find the ranking.
 RANKING_VIEW = "salary_ranking"
 
 _PERSON = ("emp_id", "name", "dep_name", "salary")
@@ -55,23 +56,17 @@ def department_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest, lowest and mean salary per department name."""
-    return salary_range_and_mean(read_staff(spark, data_dir))
+    return salary_range_and_mean(salary_totals(read_staff(spark, data_dir)))
 
 
 def department_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total salary per department name, largest first; null where no salary is known."""
-    return payroll(read_staff(spark, data_dir))
-
-
-def _define_tenure_views(spark: SparkSession, data_dir: str, as_of: datetime | None) -> None:
-    """The narrow view is cut from a wide one, so that salaries per tier need no self-join."""
-    wide = define_view(with_tenure(all_employees(spark, data_dir), as_of), STAFF_TENURE_VIEW)
-    define_view(wide.select("emp_id", "name", "experience", "rnk_tier"), TENURE_VIEW)
+    return payroll(salary_totals(read_staff(spark, data_dir)))
 
 
 def tenure_tiers(spark: SparkSession, data_dir: str, as_of: datetime = CLOSING_DATE) -> DataFrame:
     """Define the tenure view and read it: each employee's completed years of service and tier."""
-    _define_tenure_views(spark, data_dir, as_of)
+    define_tenure_views(all_employees(spark, data_dir), as_of)
     return spark.table(TENURE_VIEW)
 
 
@@ -86,7 +81,7 @@ def tier_mean_salary(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOSING_DATE
 ) -> DataFrame:
     """The mean salary in each tenure tier."""
-    _define_tenure_views(spark, data_dir, as_of)
+    define_tenure_views(all_employees(spark, data_dir), as_of)
     statistics = amount_statistics(spark.table(STAFF_TENURE_VIEW), "salary", ["rnk_tier"])
     return statistics.select("rnk_tier", "avg_salary")
 
@@ -99,7 +94,7 @@ def company_salary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_salary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the ranking view and read it: dense salary ranks per department name."""
     staff = read_staff(spark, data_dir).select(*_PERSON)
-    return define_view(dense_rank(staff, "salary", ["dep_name"]), RANKING_VIEW)
+    return define_view(dense_rank(staff, "salary", ["dep_name"], live=True), RANKING_VIEW)
 
 
 def department_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,8 +170,8 @@ def run_sql(
         for name in {table.name, table.sql_name}:
             define_view(read_table(spark, data_dir, table), name)
     if {EMPLOYEES, *EMPLOYEES.parents.values()} <= set(present):
-        _define_tenure_views(spark, data_dir, as_of)
-        # Defining the ranking of a large table computes its levels, so that is done on demand.
+        define_tenure_views(all_employees(spark, data_dir), as_of)
+        # Defining the ranking of a large table looks for hot keys, so that is done on demand.
         if RANKING_VIEW in statement.lower():
             department_salary_ranking(spark, data_dir)
     return spark.sql(statement)

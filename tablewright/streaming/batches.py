@@ -1,36 +1,29 @@
 """Reading a table as a stream, and writing its micro-batches exactly once."""
 
 import re
-from collections.abc import Callable, Mapping
-from threading import Lock
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import named
-from tablewright.operators.joins import attach
 from tablewright.operators.reshape import conform
-from tablewright.session import settings
 from tablewright.sources.definitions import Table
-from tablewright.sources.files import LOAD_COLUMN, exists, load, save, table_path
+from tablewright.sources.files import exists, load, publish, save, table_path
+from tablewright.sources.scratch import temporary_staging
 
 # A backlog is worked off in batches of this size, so that a failure loses little work.
 _BATCH_BYTES_PER_CORE = 256 << 20
 
-# Running summaries hold a few thousand rows, and each state partition costs files per micro-batch.
-_SUMMARY_SETTINGS = {"spark.sql.shuffle.partitions": 4}
-
-_STARTING = Lock()
+Step = Callable[[DataFrame], DataFrame]
 
 
 def read_stream(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table of a data folder as a stream with its declared schema."""
+    """A table of a data folder, with all loads appended to it, as a stream of its schema."""
     # A file stream accepts a single file only through a pattern, which matches a folder as well.
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", table_path(data_dir, table))
-    reader = spark.readStream.schema(table.schema)
+    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -40,22 +33,19 @@ def read_stream(
 
 
 def work_off(
-    stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], object],
-    out_dir: str,
-    output_mode: str = "append",
-    own_settings: Mapping[str, object] | None = None,
+    stream: DataFrame, write_batch: Callable[[DataFrame, int], object], out_dir: str
 ) -> None:
-    """Process all that has arrived. After a failure, the last batch is given again with its id."""
-    writer = (
-        stream.writeStream.foreachBatch(write_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-    )
-    # A stream copies the session's settings as it starts, so they need to change only that long.
-    with _STARTING, settings(stream.sparkSession, own_settings or {}):
-        query = writer.start()
+    """Process all that has arrived. After a failure, the last batch is given again with its id.
+
+    Whatever a batch stages is removed when it ends.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with temporary_staging():
+            write_batch(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(process).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:
@@ -63,43 +53,44 @@ def work_off(
 
 
 def keep_summary(
-    totals: DataFrame, finish: Callable[[DataFrame], DataFrame], out_dir: str, name: str
+    stream: DataFrame,
+    out_dir: str,
+    name: str,
+    summarise: Step,
+    merge: Step,
+    finish: Step = lambda summary: summary,
 ) -> DataFrame:
-    """Keep a report on a streaming aggregate with few groups in the table ``name``; return it.
-
-    ``finish`` makes the report from the totals so far. Joins belong there: they then shuffle a few
-    totals, where a join of the stream would shuffle every row to its possibly hot key.
-    """
-    spark, path = totals.sparkSession, f"{out_dir}/{name}"
+    """Keep a small report on all that has arrived in the table ``name``, and return it.
 
-    def publish(so_far: DataFrame, batch_id: int) -> None:
-        save(finish(so_far), path)
-
-    work_off(totals, publish, out_dir, "complete", _SUMMARY_SETTINGS)
-    return written_so_far(spark, path, finish(_no_rows(spark, totals.schema)).schema)
+    The summary so far alternates between two folders, which lets a failed batch be repeated.
 
+    Args:
+        summarise: reduces a batch to summary rows.
+        merge: reduces the summary rows of several batches to fewer, with the same columns or more.
+        finish: makes the report from the merged summary.
+    """
+    spark, path = stream.sparkSession, f"{out_dir}/{name}"
 
-def first_deliveries(batch: DataFrame, key: str, path: str, batch_id: int) -> DataFrame:
-    """The batch's distinct rows, but for those whose key an earlier batch appended to ``path``.
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        previous, following = (f"{out_dir}/state/{i % 2}" for i in (batch_id - 1, batch_id))
+        summary = summarise(batch)
+        if batch_id > 0:
+            summary = summary.unionByName(load(batch.sparkSession, previous, summary.schema))
+        publish(finish(save(merge(summary), following)), path)
 
-    The written dataset is the only memory of what was seen, so no state grows on the executors.
-    Parquet statistics limit the look back to the files that overlap the batch's keys.
-    """
-    spark, rows = batch.sparkSession, batch.distinct()
-    if batch_id == 0:
-        return rows
-    low, high = batch.agg(F.min(named(key)), F.max(named(key))).first()
-    written = load(spark, path, StructType([batch.schema[key]]).add(LOAD_COLUMN, "long"))
-    seen = written.where((named(LOAD_COLUMN) < batch_id) & named(key).between(low, high))
-    return attach(rows, seen.select(named(key)), key, "left_anti", balanced=True)
+    work_off(stream, write_batch, out_dir)
+    with temporary_staging():
+        schema = finish(merge(summarise(no_rows(spark, stream.schema)))).schema
+    return written_so_far(spark, path, schema)
 
 
 def written_so_far(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A dataset that a stream writes; empty as long as nothing has arrived."""
     if exists(spark, path):
         return load(spark, path, schema).select(schema.names)
-    return _no_rows(spark, schema)
+    return no_rows(spark, schema)
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table with this schema."""
     return conform(spark.range(0), schema)

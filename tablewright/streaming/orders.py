@@ -1,6 +1,7 @@
 """Streams over the order feed, whose messages can come late, out of order and more than once."""
 
 from collections.abc import Iterable
+from contextvars import copy_context
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import Lookup, attach_all
 from tablewright.operators.roles import read_columns
-from tablewright.operators.sizing import measured, spread
+from tablewright.operators.sizing import spread
 from tablewright.plans.maintenance import MESSAGE_VERSION, is_refused_correction
 from tablewright.plans.order_cleaning import order_lookups
 from tablewright.session import concurrently
 from tablewright.sources.catalog import ORDER_FEED, ORDERS
-from tablewright.sources.files import append_once, load, read_table
-from tablewright.sources.scratch import output_folder, stage
-from tablewright.streaming.batches import first_deliveries, read_stream, work_off, written_so_far
-from tablewright.streaming.upserts import UpsertTable
+from tablewright.sources.files import append_once, is_saved, read_table, save
+from tablewright.sources.scratch import output_folder, stage, temporary_staging
+from tablewright.streaming.batches import read_stream, work_off, written_so_far
+from tablewright.streaming.ledgers import Ledger, first_deliveries
+from tablewright.streaming.upserts import ChangeLog
 
 
 def stream_clean_orders(
@@ -37,25 +39,28 @@ def stream_clean_orders(
         key: read_columns(spread(rows, key)) for key, rows in order_lookups(spark, data_dir).items()
     }
 
-    @cache
-    def staged_details() -> list[DataFrame]:
-        """The customers and products, parsed once for all batches and only if there is one."""
-        return concurrently(spark, [partial(stage, rows) for rows in details.values()])
-
     def cleaned(messages: DataFrame, tables: Iterable[DataFrame]) -> DataFrame:
         lookups = [Lookup(rows, [key]) for key, rows in zip(details, tables)]
         return attach_all(read_columns(messages.drop("sent_at")), lookups, row_id="feed_id")
 
+    @cache
+    def staged_details() -> list[DataFrame]:
+        """The customers and products, parsed if there is a batch and kept for the whole run."""
+        return whole_run.run(concurrently, spark, [partial(stage, t) for t in details.values()])
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        good = first_deliveries(batch.where(~is_bad), "feed_id", clean, batch_id)
+        find_new = partial(first_deliveries, batch, "feed_id", folder, batch_id)
+        new, tables = concurrently(batch.sparkSession, [find_new, staged_details])
         writes = [
-            lambda: append_once(cleaned(measured(good), staged_details()), clean, batch_id),
-            partial(_quarantine, batch.where(is_bad), folder, batch_id),
+            lambda: append_once(cleaned(new.where(~is_bad), tables), clean, batch_id),
+            lambda: append_once(new.where(is_bad), f"{folder}/quarantine", batch_id),
         ]
         concurrently(batch.sparkSession, writes)
 
     feed = read_stream(spark, data_dir, ORDER_FEED, files_per_batch)
-    work_off(feed, write_batch, folder)
+    with temporary_staging():
+        whole_run = copy_context()
+        work_off(feed, write_batch, folder)
     return written_so_far(spark, clean, cleaned(feed, details.values()).schema)
 
 
@@ -64,38 +69,43 @@ def stream_upsert_orders(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    batches_per_snapshot: int = 100,
 ) -> DataFrame:
     """Keep a copy of the orders current from the feed's new orders and corrections.
 
-    The copy is an :class:`UpsertTable` in ``orders``, which :func:`current_orders` reads. Refused
-    messages go to ``quarantine``.
+    Batches only add to the log in ``changes``. When a run has worked them off, it writes the plain
+    table ``orders`` anew, which is returned. Refused messages go to ``quarantine``.
     """
     folder = output_folder(spark, out_dir, data_dir)
-    orders = _order_table(spark, folder)
-    orders.create(read_table(spark, data_dir, ORDERS))
+    changes, orders = _order_changes(spark, folder), f"{folder}/orders"
+
+    def quarantine(refused: DataFrame, batch_id: int) -> None:
+        new = first_deliveries(refused, "feed_id", folder, batch_id)
+        append_once(new, f"{folder}/quarantine", batch_id)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         writes = [
-            partial(orders.apply, batch.where(~is_refused_correction()), batch_id),
-            partial(_quarantine, batch.where(is_refused_correction()), folder, batch_id),
+            partial(changes.append, batch.where(~is_refused_correction()), batch_id),
+            partial(quarantine, batch.where(is_refused_correction()), batch_id),
         ]
         concurrently(batch.sparkSession, writes)
-        if (batch_id + 1) % batches_per_snapshot == 0:
-            orders.compact(batch_id)
 
     work_off(read_stream(spark, data_dir, ORDER_FEED, files_per_batch), write_batch, folder)
-    return current_orders(spark, folder)
+    # Batches stay pending until the table is written, so a run that fails here is made up for.
+    if changes.pending() or not is_saved(spark, orders):
+        with temporary_staging():
+            save(current_orders(spark, data_dir, folder), orders)
+        changes.fold()
+    return written_so_far(spark, orders, ORDERS.schema.add("last_feed_id", "long"))
 
 
-def current_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The table that :func:`stream_upsert_orders` keeps, with each order's ``last_feed_id``."""
-    orders = _order_table(spark, out_dir).read()
+def current_orders(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The orders as of the last batch of :func:`stream_upsert_orders`, even while that runs."""
+    orders = _order_changes(spark, out_dir).applied_to(read_table(spark, data_dir, ORDERS))
     return orders.selectExpr(*ORDERS.columns, "feed_id AS last_feed_id")
 
 
-def _order_table(spark: SparkSession, out_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{out_dir}/orders", ORDER_FEED.schema, "order_id", MESSAGE_VERSION)
+def _order_changes(spark: SparkSession, out_dir: str) -> ChangeLog:
+    return ChangeLog(spark, f"{out_dir}/changes", ORDER_FEED.schema, "order_id", MESSAGE_VERSION)
 
 
 def stream_daily_order_totals(
@@ -106,34 +116,27 @@ def stream_daily_order_totals(
 ) -> DataFrame:
     """Keep the messages, units and back-dated orders per sending day and product in ``totals``.
 
-    Each message is filed once in ``messages``. A batch then totals only the days that it touches
-    anew, and replaces their partitions.
+    Each batch adds the totals of its new messages to those of the days that they were sent on.
     """
     folder = output_folder(spark, out_dir, data_dir)
-    ledger, totals = f"{folder}/messages", f"{folder}/totals"
+    totals = Ledger(f"{folder}/totals", "sent_day", f"{folder}/pending_totals")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = append_once(first_deliveries(batch, "feed_id", ledger, batch_id), ledger, batch_id)
-        days = [row.sent_day for row in new.select("sent_day").distinct().collect()]
-        touched = load(batch.sparkSession, ledger, batch.schema).where(F.col("sent_day").isin(days))
-        writer = _daily_totals(touched).hint("rebalance", "sent_day").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(totals, "overwrite", "sent_day")
+        new = first_deliveries(batch, "feed_id", folder, batch_id)
+        totals.add(new.drop("feed_id"), _summed, batch_id)
 
     messages = read_stream(spark, data_dir, ORDER_FEED, files_per_batch).selectExpr(
-        "feed_id", "date(sent_at) AS sent_day", "product_id", "quantity", "order_date"
+        "feed_id",
+        "date(sent_at) AS sent_day",
+        "product_id",
+        "1L AS messages",
+        "greatest(quantity, 0L) AS units",
+        "IF(order_date < date(sent_at), 1L, 0L) AS back_dated",
     )
     work_off(messages, write_batch, folder)
-    return written_so_far(spark, totals, _daily_totals(messages).schema)
-
-
-def _daily_totals(messages: DataFrame) -> DataFrame:
-    return messages.groupBy("sent_day", "product_id").agg(
-        F.expr("count(*) AS messages"),
-        F.expr("sum(greatest(quantity, 0)) AS units"),
-        F.expr("count_if(order_date < sent_day) AS back_dated"),
-    )
+    return written_so_far(spark, totals.path, messages.drop("feed_id").schema)
 
 
-def _quarantine(refused: DataFrame, out_dir: str, batch_id: int) -> None:
-    path = f"{out_dir}/quarantine"
-    append_once(first_deliveries(refused, "feed_id", path, batch_id), path, batch_id)
+def _summed(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("messages", "units", "back_dated"))
+    return counts.groupBy("sent_day", "product_id").agg(*sums)

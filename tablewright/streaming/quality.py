@@ -1,11 +1,14 @@
 """Running quality reports on raw input."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import any_of
 from tablewright.operators.constraints import RowCheck, Rule, flagged, row_checks
 from tablewright.operators.profiling import null_counts, with_missing_share
+from tablewright.operators.reshape import union_all
 from tablewright.operators.roles import tidy_text_columns
 from tablewright.plans.sheets import DATA_COLUMNS
 from tablewright.sources.catalog import DEPARTMENTS, EMPLOYEE_INTAKE, EMPLOYEES, ORDER_SHEETS
@@ -21,10 +24,15 @@ def stream_missing_report(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the number and share of missing cells per sheet column in ``missing_report``."""
+
+    def merge(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("row_count", "missing_count"))
+        return counts.groupBy("column_name").agg(*sums)
+
     lines = tidy_text_columns(read_stream(spark, data_dir, ORDER_SHEETS, files_per_batch))
-    counts = null_counts(lines, DATA_COLUMNS).select("column_name", "row_count", "missing_count")
     folder = output_folder(spark, out_dir, data_dir)
-    return keep_summary(counts, with_missing_share, folder, "missing_report")
+    count = partial(null_counts, columns=DATA_COLUMNS)
+    return keep_summary(lines, folder, "missing_report", count, merge, with_missing_share)
 
 
 def stream_intake_violations(
@@ -42,22 +50,22 @@ def stream_intake_violations(
         name: any_of(check.broken for check in checks if _rule_name(check) == name)
         for name in map(_rule_name, checks)
     }
-    # Every named department is counted as a suspect; the stored ones are cleared from the counts.
-    rules["department"] = F.expr("dep_id IS NOT NULL")
-    arrivals = read_stream(spark, data_dir, EMPLOYEE_INTAKE, files_per_batch)
-    day = F.expr("date(submitted_at) AS submitted_day")
-    suspects = (
-        flagged(arrivals, rules, "rule_name", [day, "dep_id"])
-        .withColumn("dep_id", F.expr("IF(rule_name = 'department', dep_id, NULL)"))
-        .groupBy("submitted_day", "rule_name", "dep_id")
-        .count()
-    )
+    departments = read_table(spark, data_dir, DEPARTMENTS)
 
-    def confirmed(so_far: DataFrame) -> DataFrame:
-        broken = so_far.join(read_table(spark, data_dir, DEPARTMENTS), "dep_id", "left_anti")
-        return broken.groupBy("submitted_day", "rule_name").agg(F.expr("sum(count) AS bad_rows"))
+    def count(batch: DataFrame) -> DataFrame:
+        day, rows = F.expr("date(submitted_at) AS submitted_day"), F.expr("count(*) AS bad_rows")
+        alone = flagged(batch, rules, "rule_name", [day]).groupBy("submitted_day", "rule_name")
+        # Counting first keeps a large department from becoming a hot key of the join.
+        named = batch.where("dep_id IS NOT NULL").groupBy(day, "dep_id").agg(rows)
+        unknown = named.join(departments, "dep_id", "left_anti").drop("dep_id")
+        return union_all([alone.agg(rows), unknown.withColumn("rule_name", F.lit("department"))])
 
-    return keep_summary(suspects, confirmed, output_folder(spark, out_dir, data_dir), "violations")
+    def merge(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("submitted_day", "rule_name").agg(F.sum("bad_rows").alias("bad_rows"))
+
+    arrivals = read_stream(spark, data_dir, EMPLOYEE_INTAKE, files_per_batch)
+    folder = output_folder(spark, out_dir, data_dir)
+    return keep_summary(arrivals, folder, "violations", count, merge)
 
 
 def _rule_name(check: RowCheck) -> str:

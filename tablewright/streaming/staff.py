@@ -1,14 +1,15 @@
 """Staff figures that stay current while employees arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tablewright.operators.means import amount_totals, pooled_statistics
+from tablewright.operators.means import amount_totals, pooled_totals, with_mean
 from tablewright.operators.ranking import top_levels
 from tablewright.sources.catalog import DEPARTMENTS, EMPLOYEES
-from tablewright.sources.files import load, read_table, save
+from tablewright.sources.files import read_table
 from tablewright.sources.scratch import output_folder
-from tablewright.streaming.batches import keep_summary, read_stream, work_off, written_so_far
+from tablewright.streaming.batches import keep_summary, read_stream
 
 
 def stream_department_payroll(
@@ -18,15 +19,17 @@ def stream_department_payroll(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep headcount, payroll and salary statistics per department name in ``payroll``."""
-    arrivals = read_stream(spark, data_dir, EMPLOYEES, files_per_batch)
-    totals = amount_totals(arrivals, "salary", ["dep_id"])
+    count = partial(amount_totals, amount="salary", groups=["dep_id"])
+    merge = partial(pooled_totals, amount="salary", groups=["dep_id"])
 
-    def by_name(so_far: DataFrame) -> DataFrame:
-        named = so_far.join(read_table(spark, data_dir, DEPARTMENTS), "dep_id")
-        figures = pooled_statistics(named, "salary", ["dep_name"])
+    def by_name(totals: DataFrame) -> DataFrame:
+        named = totals.join(read_table(spark, data_dir, DEPARTMENTS), "dep_id")
+        figures = with_mean(pooled_totals(named, "salary", ["dep_name"]), "salary")
         return figures.withColumnRenamed("row_count", "emp_count")
 
-    return keep_summary(totals, by_name, output_folder(spark, out_dir, data_dir), "payroll")
+    arrivals = read_stream(spark, data_dir, EMPLOYEES, files_per_batch)
+    folder = output_folder(spark, out_dir, data_dir)
+    return keep_summary(arrivals, folder, "payroll", count, merge, by_name)
 
 
 def stream_top_earners(
@@ -38,18 +41,13 @@ def stream_top_earners(
 ) -> DataFrame:
     """Keep everyone on each department's n highest salary levels in ``leaders``.
 
-    Whoever is overtaken can never lead again, so a batch is ranked against the current leaders
-    only. They alternate between two state folders, which lets a failed batch be repeated.
+    Whoever is overtaken can never lead again, so a batch is ranked against the leaders only.
     """
-    folder = output_folder(spark, out_dir, data_dir)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        previous, following = (f"{folder}/state/{i % 2}" for i in (batch_id - 1, batch_id))
-        if batch_id > 0:
-            batch = batch.unionByName(load(batch.sparkSession, previous, batch.schema))
-        save(save(top_levels(batch, "salary", n, ["dep_id"]), following), f"{folder}/leaders")
+    def paid(batch: DataFrame) -> DataFrame:
+        return batch.where("salary IS NOT NULL")
 
     arrivals = read_stream(spark, data_dir, EMPLOYEES, files_per_batch)
-    paid = arrivals.select("emp_id", "dep_id", "name", "salary").where("salary IS NOT NULL")
-    work_off(paid, write_batch, folder)
-    return written_so_far(spark, f"{folder}/leaders", StructType([*paid.schema]).add("rnk", "long"))
+    people = arrivals.select("emp_id", "dep_id", "name", "salary")
+    rank = partial(top_levels, value="salary", n=n, groups=["dep_id"])
+    return keep_summary(people, output_folder(spark, out_dir, data_dir), "leaders", paid, rank)

@@ -1,33 +1,38 @@
 """Upserts into a Parquet table at a cost per micro-batch that is independent of its size."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import all_present, named
 from tablewright.operators.changes import latest_versions, upsert
-from tablewright.operators.joins import attach
 from tablewright.operators.reshape import conform, union_all
-from tablewright.sources.files import LOAD_COLUMN, append_once, is_saved, load, save
-from tablewright.streaming.batches import written_so_far
+from tablewright.sources.files import (
+    LOAD_COLUMN,
+    append_once,
+    hadoop_path,
+    is_saved,
+    load,
+    partition_values,
+    save,
+)
+from tablewright.streaming.batches import no_rows
 
 _NO_BATCH = -1
 
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """A snapshot and the batches of changes since, which are merged when the table is read.
+@dataclass
+class ChangeLog:
+    """The newest change of every key of a table, and the batches not yet folded into those.
 
-    Changes fall all over a table, so applying each batch in place would rewrite it whole. Instead
-    they are folded into a new snapshot now and then. Snapshots alternate between two folders, which
-    leaves the last one intact if writing the next one fails.
+    Changes fall all over a table, so applying each batch in place would rewrite it whole. A batch
+    is only appended here. The folded changes alternate between two folders, which leaves the last
+    ones intact if writing the next ones fails.
 
     Attributes:
-        version: the columns by which the newest change of a key is found. They are null in the
-            rows that have never changed.
+        version: the columns by which the newest change of a key is found.
     """
 
     spark: SparkSession
@@ -35,48 +40,58 @@ class UpsertTable:
     schema: StructType
     key: str
     version: Sequence[str]
+    _appended: set[int] = field(default_factory=set, init=False)
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the first snapshot, unless there is one already."""
-        if not self._snapshots():
-            self._save_snapshot(conform(rows, self.schema), 0, _NO_BATCH)
-
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
+    def append(self, changes: DataFrame, batch_id: int) -> None:
         """Add a batch of changes. Adding the same batch again changes nothing."""
-        newest = latest_versions(changes, self.key, self.version)
-        append_once(newest, f"{self.path}/changes", batch_id)
-
-    def compact(self, last_batch_id: int) -> None:
-        """Fold all changes so far into a new snapshot, so that readers can skip them."""
-        _, slot = max(self._snapshots())
-        self._save_snapshot(self.read(), 1 - slot, last_batch_id)
-
-    def read(self) -> DataFrame:
-        """The current rows. A change that arrives late never replaces a newer one."""
-        folded_through, slot = max(self._snapshots())
-        snapshot = self._snapshot(slot).drop(LOAD_COLUMN)
-        changes = written_so_far(self.spark, f"{self.path}/changes", self._stored_schema)
-        pending = changes.where(named(LOAD_COLUMN) > folded_through).drop(LOAD_COLUMN)
-        contenders = [pending]
+        append_once(changes, f"{self.path}/batches", batch_id)
+        self._appended.add(batch_id)
+
+    def pending(self) -> list[str]:
+        """The folders of the complete batches that have come since the last :meth:`fold`."""
+        batches = map(int, partition_values(self.spark, f"{self.path}/batches", LOAD_COLUMN))
+        folded_through, _ = self._folded()
+        folders = (self._batch(number) for number in sorted(batches) if number > folded_through)
+        return [folder for folder in folders if is_saved(self.spark, folder)]
+
+    def newest(self) -> DataFrame:
+        """One change per key. One that arrives late never replaces a newer one."""
+        folded_through, slot = self._folded()
+        folded = no_rows(self.spark, self.schema)
         if folded_through != _NO_BATCH:
-            changed, keys = snapshot.where(all_present(self.version)), pending.select(self.key)
-            contenders.append(attach(changed, keys, self.key, "left_semi", balanced=True))
-        newest = latest_versions(union_all(contenders), self.key, self.version)
-        return upsert(snapshot, newest, self.key, replaced=pending)
-
-    @property
-    def _stored_schema(self) -> StructType:
-        return StructType([*self.schema]).add(LOAD_COLUMN, "long")
-
-    def _snapshot(self, slot: int) -> DataFrame:
-        return load(self.spark, f"{self.path}/snapshot-{slot}", self._stored_schema)
-
-    def _save_snapshot(self, rows: DataFrame, slot: int, last_batch_id: int) -> None:
-        stamped = rows.withColumn(LOAD_COLUMN, F.lit(last_batch_id).cast("long"))
-        save(stamped, f"{self.path}/snapshot-{slot}")
-
-    def _snapshots(self) -> list[tuple[int, int]]:
-        """For each complete snapshot, the last batch that it holds and its slot."""
-        slots = [slot for slot in (0, 1) if is_saved(self.spark, f"{self.path}/snapshot-{slot}")]
-        stamps = [self._snapshot(slot).select(LOAD_COLUMN).first() for slot in slots]
-        return [(stamp[0] if stamp else _NO_BATCH, slot) for stamp, slot in zip(stamps, slots)]
+            folded = load(self.spark, self._slot(slot), self.schema).drop(LOAD_COLUMN)
+        if not (pending := self.pending()):
+            return folded
+        batches = self.spark.read.schema(self.schema).parquet(*pending)
+        return latest_versions(union_all([folded, batches]), self.key, self.version)
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """The table with all changes; the version columns are null in its unchanged rows."""
+        return upsert(conform(stored, self.schema), self.newest(), self.key)
+
+    def fold(self) -> None:
+        """Merge the pending batches into the newest changes, and remove those appended here."""
+        if not (pending := self.pending()):
+            return
+        last_batch = F.lit(int(pending[-1].rpartition("=")[2]))
+        other_slot = self._slot(1 - self._folded()[1])
+        save(self.newest().withColumn(LOAD_COLUMN, last_batch), other_slot, by=LOAD_COLUMN)
+        while self._appended:
+            file_system, made_here = hadoop_path(self.spark, self._batch(self._appended.pop()))
+            file_system.delete(made_here, True)
+
+    def _batch(self, number: int) -> str:
+        return f"{self.path}/batches/{LOAD_COLUMN}={number}"
+
+    def _slot(self, slot: int) -> str:
+        return f"{self.path}/folded-{slot}"
+
+    def _folded(self) -> tuple[int, int]:
+        """The last batch that has been folded in completely, and the slot that holds it."""
+        complete = [
+            (int(last_batch), slot)
+            for slot in (0, 1)
+            if is_saved(self.spark, self._slot(slot))
+            for last_batch in partition_values(self.spark, self._slot(slot), LOAD_COLUMN)
+        ]
+        return max(complete, default=(_NO_BATCH, 1))

@@ -8,8 +8,11 @@ from decimal import Decimal
 
 import pytest
 
+from tablewright.jobs import JOBS
 from tablewright.plans import salary_analytics, staff_reports
-from tests.tables import write_tables
+from tablewright.sources.catalog import DEPARTMENTS, EMPLOYEES
+from tests.comparison import assert_matches_sql, stated_sql
+from tests.tables import write_table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +88,29 @@ def test_own_sql_may_use_the_databases_names_and_date_functions(spark, small_com
     years, orders = staff_reports.run_sql(spark, small_company, statement).first()
     assert years >= 4
     assert orders == 0
+
+
+def test_the_ranking_view_follows_its_table(spark, tmp_path, any_size):
+    def hire(salary):
+        row = (salary, "Ada", f"{salary}@staff.example", None, 30, 1, Decimal(salary))
+        write_table(tmp_path / "employees.parquet" / f"{salary}.parquet", EMPLOYEES, [row])
+
+    def ranks():
+        return dict(spark.sql("SELECT emp_id, rnk FROM salary_ranking").collect())
+
+    write_table(tmp_path / "departments.parquet", DEPARTMENTS, [(1, "Sales")])
+    hire(100)
+    hire(50)
+    staff_reports.department_salary_ranking(spark, str(tmp_path))
+    assert ranks() == {100: 1, 50: 2}
+    hire(200)
+    spark.catalog.refreshTable("salary_ranking")
+    assert ranks() == {200: 1, 100: 2, 50: 3}
+
+
+def test_the_report_run_saves_the_values_of_every_report(spark, awkward_dir, tmp_path):
+    reports = staff_reports.sql_report_run(spark, awkward_dir, str(tmp_path)).collect()
+    assert len(reports) == 16
+    for name, _ in reports:
+        saved = spark.read.parquet(str(tmp_path / name))
+        assert_matches_sql(saved, stated_sql(JOBS[name]), awkward_dir)

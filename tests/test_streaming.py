@@ -1,14 +1,23 @@
 """Streams must reach the batch result whatever the order of files, and after a crash."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tablewright.sources.catalog import EMPLOYEE_INTAKE, EMPLOYEES, ORDER_FEED, ORDER_SHEETS
-from tablewright.streaming import batches, orders, quality, staff
-from tablewright.streaming.upserts import UpsertTable
+from tablewright.plans.loading import load_employee_intake
+from tablewright.sources.catalog import (
+    DEPARTMENTS,
+    EMPLOYEE_INTAKE,
+    EMPLOYEES,
+    ORDER_FEED,
+    ORDER_SHEETS,
+)
+from tablewright.streaming import batches, ledgers, orders, quality, staff
+from tablewright.streaming.upserts import ChangeLog
 from tests.comparison import assert_matches_sql, stated_sql
+from tests.sizes import staged_folders
 from tests.tables import ALL_TABLES, awkward_tables, write_table
 
 STREAMS = {
@@ -49,7 +58,7 @@ def test_a_stream_survives_a_crash_between_write_and_commit(spark, tmp_path, mon
     arrive(0)
     arrive(1)
     with monkeypatch.context() as patch:
-        for module in (batches, orders, staff):
+        for module in (batches, orders):
             patch.setattr(module, "work_off", crashing)
         with pytest.raises(StreamingQueryException, match="simulated crash"):
             job(spark, str(data_dir), out_dir, files_per_batch=1)
@@ -63,33 +72,72 @@ def test_a_stream_survives_a_crash_between_write_and_commit(spark, tmp_path, mon
         assert_matches_sql(quarantine, once_each, str(data_dir))
 
 
-def test_compaction_keeps_versions_and_survives_a_failed_snapshot(spark, frame, tmp_path):
+def test_folding_keeps_versions_and_survives_a_failed_write(spark, frame, tmp_path):
+    def reopened():
+        return ChangeLog(spark, str(tmp_path), frame([], columns).schema, "key", ["version"])
+
     def current():
-        return {row.key: row.note for row in table.read().collect()}
+        return {row.key: row.note for row in reopened().applied_to(stored).collect()}
 
     columns = "key long, version int, note string"
-    table = UpsertTable(spark, str(tmp_path), frame([], columns).schema, "key", ["version"])
-    table.create(frame([(1, "stored"), (2, "stored")], "key long, note string"))
-    table.apply(frame([(1, 5, "new"), (1, 4, "old"), (3, 1, "added")], columns), batch_id=0)
-    table.compact(last_batch_id=0)
-    table.apply(frame([(1, 3, "late"), (3, 2, "corrected")], columns), batch_id=1)
+    stored, log = frame([(1, "stored"), (2, "stored")], "key long, note string"), reopened()
+    log.append(frame([(1, 5, "new"), (1, 4, "old"), (3, 1, "added")], columns), batch_id=0)
+    log.fold()
+    log.append(frame([(1, 3, "late"), (3, 2, "corrected")], columns), batch_id=1)
     expected = {1: "new", 2: "stored", 3: "corrected"}
     assert current() == expected
 
-    table.compact(last_batch_id=1)
-    (tmp_path / "snapshot-0" / "_SUCCESS").unlink()
-    table.create(frame([], columns))
+    reopened().fold()
+    (tmp_path / "folded-1" / "_SUCCESS").unlink()
     assert current() == expected
     for _ in range(2):
-        table.compact(last_batch_id=1)
+        reopened().fold()
         assert current() == expected
 
 
-def test_upserts_are_the_same_with_a_snapshot_after_every_batch(spark, awkward_dir, tmp_path):
+def test_a_run_leaves_a_plain_order_table_and_no_batches(spark, awkward_dir, tmp_path):
     job = orders.stream_upsert_orders
-    result = job(spark, awkward_dir, str(tmp_path), batches_per_snapshot=1)
-    assert_matches_sql(result, stated_sql(job), awkward_dir)
-    assert spark.read.parquet(str(tmp_path / "orders" / "snapshot-1")).count() == result.count()
+    job(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/orders"), stated_sql(job), awkward_dir)
+    assert not list((tmp_path / "changes" / "batches").iterdir())
+
+
+def test_daily_totals_never_read_an_earlier_message_again(spark, tmp_path, monkeypatch):
+    def message(number):
+        return number * 2**18 - 5, datetime(2025, 1, 1 + number // 40), None, None, number % 3, 1
+
+    def arrive(batch):
+        fresh = [n for n in range(40 * batch, 40 * batch + 40) if n % 40]
+        late_and_repeated = [40 * batch - 40, 40 * batch - 1] if batch else []
+        path = tmp_path / "in" / "order_feed.parquet" / f"{batch}.parquet"
+        write_table(path, ORDER_FEED, list(map(message, fresh + late_and_repeated)))
+
+    def watched(ledger, entries, touched_by=ledgers.Ledger.touched_by):
+        rows = touched_by(ledger, entries)
+        partitions_read.append({file.rpartition("/")[0] for file in rows.inputFiles()})
+        return rows
+
+    partitions_read, job = [], orders.stream_daily_order_totals
+    monkeypatch.setattr(ledgers.Ledger, "touched_by", watched)
+    for batch in range(6):
+        arrive(batch)
+        result = job(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_matches_sql(result, stated_sql(job), f"{tmp_path}/in")
+    assert max(map(len, partitions_read)) <= 5 < len(list(tmp_path.glob("out/seen/keys/key*")))
+
+
+@pytest.mark.parametrize("job", [staff.stream_department_payroll, staff.stream_top_earners])
+def test_staff_streams_read_a_loaded_table_and_leave_nothing_staged(
+    spark, awkward_dir, tmp_path, job, request
+):
+    load_employee_intake(spark, awkward_dir, f"{tmp_path}/in")
+    departments = awkward_tables(seed=1)["departments"]
+    write_table(tmp_path / "in" / "departments.parquet", DEPARTMENTS, departments)
+    request.getfixturevalue("as_if_large")
+    before = staged_folders(spark)
+    result = job(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=1)
+    assert staged_folders(spark) == before
+    assert_matches_sql(result, stated_sql(job), f"{tmp_path}/in")
 
 
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
