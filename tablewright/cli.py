@@ -24,6 +24,9 @@ from tablewright.sources.jdbc import Database, DatabaseError
 # The environment variables that hold the database login, by JDBC property.
 _LOGIN = {"user": "TABLEWRIGHT_DB_USER", "password": "TABLEWRIGHT_DB_PASSWORD"}
 
+# A command counts from the present unless it is given a date.
+_PRESENT = {"as_of": "today", "load_time": "now"}
+
 
 def extract(
     spark: SparkSession, url: str, out_dir: str, table: Sequence[str] = (), connections: int = 16
@@ -82,7 +85,7 @@ def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, default = parameter.annotation, parameter.default
+    kind, default = parameter.annotation, _PRESENT.get(parameter.name, parameter.default)
     flag = "--" + parameter.name.replace("_", "-")
     if default is parameter.empty:
         command.add_argument(parameter.name)

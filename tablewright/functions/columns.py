@@ -60,3 +60,8 @@ def any_present(columns: Iterable[str]) -> Column:
 def constant_map(values: Mapping[str, object], value_type: str) -> Column:
     """A map from text to values of the given SQL type, built in one step."""
     return F.from_json(F.lit(json.dumps(values)), f"map<string,{value_type}>")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

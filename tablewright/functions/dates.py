@@ -70,9 +70,9 @@ def parse_date(text: Column, day_first: bool = False, formats: tuple[str, ...] =
 
 
 @accepts_name
-def is_ambiguous_date(text: Column) -> Column:
+def is_ambiguous_date(text: Column, separators: str = "-/") -> Column:
     """Whether reading the text day first gives another date than reading it month first."""
-    two_different_months = rf"0?([1-9]|(?<!0)1[0-2])([-/])(?!0?\1\2){MONTH}\2{YEAR}"
+    two_different_months = rf"0?([1-9]|(?<!0)1[0-2])([{separators}])(?!0?\1\2){MONTH}\2{YEAR}"
     return strip(text).rlike(whole(two_different_months))
 
 

@@ -7,7 +7,7 @@ year, the month and the day.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import accepts_name
+from tablewright.functions.columns import accepts_name, let
 from tablewright.functions.dates import (
     DAY,
     ISO_ORDER,
@@ -101,3 +101,22 @@ def guess_day(tokens: Column, day_first: bool = False) -> Column:
         iso.rlike(r"\A\d\d-"), "20"
     )
     return F.concat(century.otherwise(""), iso).try_cast("date")
+
+
+@accepts_name
+def date_separator(text: Column) -> Column:
+    """The first mark after a digit, which tells one habit of typing dates from another."""
+    return F.regexp_extract(text, r"\d([^\d:t])", 1)
+
+
+def guess_moment(tokens: Column | str, time: Column | str, day_first: Column) -> Column:
+    """The zoneless timestamp of some :func:`date_tokens` and a :func:`time_of_day`, or null."""
+    day = F.when(day_first, guess_day(tokens, True)).otherwise(guess_day(tokens))
+    return F.concat(day, F.lit(" "), time).try_cast("timestamp_ntz")
+
+
+@accepts_name
+def guess_date(text: Column, day_first_separators: tuple[str, ...] = ()) -> Column:
+    """Guess a text's date and time. With the given separators, an ambiguous day comes first."""
+    day_first = date_separator(text).isin(list(day_first_separators))
+    return let(date_tokens(text), lambda tokens: guess_moment(tokens, time_of_day(text), day_first))

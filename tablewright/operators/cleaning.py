@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tablewright.functions.columns import all_present, any_present, constant_map, named, quoted
-from tablewright.operators.imputation import Fill, apply_fills, plan_fills
+from tablewright.operators.imputation import LATEST_DATE, Fill, apply_fills, plan_fills
 from tablewright.operators.joins import Lookup, attach, attach_all
 from tablewright.operators.profiling import empty_columns, null_counts, with_missing_share
 from tablewright.operators.reshape import computed_once, stack, union_all
@@ -32,6 +32,12 @@ WEIGHT = "_uses"
 
 _KEYS_OF_A_FIRST_LOOK = 200
 
+_ROW_COUNTS = (
+    "count(*) AS total_rows",
+    "count_if(_is_clean) AS clean_rows",
+    "count_if(_has_value AND NOT _is_clean) AS incomplete_rows",
+)
+
 
 def drop_empty_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Remove the rows that are null in all of the columns."""
@@ -77,12 +83,14 @@ class CleaningRun:
         self._lookups = {key: nan_to_null(tidy_headers(t)) for key, t in (lookups or {}).items()}
         self._carried = list(carried)
         self._given_dropped = dropped
-        self._has_text = any(kind == "string" for _, kind in self._table.dtypes)
+        self._has_text = any(kind == "string" for _, kind in self._table.drop(*carried).dtypes)
         self._weighed: dict[str, DataFrame] = {}
         self._own = [name for name in self._table.columns if name not in carried]
         self._roles = {name: self._options.role_of(self._table.schema[name]) for name in self._own}
         for key, lookup in self._lookups.items():
             self._roles |= self._lookup_roles(key, lookup)
+        for rows in (self._table, *self._lookups.values()):
+            self._options = self._options.fitted_to(rows)
 
     # Columns
 
@@ -164,7 +172,7 @@ class CleaningRun:
 
     def incomplete(self) -> DataFrame:
         """The rows that lack an id, with text tidied and dates read, but numbers as they were."""
-        return self._as_set_aside(self._lacking)
+        return self._as_set_aside(measured(self._lacking) if self._lookups else self._lacking)
 
     def datasets(self, fill: bool = False) -> dict[str, DataFrame]:
         """The clean and the incomplete rows as they are saved: without the dropped columns."""
@@ -224,7 +232,9 @@ class CleaningRun:
         if keys and not self._has_text:
             # The join makes narrow rows many times wider, and so the work that follows it.
             complete = spread(complete, *self.required_ids)
-        return attach_all(complete, [Lookup(self._cleaned(key), [key]) for key in keys])
+        uses = {key: rows.withColumn("count", named(WEIGHT)) for key, rows in self._weighed.items()}
+        lookups = [Lookup(self._cleaned(key), [key], uses=uses.get(key)) for key in keys]
+        return attach_all(complete, lookups)
 
     def _as_set_aside(self, lacking: DataFrame) -> DataFrame:
         """These rows are few, so here it is cheaper to join first and clean afterwards."""
@@ -239,53 +249,94 @@ class CleaningRun:
         The parts are the table and the used rows of each lookup, with a :data:`WEIGHT` column.
         """
         keys, complete = self._keys_for(columns), self._parsed
-
-        def used_rows(key: str) -> DataFrame:
-            uses = complete.groupBy(named(key)).agg(F.expr(f"count(*) AS {WEIGHT}"))
-            return stage(attach(uses, self._cleaned(key), key, balanced=True))
-
-        new = [key for key in keys if key not in self._weighed]
-        self._weighed |= zip(new, concurrently(self._spark, [partial(used_rows, k) for k in new]))
+        self._weigh([key for key in keys if key not in self._weighed])
         parts = [(complete.withColumn(WEIGHT, F.lit(1)), self._own)]
         parts += [(self._weighed[key], self._details(key)) for key in keys]
         return [(part, [c for c in held if not columns or c in columns]) for part, held in parts]
 
+    def _weigh(self, keys: Sequence[str]) -> None:
+        """Count the uses of all these keys in one pass, and stage each lookup's used rows."""
+        if not keys:
+            return
+        mentions = stack(self._parsed, {key: [named(key)] for key in keys}, ["_lookup", "_key"])
+        uses = measured(mentions.groupBy("_lookup", "_key").count())
+
+        def used_rows(key: str) -> DataFrame:
+            own = uses.where(named("_lookup") == key).drop("_lookup").toDF(key, WEIGHT)
+            return stage(attach(own, self._cleaned(key), key, balanced=True))
+
+        self._weighed |= zip(keys, concurrently(self._spark, [partial(used_rows, k) for k in keys]))
+
     def fills(self, *columns: str) -> dict[str, Fill]:
         """What the nulls of the columns, by default all, are filled with."""
+        dates = [name for name in self._own_dates if not columns or name in columns]
         plans = [
-            partial(plan_fills, part, {name: self._roles[name] for name in held}, WEIGHT)
+            partial(plan_fills, part, {c: self._roles[c] for c in held if c not in dates}, WEIGHT)
             for part, held in self.weighted_parts(*columns)
         ]
+        plans.append(partial(self._latest_dates, dates))
         dropped, *planned = concurrently(self._spark, [lambda: self.dropped, *plans])
         return {name: fills[name] for fills in planned for name in fills if name not in dropped}
 
+    def _latest_dates(self, columns: Sequence[str]) -> dict[str, Fill]:
+        latest = {name: self._census.latest[self._own_dates.index(name)] for name in columns}
+        return {name: Fill(LATEST_DATE, date) for name, date in latest.items() if date}
+
+    @property
+    def _own_dates(self) -> list[str]:
+        return [name for name in self._own if self._roles[name] is Role.DATE]
+
+    @cached_property
+    def _marked(self) -> DataFrame:
+        """All rows, with whether each ``_has_value`` and ``_is_clean``."""
+        rows = self._table.withColumn("_has_value", any_present(self._own))
+        rows = read_columns(rows, [Role.ID], self._options)
+        return rows.withColumn("_is_clean", named("_has_value") & self._is_complete)
+
+    @cached_property
+    def _census(self) -> Row:
+        """From one pass: the row counts, and the ``nulls`` and ``latest`` dates of the clean rows.
+
+        Text isn't parsed again, so of a table that has any only the staged clean rows are counted.
+        """
+        if self._has_text:
+            rows = self._parsed.selectExpr("*", "true AS _has_value", "true AS _is_clean")
+        else:
+            rows = self._read(self._marked)
+        nulls = ", ".join(f"count_if(_is_clean AND {quoted(name)} IS NULL)" for name in self._own)
+        latest = ", ".join(f"max(IF(_is_clean, {quoted(name)}, NULL))" for name in self._own_dates)
+        values = f"array({nulls}) AS nulls", f"array({latest}) AS latest"
+        return rows.selectExpr(*_ROW_COUNTS, *values).first()
+
     @cached_property
     def _all_fills(self) -> dict[str, Fill]:
         return self.fills()
 
     @cached_property
     def _null_counts(self) -> DataFrame:
-        counts = union_all(null_counts(*part, WEIGHT) for part in self.weighted_parts())
+        (_, *lookups), census = self.weighted_parts(), self._census
+        own = self._listed(dict(zip(self._own, census.nulls)), "column_name", "missing_count")
+        own = own.withColumn("row_count", F.lit(census.clean_rows).cast("long"))
+        counts = union_all([own, *(null_counts(*part, WEIGHT) for part in lookups)])
         return counts.where(~named("column_name").isin(self.dropped))
 
+    def _listed(self, counts: Mapping[str, int], *names: str) -> DataFrame:
+        entries = F.explode(constant_map(counts, "bigint")).alias(*names)
+        return self._spark.range(0, 1, 1, 1).select(entries)
+
     # Reports
 
     def summary(self) -> DataFrame:
         """``metric`` and ``value`` for the rows and columns that enter and leave the run."""
-        columns, dropped = len(self._roles), len(self.dropped)
-        marked = self._table.withColumn("_has_value", any_present(self._own))
-        counted = (
-            read_columns(marked, [Role.ID], self._options)
-            .select("_has_value", self._is_complete.alias("_has_ids"))
-            .selectExpr(
-                "count(*) AS total_rows",
-                f"{columns}L AS total_columns",
-                "count_if(_has_value AND _has_ids) AS clean_rows",
-                f"{columns - dropped}L AS clean_columns",
-                "count_if(_has_value AND NOT _has_ids) AS incomplete_rows",
-            )
-        )
-        return stack(counted, {name: [name] for name in counted.columns}, ["metric", "value"])
+        rows = self._marked.selectExpr(*_ROW_COUNTS).first() if self._has_text else self._census
+        metrics = {
+            "total_rows": rows.total_rows,
+            "total_columns": len(self._roles),
+            "clean_rows": rows.clean_rows,
+            "clean_columns": len(self._roles) - len(self.dropped),
+            "incomplete_rows": rows.incomplete_rows,
+        }
+        return self._listed(metrics, "metric", "value")
 
     def missing_report(self) -> DataFrame:
         """The nulls of each kept column before filling, highest share first."""

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
+from tablewright.functions.dates import parse_date
 from tablewright.functions.free_dates import (
+    date_separator,
     date_tokens,
     fits_day_first,
     fits_month_first,
-    guess_day,
+    guess_moment,
     time_of_day,
 )
 from tablewright.operators.joins import attach
+from tablewright.operators.reshape import stack
 from tablewright.operators.sizing import measured
 from tablewright.sources.scratch import stage
 
@@ -29,22 +32,7 @@ def guess_dates(rows: DataFrame, text: str, sources: Sequence[str] = ()) -> Data
     Args:
         sources: columns that tell where a value was typed, such as its table and column.
     """
-    shaped = stage(
-        rows.withColumns(
-            {
-                "_tokens": date_tokens(text),
-                "_time": time_of_day(text),
-                "_separator": F.regexp_extract(named(text), r"\d([^\d:t])", 1),
-            }
-        ).withColumns(
-            {"_day_fits": fits_day_first("_tokens"), "_month_fits": fits_month_first("_tokens")}
-        )
-    )
-    style = [*sources, "_separator"]
-    votes = shaped.groupBy(*style).agg(
-        F.expr("count_if(_day_fits) > count_if(_month_fits) AS _day_wins")
-    )
-    day = F.when(named("_day_wins"), guess_day("_tokens", True)).otherwise(guess_day("_tokens"))
+    shaped, style = stage(_with_shapes(rows, text)), [*sources, "_separator"]
     basis = F.expr(
         """CASE WHEN guessed IS NULL THEN 'unreadable'
                 WHEN NOT (_day_fits AND _month_fits) OR day(guessed) = month(guessed)
@@ -52,7 +40,33 @@ def guess_dates(rows: DataFrame, text: str, sources: Sequence[str] = ()) -> Data
                 WHEN _day_wins THEN 'day first' ELSE 'month first' END"""
     )
     return (
-        attach(shaped, measured(votes), style, null_safe=True)
-        .withColumn("guessed", F.concat(day, F.lit(" "), "_time").try_cast("timestamp_ntz"))
+        attach(shaped, measured(_votes(shaped, style)), style, null_safe=True)
+        .withColumn("guessed", guess_moment("_tokens", "_time", named("_day_wins")))
         .select(*map(named, rows.columns), "guessed", basis.alias("basis"))
     )
+
+
+def day_first_separators(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """Per text column, the separators that :func:`guess_dates` would read day first.
+
+    As there, only the values in no known layout vote.
+    """
+    if not columns:
+        return {}
+    cells = stack(rows, {name: [named(name)] for name in columns}, ["column", "text"])
+    unknown = stage(cells.where(named("text").isNotNull() & parse_date("text").isNull()))
+    votes = _votes(_with_shapes(unknown, "text"), ["column", "_separator"])
+    won = sorted(votes.where("_day_wins").collect())
+    return {name: tuple(mark for column, mark, _ in won if column == name) for name in columns}
+
+
+def _with_shapes(rows: DataFrame, text: str) -> DataFrame:
+    parts = {"_tokens": date_tokens, "_time": time_of_day, "_separator": date_separator}
+    return rows.withColumns({name: part(text) for name, part in parts.items()}).withColumns(
+        {"_day_fits": fits_day_first("_tokens"), "_month_fits": fits_month_first("_tokens")}
+    )
+
+
+def _votes(shaped: DataFrame, style: Sequence[str]) -> DataFrame:
+    day_wins = F.expr("count_if(_day_fits) > count_if(_month_fits) AS _day_wins")
+    return shaped.groupBy(*style).agg(day_wins)

@@ -11,9 +11,11 @@ from pyspark.sql import types as T
 
 from tablewright.functions.columns import named
 from tablewright.functions.dates import parse_date
+from tablewright.functions.free_dates import guess_date
 from tablewright.functions.ids import parse_id
 from tablewright.functions.numbers import parse_number, parse_number_strictly
 from tablewright.functions.text import WHITE_SPACE, tidy
+from tablewright.operators.date_guessing import day_first_separators
 
 # The names of the columns that hold amounts.
 NUMBER_COLUMNS = ("price", "stock", "quantity")
@@ -36,12 +38,25 @@ class CleaningOptions:
         day_first: read ``04-09-2021`` as 4 September instead of 9 April.
         date_formats: further Spark datetime patterns to try.
         strict_numbers: keep signs, and refuse text that holds several numbers.
+        guess_dates: guess the dates that are in no known layout, such as ``24.09.2021``.
+        date_habits: per column, the separators with which a guessed date has its day first.
     """
 
     roles: Mapping[str, Role] = field(default_factory=dict)
     day_first: bool = False
     date_formats: tuple[str, ...] = ()
     strict_numbers: bool = False
+    guess_dates: bool = False
+    date_habits: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+
+    def fitted_to(self, rows: DataFrame) -> "CleaningOptions":
+        """If dates are to be guessed, learn the habits of those date columns that have none yet."""
+        if not self.guess_dates:
+            return self
+        texts = [column for column in rows.schema if isinstance(column.dataType, T.StringType)]
+        dates = [column.name for column in texts if self.role_of(column) is Role.DATE]
+        new = [name for name in dates if name not in self.date_habits]
+        return replace(self, date_habits={**self.date_habits, **day_first_separators(rows, new)})
 
     def with_roles(self, roles: Mapping[str, Role]) -> "CleaningOptions":
         """The same options with further given roles."""
@@ -113,7 +128,10 @@ def _as_text(column: T.StructField) -> Column | str:
 def _read_date(column: T.StructField, options: CleaningOptions) -> Column:
     if isinstance(column.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return named(column.name).cast("timestamp_ntz")
-    return parse_date(_as_text(column), options.day_first, tuple(options.date_formats))
+    known = parse_date(_as_text(column), options.day_first, tuple(options.date_formats))
+    if not options.guess_dates:
+        return known
+    return F.coalesce(known, guess_date(_as_text(column), options.date_habits.get(column.name, ())))
 
 
 def _read_id(column: T.StructField, options: CleaningOptions) -> Column:

@@ -52,13 +52,16 @@ def clean_orders_report(
     file_format: str = "parquet",
     day_first: bool = False,
     strict_numbers: bool = False,
+    guess_dates: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Clean the orders, fill their gaps, save the five-part report and return its clean rows.
 
     The parts are clean_data, incomplete, summary, missing_report and fill_log, as Parquet or CSV
-    folders. Each replaces that of an earlier run.
+    folders. Each replaces that of an earlier run. ``date_formats`` are further Spark datetime
+    patterns to try, and ``guess_dates`` reads what is left in any layout, such as 24.09.2021.
     """
-    options = CleaningOptions(day_first=day_first, strict_numbers=strict_numbers)
+    options = CleaningOptions({}, day_first, tuple(date_formats), strict_numbers, guess_dates)
     run = order_run(spark, data_dir, options=options)
     if not save:
         return run.filled() if fill else run.clean()

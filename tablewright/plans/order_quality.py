@@ -62,6 +62,8 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fill_median(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the cleaned orders with numbers filled by sketched medians, and return the values."""
     run = order_run(spark, data_dir)
+    # This stages the parsed products and counts their uses, for both of the joins below.
+    run.weighted_parts(*NUMBER_COLUMNS)
     medians = stage(approx_medians(run.clean(*NUMBER_COLUMNS), NUMBER_COLUMNS))
     known = medians.where("median IS NOT NULL").collect()
     fills = {row.column_name: Fill("median", row.median) for row in known}

@@ -57,14 +57,18 @@ def clean_file(
     day_first: bool = False,
     strict_numbers: bool = False,
     role: Sequence[str] = (),
+    guess_dates: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Clean any CSV or Parquet table, save the five-part report likewise and return its summary.
 
     Columns are treated by their names; a ``role`` such as ``provider=text`` overrules that.
+    ``date_formats`` are further Spark datetime patterns to try, and ``guess_dates`` reads what is
+    left in any layout, such as 24.09.2021.
     """
     given = (assignment.rpartition("=") for assignment in role)
     roles = {tidy_name(column): Role(name) for column, _, name in given}
-    options = CleaningOptions(roles, day_first, strict_numbers=strict_numbers)
+    options = CleaningOptions(roles, day_first, tuple(date_formats), strict_numbers, guess_dates)
     report = CleaningRun(read_any(spark, path, file_format), options=options).report(fill)
     folder = output_folder(spark, out_dir, path)
     refuse_to_overwrite(spark, path, [f"{folder}/{name}" for name in report])

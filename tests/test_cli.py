@@ -1,8 +1,11 @@
 """The command line, run inside the tests' session. The sheet here is made up for the test."""
 
+from datetime import datetime
+
 import pytest
 
 from tablewright import cli
+from tests.tables import write_tables
 
 
 def test_help_lists_every_command(capsys):
@@ -46,3 +49,26 @@ def test_any_csv_file_can_be_cleaned(spark, tmp_path):
     cli.main(["clean_file", str(sheet), "--out-dir", out_dir, "--fill", "--role", "Provider=text"])
     cleaned = spark.read.csv(f"{out_dir}/clean_data", header=True).collect()
     assert sorted(map(tuple, cleaned)) == [("1", "acme", "1200.0"), ("2", "bolt", "1200.0")]
+
+
+def test_commands_count_from_the_present(spark, tmp_path):
+    start = datetime.now()
+    person = ("Ada", "ada@staff.example", None, 30, 1, None)
+    data_dir = write_tables(
+        tmp_path / "in",
+        employees=[(1, *person, datetime(start.year - 4, 1, 1))],
+        employee_intake=[(1, 1, start, ["name"], None, *person)],
+    )
+    for command in ("tenure_tiers", "apply_defaults"):
+        cli.main([command, data_dir, "--result", f"{tmp_path}/{command}"])
+    assert spark.read.parquet(f"{tmp_path}/tenure_tiers").first().experience == 4
+    assert spark.read.parquet(f"{tmp_path}/apply_defaults").first().join_date >= start
+
+
+def test_dates_can_be_guessed_or_given_a_format(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("id,date\n1,24.09.2021\n2,03.04.2021\n3,2021#7#1\n4,soon\n")
+    options = ["--out-dir", f"{tmp_path}/out", "--guess-dates", "--date-formats", "yyyy'#'M'#'d"]
+    cli.main(["clean_file", f"{tmp_path}/sheet.csv", *options])
+    cleaned = sorted(spark.read.csv(f"{tmp_path}/out/clean_data", header=True).collect())
+    days = [date and date[:10] for _, date in cleaned]
+    assert days == ["2021-09-24", "2021-04-03", "2021-07-01", None]

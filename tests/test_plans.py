@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tablewright.jobs import JOBS
+from tests.sizes import executed_plans
 
 
 def plan_of(spark, data_dir, name):
@@ -12,6 +13,17 @@ def plan_of(spark, data_dir, name):
     return spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def final_nodes(spark, data_dir, name):
+    """The description of each node that runs in any query of a job."""
+    with executed_plans(spark) as plans:
+        JOBS[name](spark, data_dir).collect()
+    for plan in plans:
+        tree, *nodes = re.split(r"\n\n+(?=\(\d+\) )", plan)
+        final = set(re.findall(r"\(\d+\)", tree.partition("== Initial Plan ==")[0]))
+        if "CollectLimit" not in tree or "Aggregate" in tree:
+            yield from (node for node in nodes if node.split()[0] in final)
+
+
 def test_scans_read_only_the_columns_that_a_report_needs(spark, sample_dir):
     plan = plan_of(spark, sample_dir, "department_payroll")
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
@@ -57,3 +69,29 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir, na
     execution = JOBS[name](spark, sample_dir)._jdf.queryExecution()
     code = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+@pytest.mark.parametrize("name", ["company_salary_ranking", "fill_dates_forward", "assign_keys"])
+def test_even_in_staged_steps_windows_over_rows_go_by_block(spark, sample_dir, as_if_large, name):
+    windows = [node for node in final_nodes(spark, sample_dir, name) if ") Window\n" in node]
+    over_summaries = re.compile(r"Input \[\d\]: \[(product_id#\w+, )?_place#\w+, _value#\w+\]")
+    assert windows
+    assert all("_block" in node or over_summaries.search(node) for node in windows)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "most"),
+    [
+        ("clean_orders_report", "shop_orders", 5),
+        ("salary_analytics_run", "employees", 2),
+        ("approx_fill_median", "products", 1),
+    ],
+)
+def test_whole_passes_over_the_large_table(spark, sample_dir, as_if_large, name, table, most):
+    nodes = final_nodes(spark, sample_dir, name)
+    assert 0 < sum(") Scan" in node and f"/{table}.parquet" in node for node in nodes) <= most
+
+
+@pytest.mark.parametrize("name", ["approx_frequent_values", "approx_salary_quartiles"])
+def test_sketches_leave_the_scan_all_its_tasks(spark, sample_dir, name):
+    assert "Coalesce" not in plan_of(spark, sample_dir, name)
