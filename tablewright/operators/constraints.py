@@ -4,21 +4,30 @@ A database refuses a bad write; these checks instead return every offending row,
 can set those aside and go on.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StringType
 
 from tablewright.functions.columns import any_of, named
+from tablewright.functions.text import lower_case
 from tablewright.operators.joins import attach
 from tablewright.operators.reshape import stack, union_all
 from tablewright.operators.sizing import is_small, measured
 from tablewright.sources.definitions import Field, Table
 
+# Turns text into the form in which two values count as the same.
+Comparable = Callable[[Column], Column]
+
+
+def under_collation(collation: str | None) -> Comparable | None:
+    """Compare text under a Spark collation such as UNICODE_CI_AI, or without one exactly."""
+    return (lambda text: F.collate(text, collation)) if collation else None
+
 
 class Rule(Enum):
     REQUIRED = "required"
@@ -118,15 +127,16 @@ def repeated_values(
     column: str,
     arrival: str,
     stored: DataFrame | None = None,
-    collation: str | None = None,
+    comparable: Comparable | None = None,
 ) -> DataFrame:
     """The offered rows whose non-null value some other offered or stored row holds too.
 
     Returns the ``arrival`` column, which must not be null, the holders' ``stored_rows`` and
-    ``offered_rows``, and their ``first_arrival``. Text compares exactly unless a collation such as
-    UNICODE_CI_AI is named.
+    ``offered_rows``, and their ``first_arrival``. Text compares exactly, or in its
+    ``comparable`` form.
     """
-    value = (F.collate(named(column), collation) if collation else named(column)).alias("_value")
+    is_folded = comparable and isinstance(offered.schema[column].dataType, StringType)
+    value = (comparable(named(column)) if is_folded else named(column)).alias("_value")
     offers = offered.select(named(arrival), value).where("_value IS NOT NULL")
     holders = offers
     if stored is not None:
@@ -157,7 +167,7 @@ def case_clashes(offered: DataFrame, stored: DataFrame, column: str) -> DataFram
     )
     return (
         holders.where("spelling IS NOT NULL")
-        .groupBy(F.expr("lower(spelling) AS folded"))
+        .groupBy(lower_case("spelling").alias("folded"))
         .agg(
             F.expr("count(DISTINCT spelling) AS spellings"),
             F.expr("count_if(is_stored) AS stored_rows"),
@@ -168,9 +178,17 @@ def case_clashes(offered: DataFrame, stored: DataFrame, column: str) -> DataFram
 
 
 def orphans(children: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """The children whose non-null ``column`` is no key of the parent."""
+    """The children whose non-null ``column`` is no key of the parent.
+
+    Against a large parent only their distinct keys are shuffled, and the missing ones, which are
+    usually few, then pick out the children.
+    """
     keys = parent.select(named(parent_key).alias(column))
-    return attach(children.where(named(column).isNotNull()), keys, column, "left_anti")
+    linked = children.where(named(column).isNotNull())
+    if is_small(keys) or is_small(linked):
+        return attach(linked, keys, column, "left_anti")
+    missing = linked.select(named(column)).distinct().join(keys, column, "left_anti")
+    return attach(linked, measured(missing), column, "left_semi")
 
 
 def find_faults(
@@ -179,6 +197,7 @@ def find_faults(
     arrival: str,
     parents: Mapping[Table, DataFrame],
     stored: DataFrame | None = None,
+    comparable: Comparable | None = None,
 ) -> DataFrame:
     """Check offered rows against all rules: ``arrival`` and ``broken_rules`` of each bad row.
 
@@ -203,7 +222,7 @@ def find_faults(
         found.append(flagged(offered, conditions, "rule", [named(arrival)]))
     identified = offered.where(named(arrival).isNotNull())
     for column in unique:
-        repeats = repeated_values(identified, column, arrival, stored)
+        repeats = repeated_values(identified, column, arrival, stored, comparable)
         too_late = (named("stored_rows") > 0) | (named(arrival) > named("first_arrival"))
         found.append(breaking(Rule.UNIQUE, column, repeats.where(too_late)))
     for column, parent in table.parents.items():

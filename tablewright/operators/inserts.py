@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.functions.dates import wall_clock
-from tablewright.operators.constraints import find_faults
+from tablewright.operators.constraints import Comparable, find_faults
 from tablewright.operators.joins import attach
 from tablewright.operators.reshape import union_all
 from tablewright.operators.running import TOTAL, running
@@ -30,6 +30,12 @@ def generate_keys(offered: DataFrame, stored: DataFrame, key: str, arrival: str)
     return union_all([supplied, generated])
 
 
+def generate_keys_in_file_order(rows: DataFrame, key: str) -> DataFrame:
+    """Number the rows whose key is null in the order in which they are read."""
+    numbered = stage(rows.withColumn("_arrival", F.monotonically_increasing_id()))
+    return stage(generate_keys(numbered, numbered, key, "_arrival").select(rows.columns))
+
+
 def left_out(column: str, given_columns: str) -> Column:
     """Whether a row's list of supplied columns lacks this one."""
     return ~F.coalesce(F.array_contains(named(given_columns), column), F.lit(False))
@@ -59,11 +65,12 @@ def vet_inserts(
     table: Table,
     arrival: str,
     parents: Mapping[Table, DataFrame],
+    comparable: Comparable | None = None,
 ) -> DataFrame:
     """The offered rows with their keys and ``broken_rules``, which is null for a valid row.
 
     Bad rows use up a key too. The result is staged, since it is read once per verdict.
     """
-    faults = measured(find_faults(offered, table, arrival, parents, stored))
+    faults = measured(find_faults(offered, table, arrival, parents, stored, comparable))
     keyed = generate_keys(offered, stored, table.key, arrival).drop("is_generated")
     return stage(attach(keyed, faults, arrival, balanced=True))

@@ -1,6 +1,7 @@
 """Dry runs of the table rules: which offered or stored rows break which kind of rule."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,11 @@ from tablewright.operators.constraints import (
     orphans,
     oversized_values,
     repeated_values,
+    under_collation,
     violations,
 )
 from tablewright.operators.reshape import labelled, union_all
+from tablewright.session import concurrently
 from tablewright.sources.catalog import EMPLOYEE_INTAKE, EMPLOYEES, ORDER_FEED, ORDERS
 from tablewright.sources.definitions import Table
 from tablewright.sources.files import read_table
@@ -53,7 +56,7 @@ def check_unique(spark: SparkSession, data_dir: str, collation: str | None = Non
     intake, stored = (read_table(spark, data_dir, t) for t in (EMPLOYEE_INTAKE, EMPLOYEES))
     repeats = {
         "emp_id": repeated_values(intake, "emp_id", "intake_id", stored),
-        "email": repeated_values(intake, "email", "intake_id", stored, collation),
+        "email": repeated_values(intake, "email", "intake_id", stored, under_collation(collation)),
     }
     return labelled(repeats, "column_name").selectExpr(
         "intake_id",
@@ -75,20 +78,21 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and offered rows that name a department, customer or product that isn't stored."""
 
     def links(child: Table, column: str) -> DataFrame:
-        rows = read_table(spark, data_dir, child).selectExpr(
+        return read_table(spark, data_dir, child).selectExpr(
             f"'{child.name}' AS table_name",
             f"{child.key} AS row_id",
             f"'{column}' AS column_name",
             f"{column} AS missing_key",
         )
-        return rows.distinct() if child is ORDER_FEED else rows
 
     def unknown(children: Sequence[Table], column: str, parent: Table) -> DataFrame:
         named_keys = union_all(links(child, column) for child in children)
         return orphans(named_keys, "missing_key", read_table(spark, data_dir, parent), parent.key)
 
-    return union_all(
-        unknown([target, source], column, parent)
+    searches = [
+        partial(unknown, [target, source], column, parent)
         for source, target in _TARGETS.items()
         for column, parent in target.parents.items()
-    )
+    ]
+    # A message can be delivered twice. Repeats are dropped last, when few rows are left.
+    return union_all(concurrently(spark, searches)).distinct()
