@@ -6,7 +6,9 @@ capital city proves little. How often one person's records agree is learned with
 expectation maximisation over the counts of the grade patterns.
 """
 
+import logging
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from tablewright.operators.joins import Lookup, attach_all
 from tablewright.operators.linking import link_equal, link_one_edit_apart
 from tablewright.operators.reshape import union_all
 from tablewright.operators.sizing import measured
+from tablewright.session import concurrently
 from tablewright.sources.scratch import stage
 
 # The compared fields, each with the grade between "same" and "different" and its condition.
@@ -71,14 +74,15 @@ class MatchModel:
 def graded_pairs(records: DataFrame, record_count: int) -> DataFrame:
     """Candidate pairs of tidy customer records, with a grade per field and their ``log_chance``.
 
-    A record is paired with the first one that has its name; its name and city; its name and
-    signup day, read either way; or a name one edit away and its city or signup day.
+    A record is paired with the first one that has its name. It is also paired with the first that
+    has its name, or one an edit away, and its city, its signup day read either way, or both.
     """
     records = records.withColumn("either_way", F.expr(_EITHER_WAY))
-    candidates = [link_equal(records, "customer_id", ["name"])]
-    for column in ("city", "either_way"):
-        candidates.append(link_equal(records, "customer_id", ["name", column]))
-        candidates.append(link_one_edit_apart(records, "customer_id", "name", [column]))
+    searches = [partial(link_equal, records, "customer_id", ["name"])]
+    for shared in (["city"], ["either_way"], ["city", "signup_day"]):
+        searches.append(partial(link_equal, records, "customer_id", ["name", *shared]))
+        searches.append(partial(link_one_edit_apart, records, "customer_id", "name", shared))
+    candidates = concurrently(records.sparkSession, searches)
     links = stage(union_all(candidates).distinct())
 
     earlier = records.withColumnRenamed("customer_id", "id")
@@ -136,5 +140,9 @@ def train(pairs: DataFrame, record_count: int) -> MatchModel:
         previous, belief = belief, 1 / (1 + np.exp(-log_odds))
         if np.allclose(belief, previous, rtol=0, atol=_TOLERANCE):
             break
+    else:
+        logging.getLogger(__name__).warning(
+            "The match model had not settled after %d iterations", _MAX_ITERATIONS
+        )
     learned = {f: dict(zip(_grades(f), row)) for f, row in zip(FIELDS, likelihood.tolist())}
     return MatchModel(float(prior), learned)
