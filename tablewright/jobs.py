@@ -11,11 +11,14 @@ from tablewright.plans import (
     learned,
     loading,
     maintenance,
+    order_book,
     order_cleaning,
     order_quality,
     parsing,
+    product_master,
     salary_analytics,
     sales,
+    seeding,
     sheets,
     staff_reports,
 )
@@ -92,6 +95,7 @@ _JOBS = (
     loading.load_employee_intake,
     loading.load_intake_batches,
     loading.load_order_feed,
+    seeding.seed_empty_database,
     maintenance.cascade_delete_departments,
     maintenance.cascade_delete_orders,
     maintenance.refresh_clean_orders,
@@ -99,6 +103,8 @@ _JOBS = (
     deduplication.merge_repeated_customers,
     deduplication.customer_identity_clusters,
     deduplication.product_variants,
+    product_master.build_product_master,
+    order_book.consolidate_order_book,
     sales.monthly_category_revenue,
     sales.top_products_per_month,
     sales.customer_loyalty_ranking,

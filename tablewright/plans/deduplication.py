@@ -1,6 +1,6 @@
 """Orders, customers and products that were entered more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import parse_date
@@ -84,12 +84,17 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_key(name: str) -> Column:
+    """What the spellings of a product's name share: its tidy form without spaces and hyphens."""
+    return F.regexp_replace(tidy(name), f"[{SPACE}-]+", "")
+
+
 def product_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather listings whose names differ only in case, spaces or hyphens, with prices and sales."""
     listings = spread(read_table(spark, data_dir, PRODUCTS), "product_id").select(
         "product_id",
         "product_name",
-        F.regexp_replace(tidy("product_name"), f"[{SPACE}-]+", "").alias("name_key"),
+        product_key("product_name").alias("name_key"),
         parse_number("price").alias("price"),
     )
     orders = read_table(spark, data_dir, ORDERS)
