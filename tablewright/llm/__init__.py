@@ -1,5 +1,9 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They take a DataFrame with an integer ``doc_id`` and a ``text``, and read no other column unless
-they say so; so other columns can have any name. A null text is an empty text.
+Unless one says otherwise, they all treat their input alike:
+
+* They take a DataFrame with an integer ``doc_id`` and a ``text``. Other columns may have any name:
+  an operator that reports ignores them, and one that filters or masks hands them on unchanged.
+* A null text is an empty text. A text of any length is read whole, by one task.
+* An empty table gives an empty result with the usual columns.
 """

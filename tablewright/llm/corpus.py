@@ -15,8 +15,8 @@ from tablewright.session import expose_package
 # Tasks work on this much text at a time, or on one text if that is longer.
 PORTION_BYTES = 1 << 20
 
-# A list of up to this many ids is broadcast, which takes about 100 MB per executor.
-BROADCAST_IDS = 2_000_000
+# A list of up to this many ids is broadcast, which takes under 100 MB per executor.
+BROADCAST_IDS = 1_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

@@ -39,7 +39,8 @@ def find_contamination(
     any occurrence of a window, and ``item_ids`` the items they belong to, sorted as text.
 
     Null texts have no words. An item without an id hits words but isn't listed, and a repeated id
-    is listed once. Every row of ``docs`` is judged on its own, whatever its id.
+    is listed once. Every row of ``docs`` is judged on its own and on its whole text, whatever its
+    id. An empty benchmark hits nothing, no documents give no rows, and other columns are ignored.
     """
     texts = texts_of(docs).withColumnRenamed("doc_id", "row")
     return _annotate(texts, benchmark, overlap).drop("text").withColumnRenamed("row", "doc_id")

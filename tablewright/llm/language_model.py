@@ -81,7 +81,8 @@ class LanguageModel:
 
         def walk_trie(rows: pa.Table) -> pa.Table:
             keys, counts = rows["key"].to_numpy(), rows["n"].to_numpy()
-            asked, branches = np.sort(keys[counts == 0]), Counts(keys[counts > 0], counts[counts > 0])
+            asked, is_counted = np.sort(keys[counts == 0]), counts > 0
+            branches = Counts(keys[is_counted], counts[is_counted])
             scores = ppm.log10_probabilities(asked, branches, trunk.value, order)
             return pa.table({"key": asked, "score": scores})
 
@@ -141,7 +142,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``byte_score`` and ``bits_per_symbol`` come from the PPM model, and ``word_score`` from the
     unigram model, which knows ``n_known`` of the ``n_tokens``. A null or empty text is scored by
-    its end alone. Rows are scored separately, whether their ids are null or repeated.
+    its end alone. Rows are scored separately, whether their ids are null or repeated. Other
+    columns are ignored, and no rows give no rows. An empty model finds all bytes equally likely.
     """
     with temporary_staging() as keep:
         scanned = stage(_score_frequent(texts_of(docs), model))

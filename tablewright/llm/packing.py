@@ -86,7 +86,8 @@ def pack_documents(sizes: DataFrame, rules: PackingRules = PackingRules()) -> Da
 
     A null cluster conflicts with nothing, and null is a source like any other. A document with
     no tokens, or a null or negative number, gets one empty piece and no bin. Every row is packed,
-    whatever its id. Ties go to the smaller id, and to the bin that has waited longest.
+    whatever its id. Ties go to the smaller id, and to the bin that has waited longest. Other
+    columns are ignored, and no rows give no rows.
     """
     expose_package(sizes.sparkSession)
     starts = F.expr(f"sequence(0L, greatest(size - 1, 0), {rules.capacity}L)")

@@ -1,15 +1,15 @@
 """Rule-based quality filtering: a table of thresholds, compiled into one Spark projection.
 
-No Python runs on the executors and nothing is shuffled, so it works on streams as well.
+No Python runs on the executors, and no row is compared with another.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import any_of
+from tablewright.functions.columns import any_of, let
 from tablewright.llm.corpus import unpacked
 from tablewright.operators.sizing import spread
 
@@ -77,7 +77,8 @@ def judge_quality(
 ) -> DataFrame:
     """Per row: ``doc_id`` and the fields of :func:`quality`.
 
-    Every row is judged on its own, so null and repeated ids simply pass through.
+    Every row is judged on its own and on its whole text, so null and repeated ids pass through,
+    and no rows give no rows. Other columns are ignored.
     """
     texts = spread(docs.select("doc_id", "text"), "doc_id")
     return unpacked(texts, quality(F.col("text"), rules, stop_words))
@@ -105,8 +106,8 @@ def quality(
     text = F.coalesce(text.cast("string"), F.lit(""))
     words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counts = _let(words, lambda w: _let(lines, lambda ls: _counts(text, w, ls, stop_words)))
-    return _let(counts, verdict)
+    counts = let(words, lambda w: let(lines, lambda ls: _counts(text, w, ls, stop_words)))
+    return let(counts, verdict)
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: Iterable[str]) -> Column:
@@ -157,10 +158,5 @@ def _repeated_words(words: Column) -> Column:
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(F.size(F.array_distinct(hashes)) == F.size(words) - REPEAT_WINDOW + 1, 0)
-        .otherwise(_let(_let(F.sort_array(F.transform(starts, window)), repeated_starts), covered))
+        .otherwise(let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered))
     )
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -4,6 +4,9 @@ They return counts and digests, which are cheap to store and compare. For the te
 themselves, call the operators.
 """
 
+import json
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from tablewright.llm.repeats import remove_repeats
 from tablewright.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from tablewright.llm.token_store import StoreOptions, read_tokens, write_tokens
 from tablewright.llm.tokenizer import share_encoder, token_count
+from tablewright.llm.tool_calls import format_chats
 from tablewright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tablewright.sources.scratch import output_folder
 
@@ -75,12 +79,15 @@ def packing_report(
 
 
 def document_sizes(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Documents as packing takes them: tokens with one end id, and equal texts as a cluster."""
+    """Documents as packing takes them: tokens with one end id, and equal texts as a cluster.
+
+    A null or empty text takes the end id alone, and belongs to no cluster.
+    """
     encoder = share_encoder(docs.sparkSession, tokenizer_file)
     return texts_of(docs, "source").select(
         "doc_id",
         "source",
-        F.xxhash64("text").alias("cluster"),
+        F.when(F.length("text") > 0, F.xxhash64("text")).alias("cluster"),
         (token_count(encoder) + 1).alias("n_tokens"),
     )
 
@@ -159,5 +166,14 @@ def token_store_report(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def chat_report(spark: SparkSession, data_dir: str, tools_file: str) -> DataFrame:
+    """Every message of the conversations as canonical JSON, with its tool calls linked and checked.
+
+    ``tools_file`` holds a JSON object from each tool's name to the schema of its arguments.
+    """
+    tools = json.loads(Path(tools_file).read_text(encoding="utf-8"))
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"), tools)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -64,7 +64,8 @@ class Secret(NamedTuple):
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id`` and its ``secrets``, as :func:`find_secrets` lists them.
 
-    A null text has none. Null and repeated ids pass through.
+    A null or empty text has none, and a long one is scanned whole. Null and repeated ids pass
+    through, other columns are ignored, and no rows give no rows.
     """
 
     def scan(texts: pa.Array) -> list:

@@ -91,6 +91,7 @@ def write_tokens(docs: DataFrame, path: str, options: StoreOptions = StoreOption
 
     A null or empty text is stored as the end id alone. Rows without an id come first, and rows
     that share one follow each other in the order of their texts. No rows make an empty store.
+    A text longer than a block gets a block of its own, and other columns are ignored.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     encoder = share_encoder(spark, options.tokenizer_file)

@@ -39,6 +39,7 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     as text; a result without a call stays at its own turn, and one whose id several calls have
     goes to the first. Each of these is named in ``problems``, as is a null turn or role. A null
     text is empty, a null ``conv_id`` is one conversation, and repeated rows stay repeated.
+    Texts of any length are kept whole, other columns are ignored, and no rows give no rows.
     """
     rows = messages.select(
         "conv_id",

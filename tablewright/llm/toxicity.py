@@ -108,7 +108,8 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id`` and the fields of :meth:`ToxicityModel.assess`, from the text alone.
 
-    Null and repeated ids pass through.
+    Texts of any length are scanned whole. Null and repeated ids pass through, other columns are
+    ignored, and no rows give no rows.
     """
     return unpacked(texts_of(docs), model.assess())
 

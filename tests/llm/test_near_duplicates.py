@@ -14,7 +14,8 @@ from tests.llm.prose import edited, odd_rows, prose, unordered, with_clashing_co
 def all_pairs_classes(rows, width, percent):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
+        count = max(len(words) - width + 1, bool(words))
+        return {tuple(words[at : at + width]) for at in range(count)}
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     first = {doc_id: doc_id for doc_id, _ in rows}

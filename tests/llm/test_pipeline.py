@@ -1,7 +1,6 @@
 """The corpus pipeline, stage by stage."""
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tablewright.llm.corpus import read_corpus_table
@@ -20,7 +19,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, frame, tmp_p
     rude = {n: " blargh ".join(prose(4 * n + k, 25) for k in range(4)) for n in range(300, 330)}
     planted = {400: texts[100], 401: edited(texts[101], 1, 1), 402: "a password=abcdefghijklm b"}
     docs = with_clashing_columns(corpus([*odd_rows(), *(texts | rude | planted).items()]))
-    docs = docs.withColumns({"source": F.lit(None).cast("string"), "n_chars": F.lit(0).cast("long")})
+    docs = docs.selectExpr("*", "string(NULL) AS source", "0L AS n_chars")
     labels = frame([(n, int(n in rude)) for n in texts | rude], "doc_id long, toxic int")
     benchmark = frame([(1, texts[102][:200])], "item_id long, text string")
     folder = data_folder(tmp_path / "in", docs, labels, benchmark)

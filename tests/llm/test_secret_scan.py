@@ -140,7 +140,8 @@ def test_random_fragments_and_odd_rows(corpus):
 
 
 def test_redaction_masks_overlapping_secrets_once_and_nothing_else(corpus):
-    secrets = [f"password={'ab' * 10}", b64(KEYS["ec_private_key"]), web_token({"alg": "HS256"}, 32)]
+    token = web_token({"alg": "HS256"}, 32)
+    secrets = [f"password={'ab' * 10}", b64(KEYS["ec_private_key"]), token]
 
     def docs(fillings):
         texts = [f"é {filling} rest" for filling in fillings]

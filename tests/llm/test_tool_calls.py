@@ -62,7 +62,7 @@ def test_random_graphs_are_sorted_level_by_level(transcript):
     rng, rows, expected = random.Random(1), [], []
     for conv_id in range(30):
         ids = [f"c{n}" for n in range(rng.randint(1, 12))]
-        needs = {own: rng.sample(ids[:at], min(at, rng.randint(0, 2))) for at, own in enumerate(ids)}
+        needs = {own: rng.sample(ids[:n], min(n, rng.randint(0, 2))) for n, own in enumerate(ids)}
         rng.shuffle(ids)
         rows.append((conv_id, 0, "assistant", "".join(call(own, *needs[own]) for own in ids)))
         sorter, order = TopologicalSorter(needs), []
