@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before has kept, and the data
-folder with ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+folder with ``labels`` and ``benchmark``. All but the last return the columns that they were given,
+whatever their names and nulls. All read every text whole, and give no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.cli import main
 from tablewright.llm.corpus import read_corpus_table
 from tablewright.llm.decontamination import drop_contaminated
 from tablewright.llm.near_duplicates import drop_near_duplicates
@@ -19,22 +21,34 @@ from tablewright.sources.scratch import temporary_staging
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents finds toxic."""
+    """Drop the documents that a model of the folder's labelled documents finds toxic.
+
+    Each row is judged by its text alone. Null and empty texts stay.
+    """
     return drop_toxic(docs, toxicity_model(read_corpus_table(spark, sf_dir), sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class whose five-word shingles are 80% alike."""
+    """Keep the first document of each class whose five-word shingles are 80% alike.
+
+    Rows without words or without an id stay. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Each row is judged by its text alone. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials in the texts, and keep ``n_chars`` true to them."""
+    """Mask credentials in the texts, and keep ``n_chars`` true to them.
+
+    Every row stays, and one with a null text stays as it is.
+    """
     masked = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -42,7 +56,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 2,048 tokens."""
+    """Place every document in sequences of 2,048 tokens.
+
+    A null or empty text takes one end token. Rows with equal texts never share a sequence.
+    """
     return pack_documents(document_sizes(docs))
 
 
@@ -67,3 +84,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             kept = apply(spark, docs, sf_dir)
             docs = keep(kept) if out_dir is None else save(kept, f"{out_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
