@@ -14,7 +14,7 @@ from tablewright.operators.reshape import union_all
 from tablewright.operators.sizing import spread
 from tablewright.sources.catalog import CUSTOMERS, ORDERS, PRODUCTS
 from tablewright.sources.files import read_table, save, save_all
-from tablewright.sources.scratch import output_folder, stage
+from tablewright.sources.scratch import output_folder, stage, temporary_staging
 
 _IDENTITY = ("name", "city", "signup_day")
 
@@ -27,6 +27,7 @@ def customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(records.toDF("customer_id", *_IDENTITY))
 
 
+@temporary_staging()
 def dedupe_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the first of each set of orders that differ only in their id, and return those.
 

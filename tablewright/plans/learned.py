@@ -15,7 +15,7 @@ from tablewright.plans.filling import read_cleaned
 from tablewright.plans.staff import CLOSING_DATE
 from tablewright.sources.catalog import EMPLOYEES, MONEY, PRODUCTS
 from tablewright.sources.files import dataset_name, read_table, save_all
-from tablewright.sources.scratch import output_folder, stage
+from tablewright.sources.scratch import output_folder, stage, temporary_staging
 
 
 def learned_category_fill(
@@ -88,6 +88,7 @@ def learned_salary_fill(
     return predicted.select("emp_id", "salary", "held_out", "predicted_salary")
 
 
+@temporary_staging()
 def learned_customer_matching(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from tablewright.sources.catalog import (
 )
 from tablewright.sources.definitions import Table
 from tablewright.sources.files import read_table, refuse_to_overwrite, save_all, save_tables
-from tablewright.sources.scratch import output_folder, stage
+from tablewright.sources.scratch import output_folder, stage, temporary_staging
 
 # Of the messages for one order, the one with the greatest of these columns counts.
 MESSAGE_VERSION = ("sent_at", "feed_id")
@@ -41,6 +41,7 @@ def cascade_delete_orders(
     return _delete_requested(spark, data_dir, out_dir, [CUSTOMERS, PRODUCTS, ORDERS])[ORDERS]
 
 
+@temporary_staging()
 def _delete_requested(
     spark: SparkSession, data_dir: str, out_dir: str | None, tables: Sequence[Table]
 ) -> dict[Table, DataFrame]:
@@ -54,6 +55,7 @@ def is_refused_correction() -> Column:
     return F.expr("order_id IS NULL OR coalesce(quantity < 0, false)")
 
 
+@temporary_staging()
 def refresh_clean_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, saved_dir: str | None = None
 ) -> DataFrame:

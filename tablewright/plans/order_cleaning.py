@@ -10,7 +10,7 @@ from tablewright.operators.reshape import conform, labelled
 from tablewright.operators.roles import CleaningOptions
 from tablewright.sources.catalog import CUSTOMERS, ORDERS, PRODUCTS
 from tablewright.sources.files import read_table, save_all
-from tablewright.sources.scratch import output_folder
+from tablewright.sources.scratch import output_folder, temporary_staging
 
 PREVIEW_ROWS = 5
 
@@ -65,8 +65,9 @@ def clean_orders_report(
     run = order_run(spark, data_dir, options=options)
     if not save:
         return run.filled() if fill else run.clean()
-    saved = save_all(run.report(fill), output_folder(spark, out_dir, data_dir), file_format)
-    return conform(saved[CLEAN], run.clean_schema)
+    with temporary_staging():
+        saved = save_all(run.report(fill), output_folder(spark, out_dir, data_dir), file_format)
+        return conform(saved[CLEAN], run.clean_schema)
 
 
 def clean_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

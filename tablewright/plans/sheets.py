@@ -19,7 +19,7 @@ from tablewright.operators.roles import (
 from tablewright.operators.sizing import spread
 from tablewright.sources.catalog import ORDER_SHEETS
 from tablewright.sources.files import read_any, read_table, refuse_to_overwrite, save, save_all
-from tablewright.sources.scratch import output_folder
+from tablewright.sources.scratch import output_folder, temporary_staging
 
 DATA_COLUMNS = ORDER_SHEETS.columns[1:]
 
@@ -31,6 +31,7 @@ def _sheet_run(spark: SparkSession, data_dir: str) -> CleaningRun:
     return CleaningRun(read_table(spark, data_dir, ORDER_SHEETS), carried=[ORDER_SHEETS.key])
 
 
+@temporary_staging()
 def clean_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the sheets, save clean_data, incomplete and summary, and return the clean orders."""
     run = _sheet_run(spark, data_dir)
@@ -39,6 +40,7 @@ def clean_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return conform(saved[CLEAN], run.clean_schema).drop(*_SHEET_ONLY)
 
 
+@temporary_staging()
 def clean_sheets_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -48,6 +50,7 @@ def clean_sheets_report(
     return conform(saved[CLEAN], run.clean_schema).drop(*_SHEET_ONLY)
 
 
+@temporary_staging()
 def clean_file(
     spark: SparkSession,
     path: str,

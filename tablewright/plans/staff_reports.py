@@ -29,7 +29,7 @@ from tablewright.plans.staff import (
 from tablewright.session import concurrently
 from tablewright.sources.catalog import DATABASE, EMPLOYEES
 from tablewright.sources.files import exists, read_table, save_all, table_path
-from tablewright.sources.scratch import output_folder
+from tablewright.sources.scratch import output_folder, temporary_staging
 
 # The name under which SQL statements find the ranking.
 RANKING_VIEW = "salary_ranking"
@@ -134,6 +134,7 @@ def gap_to_department_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumn("salary_different", F.expr("dep_a - salary"))
 
 
+@temporary_staging()
 def sql_report_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = CLOSING_DATE
 ) -> DataFrame:

@@ -55,7 +55,8 @@ def stage(rows: DataFrame) -> DataFrame:
 def temporary_staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that a block stages when it ends.
 
-    Yields a function that stages a result which is to outlast the block.
+    Yields a function that stages a result which is to outlast the block. It can also decorate a
+    job whose result is read from saved files.
     """
     outer, made = _staged_here.get(), []
     token = _staged_here.set(made)
