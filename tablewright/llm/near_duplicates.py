@@ -1,7 +1,7 @@
 """Classes of near-duplicate documents, found by a Chosen Path set similarity join.
 
 1. Documents with equal shingle sets are linked to their first, which stands for them all.
-2. Independent trees branch those by minwise tokens. A node is branched again while it is large.
+2. Independent trees branch those by minwise tokens: a document descends while its node is large.
 3. In the small nodes all pairs are compared, first by tokens and then, if close, on full sets.
 4. Nodes that are still large at the full depth are *crowds*, and are resolved exactly.
 5. The confirmed links are closed into connected components.
@@ -13,10 +13,11 @@ link per member, never all its pairs, and only the texts in some cell are ever s
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays, chosen_path
@@ -31,11 +32,13 @@ from tablewright.llm.corpus import (
     without_ids,
 )
 from tablewright.operators.components import connected_components
-from tablewright.operators.joins import attach
+from tablewright.operators.joins import Lookup, attach, attach_all
 from tablewright.operators.reshape import union_all
 from tablewright.sources.scratch import stage, temporary_staging
 
-_LEVELS_PER_SHUFFLE = 3
+# Node sizes are counted at every third level of a tree, and at its last.
+_LEVELS_PER_STEP = 3
+
 _DIGEST = ("digest_low", "digest_high")
 _SKETCH = "n_shingles long, digest_low long, digest_high long, tokens binary"
 
@@ -84,45 +87,59 @@ def _copy_links(sketches: DataFrame) -> DataFrame:
     return copies.where("doc_id != partner")
 
 
-def _similar_links(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> list:
+def _similar_links(
+    texts: DataFrame, sketches: DataFrame, similarity: Similarity
+) -> list[DataFrame]:
     """Tables of ``doc_id`` and ``partner`` that connect all similar sets."""
-    leaves, crowded = _branch(sketches, sketches, 0, similarity)
+    leaves, crowded = _branch(sketches, similarity)
     cells = stage(_promising_cells(leaves, sketches, similarity))
-    links = [_confirm(cells, with_ids(texts, cells).distinct(), similarity)]
-    return links if crowded.isEmpty() else links + _crowd_links(texts, crowded, similarity)
+    if crowded is None:
+        return [_confirm(cells, _rows_of(texts, cells), similarity)]
+
+    crowds = _Blocks.deal(stage(_crowds(crowded)), similarity.leaf_size)
+    needed = _rows_of(texts, union_all([cells, crowds.members]))
+    texts = stage(needed.withColumn("versions", F.count("*").over(Window.partitionBy("doc_id"))))
+    links = stage(_confirm(union_all([cells, _stars(crowds)]), texts, similarity))
+    return [links, *_stray_links(crowds, links, texts, similarity)]
 
 
-def _branch(
-    members: DataFrame, sketches: DataFrame, depth: int, similarity: Similarity
-) -> tuple[DataFrame, DataFrame]:
-    """The members of the small nodes below these, and of the large ones at the full depth."""
-    levels = min(_LEVELS_PER_SHUFFLE, similarity.depth - depth)
+def _branch(sketches: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame | None]:
+    """The members of the first small node on each path, and of any last node that is large.
+
+    A path follows from the document's tokens alone, so all levels are counted in one shuffle.
+    """
+    depths = [*range(_LEVELS_PER_STEP, similarity.depth, _LEVELS_PER_STEP), similarity.depth]
+    steps = [f"node_{depth}" for depth in depths]
 
-    def to_children(batches: Batches) -> Batches:
+    def follow_paths(batches: Batches) -> Batches:
+        trees = np.arange(similarity.trees, dtype=np.int32)
         for batch in batches:
-            if depth:
-                nodes = batch["node"].to_numpy().view(np.uint64)[:, None]
-                trees = batch["tree"]
-            else:
-                nodes = chosen_path.roots(similarity)
-                trees = np.tile(np.arange(similarity.trees, dtype=np.int32), len(batch))
-            nodes = chosen_path.descend(chosen_path.token_matrix(batch["tokens"]), nodes, levels)
-            ids = np.repeat(batch["doc_id"].to_numpy(), nodes.shape[1])
-            yield pa.record_batch({"doc_id": ids, "tree": trees, "node": nodes.ravel().view("i8")})
-
-    children = members.mapInArrow(to_children, "doc_id long, tree int, node long")
-    sizes = children.groupBy("node").count().where("count > 1")
-    placed = stage(attach(children, sizes, "node", "inner", row_id="doc_id"))
-    is_leaf = F.col("count") <= similarity.leaf_size
-    leaves, large = placed.where(is_leaf), placed.where(~is_leaf)
-    if depth + levels == similarity.depth or large.isEmpty():
-        return leaves, large
-    deeper, crowded = _branch(_with_tokens(large, sketches), sketches, depth + levels, similarity)
-    return leaves.union(deeper), crowded
-
-
-def _with_tokens(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    return members.join(with_ids(sketches, members).select("doc_id", "tokens").distinct(), "doc_id")
+            tokens, nodes = chosen_path.token_matrix(batch["tokens"]), chosen_path.roots(similarity)
+            ids = np.repeat(batch["doc_id"].to_numpy(), len(trees))
+            columns = {"doc_id": ids, "tree": np.tile(trees, len(batch))}
+            for step, levels in zip(steps, np.diff([0, *depths])):
+                nodes = chosen_path.descend(tokens, nodes, levels)
+                columns[step] = nodes.ravel().view(np.int64)
+            yield pa.record_batch(columns)
+
+    schema = ", ".join(["doc_id long, tree int", *(f"{step} long" for step in steps)])
+    paths = sketches.select("doc_id", "tokens").mapInArrow(follow_paths, schema)
+    sizes = paths.select(F.explode(F.array(*steps)).alias("node")).groupBy("node").count()
+    large = stage(sizes.where(F.col("count") > similarity.leaf_size))
+    lookups = [Lookup(large.toDF(step, f"size_of_{step}"), [step]) for step in steps]
+    first_small = F.coalesce(*(F.when(F.isnull(f"size_of_{step}"), F.col(step)) for step in steps))
+    leaves = attach_all(paths, lookups, row_id="doc_id").withColumn("node", first_small)
+    leaves = leaves.where("node IS NOT NULL")
+    if large.isEmpty():
+        return leaves, None
+    last = paths.select("doc_id", F.col(steps[-1]).alias("node"))
+    crowded = stage(attach(last, large, "node", "left_semi", row_id="doc_id"))
+    return leaves, None if crowded.isEmpty() else crowded
+
+
+def _rows_of(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct rows of some documents, partitioned for a join by id."""
+    return with_ids(rows, members).repartition("doc_id").distinct()
 
 
 def _promising_cells(leaves: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -137,12 +154,13 @@ def _promising_cells(leaves: DataFrame, sketches: DataFrame, similarity: Similar
     members = stage(
         leaves.groupBy("node", "tree")
         .agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
+        .where("size(ids) > 1")
         .groupBy("ids")
         .agg(F.min("tree").alias("tree"), F.min_by("node", "tree").alias("cell"))
         .select("cell", "tree", F.explode("ids").alias("doc_id"))
     )
     return (
-        _with_tokens(members, sketches)
+        members.join(_rows_of(sketches.select("doc_id", "tokens"), members), "doc_id")
         .repartition("cell")
         .sortWithinPartitions("cell")
         .mapInArrow(screen, "cell long, doc_id long")
@@ -180,28 +198,25 @@ def _confirm(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     )
 
 
-def _crowd_links(texts: DataFrame, crowded: DataFrame, similarity: Similarity) -> list:
-    """The links in nodes that no token divides: mass copies, or texts that are mostly boilerplate.
+class _Blocks(NamedTuple):
+    """Crowds in blocks: ``members`` with their ``block``, and per ``pivot`` the ``blocks``."""
 
-    Members are compared with their crowd's pivot, which settles the copies. Of the rest, those
-    with too many shingles of their own can match nobody. Only the *strays* that remain are
-    compared with the whole crowd, block by block.
-    """
-    members = stage(_crowds(crowded))
-    texts = stage(with_ids(texts, members).distinct())
-    members = _in_blocks(members, similarity.leaf_size)
-    stars = members.selectExpr(
-        "xxhash64(pivot, block) AS cell", "pivot", "explode(array(pivot, doc_id)) AS doc_id"
-    ).selectExpr("cell", "doc_id", "doc_id = pivot AS leads")
-    near_pivot = stage(_confirm(stars.distinct(), texts, similarity))
-
-    settled = near_pivot.toDF("doc_id", "pivot")
-    strays = stage(without_ids(members.where("doc_id != pivot"), settled, ("doc_id", "pivot")))
-    if strays.isEmpty():
-        return [near_pivot]
-    loners = stage(_loners(texts, similarity))
-    strays = _in_blocks(without_ids(strays, loners).select("pivot", "doc_id"), similarity.leaf_size)
-    return [near_pivot, _confirm(_tiles(strays, without_ids(members, loners)), texts, similarity)]
+    members: DataFrame
+    counts: DataFrame
+
+    @classmethod
+    def deal(cls, members: DataFrame, size: int) -> "_Blocks":
+        counts = stage(members.groupBy("pivot").agg(F.ceil(F.count("*") / size).alias("blocks")))
+        counted = attach(members.select("pivot", "doc_id"), counts, "pivot", row_id="doc_id")
+        return cls(counted.withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)")), counts)
+
+    def against(self, other: "_Blocks", tile: str) -> DataFrame:
+        """Put each member into a cell with each ``other`` block of its crowd."""
+        return (
+            attach(self.members, other.counts.toDF("pivot", "n"), "pivot", "inner", row_id="doc_id")
+            .withColumn("other", F.expr("explode(sequence(0, n - 1))"))
+            .selectExpr(f"xxhash64(pivot, {tile}) AS cell", "doc_id", "false AS leads")
+        )
 
 
 def _crowds(crowded: DataFrame) -> DataFrame:
@@ -211,19 +226,44 @@ def _crowds(crowded: DataFrame) -> DataFrame:
     """
     memberships = crowded.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
     ranked = stage(memberships.selectExpr("doc_id", "size(nodes) AS n", "explode(nodes) AS node"))
-    pivots = ranked.groupBy("node").agg(F.expr("max((n, doc_id)).doc_id AS pivot"))
+    pivots = stage(ranked.groupBy("node").agg(F.expr("max((n, doc_id)).doc_id AS pivot")))
     return attach(ranked, pivots, "node", row_id="doc_id").select("pivot", "doc_id").distinct()
 
 
-def _in_blocks(members: DataFrame, size: int) -> DataFrame:
-    """Deal each crowd into ``blocks`` of about this size, and add each member's ``block``."""
-    counts = members.groupBy("pivot").agg(F.ceil(F.count("*") / size).alias("blocks"))
-    counted = attach(members, stage(counts), "pivot", row_id="doc_id")
-    return counted.withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
+def _stars(crowds: _Blocks) -> DataFrame:
+    """One cell for each block, led by the pivot. This settles the pivot's copies."""
+    pivots = crowds.counts.selectExpr(
+        "pivot", "pivot AS doc_id", "explode(sequence(0, blocks - 1)) AS block"
+    )
+    return union_all([pivots, crowds.members.where("doc_id != pivot")]).selectExpr(
+        "xxhash64(pivot, block) AS cell", "doc_id", "doc_id = pivot AS leads"
+    )
+
+
+def _stray_links(
+    crowds: _Blocks, links: DataFrame, texts: DataFrame, similarity: Similarity
+) -> list[DataFrame]:
+    """The links of the members that aren't linked to their pivot.
+
+    Those with too many shingles of their own, such as texts around one boilerplate, can match
+    nobody. Only the rest are compared with their whole crowd, block by block.
+    """
+    others = crowds.members.where("doc_id != pivot")
+    strays = stage(without_ids(others, links.toDF("doc_id", "pivot"), ("doc_id", "pivot")))
+    if strays.isEmpty():
+        return []
+    loners = stage(_loners(with_ids(texts, crowds.members), similarity))
+    strays = _Blocks.deal(without_ids(strays, loners), similarity.leaf_size)
+    crowds = crowds._replace(members=without_ids(crowds.members, loners))
+    tiles = strays.against(crowds, "block, other").union(crowds.against(strays, "other, block"))
+    return [_confirm(tiles, texts, similarity)]
 
 
 def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that share too little with all the others together to match any one."""
+    """The documents that share too little with all the others together to match any one.
+
+    An id with several ``versions`` of its text is never taken for one.
+    """
 
     def holders(batches: Batches) -> Batches:
         for batch in text_portions(batches):
@@ -233,14 +273,13 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(
                 {
                     "shingle": distinct.view(np.int64),
-                    "n": counts,
+                    "n": counts * batch["versions"].to_numpy()[holder],
                     "doc_id": batch["doc_id"].take(holder),
                     "size": np.diff(offsets)[holder],
                 }
             )
 
     ratio = similarity.ratio
-    several_texts = texts.groupBy("doc_id").count().where("count > 1")
     return (
         texts.mapInArrow(holders, "shingle long, n long, doc_id long, size long")
         .groupBy("shingle")
@@ -249,19 +288,4 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.count("*").alias("own"), F.min("size").alias("size"))
         .where(f"(size - own) * {ratio.denominator} < size * {ratio.numerator}")
-        .join(several_texts, "doc_id", "left_anti")
     )
-
-
-def _tiles(strays: DataFrame, members: DataFrame) -> DataFrame:
-    """One cell for each block of strays with each block of their crowd."""
-
-    def against(own: DataFrame, other: DataFrame, tile: str) -> DataFrame:
-        counts = stage(other.selectExpr("pivot", "blocks AS others").distinct())
-        return (
-            attach(own, counts, "pivot", "inner", row_id="doc_id")
-            .withColumn("other", F.expr("explode(sequence(0, others - 1))"))
-            .selectExpr(f"xxhash64(pivot, {tile}) AS cell", "doc_id", "false AS leads")
-        )
-
-    return against(strays, members, "block, other").union(against(members, strays, "other, block"))
