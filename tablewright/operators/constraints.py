@@ -4,7 +4,7 @@ A database refuses a bad write; these checks instead return every offending row,
 can set those aside and go on.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import cache
@@ -20,13 +20,8 @@ from tablewright.operators.reshape import stack, union_all
 from tablewright.operators.sizing import is_small, measured
 from tablewright.sources.definitions import Field, Table
 
-# Turns text into the form in which two values count as the same.
-Comparable = Callable[[Column], Column]
-
-
-def under_collation(collation: str | None) -> Comparable | None:
-    """Compare text under a Spark collation such as UNICODE_CI_AI, or without one exactly."""
-    return (lambda text: F.collate(text, collation)) if collation else None
+# In place of a Spark collation: two texts are the same if they are so in lower case.
+LOWER_CASE = "lower_case"
 
 
 class Rule(Enum):
@@ -127,16 +122,18 @@ def repeated_values(
     column: str,
     arrival: str,
     stored: DataFrame | None = None,
-    comparable: Comparable | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """The offered rows whose non-null value some other offered or stored row holds too.
 
     Returns the ``arrival`` column, which must not be null, the holders' ``stored_rows`` and
-    ``offered_rows``, and their ``first_arrival``. Text compares exactly, or in its
-    ``comparable`` form.
+    ``offered_rows``, and their ``first_arrival``. Text compares exactly unless a collation such as
+    UNICODE_CI_AI, or :data:`LOWER_CASE`, is named.
     """
-    is_folded = comparable and isinstance(offered.schema[column].dataType, StringType)
-    value = (comparable(named(column)) if is_folded else named(column)).alias("_value")
+    value = named(column)
+    if collation and isinstance(offered.schema[column].dataType, StringType):
+        value = lower_case(value) if collation == LOWER_CASE else F.collate(value, collation)
+    value = value.alias("_value")
     offers = offered.select(named(arrival), value).where("_value IS NOT NULL")
     holders = offers
     if stored is not None:
@@ -197,13 +194,14 @@ def find_faults(
     arrival: str,
     parents: Mapping[Table, DataFrame],
     stored: DataFrame | None = None,
-    comparable: Comparable | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """Check offered rows against all rules: ``arrival`` and ``broken_rules`` of each bad row.
 
     Of the rows that share a unique value, the first to arrive may keep it, unless it is stored
     already. Where ``arrival`` is the table's key itself, no row with a null or repeated key can
-    claim to be first. Each check shuffles only the columns that it needs.
+    claim to be first. Each check shuffles only the columns that it needs. ``collation`` says which
+    texts count as the same, as in :func:`repeated_values`.
     """
 
     def breaking(rule: Rule, column: str, rows: DataFrame) -> DataFrame:
@@ -222,7 +220,7 @@ def find_faults(
         found.append(flagged(offered, conditions, "rule", [named(arrival)]))
     identified = offered.where(named(arrival).isNotNull())
     for column in unique:
-        repeats = repeated_values(identified, column, arrival, stored, comparable)
+        repeats = repeated_values(identified, column, arrival, stored, collation)
         too_late = (named("stored_rows") > 0) | (named(arrival) > named("first_arrival"))
         found.append(breaking(Rule.UNIQUE, column, repeats.where(too_late)))
     for column, parent in table.parents.items():

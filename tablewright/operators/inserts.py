@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.functions.dates import wall_clock
-from tablewright.operators.constraints import Comparable, find_faults
+from tablewright.operators.constraints import find_faults
 from tablewright.operators.joins import attach
 from tablewright.operators.reshape import union_all
 from tablewright.operators.running import TOTAL, running
@@ -65,12 +65,12 @@ def vet_inserts(
     table: Table,
     arrival: str,
     parents: Mapping[Table, DataFrame],
-    comparable: Comparable | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """The offered rows with their keys and ``broken_rules``, which is null for a valid row.
 
     Bad rows use up a key too. The result is staged, since it is read once per verdict.
     """
-    faults = measured(find_faults(offered, table, arrival, parents, stored, comparable))
+    faults = measured(find_faults(offered, table, arrival, parents, stored, collation))
     keyed = generate_keys(offered, stored, table.key, arrival).drop("is_generated")
     return stage(attach(keyed, faults, arrival, balanced=True))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
-from tablewright.functions.text import lower_case
-from tablewright.operators.constraints import as_stored, find_faults
+from tablewright.operators.constraints import LOWER_CASE, as_stored, find_faults
 from tablewright.operators.joins import Lookup, attach, attach_all
 from tablewright.operators.reshape import labelled
 from tablewright.operators.running import TOTAL, running
@@ -70,7 +69,7 @@ def seed_empty_database(
 
 def _vet(rows: DataFrame, table: Table, accepted: dict[Table, DataFrame]) -> DataFrame:
     """The rows with their ``new_id`` and their ``broken_rules``, which is null for a valid one."""
-    faults = stage(find_faults(rows, table, table.key, accepted, comparable=lower_case))
+    faults = stage(find_faults(rows, table, table.key, accepted, collation=LOWER_CASE))
     if table is CUSTOMERS:
         numbered = rows.withColumn("new_id", named(table.key))
     else:
