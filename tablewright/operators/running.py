@@ -79,42 +79,45 @@ def running(
 
     Args:
         live: stage nothing, so that the result follows later changes of the rows, as a view must.
-        wanted: return only these rows, and spare the blocks without any their sort.
+        wanted: return only these rows, and sort only the groups or blocks that lead up to one.
     """
     place, exact = position(rows, order_by), named(order_by)
     if descending:
         place, exact = F.bitwise_not(place), -exact
     # Close fractions can share a position, so within a block they go by their own value.
     rising = exact if isinstance(rows.schema[order_by].dataType, T.FractionalType) else place
-    block = F.shiftright(F.coalesce(place, F.lit(2**63 - 1)), _ROW_BLOCK_BITS)
-    marked = rows
+    slot = F.coalesce(place, F.lit(2**63 - 1))
+    marked = rows.withColumns(
+        {"_value": value, "_place": rising, "_block": F.shiftright(slot, _ROW_BLOCK_BITS)}
+    )
+    is_pruned = wanted is not None and not live and not is_small(rows)
+    ends = [F.max(F.when(wanted, slot)).alias("_end")] if is_pruned else []
+
     if groups and not live:
+        sizes = rows.groupBy(*map(named, groups)).agg(F.count("*").alias("_size"), *ends)
+        if is_pruned:
+            sizes = measured(sizes.where("_end IS NOT NULL"))
+            marked = _up_to_ends(marked, slot, sizes, groups)
         # Small groups stay whole, or there would be nearly as many summaries as rows.
-        sizes = rows.groupBy(*map(named, groups)).agg(F.count("*").alias("_size"))
-        large = measured(sizes.where(f"_size > {SORT_ROWS}"))
-        marked = attach(rows, large, groups, null_safe=True, row_id=order_by)
-        block = F.when(named("_size").isNotNull(), block)
-    marked = marked.withColumns({"_value": value, "_place": rising, "_block": block})
+        large = measured(sizes.where(f"_size > {SORT_ROWS}").drop("_end"))
+        marked = attach(marked, large, groups, null_safe=True, row_id=order_by)
+        marked = marked.withColumn("_block", F.expr("IF(_size IS NULL, NULL, _block)"))
+
     scan = _Scan(accumulator, groups, live)
-    openings = scan.openings(marked, POSITION_BITS - _ROW_BLOCK_BITS)
-    if wanted is None:
-        scanned = scan.accumulate(marked, openings)
-    else:
-        scanned = scan.accumulate(_leading_up_to(marked, wanted, groups), openings).where(wanted)
+    summaries = scan.summarise(marked, *ends)
+    if is_pruned and not groups:
+        marked = _up_to_ends(marked, slot, summaries, ["_block"])
+    scanned = scan.accumulate(marked, summaries.drop("_end"), POSITION_BITS - _ROW_BLOCK_BITS)
+    scanned = scanned if wanted is None else scanned.where(wanted)
     return scanned.withColumn(name, named("_value")).drop("_size", "_value", "_place", "_block")
 
 
-def _leading_up_to(rows: DataFrame, wanted: Column, groups: Sequence[str]) -> DataFrame:
-    """Drop the rows that no wanted row follows in their block, if that takes no shuffle."""
-    if is_small(rows):
-        return rows
-    block = [*groups, "_block"]
-    ends = rows.where(wanted).groupBy(*map(named, block))
-    ends = measured(ends.agg(F.expr("IF(every(_place IS NOT NULL), max(_place), NULL) AS _end")))
+def _up_to_ends(rows: DataFrame, slot: Column, ends: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Drop the rows beyond the last wanted one of their part, if that takes no shuffle."""
     if not is_small(ends):
         return rows
-    reaching = attach(rows, ends, block, "inner", null_safe=True)
-    return reaching.where("_end IS NULL OR _place <= _end").drop("_end")
+    reaching = attach(rows, ends.select(*map(named, part), "_end"), part, "inner", null_safe=True)
+    return reaching.where(slot <= named("_end")).drop("_end")
 
 
 @dataclass(frozen=True)
@@ -125,22 +128,22 @@ class _Scan:
     groups: Sequence[str]
     live: bool
 
-    def openings(self, rows: DataFrame, block_bits: int) -> DataFrame:
-        """One row per block, with the accumulation of all earlier blocks."""
+    def summarise(self, rows: DataFrame, *more: Column) -> DataFrame:
+        """One row per block, with its accumulated ``_value`` and any further aggregates."""
         place_of_value = F.when(named("_value").isNotNull(), named("_place"))
         summaries = (
             rows.where("_block IS NOT NULL")
             .groupBy(*map(named, self.groups), "_block")
-            .agg(self.accumulator.of_block(named("_value"), place_of_value).alias("_value"))
-            .withColumnRenamed("_block", "_place")
+            .agg(self.accumulator.of_block(named("_value"), place_of_value).alias("_value"), *more)
         )
-        before = self._before_each(summaries if self.live else measured(summaries), block_bits)
-        return before.withColumnRenamed("_place", "_block").withColumn("_opens", F.lit(True))
+        return summaries if self.live else measured(summaries)
 
     def accumulate(
-        self, rows: DataFrame, openings: DataFrame, last_row: int = Window.currentRow
+        self, rows: DataFrame, summaries: DataFrame, bits: int, last_row: int = Window.currentRow
     ) -> DataFrame:
-        """Scan each block, starting from its opening."""
+        """Scan each block, opened by all earlier ones. Block numbers have so many ``bits``."""
+        before = self._before_each(summaries.withColumnRenamed("_block", "_place"), bits)
+        openings = before.withColumnRenamed("_place", "_block").withColumn("_opens", F.lit(True))
         window = (
             Window.partitionBy(*map(named, self.groups), "_block")
             .orderBy(named("_opens").desc_nulls_last(), named("_place").asc_nulls_last())
@@ -167,5 +170,5 @@ class _Scan:
             so_far = self.accumulator.along(named("_value")).over(earlier)
             return summaries.withColumn("_value", so_far)
         blocked = summaries.withColumn("_block", F.shiftright("_place", _SUMMARY_BLOCK_BITS))
-        openings = self.openings(blocked, bits - _SUMMARY_BLOCK_BITS)
-        return self.accumulate(blocked, openings, last_row=-1).drop("_block")
+        above = self.summarise(blocked), bits - _SUMMARY_BLOCK_BITS
+        return self.accumulate(blocked, *above, last_row=-1).drop("_block")
