@@ -20,7 +20,6 @@ from tablewright.sources.files import (
     replace_partitions,
     save,
 )
-from tablewright.sources.scratch import stage
 from tablewright.streaming.batches import no_rows
 
 # A row of a key ledger covers 64 keys. A partition takes runs of 2**22 keys, and after 4,096 runs
@@ -56,8 +55,11 @@ class Ledger:
 
     def add(
         self, entries: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int
-    ) -> None:
-        """Replace the touched partitions by the ``merge`` of their rows and the entries."""
+    ) -> DataFrame:
+        """Replace the touched partitions by the ``merge`` of their rows and the entries.
+
+        Returns their new rows.
+        """
         spark = entries.sparkSession
         waiting = partition_values(spark, self.pending, LOAD_COLUMN)
         if waiting != [str(batch_id)] or not is_saved(spark, self.pending):
@@ -65,10 +67,11 @@ class Ledger:
             save(merged.withColumn(LOAD_COLUMN, F.lit(batch_id)), self.pending, by=LOAD_COLUMN)
         merged = load(spark, self.pending, entries.schema).drop(LOAD_COLUMN)
         replace_partitions(merged, self.path, self.partition)
+        return merged
 
 
 def first_deliveries(batch: DataFrame, key: str, out_dir: str, batch_id: int) -> DataFrame:
-    """The batch's distinct rows, staged, but for those whose integer key an earlier batch had.
+    """The batch's distinct rows, but for those whose integer key an earlier batch had.
 
     The keys seen are kept as bitmaps in a ledger under ``out_dir``, so no earlier row is read
     again. Each bitmap also holds its state before the batch that last changed it; a repeated batch
@@ -82,21 +85,19 @@ def first_deliveries(batch: DataFrame, key: str, out_dir: str, batch_id: int) ->
         F.expr("0L AS earlier_bits"),
         F.expr(f"{batch_id}L AS batch_id"),
     )
-    earlier = F.expr(f"IF(batch_id = {batch_id}, earlier_bits, bits)")
 
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("key_range", "word").agg(
             F.bit_or("bits").alias("bits"),
-            F.bit_or(earlier).alias("earlier_bits"),
+            F.expr(f"bit_or(IF(batch_id < {batch_id}, bits, 0)) AS earlier_bits"),
             F.max("batch_id").alias("batch_id"),
         )
 
-    seen = ledger.touched_by(entries).select(named("word").alias("_word"), earlier.alias("_seen"))
-    marked = attach(batch.distinct().withColumn("_word", word), seen, "_word", balanced=True)
+    words = ledger.add(entries, merge, batch_id).where(f"batch_id = {batch_id}")
+    seen = words.where("earlier_bits != 0").selectExpr("word AS _word", "earlier_bits AS _seen")
+    marked = attach(batch.withColumn("_word", word), seen, "_word")
     is_new = F.zeroifnull("_seen").bitwiseAND(_bit(key)) == 0
-    new = stage(marked.where(is_new).select(batch.columns))
-    ledger.add(entries, merge, batch_id)
-    return new
+    return marked.where(is_new).select(batch.columns).distinct()
 
 
 def _bit(key: str) -> Column:

@@ -49,8 +49,10 @@ def stream_clean_orders(
         return whole_run.run(concurrently, spark, [partial(stage, t) for t in details.values()])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        find_new = partial(first_deliveries, batch, "feed_id", folder, batch_id)
-        new, tables = concurrently(batch.sparkSession, [find_new, staged_details])
+        def new_messages() -> DataFrame:
+            return stage(first_deliveries(batch, "feed_id", folder, batch_id))
+
+        new, tables = concurrently(batch.sparkSession, [new_messages, staged_details])
         writes = [
             lambda: append_once(cleaned(new.where(~is_bad), tables), clean, batch_id),
             lambda: append_once(new.where(is_bad), f"{folder}/quarantine", batch_id),
@@ -123,7 +125,7 @@ def stream_daily_order_totals(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new = first_deliveries(batch, "feed_id", folder, batch_id)
-        totals.add(new.drop("feed_id"), _summed, batch_id)
+        totals.add(stage(_summed(new)), _summed, batch_id)
 
     messages = read_stream(spark, data_dir, ORDER_FEED, files_per_batch).selectExpr(
         "feed_id",
