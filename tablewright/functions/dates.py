@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import accepts_name
-from tablewright.functions.text import fold, strip, whole
+from tablewright.functions.text import strip, whole
 
 MONTH_NAMES = (
     "january",
@@ -36,7 +36,7 @@ ISO_ORDER = "${year}-${month}-${day}"
 _YEAR_FIRST = whole(rf"{YEAR}([-/]){MONTH}\2{DAY}")
 _MONTH_FIRST = whole(rf"{MONTH}([-/]){DAY}\2{YEAR}")
 _DAY_FIRST = whole(rf"{DAY}([-/]){MONTH}\2{YEAR}")
-_NAME_FIRST = whole(rf"(?:{'|'.join(MONTH_NAMES + MONTH_ABBREVIATIONS)}) {DAY} {YEAR}")
+_NAME_FIRST = whole(rf"(?i:{'|'.join(MONTH_NAMES + MONTH_ABBREVIATIONS)}) {DAY} {YEAR}")
 _WITH_TIME = whole(rf"{YEAR}-\d\d-\d\d[ t](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d")
 
 
@@ -55,14 +55,15 @@ def parse_date(text: Column, day_first: bool = False, formats: tuple[str, ...] =
     orders is read month first unless ``day_first`` is set. ``formats`` are further Spark datetime
     patterns, tried in order on what is left.
     """
-    value = fold(text)
+    # Only ASCII text can match a layout, and plain ``lower`` treats that alike in every locale.
+    value = F.lower(strip(text))
     preferred, other = (_DAY_FIRST, _MONTH_FIRST) if day_first else (_MONTH_FIRST, _DAY_FIRST)
     named_order = F.concat(F.lit("${year}-"), month_number(value), F.lit("-${day}"))
     iso = (
         F.when(value.rlike(_YEAR_FIRST), F.replace(value, F.lit("/"), F.lit("-")))
         .when(value.rlike(preferred), F.regexp_replace(value, preferred, ISO_ORDER))
         .when(value.rlike(other), F.regexp_replace(value, other, ISO_ORDER))
-        .when(value.rlike(_NAME_FIRST), F.regexp_replace(value, _NAME_FIRST, named_order))
+        .when(strip(text).rlike(_NAME_FIRST), F.regexp_replace(value, _NAME_FIRST, named_order))
         .when(value.rlike(_WITH_TIME), F.upper(value))
     )
     further = [F.try_to_timestamp(strip(text), F.lit(pattern)) for pattern in formats]

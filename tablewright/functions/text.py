@@ -30,14 +30,18 @@ def strip(text: Column) -> Column:
 
 @accepts_name
 def lower_case(text: Column) -> Column:
-    """Lower-case by Unicode's own rules; plain ``lower`` follows the locale of the JVM."""
-    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    """Lower-case by Unicode's own rules.
+
+    Plain ``lower`` is several times faster, but follows the JVM's locale unless the text is ASCII.
+    """
+    by_unicode = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_unicode)
 
 
 @accepts_name
 def fold(text: Column) -> Column:
     """Strip and lower-case."""
-    return lower_case(strip(text))
+    return strip(lower_case(text))
 
 
 @accepts_name
