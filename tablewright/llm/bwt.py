@@ -1,11 +1,11 @@
 """Burrows-Wheeler transforms of small shards, merged by refining their interleave.
 
 The merge is that of Holt and McMillan (Bioinformatics 2014). After pass ``h`` the rows of all
-shards are interleaved by their first ``h`` bytes, and a border that appears in a pass gives the
+shards are interleaved by their first ``h`` symbols, and a border that appears in a pass gives the
 length of the common prefix there (Egidi and Manzini, SPIRE 2017). A pass visits only the blocks
 that the one before has split, and no suffix is sorted a second time.
 
-A shard is read as a cycle, so it needs no end marker and may hold any byte.
+Symbols are integers of any width. A shard is read as a cycle, so it needs no end marker.
 """
 
 from collections.abc import Sequence
@@ -15,25 +15,18 @@ import numpy as np
 
 from tablewright.llm.arrays import changes, offsets_of
 
-HEAD_BYTES = 8
-
 
 class Shard(NamedTuple):
-    """Per sorted rotation: where it starts, the byte before it, and its first eight bytes."""
+    """Per sorted rotation: where it starts, and the symbol before it."""
 
     positions: np.ndarray
     transform: np.ndarray
-    heads: np.ndarray
 
 
-def transform_shard(data: np.ndarray) -> Shard:
-    """Sort the rotations of some bytes, doubling the compared prefix of those that still tie."""
-    size = len(data)
-    cycle = np.resize(data, size + HEAD_BYTES)
-    heads = np.ndarray(size, ">u8", cycle, strides=(1,)).astype(np.uint64)
-    positions = np.argsort(heads)
-    keys = heads = heads[positions]
-    rank, tied, compared = np.empty(size, np.int64), np.arange(size), HEAD_BYTES
+def transform_shard(symbols: np.ndarray) -> Shard:
+    """Sort the rotations of some symbols, doubling the compared prefix of those that still tie."""
+    size, positions = len(symbols), np.argsort(symbols)
+    keys, rank, tied, compared = symbols[positions], np.empty(size, np.int64), np.arange(size), 1
     while len(tied) and compared < size:
         begins = changes(keys)
         rank[positions[tied]] = np.maximum.accumulate(tied * begins)
@@ -43,67 +36,51 @@ def transform_shard(data: np.ndarray) -> Shard:
         order = np.argsort(keys)
         positions[tied], keys = starts[order], keys[order]
         compared *= 2
-    return Shard(positions, data[positions - 1], heads)
+    return Shard(positions, symbols[positions - 1])
 
 
 def merge_shards(shards: Sequence[Shard], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave the rotations of all shards by their first ``depth`` bytes.
+    """Interleave the rotations of all shards by their first ``depth`` symbols.
 
     Returns their positions in the shards laid end to end, in merged order, and for each the length
     of the prefix that it shares with the one before, up to ``depth``.
     """
     starts = offsets_of([len(shard.transform) for shard in shards])
     transform = np.concatenate([shard.transform for shard in shards])
-    preceding = np.empty(len(transform), np.int32)
-    for shard, start in zip(shards, starts):
-        by_byte = np.argsort(shard.transform, kind="stable")
-        preceding[start + by_byte] = np.arange(start, start + len(by_byte), dtype=np.int32)
-
-    known = min(depth, HEAD_BYTES)
-    interleave, common = _first_interleave(np.concatenate([shard.heads for shard in shards]))
-    common[common >= known] = depth
-    place = np.empty(len(transform), np.int32)
-    place[interleave] = np.arange(len(transform), dtype=np.int32)
-
-    rows, old_begins, new_begins = interleave, common < known - 1, common < known
-    old_begins[0] = True
-    for shared in range(known, depth):
-        rows, old, new = _split_blocks(rows, old_begins, new_begins)
+    # The last-to-first mapping: the row of the rotation that starts one symbol earlier.
+    following = [np.argsort(shard.transform, kind="stable") for shard in shards]
+    following = np.concatenate([rows + start for rows, start in zip(following, starts)])
+    preceding = np.empty_like(following)
+    preceding[following] = np.arange(len(following))
+
+    # The first pass merges the shards' first columns. A block is named by its first place.
+    first_column = transform[following]
+    rows = np.argsort(first_column, kind="stable")
+    begins = changes(first_column[rows])
+    common, block = np.where(begins, 0, depth), np.empty_like(rows)
+    block[rows] = _run_starts(begins)
+
+    for shared in range(1, depth):
         if not len(rows):
             break
-        # Putting a byte in front keeps the order of the rotations that have the same one.
-        before = transform.take(rows)
-        by_byte = np.argsort(before, kind="stable")
-        rows = preceding.take(rows.take(by_byte))
-        old_begins = changes(before.take(by_byte)) | changes(old.take(by_byte))
-        new_begins = old_begins | changes(new.take(by_byte))
-
-        firsts = np.flatnonzero(old_begins)
-        shift = np.minimum.reduceat(place.take(rows), firsts) - firsts
-        places = np.arange(len(rows)) + np.repeat(shift, np.diff(firsts, append=len(rows)))
-        place[rows] = places
-        common[places[new_begins & ~old_begins]] = shared
-
-    merged = np.empty(len(transform), np.int64)
-    merged[place] = np.concatenate([shard.positions + at for shard, at in zip(shards, starts)])
-    return merged, common
-
-
-def _first_interleave(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the shards' sorted heads, which spares the first and densest passes."""
-    interleave = np.argsort(heads, kind="stable")
-    merged = heads[interleave]
-    difference = merged[1:] ^ merged[:-1]
-    common = np.zeros(len(heads), np.int32)
-    for byte in range(HEAD_BYTES):
-        common[1:] += difference < 256**byte
-    return interleave, common
-
-
-def _split_blocks(rows: np.ndarray, old_begins: np.ndarray, new_begins: np.ndarray) -> tuple:
-    """The rows of the blocks that have gained a border, with their old and new block numbers."""
-    old, new = np.cumsum(old_begins, dtype=np.int32), np.cumsum(new_begins, dtype=np.int32)
-    was_split = np.zeros(old[-1] + 1, bool)
-    was_split[old[new_begins & ~old_begins]] = True
-    active = np.flatnonzero(was_split.take(old))
-    return rows.take(active), old.take(active), new.take(active)
+        # Putting a symbol in front keeps the order of the rotations that have the same one.
+        keys = np.sort(block[preceding[rows]] << 32 | np.arange(len(rows)))
+        old_block, rows = keys >> 32, rows[keys & 0xFFFFFFFF]
+        old_begins = changes(old_block)
+        begins = old_begins | changes(block[rows])
+        rows = preceding[rows]
+        block[rows] = new_block = old_block + _run_starts(begins) - _run_starts(old_begins)
+
+        borders = np.flatnonzero(begins & ~old_begins)
+        common[new_block[borders]] = shared
+        was_split = np.zeros(len(block), bool)
+        was_split[old_block[borders]] = True
+        rows = rows[was_split[old_block]]
+
+    positions = np.concatenate([shard.positions + start for shard, start in zip(shards, starts)])
+    return positions[np.argsort(block)], common
+
+
+def _run_starts(begins: np.ndarray) -> np.ndarray:
+    """For each element, the index at which its run begins."""
+    return np.maximum.accumulate(np.arange(len(begins)) * begins)

@@ -7,7 +7,8 @@ suffixes are first dealt into independent parts:
    have equal anchors. Neighbouring windows with the same anchor form a *piece*.
 2. An anchor that occurs once rules out all its windows. Equal pieces are sent once, with a weight.
 3. The pieces of an anchor meet in one task. It transforms them in shards, merges the transforms,
-   and reads the repeated intervals off the common prefixes.
+   and reads the repeated intervals off the common prefixes. A symbol there is eight bytes, counted
+   from the anchor; the few bytes of a window outside its whole symbols are compared last.
 4. The pieces of an anchor too crowded for a task are dealt out again by longer anchors. The last
    anchor is the whole window, and that has only one distinct piece.
 """
@@ -16,6 +17,7 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +30,10 @@ from tablewright.operators.joins import attach
 from tablewright.sources.scratch import stage, temporary_staging
 
 # An anchor with more pieces than this, not all equal, is crowded.
-CROWDED_PIECES = 2048
+CROWDED_PIECES = 512
 
 _SHARDS = 8
+_SYMBOL_BYTES = 8
 _INDEX_BYTES = 1 << 19
 _WINDOWS_AT_ONCE = 1 << 16
 
@@ -75,27 +78,30 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int])
         F.expr("sum(weight) > 1 AS is_shared"),
         F.expr(f"count(*) > {CROWDED_PIECES} AND min(digest) < max(digest) AS is_crowded"),
     )
-    shared = stage(attach(pieces, anchors.where("is_shared"), "anchor", "inner"))
-    example = [F.first(name).alias(name) for name in (*_TEXT, "start", "size", "is_crowded")]
+    shared = stage(attach(pieces, anchors.where("is_shared").drop("is_shared"), "anchor", "inner"))
+    example = [F.first(name).alias(name) for name in shared.drop(*_PIECE, "weight").columns]
     distinct = stage(shared.groupBy(*_PIECE).agg(F.sum("weight").alias("weight"), *example))
 
     deal_again = F.col("is_crowded") & F.lit(len(anchor_sizes) > 1)
     found = _search(_fetch(texts, distinct.where(~deal_again)), window)
     if not distinct.where(deal_again).isEmpty():
         crowded = stage(_fetch(texts, distinct.where(deal_again)))
-        spans = _repeated_spans(crowded.drop(*_PIECE), window, anchor_sizes[1:])
+        spans = _repeated_spans(crowded.drop(*_PIECE, "indent"), window, anchor_sizes[1:])
         found = found.union(crowded.join(spans, list(_TEXT)).select(*_PIECE, "spans"))
 
     in_text = "transform(spans, span -> (start + span.start AS start, start + span.end AS end))"
     return (
         attach(shared.select(*_TEXT, "start", *_PIECE), stage(found), _PIECE, "inner")
         .groupBy(*_TEXT)
-        .agg(F.flatten(F.collect_list(F.expr(in_text))).alias("spans"))
+        .agg(F.flatten(F.collect_set(F.expr(in_text))).alias("spans"))
     )
 
 
 def _pieces(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
-    """Where each piece lies, with the hashes of its anchor and of all its bytes."""
+    """Where each piece lies, with the hashes of its anchor and of all its bytes.
+
+    ``indent`` bytes put before the piece make its anchor begin a symbol.
+    """
 
     def cut_pieces(batches: Batches) -> Batches:
         for batch in text_portions(batches):
@@ -109,6 +115,7 @@ def _pieces(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
                     | {
                         "start": (low + starts - offsets[text]).astype(np.int32),
                         "size": sizes.astype(np.int32),
+                        "indent": ((starts - anchors) % _SYMBOL_BYTES).astype(np.int32),
                         "anchor": _digests(view, anchors, anchors + anchor_size),
                         "digest": _digests(view, starts, starts + sizes),
                     }
@@ -117,7 +124,7 @@ def _pieces(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
     return texts.where(F.length("text") >= window).mapInArrow(
         cut_pieces,
         "doc long, twin int, origin int, weight long,"
-        " start int, size int, anchor long, digest long",
+        " start int, size int, indent int, anchor long, digest long",
     )
 
 
@@ -169,17 +176,18 @@ def _fetch(texts: DataFrame, pieces: DataFrame) -> DataFrame:
             yield pa.record_batch(
                 {name: batch[name].take(text) for name in ("doc", "twin")}
                 | {"origin": batch["origin"].to_numpy()[text] + starts}
-                | {name: wanted.field(name) for name in ("weight", *_PIECE)}
+                | {name: wanted.field(name) for name in ("weight", "indent", *_PIECE)}
                 | {"text": pa.array([raw[at : at + size] for at, size in places], pa.binary())}
             )
 
-    wanted = F.collect_list(F.struct("start", "size", "weight", *_PIECE)).alias("wanted")
+    wanted = F.collect_list(F.struct("start", "size", "weight", "indent", *_PIECE)).alias("wanted")
     return (
         with_ids(texts.drop("weight"), pieces.select("doc").distinct(), ["doc"])
         .join(pieces.groupBy(*_TEXT).agg(wanted), list(_TEXT))
         .mapInArrow(
             slice_pieces,
-            "doc long, twin int, origin int, weight long, anchor long, digest long, text binary",
+            "doc long, twin int, origin int, weight long,"
+            " indent int, anchor long, digest long, text binary",
         )
     )
 
@@ -193,9 +201,11 @@ def _search(pieces: DataFrame, window: int) -> DataFrame:
             for part in arrays.portions(anchor_bytes, _INDEX_BYTES):
                 yield _repeats_among(batch[anchors[part.start] : anchors[part.stop]], window)
 
+    # Similar pieces compress so well that their shuffled size says little about the work.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        pieces.select(*_PIECE, "weight", "text")
-        .repartition("anchor")
+        pieces.select(*_PIECE, "weight", "indent", "text")
+        .repartition(tasks, "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(search_index, f"anchor long, digest long, spans {_SPANS}")
     )
@@ -205,30 +215,62 @@ def _repeats_among(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     # Dealing in turn parts similar pieces: shards sort fast, and long matches meet in the merge.
     hands = [np.arange(first, len(pieces), _SHARDS) for first in range(min(_SHARDS, len(pieces)))]
     pieces = pieces.take(np.concatenate(hands))
-    data, offsets = arrays.flat_bytes(pieces["text"])
-    borders = offsets[arrays.offsets_of([len(hand) for hand in hands])]
-    shards = [transform_shard(data[low:high]) for low, high in pairwise(borders)]
-    positions, common = merge_shards(shards, window)
-
-    # Rotations that run past the end of their piece weigh nothing.
-    counts = np.diff(offsets) - window + 1
-    windows, piece = arrays.ranges(offsets[:-1], counts), arrays.owners(arrays.offsets_of(counts))
-    weights = np.zeros(len(data), np.int64)
-    weights[windows] = pieces["weight"].to_numpy()[piece]
-    intervals = arrays.run_offsets(common < window)
-    occurrences = arrays.row_sums(weights[positions], intervals)
-    is_repeated = np.empty(len(data), bool)
-    is_repeated[positions] = np.repeat(occurrences > 1, np.diff(intervals))
-
-    piece, windows = piece[is_repeated[windows]], windows[is_repeated[windows]]
-    runs = arrays.run_offsets(arrays.changes(windows + piece - np.arange(len(windows))))
+    data, offsets = _in_whole_symbols(pieces)
+    core = max(window - _SYMBOL_BYTES + 1, 0) // _SYMBOL_BYTES
+    interval = _intervals(data, offsets[arrays.offsets_of(list(map(len, hands)))], core)
+
+    origins = offsets[:-1] + pieces["indent"].to_numpy()
+    counts = np.diff(arrays.flat_bytes(pieces["text"])[1]) - window + 1
+    starts, piece = arrays.ranges(origins, counts), arrays.owners(arrays.offsets_of(counts))
+    lead = -starts % _SYMBOL_BYTES
+    same_core = interval[(starts + lead) // _SYMBOL_BYTES] * _SYMBOL_BYTES + lead
+    rims = _rims(data, starts, lead, window, core * _SYMBOL_BYTES)
+    repeated = _weights_of_equals([same_core, *rims], pieces["weight"].to_numpy()[piece]) > 1
+
+    piece, starts = piece[repeated], starts[repeated]
+    runs = arrays.run_offsets(arrays.changes(starts + piece - np.arange(len(starts))))
     piece = piece[runs[:-1]]
-    starts = windows[runs[:-1]] - offsets[piece]
+    starts = starts[runs[:-1]] - origins[piece]
     per_piece = np.searchsorted(piece, np.arange(len(pieces) + 1))
     spans = _span_lists(starts, starts + np.diff(runs) + window - 1, per_piece)
     return pieces.select(_PIECE).append_column("spans", spans).filter(np.diff(per_piece) > 0)
 
 
+def _in_whole_symbols(pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces end to end, each indented and filled up with zeros, and their offsets."""
+    padded = [
+        bytes(indent) + text + bytes(2 * _SYMBOL_BYTES - (indent + len(text)) % _SYMBOL_BYTES)
+        for indent, text in zip(pieces["indent"].to_pylist(), pieces["text"].to_pylist())
+    ]
+    return np.frombuffer(b"".join(padded), np.uint8), arrays.offsets_of(list(map(len, padded)))
+
+
+def _intervals(data: np.ndarray, shard_borders: np.ndarray, depth: int) -> np.ndarray:
+    """For each symbol, the interval of the merged index that shares its next ``depth`` symbols."""
+    shards = [transform_shard(data[a:b].view(np.uint64)) for a, b in pairwise(shard_borders)]
+    positions, common = merge_shards(shards, depth)
+    interval = np.empty(len(positions), np.int64)
+    interval[positions] = np.cumsum(common < depth)
+    return interval
+
+
+def _rims(data: np.ndarray, starts: np.ndarray, lead: np.ndarray, window: int, core: int) -> list:
+    """Integers that hold each window's ``lead`` bytes before its core and all those after it."""
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    before, rim = arrays.LOW_BYTES[lead], window - core
+    first = eight[starts] & before | eight[starts + core] & ~before
+    rest = [eight[starts + core + 8] & arrays.LOW_BYTES[rim - 8]] if rim > 8 else []
+    return [first & arrays.LOW_BYTES[min(rim, 8)], *rest]
+
+
+def _weights_of_equals(keys: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """For each row, the total weight of the rows that agree with it in all keys."""
+    group = keys[0]
+    for key in keys[1:]:
+        group = pd.factorize(group * len(key) + pd.factorize(key)[0])[0]
+    return np.bincount(group, weights)[group]
+
+
 def _cut_out(batches: Batches) -> Batches:
     for batch in text_portions(batches):
         data, offsets = arrays.flat_bytes(batch["text"])
