@@ -18,6 +18,8 @@ PORTION_BYTES = 1 << 20
 # A list of up to this many ids is broadcast, which takes under 100 MB per executor.
 BROADCAST_IDS = 1_000_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """``documents``, ``labels``, ``benchmark`` or ``conversations`` of a data folder."""
@@ -26,7 +28,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     """``doc_id`` as bigint and ``text`` as bytes that are never null, shared out over the cores."""
-    expose_package(docs.sparkSession)
+    _prepare_workers(docs.sparkSession)
     columns = F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"), *more
     return spread(docs.select(*columns), "doc_id")
 
@@ -47,7 +49,7 @@ def per_text(
 
     ``compute`` takes a portion of texts as bytes and returns one array per field.
     """
-    expose_package(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     result_type = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(result_type))
 
@@ -86,6 +88,13 @@ def without_ids(rows: DataFrame, ids: DataFrame, on: Sequence[str] = ("doc_id",)
     return rows.join(_id_list(ids, on), _same_ids(on), "left_anti")
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Arrow batches lie outside the JVM's heap, so keep them small unless the user chose a size."""
+    expose_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * PORTION_BYTES)
+
+
 def _id_list(ids: DataFrame, on: Sequence[str]) -> DataFrame:
     listed = ids.select([F.col(name).alias(f"_listed_{name}") for name in on])
     return F.broadcast(listed) if listed.count() <= BROADCAST_IDS else listed
