@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import let
 from tablewright.llm.json_schema import violations
 from tablewright.operators.joins import attach
 from tablewright.operators.reshape import computed_once
@@ -86,9 +87,8 @@ def _with_calls(rows: DataFrame) -> DataFrame:
     bodies = F.regexp_extract_all("text", F.lit(_CALL))
     rows = computed_once(rows, {"calls": F.transform(bodies, parse)})
     calls = F.col("calls")
-    places = F.sequence(F.lit(0), F.size(calls) - 1)
-    rows = computed_once(rows, {"sorted": _kahn(calls, places)})
-    order = F.concat("sorted.placed", "sorted.waiting")
+    rows = computed_once(rows, {"sorted": _kahn(calls)})
+    order = F.concat("sorted.placed", "sorted.waiting.at")
     ordered = {
         "calls": F.transform(order, lambda at: calls[at]),
         "unordered": F.size("sorted.waiting") > 0,
@@ -96,24 +96,36 @@ def _with_calls(rows: DataFrame) -> DataFrame:
     return computed_once(rows, ordered)
 
 
-def _kahn(calls: Column, places: Column) -> Column:
-    """Kahn's algorithm, a level per step: place all calls that wait for no unplaced one."""
+def _kahn(calls: Column) -> Column:
+    """Kahn's algorithm, a level per step: the positions ``placed``, and the calls left ``waiting``.
 
-    def state(placed: Column, waiting: Column, moved: Column) -> Column:
-        return F.struct(placed.alias("placed"), waiting.alias("waiting"), moved.alias("moved"))
+    A waiting call carries the ids that it still needs, so a step is one pass over those calls.
+    An id that several calls have is met once all of them are placed.
+    """
 
-    def step(before: Column, _: Column) -> Column:
-        def is_ready(at: Column) -> Column:
-            unplaced = F.transform(before.waiting, lambda other: calls[other]["id"])
-            needs = calls[at]["needs"]
-            return (F.size(needs) == 0) | ~F.arrays_overlap(needs, unplaced).eqNullSafe(True)
+    def state(placed: Column, waiting: Column) -> Column:
+        return F.struct(placed.alias("placed"), waiting.alias("waiting"))
+
+    def entry(at: Column, call: Column, needs: Column) -> Column:
+        return F.struct(at.alias("at"), call.id.alias("id"), needs.alias("needs"))
+
+    def is_ready(call: Column) -> Column:
+        return F.size(call.needs) == 0
 
+    def among(ids: Column) -> Column:
+        return F.transform(calls, lambda c, at: entry(at, c, F.array_intersect(ids, c.needs)))
+
+    def without(waiting: Column, met: Column) -> Column:
+        return F.transform(waiting, lambda c: entry(c.at, c, F.array_except(c.needs, met)))
+
+    def step(before: Column, _: Column) -> Column:
         ready = F.filter(before.waiting, is_ready)
-        waiting = F.array_except(before.waiting, ready)
-        after = state(F.concat(before.placed, ready), waiting, F.size(ready) > 0)
-        return F.when(before.moved, after).otherwise(before)
+        blocked = F.filter(before.waiting, lambda call: ~is_ready(call))
+        waiting = let(F.array_except(ready.id, blocked.id), lambda met: without(blocked, met))
+        after = state(F.concat(before.placed, ready.at), waiting)
+        return F.when(F.exists(before.waiting, is_ready), after).otherwise(before)
 
-    return F.aggregate(places, state(F.array().cast("array<int>"), places, F.lit(True)), step)
+    return F.aggregate(calls, state(F.array().cast("array<int>"), let(calls.id, among)), step)
 
 
 def _with_result(rows: DataFrame) -> DataFrame:

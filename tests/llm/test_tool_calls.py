@@ -135,3 +135,17 @@ def test_schemas_are_checked_at_every_depth(evaluate):
     assert found == list(cases.values())
     with pytest.raises(ValueError, match="oneOf"):
         violations(F.col("value"), {"oneOf": []}, "f")
+
+
+def test_a_long_chain_of_calls_is_sorted_whole(transcript):
+    ids = [f"c{n}" for n in range(1500)]
+    chain = "".join(map(call, ids, [*ids[1:], "earlier"]))
+    (row,) = transcript([(1, 0, "assistant", chain)])
+    assert [own["id"] for own in json.loads(row.message)["tool_calls"]] == ids[::-1]
+
+
+def test_a_call_waits_for_every_holder_of_the_id_it_needs(transcript):
+    calls = call("last", "twin") + call("twin", "first") + call("twin") + call("first")
+    (row,) = transcript([(1, 0, "assistant", calls)])
+    order = [own["id"] for own in json.loads(row.message)["tool_calls"]]
+    assert order == ["twin", "first", "twin", "last"]
