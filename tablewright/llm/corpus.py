@@ -80,12 +80,12 @@ def text_portions(
 
 def with_ids(rows: DataFrame, ids: DataFrame, on: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The rows that a stored table names. They are shuffled only if it is too long to broadcast."""
-    return rows.join(_id_list(ids, on), _same_ids(on), "left_semi")
+    return _join_ids(rows, ids, on, "left_semi")
 
 
 def without_ids(rows: DataFrame, ids: DataFrame, on: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The rows that :func:`with_ids` leaves out."""
-    return rows.join(_id_list(ids, on), _same_ids(on), "left_anti")
+    return _join_ids(rows, ids, on, "left_anti")
 
 
 def _prepare_workers(spark: SparkSession) -> None:
@@ -95,10 +95,9 @@ def _prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 4 * PORTION_BYTES)
 
 
-def _id_list(ids: DataFrame, on: Sequence[str]) -> DataFrame:
-    listed = ids.select([F.col(name).alias(f"_listed_{name}") for name in on])
-    return F.broadcast(listed) if listed.count() <= BROADCAST_IDS else listed
-
-
-def _same_ids(on: Sequence[str]) -> list[Column]:
-    return [F.col(name) == F.col(f"_listed_{name}") for name in on]
+def _join_ids(rows: DataFrame, ids: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """The listed keys are bound to their side, so no column of the rows is mistaken for one."""
+    listed = ids.select([F.col(name).alias(f"listed_{name}") for name in on])
+    same_ids = [F.col(name) == listed[f"listed_{name}"] for name in on]
+    is_short = listed.count() <= BROADCAST_IDS
+    return rows.join(F.broadcast(listed) if is_short else listed, same_ids, how)

@@ -12,7 +12,7 @@ _SYLLABLES = "ka lo mi ne ru sa ti vo pé zü dor fen gal hum".split()
 _CLASHING_NAMES = """
     row result new score kept node cell tree count tokens pivot block leads partner doc twin origin
     weight start size anchor digest spans key n shard piece toxic hit_words item_ids calls position
-    problems message place id kind n_words secrets ids
+    problems message place id kind n_words secrets ids listed_doc_id _listed_doc_id stretch
 """.split()
 
 
