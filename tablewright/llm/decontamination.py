@@ -1,20 +1,22 @@
 """Finding benchmark passages in a corpus by a prefix-filtered set join.
 
-The benchmark is cut into blocks of a fixed size. For each block, one pass over the corpus counts
-how rare its shingles are, and a second joins the corpus to the broadcast prefixes and verifies the
-candidates on the spot. The texts are never shuffled, so a passage that many documents share makes
-no hot key.
+The benchmark is cut into blocks of a fixed size. For a few blocks at a time, one pass over the
+corpus counts how rare their shingles are, and a second joins the corpus to the broadcast prefixes
+and verifies the candidates on the spot. The texts are never shuffled, so a passage that many
+documents share makes no hot key.
 """
 
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.arrays import offsets_of
 from tablewright.llm.corpus import per_text, text_portions, texts_of, utf8
 from tablewright.llm.window_index import Overlap, WindowIndex
 from tablewright.session import expose_package
@@ -23,7 +25,7 @@ from tablewright.sources.scratch import stage
 # The item text per block, and so the bound of all that is collected and broadcast at a time.
 BLOCK_BYTES = 4 << 20
 
-# So many blocks are searched in one pass, which bounds the memory of a worker.
+# So many blocks are counted or searched in one pass, which bounds the memory of a worker.
 BLOCKS_PER_PASS = 4
 
 _FIELDS = "n_words long, hit_words array<int>, item_ids array<string>"
@@ -57,16 +59,18 @@ def drop_contaminated(
 
 def _annotate(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     found = texts.withColumns({"hit_words": F.array(), "item_ids": F.array()})
-    for number, block in enumerate(_blocks(benchmark)):
-        if number and number % BLOCKS_PER_PASS == 0:
-            found = stage(found)
-        found = found.withColumn("new", _search_block(texts, block, overlap)).selectExpr(
-            "row",
-            "text",
-            "new.n_words",
-            "sort_array(array_union(hit_words, new.hit_words)) AS hit_words",
-            "sort_array(array_union(item_ids, new.item_ids)) AS item_ids",
-        )
+    for number, blocks in enumerate(batched(_blocks(benchmark), BLOCKS_PER_PASS)):
+        found = stage(found) if number else found
+        indexes = [WindowIndex(block["text"].combine_chunks(), overlap) for block in blocks]
+        for block, index, frequencies in zip(blocks, indexes, _corpus_frequencies(texts, indexes)):
+            index.order_by_rarity(frequencies)
+            found = found.withColumn("new", _search(index, block["item_id"])).selectExpr(
+                "row",
+                "text",
+                "new.n_words",
+                "sort_array(array_union(hit_words, new.hit_words)) AS hit_words",
+                "sort_array(array_union(item_ids, new.item_ids)) AS item_ids",
+            )
     share = Fraction(overlap.contaminated_share).limit_denominator(10**6)
     least = F.greatest(F.col("n_words") * share.numerator, F.lit(1))
     hits = F.size("hit_words").cast("long")
@@ -82,31 +86,31 @@ def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("*"), F.lit(count)) == number).distinct().toArrow()
 
 
-def _search_block(texts: DataFrame, block: pa.Table, overlap: Overlap) -> Column:
-    index = WindowIndex(block["text"].combine_chunks(), overlap)
-    index.order_by_rarity(_corpus_frequencies(texts, index))
-    shared = texts.sparkSession.sparkContext.broadcast((index, block["item_id"].to_pylist()))
+def _search(index: WindowIndex, item_ids: pa.ChunkedArray) -> Column:
+    shared = SparkSession.active().sparkContext.broadcast((index, item_ids.to_pylist()))
 
     def search(portion: pa.Array) -> list:
-        own_index, item_ids = shared.value
+        own_index, ids = shared.value
         n_words, hits, items = own_index.search(portion)
-        return [n_words, hits, [list({item_ids[item] for item in own} - {None}) for own in items]]
+        return [n_words, hits, [list({ids[item] for item in own} - {None}) for own in items]]
 
     return per_text(search, _FIELDS)
 
 
-def _corpus_frequencies(texts: DataFrame, index: WindowIndex) -> np.ndarray:
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+def _corpus_frequencies(texts: DataFrame, indexes: list[WindowIndex]) -> list[np.ndarray]:
+    """For each index, how often the corpus has each of its shingles."""
+    shared = texts.sparkSession.sparkContext.broadcast(indexes)
+    borders = offsets_of([len(index.shingles) for index in indexes])
 
     def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(shared.value.shingles), np.int64)
+        counts = np.zeros(borders[-1], np.int64)
         for batch in text_portions(batches):
-            counts += shared.value.count_shingles(batch["text"])
+            counts += np.concatenate([own.count_shingles(batch["text"]) for own in shared.value])
         yield pa.record_batch({"shingle": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     counted = texts.select("text").mapInArrow(count_shingles, "shingle long, n long")
     totals = counted.groupBy("shingle").agg(F.sum("n").alias("n")).toArrow()
     shared.unpersist()
-    frequencies = np.zeros(len(index.shingles), np.int64)
+    frequencies = np.zeros(borders[-1], np.int64)
     frequencies[totals["shingle"].to_numpy()] = totals["n"].to_numpy()
-    return frequencies
+    return np.split(frequencies, borders[1:-1])
