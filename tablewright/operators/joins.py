@@ -7,11 +7,12 @@ The plan follows from the sizes of the two sides:
 * If both are large, a narrow pass counts the rows per hash bucket of the key. The rows of overfull
   buckets are salted into as many pieces as their count asks for, and only the few lookup rows in
   those buckets are repeated to match. All other keys are shuffled as usual.
+* Collated keys have no hash that agrees with their equality, so they are counted one by one.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from pyspark.sql.types import StringType
 from tablewright.functions.columns import all_of, named
 from tablewright.operators.reshape import stack, union_all
 from tablewright.operators.sizing import broadcast_bytes, input_bytes
+from tablewright.sources.scratch import stage
 
 # Sizes are relative to an even share of the rows per shuffle partition: a bucket normally holds a
 # 128th of that, is hot from a half, and is then cut into pieces of an eighth or less. So salting
@@ -34,6 +36,9 @@ _FEW_ROWS_SHARE = 0.1
 
 _SALT = "_salt"
 
+# Adds to either side of a join, as the salt column, the number of pieces of each row's key.
+_Pieces = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -82,11 +87,11 @@ def attach_all(
     size = math.inf if rows.isStreaming else input_bytes(rows)
     sizes = [input_bytes(lookup.rows) for lookup in lookups]
     large = {place: lookup for place, lookup in enumerate(lookups) if sizes[place] > limit}
-    hot = {} if balanced or rows.isStreaming or size <= limit else _hot_buckets(rows, large)
+    hot = {} if balanced or rows.isStreaming or size <= limit else _pieces(rows, large)
 
     joined, identity = rows, [row_id] if row_id else rows.columns
     for place, lookup in enumerate(lookups):
-        if hot.get(place):
+        if place in hot:
             joined = _salted_join(joined, lookup, how, hot[place], identity)
         elif size <= min(limit, sizes[place] * _FEW_ROWS_SHARE):
             joined = _join(joined, _only_used(lookup, rows), how)
@@ -112,17 +117,38 @@ def _join(rows: DataFrame, lookup: Lookup, how: str) -> DataFrame:
 
 
 def _salted_join(
-    rows: DataFrame, lookup: Lookup, how: str, hot: dict[int, list[int]], identity: Sequence[str]
+    rows: DataFrame, lookup: Lookup, how: str, with_pieces: _Pieces, identity: Sequence[str]
 ) -> DataFrame:
-    """Both sides first hold their bucket in the salt column, and then the salt drawn from it."""
-    bucket = _bucket(rows, lookup.keys)
+    """A row goes to one piece of its key, and a lookup row to all of them."""
+    one_salt = F.pmod(F.hash(*map(named, identity)), F.col(_SALT))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALT) - 1))
+    salted = with_pieces(rows).withColumn(_SALT, one_salt)
+    repeated = with_pieces(lookup.rows).withColumn(_SALT, every_salt)
+    return _join(salted, Lookup(repeated, [*lookup.keys, _SALT], lookup.null_safe), how).drop(_SALT)
+
+
+def _pieces(rows: DataFrame, lookups: dict[int, Lookup]) -> dict[int, _Pieces]:
+    """How to split the keys of each lookup that may have a hot one."""
+    hashable = {at: own for at, own in lookups.items() if _hashes_as_it_compares(rows, own.keys)}
+    pieces = {at: _pieces_by_key(rows, lookups[at].keys) for at in lookups.keys() - hashable.keys()}
+    for at, hot in _hot_buckets(rows, hashable).items():
+        pieces[at] = _pieces_by_bucket(_bucket(rows, lookups[at].keys), hot)
+    return pieces
+
+
+def _pieces_by_bucket(bucket: Column, hot: dict[int, list[int]]) -> _Pieces:
     cases = (f"WHEN {_SALT} IN ({', '.join(map(str, own))}) THEN {n}" for n, own in hot.items())
     ways = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
-    one_salt = F.pmod(F.hash(*map(named, identity)), ways)
-    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-    salted = rows.withColumn(_SALT, bucket).withColumn(_SALT, one_salt)
-    repeated = lookup.rows.withColumn(_SALT, bucket).withColumn(_SALT, every_salt)
-    return _join(salted, Lookup(repeated, [*lookup.keys, _SALT], lookup.null_safe), how).drop(_SALT)
+    return lambda side: side.withColumn(_SALT, bucket).withColumn(_SALT, ways)
+
+
+def _pieces_by_key(rows: DataFrame, keys: Sequence[str]) -> _Pieces:
+    """Broadcasts the hot keys, of which there are fewer than two per shuffle partition."""
+    shares = F.count("*") * _partitions(rows) / max(rows.count(), 1)
+    ways = F.when(shares > _HOT_FROM, F.ceil(_PIECES_PER_PARTITION * shares).cast("int"))
+    counted = rows.groupBy(*map(named, keys)).agg(ways.alias(_SALT))
+    hot = Lookup(F.broadcast(stage(counted.dropna(subset=_SALT))), keys, null_safe=True)
+    return lambda side: _join(side, hot, "left").withColumn(_SALT, F.coalesce(_SALT, F.lit(1)))
 
 
 def _hot_buckets(rows: DataFrame, lookups: dict[int, Lookup]) -> dict[int, dict[int, list[int]]]:
@@ -132,8 +158,6 @@ def _hot_buckets(rows: DataFrame, lookups: dict[int, Lookup]) -> dict[int, dict[
     """
     counted, uncounted = [], {}
     for place, lookup in lookups.items():
-        if not _hashes_as_it_compares(rows, lookup.keys):
-            continue
         bucket = _bucket(rows, lookup.keys).alias("bucket")
         if lookup.uses is None:
             uncounted[str(place)] = [bucket, F.lit(1)]

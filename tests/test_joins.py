@@ -1,6 +1,7 @@
 """Lookup joins must equal plain joins, and must spread a hot key."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +57,17 @@ def test_collated_keys_still_match(frame, as_if_large):
     assert attach(rows.withColumn("key", blind), names, "key", "inner").count() == 40
 
 
+def test_a_hot_collated_key_is_spread_in_all_its_spellings(spark, frame, as_if_large):
+    spelling = "IF(id % 3 = 0, elt(int(id % 2) + 1, 'Zoë', 'ZOE'), string(id))"
+    rows = spark.range(6000).selectExpr("id", f"collate({spelling}, 'UNICODE_CI_AI') AS key")
+    names = frame([("zoe", 1), ("1", 2)], "key string, detail int")
+    names = names.withColumn("key", F.collate("key", "UNICODE_CI_AI"))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        placed = attach(rows, names, "key").select("detail", F.spark_partition_id()).collect()
+    assert Counter(detail for detail, _ in placed) == {1: 2000, 2: 1, None: 3999}
+    assert max(Counter(task for detail, task in placed if detail == 1).values()) < 800
+
+
 def test_a_few_rows_filter_a_large_lookup_before_it_is_shuffled(spark, frame):
     rows = frame([3, 3, None, -1], "key long")
     large = spark.range(3_000_000).selectExpr("id AS key", "-id AS detail")
