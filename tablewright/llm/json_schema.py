@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import any_of
+from tablewright.functions.columns import any_of, let
 
 # How the compact JSON text of each type begins.
 _FIRST_CHARACTERS = {
@@ -18,13 +18,21 @@ _FIRST_CHARACTERS = {
     "number": "-0123456789",
 }
 
+_SQL_TYPES = {
+    "object": "map<string, variant>",
+    "array": "array<variant>",
+    "string": "string",
+    "number": "double",
+}
+
 # Each pair of bounds, by the type whose value or size it limits.
 _BOUNDS = {
     "number": ("minimum", "maximum"),
     "string": ("minLength", "maxLength"),
     "array": ("minItems", "maxItems"),
 }
-_CHECKED = {"type", "enum", "pattern", "properties", "required", "additionalProperties", "items"}
+_OF_OBJECTS = {"properties", "required", "additionalProperties"}
+_CHECKED = {"type", "enum", "pattern", "items", *_OF_OBJECTS}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
 
@@ -38,16 +46,23 @@ def violations(value: Column, schema: Mapping, path: str) -> Column:
     if not isinstance(schema.get("additionalProperties", True), bool):
         raise ValueError(f"additionalProperties must be true or false at {path}")
 
-    text = F.to_json(value)
+    def check(own: Column, text: Column) -> Column:
+        parts = [_value_violations(own, text, schema, path)]
+        if _OF_OBJECTS & schema.keys():
+            fields = _read_as("object", own, text)
+            parts.append(let(fields, lambda known: _field_violations(known, schema, path)))
+        if "items" in schema:
+            items = _read_as("array", own, text)
+            each = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
+            parts.append(F.coalesce(F.array_distinct(F.flatten(each)), F.array()))
+        return F.concat(*parts)
 
-    def read_as(kind: str, sql_type: str) -> Column:
-        return F.when(_is(kind, value, text), value.try_cast(sql_type))
+    return let(value, lambda own: let(F.to_json(own), lambda text: check(own, text)))
 
-    fields, items = read_as("object", "map<string, variant>"), read_as("array", "array<variant>")
-    number, string = read_as("number", "double"), read_as("string", "string")
-    measures = {"number": number, "string": F.length(string), "array": F.array_size(items)}
-    properties = schema.get("properties", {})
 
+def _value_violations(value: Column, text: Column, schema: Mapping, path: str) -> Column:
+    number, string, items = (_read_as(kind, value, text) for kind in ("number", "string", "array"))
+    measures = {"number": number, "string": F.length(string), "array": F.array_size(items)}
     broken = {}
     if "type" in schema:
         kinds = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
@@ -62,19 +77,29 @@ def violations(value: Column, schema: Mapping, path: str) -> Column:
             broken[lower] = measures[kind] < schema[lower]
         if upper in schema:
             broken[upper] = measures[kind] > schema[upper]
-    if not schema.get("additionalProperties", True):
-        is_extra = F.exists(F.map_keys(fields), lambda key: ~key.isin(list(properties)))
-        broken["additionalProperties"] = is_extra
+    return _labels({f"{keyword}:{path}": failed for keyword, failed in broken.items()})
+
 
-    found = [F.when(failed, f"{keyword}:{path}") for keyword, failed in broken.items()]
+def _field_violations(fields: Column, schema: Mapping, path: str) -> Column:
+    properties, broken = schema.get("properties", {}), {}
+    if not schema.get("additionalProperties", True):
+        has_extra = F.exists(F.map_keys(fields), lambda key: ~key.isin(list(properties)))
+        broken[f"additionalProperties:{path}"] = has_extra
     for name in schema.get("required", ()):
-        found.append(F.when(~F.map_contains_key(fields, name), f"required:{path}.{name}"))
-    parts = [F.array_compact(F.array(*found).cast("array<string>"))]
-    parts += [violations(fields[name], own, f"{path}.{name}") for name, own in properties.items()]
-    if "items" in schema:
-        each = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
-        parts.append(F.coalesce(F.array_distinct(F.flatten(each)), F.array()))
-    return F.concat(*parts)
+        broken[f"required:{path}.{name}"] = ~F.map_contains_key(fields, name)
+    inner = [violations(fields[name], own, f"{path}.{name}") for name, own in properties.items()]
+    return F.concat(_labels(broken), *inner)
+
+
+def _labels(conditions: Mapping[str, Column]) -> Column:
+    """The labels of the conditions that hold."""
+    found = [F.when(condition, label) for label, condition in conditions.items()]
+    return F.array_compact(F.array(*found).cast("array<string>"))
+
+
+def _read_as(kind: str, value: Column, text: Column) -> Column:
+    """The value in the SQL type of that kind, or null if it is of another."""
+    return F.when(_is(kind, value, text), value.try_cast(_SQL_TYPES[kind]))
 
 
 def _is(kind: str, value: Column, text: Column) -> Column:

@@ -71,29 +71,39 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
 
 def _with_calls(rows: DataFrame) -> DataFrame:
     """Add the ``calls`` in topological order, and whether a cycle left some ``unordered``."""
+    rows = computed_once(rows, {"calls": _parse_calls(F.col("text"))})
+    calls = F.col("calls")
+    rows = computed_once(rows, {"sorted": _kahn(calls)})
+    order = F.concat("sorted.placed", "sorted.waiting.at")
+    ordered = {
+        "calls": F.transform(order, lambda at: calls[at]),
+        "unordered": F.size("sorted.waiting") > 0,
+    }
+    return computed_once(rows, ordered)
+
+
+def _parse_calls(text: Column) -> Column:
+    """The calls as written. Lambdas share no subexpressions, so parsing is a step of its own."""
 
     def parse(body: Column) -> Column:
-        given = F.try_variant_get(F.try_parse_json(body), "$.arguments", "variant")
+        json, fields = F.try_parse_json(body), F.from_json(body, _CALL_FIELDS)
+        return F.struct(body.alias("text"), json.alias("json"), fields.alias("fields"))
+
+    def unwrapped(given: Column) -> Column:
         inner = F.when(F.to_json(given).startswith('"'), F.try_parse_json(given.cast("string")))
-        call = F.from_json(body, _CALL_FIELDS)
+        return F.coalesce(inner, given, F.parse_json(F.lit("{}")))
+
+    def as_call(body: Column) -> Column:
+        call, given = body.fields, F.try_variant_get(body.json, "$.arguments", "variant")
         return F.struct(
             call["id"].alias("id"),
             call["name"].alias("name"),
             F.array_compact(F.coalesce(call["depends_on"], F.array())).alias("needs"),
-            F.coalesce(inner, given, F.parse_json(F.lit("{}"))).alias("arguments"),
-            F.when(F.isnull(F.try_parse_json(body)) | F.isnull(call["name"]), body).alias("raw"),
+            let(given, unwrapped).alias("arguments"),
+            F.when(F.isnull(body.json) | F.isnull(call["name"]), body.text).alias("raw"),
         )
 
-    bodies = F.regexp_extract_all("text", F.lit(_CALL))
-    rows = computed_once(rows, {"calls": F.transform(bodies, parse)})
-    calls = F.col("calls")
-    rows = computed_once(rows, {"sorted": _kahn(calls)})
-    order = F.concat("sorted.placed", "sorted.waiting.at")
-    ordered = {
-        "calls": F.transform(order, lambda at: calls[at]),
-        "unordered": F.size("sorted.waiting") > 0,
-    }
-    return computed_once(rows, ordered)
+    return F.transform(F.transform(F.regexp_extract_all(text, F.lit(_CALL)), parse), as_call)
 
 
 def _kahn(calls: Column) -> Column:
