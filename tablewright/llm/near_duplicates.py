@@ -39,6 +39,12 @@ from tablewright.sources.scratch import stage, temporary_staging
 # Node sizes are counted at every third level of a tree, and at its last.
 _LEVELS_PER_STEP = 3
 
+# Strays meet their whole crowd at once if that takes no more than this many cells per block.
+_CELLS_PER_BLOCK = 4
+
+# Each trial meeting of strays with a part of their crowd takes a part so many times larger.
+_TRIAL_GROWTH = 8
+
 _DIGEST = ("digest_low", "digest_high")
 _SKETCH = "n_shingles long, digest_low long, digest_high long, tokens binary"
 
@@ -210,8 +216,16 @@ class _Blocks(NamedTuple):
         counted = attach(members.select("pivot", "doc_id"), counts, "pivot", row_id="doc_id")
         return cls(counted.withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)")), counts)
 
-    def against(self, other: "_Blocks", tile: str) -> DataFrame:
-        """Put each member into a cell with each ``other`` block of its crowd."""
+    def first(self, blocks: int) -> "_Blocks":
+        """So many blocks of each crowd."""
+        counts = self.counts.withColumn("blocks", F.least("blocks", F.lit(blocks)))
+        return _Blocks(self.members.where(F.col("block") < blocks), counts)
+
+    def cells_with(self, other: "_Blocks") -> DataFrame:
+        """A cell for each block with each ``other`` block of its crowd."""
+        return self._against(other, "block, other").union(other._against(self, "other, block"))
+
+    def _against(self, other: "_Blocks", tile: str) -> DataFrame:
         return (
             attach(self.members, other.counts.toDF("pivot", "n"), "pivot", "inner", row_id="doc_id")
             .withColumn("other", F.expr("explode(sequence(0, n - 1))"))
@@ -246,7 +260,9 @@ def _stray_links(
     """The links of the members that aren't linked to their pivot.
 
     Those with too many shingles of their own, such as texts around one boilerplate, can match
-    nobody. Only the rest are compared with their whole crowd, block by block.
+    nobody. Where many others remain, they first meet growing parts of their crowd, and stop being
+    strays once links lead them to its largest component. Whoever is left meets the whole crowd, so
+    the only pairs never compared are those that are connected already.
     """
     others = crowds.members.where("doc_id != pivot")
     strays = stage(without_ids(others, links.toDF("doc_id", "pivot"), ("doc_id", "pivot")))
@@ -254,9 +270,30 @@ def _stray_links(
         return []
     loners = stage(_loners(with_ids(texts, crowds.members), similarity))
     strays = _Blocks.deal(without_ids(strays, loners), similarity.leaf_size)
-    crowds = crowds._replace(members=without_ids(crowds.members, loners))
-    tiles = strays.against(crowds, "block, other").union(crowds.against(strays, "other, block"))
-    return [_confirm(tiles, texts, similarity)]
+    crowds = _Blocks.deal(without_ids(crowds.members, loners), similarity.leaf_size)
+    found, part = [], 1
+    while _worth_a_trial(strays, crowds, part):
+        found.append(stage(_confirm(strays.cells_with(crowds.first(part)), texts, similarity)))
+        outsiders = _outside_largest_component(crowds.members, union_all([links, *found]))
+        strays, part = _Blocks.deal(stage(outsiders), similarity.leaf_size), part * _TRIAL_GROWTH
+    return [*found, _confirm(strays.cells_with(crowds), texts, similarity)]
+
+
+def _worth_a_trial(strays: _Blocks, crowds: _Blocks, part: int) -> bool:
+    """Whether some crowd has many strays and is much larger than ``part`` blocks."""
+    many = strays.counts.where(F.col("blocks") > _CELLS_PER_BLOCK)
+    large = crowds.counts.where(F.col("blocks") > _CELLS_PER_BLOCK * part)
+    return not large.join(many, "pivot", "left_semi").isEmpty()
+
+
+def _outside_largest_component(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members that the links don't connect to the component with most of their crowd."""
+    components = connected_components(links).withColumnRenamed("node", "doc_id")
+    placed = attach(members, components, "doc_id", balanced=True)
+    placed = stage(placed.selectExpr("pivot", "doc_id", "coalesce(cluster_id, doc_id) AS own"))
+    sizes = placed.groupBy("pivot", "own").agg(F.count("*").alias("n"))
+    largest = stage(sizes.groupBy("pivot").agg(F.expr("max((n, own)).own AS own")))
+    return attach(placed, largest, ["pivot", "own"], "left_anti", row_id="doc_id")
 
 
 def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 
 from tablewright.llm import corpus as corpus_module
+from tablewright.llm import near_duplicates
 from tablewright.llm.chosen_path import Similarity
 from tablewright.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tablewright.llm.queries import near_duplicate_report
@@ -56,6 +57,21 @@ def test_crowds_lose_no_link(corpus, monkeypatch):
     assert unordered(found) == all_pairs_classes(rows, 5, 80)
 
 
+def test_a_crowd_just_under_the_threshold_is_mostly_settled_by_trials(corpus, monkeypatch):
+    left, find_outsiders = [], near_duplicates._outside_largest_component
+
+    def counting(members, links):
+        outsiders = find_outsiders(members, links)
+        left.append(outsiders.select("doc_id").distinct().count())
+        return outsiders
+
+    monkeypatch.setattr(near_duplicates, "_outside_largest_component", counting)
+    rows = [(seed, edited(prose(1, 150), seed, 2 + (seed % 20 == 0))) for seed in range(600)]
+    found = near_duplicate_classes(corpus(rows), Similarity(leaf_size=16))
+    assert unordered(found) == all_pairs_classes(rows, 5, 80)
+    assert left and left[-1] < len(rows) / 5
+
+
 def test_dropping_keeps_the_first_with_all_its_columns(corpus):
     docs = with_clashing_columns(corpus([(9, "a b"), (4, "A b"), (7, None), (8, None)]))
     assert unordered(drop_near_duplicates(docs)) == unordered(docs.where("doc_id < 9"))
