@@ -6,6 +6,7 @@ suffixes are first dealt into independent parts:
 1. Each window of ``min_bytes`` has an *anchor*, its substring with the smallest hash. Equal windows
    have equal anchors. Neighbouring windows with the same anchor form a *piece*.
 2. An anchor that occurs once rules out all its windows. Equal pieces are sent once, with a weight.
+   Those that follow each other, as in a ruled line or padding, are joined where they are read.
 3. The pieces of an anchor meet in one task. It transforms them in shards, merges the transforms,
    and reads the repeated intervals off the common prefixes. A symbol there is eight bytes, counted
    from the anchor; the few bytes of a window outside its whole symbols are compared last.
@@ -89,9 +90,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int])
         spans = _repeated_spans(crowded.drop(*_PIECE, "indent"), window, anchor_sizes[1:])
         found = found.union(crowded.join(spans, list(_TEXT)).select(*_PIECE, "spans"))
 
-    in_text = "transform(spans, span -> (start + span.start AS start, start + span.end AS end))"
+    in_text = "transform(spans, s -> (start + s.start AS start, start + s.end + stretch AS end))"
     return (
-        attach(shared.select(*_TEXT, "start", *_PIECE), stage(found), _PIECE, "inner")
+        attach(shared.select(*_TEXT, "start", "stretch", *_PIECE), stage(found), _PIECE, "inner")
         .groupBy(*_TEXT)
         .agg(F.flatten(F.collect_set(F.expr(in_text))).alias("spans"))
     )
@@ -100,7 +101,8 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int])
 def _pieces(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
     """Where each piece lies, with the hashes of its anchor and of all its bytes.
 
-    ``indent`` bytes put before the piece make its anchor begin a symbol.
+    ``indent`` bytes put before the piece make its anchor begin a symbol. Periodic text has an equal
+    piece in every period. The first stands for them all, and the last ends ``stretch`` bytes later.
     """
 
     def cut_pieces(batches: Batches) -> Batches:
@@ -108,23 +110,36 @@ def _pieces(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
             data, offsets = arrays.flat_bytes(batch["text"])
             for low in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
                 view = data[low : low + _WINDOWS_AT_ONCE + window - 1]
-                starts, sizes, anchors = _anchored_runs(view, offsets - low, window, anchor_size)
-                text = np.searchsorted(offsets, low + starts, "right") - 1
-                yield pa.record_batch(
-                    {name: batch[name].take(text) for name in (*_TEXT, "weight")}
-                    | {
-                        "start": (low + starts - offsets[text]).astype(np.int32),
-                        "size": sizes.astype(np.int32),
-                        "indent": ((starts - anchors) % _SYMBOL_BYTES).astype(np.int32),
-                        "anchor": _digests(view, anchors, anchors + anchor_size),
-                        "digest": _digests(view, starts, starts + sizes),
-                    }
-                )
+                yield _pieces_in(batch, view, offsets - low, window, anchor_size)
 
     return texts.where(F.length("text") >= window).mapInArrow(
         cut_pieces,
         "doc long, twin int, origin int, weight long,"
-        " start int, size int, indent int, anchor long, digest long",
+        " start int, size int, stretch int, indent int, anchor long, digest long",
+    )
+
+
+def _pieces_in(
+    texts: pa.RecordBatch, data: np.ndarray, borders: np.ndarray, window: int, anchor_size: int
+) -> pa.RecordBatch:
+    """The pieces in one slice of the texts' bytes, from whose start the ``borders`` count."""
+    starts, sizes, anchors = _anchored_runs(data, borders, window, anchor_size)
+    text = np.searchsorted(borders, starts, "right") - 1
+    digests = _digests(data, starts, starts + sizes)
+    runs = arrays.run_offsets(arrays.changes(digests) | arrays.changes(text))
+    first, last_starts = runs[:-1], starts[runs[1:] - 1]
+    starts, anchors, text = starts[first], anchors[first], text[first]
+    return pa.record_batch(
+        {name: texts[name].take(text) for name in _TEXT}
+        | {
+            "weight": texts["weight"].to_numpy()[text] * np.diff(runs),
+            "start": (starts - borders[text]).astype(np.int32),
+            "size": sizes[first].astype(np.int32),
+            "stretch": (last_starts - starts).astype(np.int32),
+            "indent": ((starts - anchors) % _SYMBOL_BYTES).astype(np.int32),
+            "anchor": _digests(data, anchors, anchors + anchor_size),
+            "digest": digests[first],
+        }
     )
 
 

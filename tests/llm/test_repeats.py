@@ -14,6 +14,7 @@ from tablewright.llm import corpus as corpus_module
 from tablewright.llm import repeats
 from tablewright.llm.bwt import merge_shards, transform_shard
 from tablewright.llm.queries import repeat_report
+from tablewright.session import expose_package
 from tests.llm.prose import edited, odd_rows, prose, sha256, unordered, with_clashing_columns
 
 PARTS = st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"abababababab", b"aaaaaaaaaaaaa"])
@@ -74,6 +75,27 @@ def test_crowded_anchors_are_dealt_out_again(corpus, monkeypatch):
     assert removed(corpus(texts), 100) == unordered(by_counting(enumerate(texts), 100))
 
 
+@pytest.mark.parametrize("crowded_pieces", [2, 512])
+def test_periodic_passages_go_to_the_byte(corpus, monkeypatch, crowded_pieces):
+    monkeypatch.setattr(repeats, "CROWDED_PIECES", crowded_pieces)
+    periods = ["-", "=+", "é", "abc", prose(1, 4), prose(2, 12), "." * 50 + "|"]
+    texts = [
+        f"{prose(3 * n + copy, 9)}{period * (size // len(period))}{prose(100 + n, 3 * copy)}"
+        for n, period in enumerate(periods, 10)
+        for copy, size in enumerate([104, 330, 70_000 if n < 12 else 900])
+    ]
+    assert removed(corpus(texts), 100) == unordered(by_counting(enumerate(texts), 100))
+
+
+def test_periodic_text_makes_few_pieces(frame):
+    texts = frame(
+        [(1, 0, 0, 1, b" " * 200_000)], "doc long, twin int, origin int, weight long, text binary"
+    )
+    expose_package(texts.sparkSession)
+    pieces = repeats._pieces(texts, 400, 128).collect()
+    assert len(pieces) < 10 and sum(piece.weight for piece in pieces) == 200_000 - 399
+
+
 @pytest.mark.parametrize("texts", [[], ["abcab", "xbcy", "q"]])
 def test_tiny_corpora(corpus, texts):
     assert removed(corpus(texts), 2) == unordered(by_counting(enumerate(texts), 2))
