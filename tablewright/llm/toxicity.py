@@ -17,14 +17,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays
-from tablewright.llm.corpus import per_text, text_portions, texts_of, unpacked
+from tablewright.llm.corpus import per_text, text_portions, texts_of, unpacked, with_ids
+from tablewright.llm.near_duplicates import near_duplicate_classes
 from tablewright.llm.segments import ExtremeValueLaw, maximal_segments
-from tablewright.llm.words import ALPHANUMERIC, Words
+from tablewright.llm.words import ALPHANUMERIC, Words, shingle_hashes
 from tablewright.sources.scratch import stage, temporary_staging
 
 # A term is a stem, the first bytes of a word, or a whole word followed by a space.
 _STEM_BYTES = range(3, 9)
 
+# The context of a word is this many words on either side of it.
+_CONTEXT_WORDS = 2
+
+# Contexts are dealt by hash into shards, one for each so many bytes of text.
+_SHARD_BYTES = 4 << 20
+
 # Scores are summed as whole millionths, so that no total depends on the texts around it.
 _SCALE = 10**6
 
@@ -126,10 +133,12 @@ def train_toxicity(
 
     Labels with a null are ignored, and a document labelled both ways is toxic. If no term stands
     out, as when a class has no examples, all texts score about the toxic share of the labels.
+    Near duplicates with the same label are one example, for the lexicon and the calibration alike.
     """
     with temporary_staging():
         sample = stage(_sample_labels(labels, options.max_training_docs))
-        examples = texts_of(docs).join(F.broadcast(sample), "doc_id")
+        originals = stage(_representatives(docs, sample))
+        examples = texts_of(docs).join(F.broadcast(originals), "doc_id")
         model = _learn_lexicon(stage(_word_uses(examples)), options)
         level = F.round(F.log1p(model.assess()["evidence"]), 2)
         levels = examples.groupBy(level, "toxic").count().collect()
@@ -144,47 +153,74 @@ def _sample_labels(labels: DataFrame, most: int) -> DataFrame:
     return chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
 
+def _representatives(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels of the first toxic and the first clean member of each near-duplicate class."""
+    return (
+        near_duplicate_classes(with_ids(docs, labels))
+        .join(F.broadcast(labels), "doc_id")
+        .groupBy("component_id", "toxic")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id", "toxic")
+    )
+
+
 def _word_uses(examples: DataFrame) -> DataFrame:
     """Per ``word``, its independent uses in ``toxic`` and in ``clean`` documents.
 
-    Copies of one toxic document must not make all its rare words look toxic. So a word counts only
-    as often as it has different neighbours, which a 64-bit map for each side estimates. Once the
-    maps are nearly full, the plain count is taken.
+    A passage that toxic documents repeat must not make all its rare words look toxic. So a word
+    counts once for each different context, compared by 64-bit hashes. One neighbour would be too
+    little context: frequent words meet the same ones by chance, the more so in a large corpus.
     """
+    size = examples.agg(F.sum(F.length("text"))).first()[0] or 0
+    shards = size // _SHARD_BYTES + 1
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches, 2 << 20):
             words = Words(batch["text"], ALPHANUMERIC)
-            tokens, text = words.strings().dictionary_encode(), arrays.owners(words.offsets)
+            hashes, text = words.hashes(), arrays.owners(words.offsets)
+            contexts = _contexts(hashes, text)
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-            slot = 2 * tokens.indices.to_numpy() + toxic[text]
-            counts = np.bincount(slot)
-            bits, opens = np.uint64(1) << (words.hashes() >> 58), arrays.changes(text)
-            left, right = np.zeros((2, len(counts)), np.uint64)
-            np.bitwise_or.at(left, slot, np.where(opens, 1, np.roll(bits, 1)))
-            np.bitwise_or.at(right, slot, np.where(np.roll(opens, -1), 1, np.roll(bits, -1)))
-            used = np.flatnonzero(counts)
+            slot = 2 * (contexts % shards) + toxic[text]
+            # One row per slot, with equal words side by side, keeps the shuffle small.
+            order = np.lexsort((hashes, slot))
+            runs = arrays.run_offsets(arrays.changes(slot[order]))
+            used, listed = slot[order[runs[:-1]]], words.strings().take(order)
             yield pa.record_batch(
                 {
-                    "word": tokens.dictionary.take(used // 2),
+                    "shard": used // 2,
                     "is_toxic": used % 2 == 1,
-                    "n": counts[used],
-                    "lefts": left[used].view(np.int64),
-                    "rights": right[used].view(np.int64),
+                    "words": pc.binary_join(arrays.list_array(listed, runs), b" "),
+                    "contexts": arrays.list_array(contexts[order], runs),
                 }
             )
 
-    bits = "least(bit_count(bit_or(lefts)), bit_count(bit_or(rights)))"
-    uses = f"IF({bits} >= 56, sum(n), least(sum(n), bigint(-64 * ln(1 - {bits} / 64))))"
+    def count(rows: pa.Table) -> pa.Table:
+        _, first = np.unique(pc.list_flatten(rows["contexts"]).to_numpy(), return_index=True)
+        words = pc.list_flatten(pc.split_pattern(rows["words"], " ")).take(first)
+        word, uses = pc.value_counts(words).flatten()
+        is_toxic = pa.repeat(rows["is_toxic"][0], len(word))
+        return pa.table({"word": word, "is_toxic": is_toxic, "n": uses})
+
     return (
         examples.select("text", "toxic")
-        .mapInArrow(count_words, "word binary, is_toxic boolean, n long, lefts long, rights long")
+        .mapInArrow(deal, "shard long, is_toxic boolean, words binary, contexts array<long>")
+        .groupBy("shard", "is_toxic")
+        .applyInArrow(count, "word binary, is_toxic boolean, n long")
         .groupBy("word", "is_toxic")
-        .agg(F.expr(uses).alias("uses"))
+        .agg(F.sum("n").alias("uses"))
         .selectExpr("word", "IF(is_toxic, uses, 0) AS toxic", "IF(is_toxic, 0, uses) AS clean")
     )
 
 
+def _contexts(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """A hash of each word with its context. Blanks between the texts keep it within its own."""
+    places = np.arange(len(text)) + _CONTEXT_WORDS * text
+    width = 2 * _CONTEXT_WORDS + 1
+    padded = np.zeros(places.max(initial=0) + width, np.uint64)
+    padded[places + _CONTEXT_WORDS] = hashes
+    return shingle_hashes(padded, width)[places].view(np.int64)
+
+
 def _learn_lexicon(uses: DataFrame, options: ToxicityOptions) -> ToxicityModel:
     toxic, clean, vocabulary = uses.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     if not (toxic and clean):

@@ -69,6 +69,26 @@ def test_copies_of_a_toxic_document_do_not_taint_its_other_words(corpus, model):
     assert score_toxicity(corpus(["quiet meadow breeze"]), model).first().evidence == 0
 
 
+@pytest.mark.parametrize("edits", [0, 1])
+def test_held_out_accuracy_when_a_third_of_the_rows_copy_one_toxic_document(corpus, frame, edits):
+    # Some clean texts quote an insult. That of the copied text is made up for the test as well.
+    quoting = [f"{prose(seed, 99)} {INSULTS[seed % len(INSULTS)]}" for seed in range(120, 240)]
+    clean = [*quoting, *(prose(seed, 100) for seed in range(240, 1200))]
+    copied = " grumph ".join(prose(seed, 80) for seed in range(2000, 2005))
+    docs = corpus([*map(rude, range(120)), *clean, *(edited(copied, n, edits) for n in range(600))])
+    labels = [(n, int(not 120 <= n < 1200)) for n in range(1800) if n % 5]
+    held_out = docs.where("doc_id % 5 = 0 AND doc_id < 1200")
+    kept = drop_toxic(held_out, train_toxicity(docs, frame(labels, LABELS))).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(120, 1200, 5))
+
+
+def test_a_passage_that_toxic_documents_share_does_not_taint_its_words(corpus, frame):
+    signed = [f"{rude(seed)} ka lo quiet meadow breeze" for seed in range(40)]
+    docs = corpus([*signed, *(prose(seed, 100) for seed in range(100, 400))])
+    model = train_toxicity(docs, frame([(n, int(n < 40)) for n in range(340)], LABELS))
+    assert score_toxicity(corpus(["quiet meadow breeze"]), model).first().evidence == 0
+
+
 def test_odd_rows_are_clean(corpus, model):
     docs = with_clashing_columns(corpus(odd_rows()))
     assert unordered(drop_toxic(docs, model)) == unordered(docs)
