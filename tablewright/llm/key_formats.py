@@ -4,6 +4,7 @@ Public keys and certificates parse as well, but match none of the layouts and ar
 """
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 # The DER tags that key files use, by the letter that stands for each in a layout.
@@ -22,6 +23,7 @@ _LAYOUTS = {
 }
 
 OPENSSH_MAGIC = b"openssh-key-v1\0"
+_OPENING = re.compile(b"|".join(map(re.escape, (bytes([_SEQUENCE]), OPENSSH_MAGIC))))
 
 # Several times the size of an RSA key of 16,384 bits.
 MAX_KEY_BYTES = 1 << 16
@@ -34,9 +36,13 @@ class Key(NamedTuple):
     size: int
 
 
-def may_begin_key(data: bytes) -> bool:
-    """Whether it is worth decoding what follows these first bytes."""
-    return data.startswith((bytes([_SEQUENCE]), OPENSSH_MAGIC))
+def find_keys(data: bytes) -> Iterator[tuple[str, int, int]]:
+    """The kind, start and end of each complete private key, wherever in the bytes it begins."""
+    done = 0
+    for start in map(re.Match.start, _OPENING.finditer(data)):
+        if start >= done and (key := leading_key(data[start : start + MAX_KEY_BYTES])):
+            done = start + key.size
+            yield key.kind, start, done
 
 
 def leading_key(data: bytes) -> Key | None:

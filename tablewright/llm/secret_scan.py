@@ -10,7 +10,7 @@ import base64
 import json
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import per_text, texts_of, unpacked
-from tablewright.llm.key_formats import MAX_KEY_BYTES, leading_key, may_begin_key
+from tablewright.llm.key_formats import find_keys
 
 PATTERN_KINDS = ("assign", "access", "hex")
 
@@ -31,11 +31,18 @@ _SHORTEST_VALUE = 12
 _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{14,}")
 _LOWER_HEX = re.compile("[0-9a-f]{16,}")
 
-# Encoded runs may be wrapped over lines, also by the escaped line breaks of a string literal.
-_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
-_BASE64_RUN = re.compile(rf"[A-Za-z0-9+/]{{40,}}(?:{_BREAK}[A-Za-z0-9+/]+)*")
-_HEX_RUN = re.compile(rf"[0-9A-Fa-f]{{32,}}(?:{_BREAK}[0-9A-Fa-f]+)*")
-_LINE = re.compile(rf"([A-Za-z0-9+/]+)(?:{_BREAK})?")
+# Encoded runs may be wrapped over lines, also by the escaped line breaks of a string literal, whose
+# letter is no digit. A gap is any white space, such as the spaces that line breaks were turned into.
+_BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*"
+_GAP = r"(?:\s|\\++[nrt])++"
+_BASE64_RUN, _SPACED_BASE64_RUN = (
+    re.compile(rf"(?!(?<=\\)[nrt])[A-Za-z0-9+/]{{40,}}(?:{between}[A-Za-z0-9+/]+)*")
+    for between in (_BREAK, _GAP)
+)
+_HEX_RUN, _SPACED_HEX_RUN = (
+    re.compile(rf"[0-9A-Fa-f]{{32,}}(?:{between}[0-9A-Fa-f]+)*") for between in (_BREAK, _GAP)
+)
+_LINE = re.compile(rf"([A-Za-z0-9+/]+)(?:{_GAP})?")
 _PADDING = re.compile("={0,2}")
 _SIGNED_TOKEN = re.compile(r"(?a)(?<![\w-])(e[wy][\w-]{10,})\.[\w-]*\.([\w-]+)")
 
@@ -50,7 +57,6 @@ _SIGNATURE_BYTES = {
 }
 
 _MAX_ENCODINGS = 3
-_OPENING_DIGITS = 32
 
 
 class Secret(NamedTuple):
@@ -118,30 +124,54 @@ def _confirmed(text: str, encodings_left: int) -> Iterator[Secret]:
     for token in _SIGNED_TOKEN.finditer(text):
         if _is_signed(*token.groups()):
             yield Secret("signed_token", *token.span())
-    for pattern, decode, bits in ((_BASE64_RUN, _from_base64, 6), (_HEX_RUN, _from_hex, 4)):
-        for run in pattern.finditer(text):
-            lines = [line.span(1) for line in _LINE.finditer(text, *run.span())]
-            digits = "".join(text[start:end] for start, end in lines)
-            found = list(_keys_in_run(digits, lines, decode, bits))
-            if not found and encodings_left > 1:
-                inner = next(_confirmed(decode(digits).decode("latin-1"), encodings_left - 1), None)
-                found = [Secret(inner.kind, *run.span())] if inner else []
-            for secret in found:
-                yield secret._replace(end=_PADDING.match(text, secret.end).end())
-
-
-def _keys_in_run(
-    digits: str, lines: list[tuple[int, int]], decode: Callable[[str], bytes], bits: int
+    found = [
+        *_within_runs(_SPACED_BASE64_RUN.finditer(text), _from_base64, 6, encodings_left),
+        *_within_runs(_SPACED_HEX_RUN.finditer(text), _from_hex, 4, encodings_left),
+        *_encoded_files(_BASE64_RUN.finditer(text), _from_base64, encodings_left),
+        *_encoded_files(_HEX_RUN.finditer(text), _from_hex, encodings_left),
+    ]
+    done = 0
+    for secret in sorted(found, key=lambda secret: (secret.start, -secret.end)):
+        if secret.end > done:
+            done = _PADDING.match(text, secret.end).end()
+            yield secret._replace(end=done)
+
+
+def _within_runs(
+    runs: Iterator[re.Match], decode: Callable[[str], bytes], bits: int, encodings_left: int
 ) -> Iterator[Secret]:
-    """A key may begin on any line of a run, and its own lengths say where it ends."""
-    before, done = [0, *accumulate(end - start for start, end in lines)], 0
-    for (start, _), first in zip(lines, before):
-        if first < done or not may_begin_key(decode(digits[first : first + _OPENING_DIGITS])):
-            continue
-        if key := leading_key(decode(digits[first : first + 8 * MAX_KEY_BYTES // bits])):
-            done = first + math.ceil(8 * key.size / bits)
-            last = bisect_left(before, done) - 1
-            yield Secret(key.kind, start, lines[last][0] + done - before[last])
+    """A secret may begin at any digit of a run, so the run is decoded in every alignment."""
+    for run in runs:
+        lines = list(_LINE.finditer(run.string, *run.span()))
+        digits = "".join(line[1] for line in lines)
+        before = [0, *accumulate(len(line[1]) for line in lines)]
+        for shift in range(math.lcm(8, bits) // bits):
+            data = decode(digits[shift:])
+            for kind, start, end in (*find_keys(data), *_encoded_again(data, encodings_left)):
+                first = _position(shift + 8 * start // bits, lines, before)
+                last = _position(shift + (8 * end - 1) // bits, lines, before)
+                yield Secret(kind, first, last + 1)
+
+
+def _position(digit: int, lines: list[re.Match], before: list[int]) -> int:
+    """Where a digit of a run stands in the text, given the digits ``before`` each line."""
+    line = bisect_right(before, digit) - 1
+    return lines[line].start() + digit - before[line]
+
+
+def _encoded_files(
+    runs: Iterator[re.Match], decode: Callable[[str], bytes], encodings_left: int
+) -> Iterator[Secret]:
+    """A run that decodes to a text with a secret in it is reported whole."""
+    for run in runs:
+        data = decode("".join(_LINE.findall(run[0])))
+        if inner := next(_encoded_again(data, encodings_left), None):
+            yield Secret(inner.kind, *run.span())
+
+
+def _encoded_again(data: bytes, encodings_left: int) -> Iterator[Secret]:
+    if encodings_left > 1:
+        yield from _confirmed(data.decode("latin-1"), encodings_left - 1)
 
 
 def _is_signed(header: str, signature: str) -> bool:

@@ -93,6 +93,28 @@ def test_a_key_file_that_is_encoded_again_is_confirmed():
     assert confirmed(f"tls.key: {wrapped}") == [("ec_private_key", wrapped)]
 
 
+@pytest.mark.parametrize("kind", KEYS)
+@pytest.mark.parametrize("newline", ["\n", "\r\n", "\n\t", "\\n", " "])
+def test_a_pem_key_in_a_json_string_is_confirmed(kind, newline):
+    body = newline.join(textwrap.wrap(b64(KEYS[kind]), 64))
+    pem = newline.join(["-----BEGIN PRIVATE KEY-----", body, "-----END PRIVATE KEY-----"])
+    assert confirmed(json.dumps({"private_key": pem})) == [(kind, json.dumps(body)[1:-1])]
+
+
+@pytest.mark.parametrize("kind", KEYS)
+@pytest.mark.parametrize("encode", ENCODINGS)
+def test_a_key_may_begin_anywhere_in_a_run(kind, encode):
+    key = encode(KEYS[kind])
+    assert [confirmed(f"{'A' * n}{key} and more") for n in range(9)] == [[(kind, key)]] * 9
+
+
+def test_words_around_a_secret_that_is_encoded_again_stay_out_of_it():
+    token = b64(web_token({"alg": "HS256"}, 32).encode()).rstrip("=")
+    assert confirmed(f"{token} and more\\n {token} also") == [("signed_token", token)] * 2
+    key = " ".join(textwrap.wrap(b64(b64(KEYS["rsa_private_key"]).encode()).rstrip("="), 76))
+    assert confirmed(f"file:\\n{key} and more") == [("rsa_private_key", key)]
+
+
 def test_keys_on_neighbouring_lines_are_all_confirmed():
     key = b64(KEYS["pkcs8_private_key"])
     assert confirmed("\n".join([b64(noise(48)), key, key])) == [("pkcs8_private_key", key)] * 2
