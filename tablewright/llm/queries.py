@@ -23,6 +23,7 @@ from tablewright.llm.token_store import StoreOptions, read_tokens, write_tokens
 from tablewright.llm.tokenizer import share_encoder, token_count
 from tablewright.llm.tool_calls import format_chats
 from tablewright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tablewright.operators.joins import attach
 from tablewright.sources.scratch import output_folder
 
 
@@ -73,9 +74,16 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 def packing_report(
     spark: SparkSession, data_dir: str, capacity: int = 2048, tokenizer_file: str | None = None
 ) -> DataFrame:
-    """The training sequence and offset of every piece of every document."""
+    """The training sequence and offset of every piece of every document.
+
+    No sequence holds two members of a class of :func:`near_duplicate_report`. Rows without an id
+    or without words link with nothing there, so among those, equal texts are kept apart.
+    """
     sizes = document_sizes(read_corpus_table(spark, data_dir), tokenizer_file)
-    return pack_documents(sizes, PackingRules(capacity))
+    classes = near_duplicate_report(spark, data_dir).where("n_shingles > 0")
+    classed = attach(sizes, classes[["doc_id", "component_id"]].distinct(), "doc_id", balanced=True)
+    clustered = classed.withColumn("cluster", F.coalesce("component_id", "cluster"))
+    return pack_documents(clustered, PackingRules(capacity))
 
 
 def document_sizes(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tablewright.llm.packing import PackingRules, best_fit, pack_documents
 from tablewright.llm.queries import packing_report
-from tests.llm.prose import unordered, with_clashing_columns
+from tests.llm.prose import edited, odd_rows, prose, unordered, with_clashing_columns
 
 SIZES = "doc_id long, n_tokens long, source string, cluster long"
 ITEMS = st.tuples(st.integers(1, 10), st.sampled_from("abcd"), st.none() | st.integers(0, 4))
@@ -54,6 +54,17 @@ def test_the_report_packs_every_document_tightly(spark, sample_dir, sample_texts
     assert sum(p.n_tokens for p in pieces) > 0.95 * 2048 * len(checked_bins(pieces, PackingRules()))
 
 
+def test_the_report_keeps_near_copies_apart_and_packs_each_row_once(spark, corpus, tmp_path):
+    text = prose(100, 100)
+    copies = [text, text, text.replace("k", "K"), text.replace(" ", "  "), edited(text, 1, 1)]
+    docs = corpus([*odd_rows(), *enumerate(copies, 100)]).selectExpr("*", "'web' AS source")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = packing_report(spark, str(tmp_path)).collect()
+    checked_bins(pieces, PackingRules())
+    assert len({p.bin_id for p in pieces if p.doc_id in range(100, 105)}) == len(copies)
+    assert unordered([p.doc_id] for p in pieces if p.piece == 0) == unordered(docs[["doc_id"]])
+
+
 def test_hot_groups_are_packed_whole_and_the_same_in_any_order(frame):
     rng, rules = random.Random(1), PackingRules(100, shard_pieces=200)
     rows = [(n, rng.randint(1, 250), f"s{n % 20 * (n % 2)}", n * (n % 3)) for n in range(900)]
