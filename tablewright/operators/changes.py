@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
-from tablewright.operators.joins import Lookup, attach, attach_all
+from tablewright.operators.joins import Lookup, attach, attach_all, sieve
 from tablewright.operators.reshape import union_all
 from tablewright.operators.sizing import is_small, measured
 from tablewright.sources.definitions import Table
@@ -58,4 +58,6 @@ def upsert(
     if not is_small(keys):
         # Most changes are new rows. Without their keys, the rest may spare the table a shuffle.
         keys = stage(keys.where(named(key) <= stored.select(F.max(named(key))).scalar()))
-    return union_all([attach(stored, keys, key, "left_anti", balanced=True), changes])
+    parts = None if is_small(keys) or is_small(stored) else sieve(stored, keys, key)
+    suspects, *untouched = parts or [stored]
+    return union_all([attach(suspects, keys, key, "left_anti", balanced=True), *untouched, changes])

@@ -234,11 +234,12 @@ class CleaningRun:
             complete = spread(complete, *self.required_ids)
         uses = {key: rows.withColumn("count", named(WEIGHT)) for key, rows in self._weighed.items()}
         lookups = [Lookup(self._cleaned(key), [key], uses=uses.get(key)) for key in keys]
-        return attach_all(complete, lookups)
+        return attach_all(complete, lookups, sized=True)
 
     def _as_set_aside(self, lacking: DataFrame) -> DataFrame:
         """These rows are few, so here it is cheaper to join first and clean afterwards."""
-        joined = attach_all(lacking, [Lookup(rows, [key]) for key, rows in self._lookups.items()])
+        lookups = [Lookup(rows, [key]) for key, rows in self._lookups.items()]
+        joined = attach_all(lacking, lookups, sized=True)
         return tidy_text_columns(read_columns(joined, [Role.DATE], self._options), self._carried)
 
     # Statistics

@@ -1,8 +1,10 @@
 """Exercising the plans for large tables on small ones."""
 
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 from tablewright.operators import components, running
 from tablewright.session import settings
@@ -37,3 +39,19 @@ def executed_plans(spark):
     later = executions().reverseIterator()
     while (execution := later.next()).executionId() > last:
         plans.append(execution.physicalPlanDescription() or "")
+
+
+@contextmanager
+def moved_rows(spark):
+    """Counts the rows that are ``shuffled`` and ``written`` in the block, staging included."""
+    context, group, moved = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+        moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
