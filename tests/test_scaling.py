@@ -1,7 +1,10 @@
 """What the jobs shuffle, stage and leave to one task. All rows here are made up for the test."""
 
+from itertools import product
+
 from tablewright.operators.changes import upsert
 from tablewright.operators.cleaning import CleaningRun
+from tablewright.operators.linking import link_one_edit_apart
 from tablewright.session import settings
 from tests.sizes import moved_rows
 
@@ -24,3 +27,23 @@ def test_incomplete_rows_leave_most_of_a_lookup_unshuffled(spark):
         rows = CleaningRun(orders, {"buyer_id": buyers}, dropped=()).incomplete().collect()
     assert sorted(rows) == [(n, None, str(n)) for n in range(0, 200_000, 20)]
     assert moved["shuffled"] < 100_000
+
+
+def test_names_that_begin_alike_are_not_shuffled_once_per_character(spark, as_if_large):
+    names = spark.range(2000).selectExpr("id", "md5(string(id DIV 4)) || md5(string(id)) AS name")
+    with moved_rows(spark) as moved:
+        assert link_one_edit_apart(names, "id", "name", []).collect() == []
+    assert moved["shuffled"] < 10 * 2000
+
+
+def test_crowded_and_sparse_halves_link_to_the_first_holder_of_each_gap(frame, any_size):
+    short = ["".join(letters) for n in range(5) for letters in product("ab", repeat=n)]
+    names = [*short, *(f"customer number {n}" for n in range(300))]
+    firsts, expected = {}, set()
+    for key, name in enumerate(names):
+        for gap in range(2 * len(name) + 1):
+            first = firsts.setdefault((name[: gap // 2], name[(gap + 1) // 2 :]), key)
+            if first != key:
+                expected.add((key, first))
+    records = frame(list(enumerate(names)), "id int, name string")
+    assert set(map(tuple, link_one_edit_apart(records, "id", "name", []).collect())) == expected
