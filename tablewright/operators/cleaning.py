@@ -135,6 +135,11 @@ class CleaningRun:
         undecided = empty_columns(first_used, self._details(key))
         return empty_columns(lookup.join(used.distinct(), key, "left_semi"), undecided)
 
+    @property
+    def roles(self) -> Mapping[str, Role]:
+        """The role of each data column of the table and its lookups."""
+        return self._roles
+
     @property
     def required_ids(self) -> list[str]:
         """The id columns that a row must have to count as complete."""
@@ -341,17 +346,11 @@ class CleaningRun:
 
     def missing_report(self) -> DataFrame:
         """The nulls of each kept column before filling, highest share first."""
-        report = with_missing_share(self._null_counts).drop("row_count")
-        return report.orderBy(F.desc("missing_pct"), "column_name")
+        return _missing_report(self._null_counts)
 
     def fill_log(self) -> DataFrame:
         """``column_name``, ``method`` and ``filled_values`` wherever a null is filled."""
-        methods = constant_map({name: f.method for name, f in self._all_fills.items()}, "string")
-        return (
-            self._null_counts.withColumn("method", methods[named("column_name")])
-            .selectExpr("column_name", "method", "missing_count AS filled_values")
-            .where("method IS NOT NULL AND filled_values > 0")
-        )
+        return _fill_log(self._all_fills, self._null_counts)
 
     def report(self, fill: bool) -> dict[str, DataFrame]:
         """The :meth:`datasets` and the three reports on them, by name."""
@@ -365,3 +364,52 @@ class CleaningRun:
             "summary": self.summary(),
         }
         return self.datasets(fill) | reports
+
+
+class PooledRun:
+    """A run's clean rows and ``others``, which are clean already, filled as one table.
+
+    The statistics come from the run's weighted parts, so the joined rows are never staged.
+    """
+
+    def __init__(self, run: CleaningRun, others: DataFrame) -> None:
+        once = others.withColumn(WEIGHT, F.lit(1))
+        parts = [
+            (union_all(rows.select(*map(named, kept), WEIGHT) for rows in (part, once)), kept)
+            for part, held in run.weighted_parts()
+            if (kept := [name for name in held if name not in run.dropped])
+        ]
+        plans = [
+            partial(plan_fills, part, {name: run.roles[name] for name in held}, WEIGHT)
+            for part, held in parts
+        ]
+        planned = concurrently(others.sparkSession, plans)
+        self._fills = {name: fill for fills in planned for name, fill in fills.items()}
+        self._null_counts = stage(union_all(null_counts(*part, WEIGHT) for part in parts))
+        self._rows = run.clean().unionByName(others)
+
+    def filled(self) -> DataFrame:
+        """All rows, with their gaps filled from the statistics of all."""
+        return apply_fills(self._rows, self._fills)
+
+    def missing_report(self) -> DataFrame:
+        """As :meth:`CleaningRun.missing_report`, over all rows."""
+        return _missing_report(self._null_counts)
+
+    def fill_log(self) -> DataFrame:
+        """As :meth:`CleaningRun.fill_log`, over all rows."""
+        return _fill_log(self._fills, self._null_counts)
+
+
+def _missing_report(counts: DataFrame) -> DataFrame:
+    report = with_missing_share(counts).drop("row_count")
+    return report.orderBy(F.desc("missing_pct"), "column_name")
+
+
+def _fill_log(fills: Mapping[str, Fill], counts: DataFrame) -> DataFrame:
+    methods = constant_map({name: fill.method for name, fill in fills.items()}, "string")
+    return (
+        counts.withColumn("method", methods[named("column_name")])
+        .selectExpr("column_name", "method", "missing_count AS filled_values")
+        .where("method IS NOT NULL AND filled_values > 0")
+    )

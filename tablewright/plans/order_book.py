@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.changes import latest_versions, upsert
-from tablewright.operators.cleaning import CleaningRun
+from tablewright.operators.cleaning import CleaningRun, PooledRun
 from tablewright.operators.joins import attach
 from tablewright.operators.reshape import labelled, union_all
 from tablewright.operators.roles import CleaningOptions
@@ -35,26 +35,28 @@ def consolidate_order_book(
     its source, the ``reason`` and its ``content`` as JSON.
     """
     folder = output_folder(spark, out_dir, data_dir)
-    read = partial(_sourced, spark, data_dir)
-    stored, feed, sheets = map(read, (ORDERS, ORDER_FEED, ORDER_SHEETS))
+    stored = read_table(spark, data_dir, ORDERS)
+    feed, sheets = (_sourced(spark, data_dir, table) for table in (ORDER_FEED, ORDER_SHEETS))
     newest = latest_versions(feed.where(~is_refused_correction()), "order_id", MESSAGE_VERSION)
     options = CleaningOptions(guess_dates=True)
     run = partial(CleaningRun, carried=_SOURCE, options=options, dropped=())
 
     with temporary_staging():
-        orders = upsert(stored, stage(newest.select(stored.columns)), "order_id")
+        orders = upsert(stored, stage(newest.select(*stored.columns, *_SOURCE)), "order_id")
         starts = [partial(run, orders, order_lookups(spark, data_dir)), partial(run, sheets)]
         order_run, sheet_run = concurrently(spark, starts)
-        lines = _with_precedence(stage(sheet_run.clean(*order_run.clean_schema.names)), orders)
+        clean_lines = stage(sheet_run.clean(*order_run.clean_schema.names))
+        lines = stage(_with_precedence(clean_lines, orders))
         counted = lines.where("counts").drop("counts")
-        book = run(order_run.clean().unionByName(counted))
+        book = PooledRun(order_run, counted)
+        incomplete = _with_stored_source(order_run.incomplete()), sheet_run.incomplete()
 
         left_out = {
             "refused": _filed(feed.where(is_refused_correction()).distinct()),
-            "incomplete": union_all(_filed(part.incomplete()) for part in (order_run, sheet_run)),
+            "incomplete": union_all(map(_filed, incomplete)),
             "superseded": _filed(lines.where("NOT counts").drop("counts")),
         }
-        filled = book.filled()
+        filled = _with_stored_source(book.filled())
         outputs = {
             "order_book": filled.select(*filled.drop(*_SOURCE).columns, *_SOURCE),
             "quarantine": labelled(left_out, "reason"),
@@ -69,6 +71,16 @@ def _sourced(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return rows.selectExpr("*", f"'{table.name}' AS source_table", f"{table.key} AS source_id")
 
 
+def _with_stored_source(rows: DataFrame) -> DataFrame:
+    """Name the source of the stored orders, which go through the joins without it."""
+    return rows.withColumns(
+        {
+            "source_table": F.coalesce("source_table", F.lit(ORDERS.name)),
+            "source_id": F.expr(f"IF(source_table IS NULL, {ORDERS.key}, source_id)"),
+        }
+    )
+
+
 def _with_precedence(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Add whether each line ``counts``: it is the first with an id that no order has."""
     firsts = lines.groupBy("order_id").agg(F.min("source_id").alias("first_line"))

@@ -1,14 +1,33 @@
 """What the jobs shuffle, stage and leave to one task. All rows here are made up for the test."""
 
+from datetime import date
 from itertools import product
 
+import pytest
+
+from tablewright.jobs import JOBS
 from tablewright.operators.changes import upsert
 from tablewright.operators.cleaning import CleaningRun
 from tablewright.operators.linking import link_one_edit_apart
 from tablewright.session import settings
 from tests.sizes import moved_rows
+from tests.tables import write_tables
 
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "32k"}
+ORDER_COUNT = 5000
+
+
+@pytest.fixture(scope="module")
+def shop_dir(tmp_path_factory):
+    """A shop with far more orders than other rows."""
+    return write_tables(
+        tmp_path_factory.mktemp("shop"),
+        customers=[(n, f"buyer {n}", "town", "2021-01-01") for n in range(50)],
+        products=[(n, f"item {n}", "tools", "2", "9", "2021-01-01") for n in range(19)],
+        shop_orders=[
+            (n, n % 50, n % 19, 1, date(2024, 1 + n % 3, 5)) for n in range(ORDER_COUNT)
+        ],
+    )
 
 
 def test_many_corrections_leave_most_stored_rows_unshuffled(spark):
@@ -47,3 +66,9 @@ def test_crowded_and_sparse_halves_link_to_the_first_holder_of_each_gap(frame, a
                 expected.add((key, first))
     records = frame(list(enumerate(names)), "id int, name string")
     assert set(map(tuple, link_one_edit_apart(records, "id", "name", []).collect())) == expected
+
+
+def test_the_order_book_is_written_only_once(spark, shop_dir, as_if_large):
+    with moved_rows(spark) as moved:
+        assert JOBS["consolidate_order_book"](spark, shop_dir).count() == ORDER_COUNT
+    assert moved["written"] < 1.5 * ORDER_COUNT
