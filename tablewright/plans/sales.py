@@ -10,7 +10,7 @@ from tablewright.operators.joins import Lookup, attach, attach_all
 from tablewright.operators.means import group_means
 from tablewright.operators.outliers import above_upper_fence
 from tablewright.operators.ranking import level_ranks, top_levels
-from tablewright.operators.sizing import measured
+from tablewright.operators.sizing import measured, partitioned
 from tablewright.operators.sketches import frequent_values
 from tablewright.plans.order_cleaning import order_run
 from tablewright.sources.catalog import CUSTOMERS, ORDERS, PRODUCTS
@@ -21,10 +21,11 @@ from tablewright.sources.scratch import stage
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, distinct buyers, units and revenue per month and category, without filled values."""
     columns = ("customer_id", "order_date", "category", "quantity", "price")
+    orders = order_run(spark, data_dir).clean(*columns)
+    orders = orders.withColumn("order_month", month_start("order_date"))
     return (
-        order_run(spark, data_dir)
-        .clean(*columns)
-        .groupBy(month_start("order_date").alias("order_month"), "category")
+        partitioned(orders, "order_month", "category", "customer_id")
+        .groupBy("order_month", "category")
         .agg(
             F.expr("count(*) AS order_count"),
             F.expr("count(DISTINCT customer_id) AS buyers"),

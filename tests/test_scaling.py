@@ -1,16 +1,18 @@
 """What the jobs shuffle, stage and leave to one task. All rows here are made up for the test."""
 
+import re
 from datetime import date
 from itertools import product
 
 import pytest
 
 from tablewright.jobs import JOBS
+from tablewright.operators import sizing
 from tablewright.operators.changes import upsert
 from tablewright.operators.cleaning import CleaningRun
 from tablewright.operators.linking import link_one_edit_apart
 from tablewright.session import settings
-from tests.sizes import moved_rows
+from tests.sizes import executed_plans, moved_rows
 from tests.tables import write_tables
 
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "32k"}
@@ -72,3 +74,24 @@ def test_the_order_book_is_written_only_once(spark, shop_dir, as_if_large):
     with moved_rows(spark) as moved:
         assert JOBS["consolidate_order_book"](spark, shop_dir).count() == ORDER_COUNT
     assert moved["written"] < 1.5 * ORDER_COUNT
+
+
+@pytest.fixture
+def run_in_tiny_tasks(spark, shop_dir, as_if_large, monkeypatch):
+    """Runs a job; gives its rows and the fewest tasks of a shuffle by customer or product."""
+    monkeypatch.setattr(sizing, "TASK_BYTES", 2048)
+
+    def run(name):
+        with executed_plans(spark) as plans:
+            rows = JOBS[name](spark, shop_dir).collect()
+        over_orders = "".join(plan for plan in plans if "order_date" in plan)
+        shuffle = r"hashpartitioning\(.*(?:customer_id|product_id)#.*, (\d+)\), [A-Z]"
+        return rows, min(map(int, re.findall(shuffle, over_orders)))
+
+    return run
+
+
+def test_buyers_are_counted_in_more_tasks_as_orders_grow(spark, run_in_tiny_tasks):
+    rows, tasks = run_in_tiny_tasks("monthly_category_revenue")
+    assert [row.buyers for row in rows] == [50] * 3
+    assert tasks > sizing.shuffle_partitions(spark)
