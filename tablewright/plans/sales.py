@@ -61,14 +61,20 @@ def top_products_per_month(spark: SparkSession, data_dir: str, n: int = 10) -> D
 
 def customer_loyalty_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All buyers ranked by their number of orders, with their spend and the mean of their city."""
+    orders = order_run(spark, data_dir).clean("customer_id", "order_date", "quantity", "price")
+    orders = orders.withColumn("order_month", month_start("order_date"))
+    months = (
+        partitioned(orders, "customer_id", "order_month")
+        .groupBy("customer_id", "order_month")
+        .agg(F.expr("count(*) AS order_count"), F.expr("sum(quantity * price) AS spend"))
+    )
     totals = (
-        order_run(spark, data_dir)
-        .clean("customer_id", "order_date", "quantity", "price")
+        partitioned(months, "customer_id")
         .groupBy("customer_id")
         .agg(
-            F.expr("count(*) AS order_count"),
-            F.count_distinct(month_start("order_date")).alias("active_months"),
-            F.expr("zeroifnull(sum(quantity * price)) AS spend"),
+            F.expr("sum(order_count) AS order_count"),
+            F.expr("count(order_month) AS active_months"),
+            F.expr("zeroifnull(sum(spend)) AS spend"),
         )
     )
     customers = read_table(spark, data_dir, CUSTOMERS)

@@ -95,3 +95,9 @@ def test_buyers_are_counted_in_more_tasks_as_orders_grow(spark, run_in_tiny_task
     rows, tasks = run_in_tiny_tasks("monthly_category_revenue")
     assert [row.buyers for row in rows] == [50] * 3
     assert tasks > sizing.shuffle_partitions(spark)
+
+
+def test_buyers_are_totalled_in_more_tasks_as_orders_grow(spark, run_in_tiny_tasks):
+    rows, tasks = run_in_tiny_tasks("customer_loyalty_ranking")
+    assert sorted(rows) == [(n, "town", 100, 3, 200, 200, 1) for n in range(50)]
+    assert tasks > sizing.shuffle_partitions(spark)
