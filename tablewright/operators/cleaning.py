@@ -173,7 +173,7 @@ class CleaningRun:
         for key in self._lookups:
             marks = {name: F.when(all_present([name]), True) for name in self._details(key)}
             lookups.append(Lookup(self._cleaned(key).withColumns(marks), [key]))
-        return attach_all(self._complete, lookups)
+        return attach_all(self._complete, lookups, sized=True)
 
     def incomplete(self) -> DataFrame:
         """The rows that lack an id, with text tidied and dates read, but numbers as they were."""

@@ -101,3 +101,9 @@ def test_buyers_are_totalled_in_more_tasks_as_orders_grow(spark, run_in_tiny_tas
     rows, tasks = run_in_tiny_tasks("customer_loyalty_ranking")
     assert sorted(rows) == [(n, "town", 100, 3, 200, 200, 1) for n in range(50)]
     assert tasks > sizing.shuffle_partitions(spark)
+
+
+def test_gaps_are_joined_in_more_tasks_as_orders_grow(spark, run_in_tiny_tasks):
+    rows, tasks = run_in_tiny_tasks("missing_by_month")
+    assert [row.missing_count for row in rows] == [0] * 27
+    assert tasks > sizing.shuffle_partitions(spark)
