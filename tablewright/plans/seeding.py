@@ -18,6 +18,7 @@ from tablewright.sources.files import dataset_name, read_table, save, save_all
 from tablewright.sources.scratch import output_folder, stage, temporary_staging
 
 _KEY_MAP = ("table_name", "source_id", "new_id", "dep_id", "customer_id", "product_id")
+_KEEPING_KEYS = (CUSTOMERS,)
 
 
 def seed_empty_database(
@@ -45,10 +46,8 @@ def seed_empty_database(
 
     def load_table(table: Table) -> None:
         rows = staff if table is EMPLOYEES else read_table(spark, data_dir, table)
-        vetted = _vet(rows, table, accepted)
-        rejected = vetted.where("broken_rules IS NOT NULL").drop("new_id")
-        valid = vetted.where("broken_rules IS NULL")
-        accepted[table] = _with_new_references(valid, table, accepted)
+        valid, rejected = _vet(rows, table, accepted)
+        accepted[table] = stage(_with_new_references(valid, rows, table, accepted))
         stored = as_stored(accepted[table].withColumn(table.key, named("new_id")), table)
         save_all({dataset_name(table): stored, f"rejected/{table.name}": rejected}, folder)
 
@@ -67,25 +66,39 @@ def seed_empty_database(
     return key_map
 
 
-def _vet(rows: DataFrame, table: Table, accepted: dict[Table, DataFrame]) -> DataFrame:
-    """The rows with their ``new_id`` and their ``broken_rules``, which is null for a valid one."""
+def _vet(
+    rows: DataFrame, table: Table, accepted: dict[Table, DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The valid rows with their ``new_id``, and the others with their ``broken_rules``."""
     faults = stage(find_faults(rows, table, table.key, accepted, collation=LOWER_CASE))
-    if table is CUSTOMERS:
+    if table in _KEEPING_KEYS:
         numbered = rows.withColumn("new_id", named(table.key))
     else:
         numbered = running(rows, TOTAL, F.lit(1), "new_id", table.key)
-    return stage(attach(numbered, faults, table.key, balanced=True))
+    return (
+        attach(numbered, faults, table.key, "left_anti", balanced=True),
+        attach(rows, faults, table.key, "inner", balanced=True),
+    )
 
 
 def _with_new_references(
-    rows: DataFrame, table: Table, accepted: dict[Table, DataFrame]
+    rows: DataFrame, offered: DataFrame, table: Table, accepted: dict[Table, DataFrame]
 ) -> DataFrame:
-    if not table.parents:
+    """Valid rows name only loaded parents, so references to a kept key are right as they are.
+
+    Hot keys are counted among the ``offered`` rows, which need no numbering or vetting to be read.
+    """
+    renumbered = {c: parent for c, parent in table.parents.items() if parent not in _KEEPING_KEYS}
+    if not renumbered:
         return rows
     new_keys = [
-        Lookup(accepted[parent].select(parent.key, "new_id").toDF(column, f"_{column}"), [column])
-        for column, parent in table.parents.items()
+        Lookup(
+            accepted[parent].select(parent.key, "new_id").toDF(column, f"_{column}"),
+            [column],
+            uses=offered.withColumn("count", F.lit(1)),
+        )
+        for column, parent in renumbered.items()
     ]
-    joined = attach_all(rows, new_keys, row_id=table.key)
-    moved = joined.withColumns({column: named(f"_{column}") for column in table.parents})
-    return stage(moved.select(rows.columns))
+    joined = attach_all(rows, new_keys, row_id=table.key, sized=True)
+    moved = joined.withColumns({column: named(f"_{column}") for column in renumbered})
+    return moved.select(rows.columns)

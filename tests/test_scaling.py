@@ -107,3 +107,13 @@ def test_gaps_are_joined_in_more_tasks_as_orders_grow(spark, run_in_tiny_tasks):
     rows, tasks = run_in_tiny_tasks("missing_by_month")
     assert [row.missing_count for row in rows] == [0] * 27
     assert tasks > sizing.shuffle_partitions(spark)
+
+
+def test_seeded_orders_are_staged_once_and_not_joined_to_customers(spark, shop_dir):
+    parents_are_large = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    with parents_are_large, moved_rows(spark) as moved:
+        key_map = JOBS["seed_empty_database"](spark, shop_dir)
+    orders = key_map.where("table_name = 'shop_orders'").drop("table_name", "dep_id")
+    assert sorted(orders.collect()) == [(n, n + 1, n % 50, n % 19 + 1) for n in range(ORDER_COUNT)]
+    assert moved["written"] < 3.5 * ORDER_COUNT
+    assert moved["shuffled"] < 3.5 * ORDER_COUNT
