@@ -100,14 +100,21 @@ def document_sizes(docs: DataFrame, tokenizer_file: str | None = None) -> DataFr
     )
 
 
-def repeat_report(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
-    """How much of each document lies in long repeated strings, and a digest of the rest."""
-    return remove_repeats(read_corpus_table(spark, data_dir), min_bytes).select(
+def repeat_report(
+    spark: SparkSession, data_dir: str, min_bytes: int = 400, passage_words: int = 50
+) -> DataFrame:
+    """How much of each document lies in long repeated strings, and a digest of the rest.
+
+    ``n_passage_words`` counts the words in repeats of ``passage_words`` words or more, also where
+    those have too few bytes to be removed.
+    """
+    return remove_repeats(read_corpus_table(spark, data_dir), min_bytes, passage_words).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("remainder")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("remainder", 256).alias("kept_sha256"),
+        F.expr("aggregate(passages, 0L, (n, p) -> n + p.end - p.start)").alias("n_passage_words"),
     )
 
 

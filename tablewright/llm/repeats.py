@@ -12,9 +12,11 @@ suffixes are first dealt into independent parts:
    from the anchor; the few bytes of a window outside its whole symbols are compared last.
 4. The pieces of an anchor too crowded for a task are dealt out again by longer anchors. The last
    anchor is the whole window, and that has only one distinct piece.
+
+Repeated passages of words are found in the same way, with each text followed by its words' hashes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +29,7 @@ from xxhash import xxh3_64_intdigest
 from tablewright.llm import arrays
 from tablewright.llm.bwt import merge_shards, transform_shard
 from tablewright.llm.corpus import text_portions, texts_of, with_ids, without_ids
+from tablewright.llm.words import Words
 from tablewright.operators.joins import attach
 from tablewright.sources.scratch import stage, temporary_staging
 
@@ -35,6 +38,7 @@ CROWDED_PIECES = 512
 
 _SHARDS = 8
 _SYMBOL_BYTES = 8
+_WORD_BYTES = 8
 _INDEX_BYTES = 1 << 19
 _WINDOWS_AT_ONCE = 1 << 16
 
@@ -45,36 +49,72 @@ _SPANS = "array<struct<start: int, end: int>>"
 
 Batches = Iterator[pa.RecordBatch]
 
+# Turns texts into the bytes to search and the offsets of their sections, equally many per text.
+Spelling = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, passage_words: int | None = None
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the ``removed`` spans, and the ``remainder`` as bytes.
 
     A byte goes if it lies in a string of ``min_bytes`` UTF-8 bytes that also starts elsewhere, in
     the same text or another; no occurrence is spared. Spans are maximal and exclude their end.
     They can divide a character, so the remainder is binary.
 
+    A long passage of short words can stay under ``min_bytes``. With ``passage_words``, a last
+    column ``passages`` has the maximal spans, counted in words, that repeats of so many words
+    cover, whatever their spacing and the case of A-Z. They don't change what is removed. One search
+    finds both if ``min_bytes`` is eight times ``passage_words``; otherwise it takes two.
+
     Null and short texts lose nothing. Each row is a text of its own, whether its id is null or
     repeated; so a repeated row is a repeat. Equal pieces are recognised by two 64-bit hashes.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive")
     texts = texts_of(docs).selectExpr("*", "coalesce(doc_id, 0) AS doc", "hash(text) AS twin")
-    whole = texts.selectExpr("doc", "twin", "0 AS origin", "1L AS weight", "text")
-    anchor_sizes = sorted({max(1, min_bytes * percent // 100) for percent in (32, 96, 100)})
-    with temporary_staging() as keep:
-        spans = keep(_repeated_spans(whole, min_bytes, anchor_sizes).drop("origin"))
+    long_texts = texts.where(F.length("text") >= min_bytes)
+    schema = f"doc_id long, n_bytes long, removed {_SPANS}, remainder binary"
+    unchanged = ["doc_id", "length(text)", "array()", "text"]
+    if passage_words is None:
+        spans = _staged_spans(long_texts, min_bytes, arrays.flat_bytes)
+    else:
+        window = passage_words * _WORD_BYTES
+        spans = _staged_spans(texts, window, _bytes_and_words).selectExpr("*", "spans AS passages")
+        if window != min_bytes:
+            in_bytes = _staged_spans(long_texts, min_bytes, arrays.flat_bytes)
+            spans = stage(in_bytes.join(spans.drop("spans"), ["doc", "twin"], "full"))
+        schema, unchanged = f"{schema}, passages {_SPANS}", [*unchanged, "array()"]
 
     touched = with_ids(texts, spans, ["doc"]).join(spans, ["doc", "twin"], "left")
-    cut = touched.select("doc_id", "text", "spans").mapInArrow(
-        _cut_out, f"doc_id long, n_bytes long, removed {_SPANS}, remainder binary"
-    )
-    untouched = without_ids(texts, spans, ["doc"])
-    return cut.union(untouched.selectExpr("doc_id", "length(text)", "array()", "text"))
+    cut = touched.drop("doc", "twin").mapInArrow(_cut_out, schema)
+    return cut.union(without_ids(texts, spans, ["doc"]).selectExpr(*unchanged))
+
 
+def _bytes_and_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text, then its words' hashes. These begin with a byte that UTF-8 never uses."""
+    words = Words(texts)
+    hashes = (words.hashes() | np.uint64(0xFF)).view(np.uint8)
+    sections = arrays.flat_bytes(texts), (hashes, words.offsets * _WORD_BYTES)
+    both = pa.concat_arrays([arrays.binary_array(*section) for section in sections])
+    return arrays.flat_bytes(both.take(np.arange(len(both)).reshape(2, -1).T.ravel()))
 
-def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int]) -> DataFrame:
+
+def _staged_spans(texts: DataFrame, window: int, spell: Spelling) -> DataFrame:
+    """One search over whole texts, of which only the ``spans`` stay on disk."""
+    whole = texts.selectExpr("doc", "twin", "0 AS origin", "1L AS weight", "text")
+    anchor_sizes = sorted({max(1, window * percent // 100) for percent in (32, 96, 100)})
+    with temporary_staging() as keep:
+        return keep(_repeated_spans(whole, window, anchor_sizes, spell).drop("origin"))
+
+
+def _repeated_spans(
+    texts: DataFrame, window: int, anchor_sizes: Sequence[int], spell: Spelling = arrays.flat_bytes
+) -> DataFrame:
     """The ``spans`` that repeated windows cover in each text that has any; they may overlap."""
-    pieces = stage(_pieces(texts, window, anchor_sizes[0]))
+    pieces = stage(_pieces(texts, window, anchor_sizes[0], spell))
     anchors = pieces.groupBy("anchor").agg(
         F.expr("sum(weight) > 1 AS is_shared"),
         F.expr(f"count(*) > {CROWDED_PIECES} AND min(digest) < max(digest) AS is_crowded"),
@@ -84,9 +124,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int])
     distinct = stage(shared.groupBy(*_PIECE).agg(F.sum("weight").alias("weight"), *example))
 
     deal_again = F.col("is_crowded") & F.lit(len(anchor_sizes) > 1)
-    found = _search(_fetch(texts, distinct.where(~deal_again)), window)
+    found = _search(_fetch(texts, distinct.where(~deal_again), spell), window)
     if not distinct.where(deal_again).isEmpty():
-        crowded = stage(_fetch(texts, distinct.where(deal_again)))
+        crowded = stage(_fetch(texts, distinct.where(deal_again), spell))
         spans = _repeated_spans(crowded.drop(*_PIECE, "indent"), window, anchor_sizes[1:])
         found = found.union(crowded.join(spans, list(_TEXT)).select(*_PIECE, "spans"))
 
@@ -98,7 +138,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int])
     )
 
 
-def _pieces(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
+def _pieces(
+    texts: DataFrame, window: int, anchor_size: int, spell: Spelling = arrays.flat_bytes
+) -> DataFrame:
     """Where each piece lies, with the hashes of its anchor and of all its bytes.
 
     ``indent`` bytes put before the piece make its anchor begin a symbol. Periodic text has an equal
@@ -107,12 +149,12 @@ def _pieces(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
 
     def cut_pieces(batches: Batches) -> Batches:
         for batch in text_portions(batches):
-            data, offsets = arrays.flat_bytes(batch["text"])
+            data, offsets = spell(batch["text"])
             for low in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
                 view = data[low : low + _WINDOWS_AT_ONCE + window - 1]
                 yield _pieces_in(batch, view, offsets - low, window, anchor_size)
 
-    return texts.where(F.length("text") >= window).mapInArrow(
+    return texts.mapInArrow(
         cut_pieces,
         "doc long, twin int, origin int, weight long,"
         " start int, size int, stretch int, indent int, anchor long, digest long",
@@ -124,6 +166,7 @@ def _pieces_in(
 ) -> pa.RecordBatch:
     """The pieces in one slice of the texts' bytes, from whose start the ``borders`` count."""
     starts, sizes, anchors = _anchored_runs(data, borders, window, anchor_size)
+    borders = _text_starts(texts, borders)
     text = np.searchsorted(borders, starts, "right") - 1
     digests = _digests(data, starts, starts + sizes)
     runs = arrays.run_offsets(arrays.changes(digests) | arrays.changes(text))
@@ -143,6 +186,10 @@ def _pieces_in(
     )
 
 
+def _text_starts(texts: pa.RecordBatch, sections: np.ndarray) -> np.ndarray:
+    return sections[:-1].reshape(len(texts), -1)[:, 0]
+
+
 def _anchored_runs(data: np.ndarray, borders: np.ndarray, window: int, anchor_size: int) -> tuple:
     """The start, size and anchor position of each piece; no window crosses a border."""
     hashes = _slide(data.astype(np.uint32), anchor_size, _combine_hashes)
@@ -178,12 +225,13 @@ def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return np.array(hashes, np.uint64).view(np.int64)
 
 
-def _fetch(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+def _fetch(texts: DataFrame, pieces: DataFrame, spell: Spelling) -> DataFrame:
     """The pieces with their bytes, named as texts of their own."""
 
     def slice_pieces(batches: Batches) -> Batches:
         for batch in text_portions(batches):
-            data, offsets = arrays.flat_bytes(batch["text"])
+            data, offsets = spell(batch["text"])
+            offsets = _text_starts(batch, offsets)
             wanted = batch["wanted"].flatten()
             text = batch["wanted"].value_parent_indices().to_numpy()
             starts, sizes = wanted.field("start").to_numpy(), wanted.field("size").to_numpy()
@@ -292,13 +340,15 @@ def _cut_out(batches: Batches) -> Batches:
         found = batch["spans"].flatten()
         # A gap of one between the texts keeps their spans from being merged.
         apart = offsets + np.arange(len(offsets))
-        origin = apart[batch["spans"].value_parent_indices().to_numpy()]
-        starts, ends = arrays.merge_spans(*(origin + side.to_numpy() for side in found.flatten()))
+        text = batch["spans"].value_parent_indices().to_numpy()
+        starts, ends = (side.to_numpy() for side in found.flatten())
+        in_text = starts < np.diff(offsets)[text]
+        starts, ends = arrays.merge_spans(*((apart[text] + at)[in_text] for at in (starts, ends)))
         per_text = np.searchsorted(starts, apart)
         text = arrays.owners(per_text)
         remainder = np.delete(data, arrays.ranges(starts - text, ends - starts))
         remainder_offsets = offsets - arrays.offsets_of(ends - starts)[per_text]
-        yield pa.record_batch(
+        cut = pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": np.diff(offsets),
@@ -306,6 +356,20 @@ def _cut_out(batches: Batches) -> Batches:
                 "remainder": arrays.binary_array(remainder, remainder_offsets),
             }
         )
+        if "passages" in batch.column_names:
+            cut = cut.append_column("passages", _word_spans(batch["passages"], np.diff(offsets)))
+        yield cut
+
+
+def _word_spans(spans: pa.Array, text_sizes: np.ndarray) -> pa.Array:
+    """Merge the spans behind each text. Part of a hash can match by chance, so round inward."""
+    text = spans.value_parent_indices().to_numpy()
+    starts, ends = (side.to_numpy() - text_sizes[text] for side in spans.flatten().flatten())
+    behind = starts >= 0
+    starts, ends = arrays.merge_spans(*(((text << 32) + at)[behind] for at in (starts, ends)))
+    per_text = np.searchsorted(starts >> 32, np.arange(len(spans) + 1))
+    starts, ends = starts.astype(np.int32), ends.astype(np.int32)
+    return _span_lists(-(-starts // _WORD_BYTES), ends // _WORD_BYTES, per_text)
 
 
 def _span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.Array:

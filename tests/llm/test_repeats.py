@@ -33,6 +33,17 @@ def by_counting(rows, size):
         yield doc_id, len(text), spans, bytes(byte for byte, out in zip(text, gone) if not out)
 
 
+def passages_by_counting(texts, size):
+    texts = [tuple((text or "").encode().lower().split()) for text in texts]
+    seen = Counter(hash(t[at : at + size]) for t in texts for at in range(len(t) - size + 1))
+    for words in texts:
+        marked = bytearray(len(words))
+        for at in range(len(words) - size + 1):
+            if seen[hash(words[at : at + size])] > 1:
+                marked[at : at + size] = b"\1" * size
+        yield [run.span() for run in re.finditer(b"\1+", marked)]
+
+
 def removed(docs, size):
     rows = repeats.remove_repeats(docs, size).collect()
     return unordered((n, length, list(map(tuple, spans)), rest) for n, length, spans, rest in rows)
@@ -50,13 +61,39 @@ def test_merging_sorts_all_rotations_and_gives_their_common_prefixes(texts, dept
 
 
 def test_the_report_matches_a_count_of_all_windows(spark, sample_dir, sample_texts):
+    passages = passages_by_counting(sample_texts.values(), 50)
+    words = {n: sum(b - a for a, b in found) for n, found in zip(sample_texts, passages)}
     expected = unordered(
-        (doc_id, size, size - len(rest), len(spans), sha256(rest))
+        (doc_id, size, size - len(rest), len(spans), sha256(rest), words[doc_id])
         for doc_id, size, spans, rest in by_counting(sample_texts.items(), 400)
     )
     assert unordered(repeat_report(spark, sample_dir)) == expected
 
 
+def test_the_report_counts_shared_passages_that_are_too_short_to_remove(spark, corpus, tmp_path):
+    long, short = (" ".join(f"{c}{n}" for n in range(size)) for c, size in [("a", 50), ("b", 49)])
+    texts = [f"one {long} two", f"three {long}", f"{short} four", f"five {short}", prose(1, 200)]
+    corpus(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    report = repeat_report(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.kept_sha256 for row in report] == list(map(sha256, texts))
+    assert [row.n_passage_words for row in report] == [50, 50, 0, 0, 0]
+
+
+@pytest.mark.parametrize(("size", "crowded_pieces"), [(50, 512), (12, 3)])
+def test_passages_match_a_count_of_all_word_windows(corpus, monkeypatch, size, crowded_pieces):
+    monkeypatch.setattr(repeats, "CROWDED_PIECES", crowded_pieces)
+    passage = prose(0, 70)
+    texts = [f"{prose(n, 9)} {edited(passage, n, n % 3)} {prose(50 + n, 5)}" for n in range(20, 50)]
+    texts += [passage.upper(), passage.replace(" ", " \n"), "y " * size, "z " * (size + 1)]
+    rows = [*odd_rows(), *enumerate([*texts, "p q " * 20_000], 100)]
+    found = repeats.remove_repeats(with_clashing_columns(corpus(rows)), 400, size).collect()
+    passages = passages_by_counting([text for _, text in rows], size)
+    assert unordered(
+        (n, length, list(map(tuple, spans)), rest, list(map(tuple, marked)))
+        for n, length, spans, rest, marked in found
+    ) == unordered((*row, marked) for row, marked in zip(by_counting(rows, 400), passages))
+
+
 def test_the_length_limit_borders_overlaps_and_odd_rows(corpus):
     rng = random.Random(1)
     long, short, split = ("".join(rng.choices("abcdefgh", k=size)) for size in (400, 399, 400))

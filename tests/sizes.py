@@ -52,6 +52,11 @@ def moved_rows(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+    stages = set()
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        known = [number for number in job.stageIds if tracker.getStageInfo(number)]
+        # A full history forgets skipped stages first. They moved no rows; no other may be missing.
+        assert len(job.stageIds) - len(known) <= store.job(job.jobId).numSkippedStages()
+        stages.update(known)
+    for stage in map(store.lastStageAttempt, stages):
         moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
