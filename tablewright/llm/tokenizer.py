@@ -9,11 +9,12 @@ import json
 import os
 import string
 from functools import cached_property
-from itertools import batched, chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
@@ -26,7 +27,7 @@ ENCODE_BYTES = 2 << 20
 
 _REMEMBERED_CHUNKS = 500_000
 _LONGEST_REMEMBERED = 32
-_CHUNKS_PER_CALL = 512
+_CHUNKS_PER_STRING = 512
 
 _LETTER, _VISIBLE, _GAP, _STOP, _MAY_LEAD_SPACE = (1 << bit for bit in range(5))
 _BYTE_CLASSES = bytes(
@@ -60,27 +61,39 @@ class Encoder:
         data, offsets = arrays.flat_bytes(texts)
         cuts = _safe_cuts(data, offsets)
         chunks = arrays.binary_array(data, cuts).dictionary_encode()
-        distinct = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, ends = arrays.flat_bytes(pa.array(distinct, pa.binary()).take(chunks.indices))
+        ids, ends = arrays.flat_bytes(self._encode_chunks(chunks.dictionary).take(chunks.indices))
         return ids.view(self.id_type), ends[np.searchsorted(cuts, offsets)] // self.id_type.itemsize
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        known = list(map(self._memory.get, chunks))
-        new = [chunk for chunk, ids in zip(chunks, known) if ids is None]
-        words = list(batched(map(bytes.decode, new), _CHUNKS_PER_CALL))
-        ids = self._ids(self._encode_batch(words, is_pretokenized=True))
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks, as one binary value each."""
+        memory = self._memory
+        # Arrow builds a hash table of the second array at every call, so that is not the memory.
+        places = pc.index_in(memory["chunk"], chunks)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(chunks)), known)
+        new = chunks.take(unknown)
+        fresh = pa.record_batch({"chunk": new, "ids": self._encode_joined(new)})
+        if room := _REMEMBERED_CHUNKS - len(memory):
+            short = fresh.filter(pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED))
+            self._memory = pa.concat_batches([memory, short[:room]])
+
+        order = np.empty(len(chunks), np.int64)
+        order[np.append(known, unknown)] = np.arange(len(chunks))
+        return pa.concat_arrays([memory["ids"].filter(places.is_valid()), fresh["ids"]]).take(order)
+
+    def _encode_joined(self, chunks: pa.Array) -> pa.Array:
+        """Each string costs the library extra, so chunks share one where no token spans them."""
+        data, offsets = arrays.flat_bytes(chunks)
+        apart = ~_word_ends(data)[offsets]
+        apart[::_CHUNKS_PER_STRING] = True
+        strings = arrays.binary_array(data, offsets[apart]).cast(pa.string())
+        ids = self._ids(self._encode_batch(strings.to_pylist()))
         # Tokens tile the bytes of their chunks, so their sizes tell where each chunk's ids end.
-        covered = arrays.offsets_of(self._token_sizes[ids])
-        ends = np.searchsorted(covered, arrays.offsets_of(list(map(len, new))))
-        encoded = arrays.binary_array(ids, ends * ids.itemsize).to_numpy(zero_copy_only=False)
+        ends = np.searchsorted(arrays.offsets_of(self._token_sizes[ids]), offsets)
+        return arrays.binary_array(ids, ends * ids.itemsize)
 
-        short = (pair for pair in zip(new, encoded) if len(pair[0]) <= _LONGEST_REMEMBERED)
-        self._memory.update(islice(short, _REMEMBERED_CHUNKS - len(self._memory)))
-        fresh = iter(encoded)
-        return [ids or next(fresh) for ids in known]
-
-    def _encode_batch(self, inputs: list, **options) -> list:
-        return self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **options)
+    def _encode_batch(self, inputs: list[str]) -> list:
+        return self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
 
     def _ids(self, encodings: list) -> np.ndarray:
         return np.fromiter(chain.from_iterable(each.ids for each in encodings), self.id_type)
@@ -95,8 +108,8 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _memory(self) -> dict[bytes, bytes]:
-        return {}
+    def _memory(self) -> pa.RecordBatch:
+        return pa.record_batch(dict.fromkeys(("chunk", "ids"), pa.array([], pa.binary())))
 
     @cached_property
     def _token_sizes(self) -> np.ndarray:
@@ -143,14 +156,20 @@ def token_count(encoder: Broadcast, text: Column | str = "text") -> Column:
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Between texts, where white space follows something else, and where a letter meets a stop."""
+    """Between texts, and at the ends of words."""
+    cut = _word_ends(data)
+    cut[offsets] = True
+    return np.flatnonzero(cut)
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Marks the inner offsets where white space follows something else or a letter meets a stop."""
     kind = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES), np.uint8)
     earlier, last, here = kind[:-2], kind[1:-1], kind[2:]
     ends_word = (here & _GAP > 0) & (last & _VISIBLE > 0) & (earlier & _MAY_LEAD_SPACE == 0)
     cut = np.zeros(len(data) + 1, bool)
     cut[2:-1] = ends_word | (here & _STOP > 0) & (last & _LETTER > 0)
-    cut[offsets] = True
-    return np.flatnonzero(cut)
+    return cut
 
 
 def _well_formed(texts: pa.Array) -> pa.Array:
